@@ -1,0 +1,61 @@
+"""Where each table lives in a store."""
+
+from functools import cache
+
+from pyspark.sql import DataFrame
+
+from lossdev import schemas
+from lossdev.operators.headers import CLEAN_COLUMNS
+from lossdev.plans.book import Book
+from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.store import Store
+from lossdev.sources.tables import Source, no_rows
+
+# Areas whose tables are replaced one by one.
+LANDING = "landing"
+ASSUMPTIONS = "assumptions"
+HISTORY = "history"
+QUALITY = "quality"
+ANSWER_KEY = "answer_key"
+
+# Areas that are released as a whole.
+MARTS = "marts"
+REPORT = "report"
+
+
+def stored_tables(store: Store, inputs: Source | None = None) -> Source:
+    """The tables that the engine and the reports may read. The answer key is not among them.
+
+    All marts come from the same release, even if a rebuild finishes meanwhile.
+
+    Args:
+        inputs: Where to find everything but the marts, if not in this store.
+    """
+    marts = cache(lambda: store.release(MARTS))
+
+    def read(table: str) -> DataFrame:
+        if table in schemas.MARTS or table in schemas.QUARANTINE:
+            return marts().read(table)
+        if table in schemas.LABELS:
+            raise LookupError(f"{table} holds labels, which must not feed a reserve or a report")
+        if inputs:
+            return inputs(table)
+        if table in schemas.HISTORY:
+            history = store.area(HISTORY)
+            return history.read(table) if history.exists(table) else no_rows(store.spark, schemas.HISTORY[table])
+        return store.area(LANDING if table in schemas.EXTRACT else ASSUMPTIONS).read(table)
+
+    return read
+
+
+def book_from_marts(source: Source, settings: Settings = DEFAULTS) -> Book:
+    """A book that starts from the marts instead of cleaning the extract again."""
+    return Book(
+        source,
+        settings,
+        claims=source("fct_claim").select(*CLEAN_COLUMNS),
+        claim_fact=source("fct_claim"),
+        valid=source("fct_claim_transactions"),
+        triangle=source("fct_triangle_cell"),
+        premium_rates=source("fct_premium_rate"),
+    )

@@ -1,0 +1,167 @@
+"""The wiring between operators: one insurer's tables and everything that derives from them."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lossdev.operators import claims, cover, development, headers, history, ledger, premium, reserving, trend, triangles
+from lossdev.operators.exceptions import exception_log
+from lossdev.session import configure
+from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.tables import Source, parquet_source
+
+# The header columns that judging a ledger row needs.
+DATED_HEADER = ["claim_id", "portfolio_id", "rating_group", "accident_year", "accident_date", "report_date"]
+
+
+class Book:
+    """Lazy DataFrames for each stage from the raw extract to reserves.
+
+    Any stage can be handed in by name instead of being derived, typically from a stored table::
+
+        Book(source, triangle=marts.read("fct_triangle_cell")).projected
+    """
+
+    def __init__(self, source: Source, settings: Settings = DEFAULTS, **stages: DataFrame):
+        unknown = [name for name in stages if not isinstance(getattr(Book, name, None), cached_property)]
+        if unknown:
+            raise TypeError(f"a book has no stage named {', '.join(unknown)}")
+        self.table = source
+        self.settings = settings
+        self._given = stages
+        self.__dict__.update(stages)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Book":
+        """The book whose tables are ``<folder>/<table>.parquet``."""
+        return cls(parquet_source(configure(spark), folder), settings)
+
+    def using(self, **stages: DataFrame) -> "Book":
+        """The same book with some stages replaced; everything after them is derived afresh."""
+        return Book(self.table, self.settings, **{**self._given, **stages})
+
+    @cached_property
+    def claims(self) -> DataFrame:
+        """The cleaned headers."""
+        return headers.clean_headers(self.table("claims_header").drop("received_at")).select(*headers.CLEAN_COLUMNS)
+
+    @cached_property
+    def dated_claims(self) -> DataFrame:
+        """The cleaned headers without status and closure, which keeps those columns out of scans and shuffles."""
+        if "claims" in self._given:
+            return self.claims
+        return headers.clean_headers(self.table("claims_header").select(*DATED_HEADER))
+
+    @cached_property
+    def claim_cohorts(self) -> DataFrame:
+        """Each claim's cohort."""
+        if "claims" in self._given:
+            return self.claims.select("claim_id", "portfolio_id", "rating_group", "accident_year")
+        return headers.claim_cohorts(self.table("claims_header"))
+
+    @cached_property
+    def durations(self) -> DataFrame:
+        return claims.with_durations(self.claims, self.settings)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """The whole ledger with its amounts parsed."""
+        return ledger.parse_amounts(self.table("claims_transactions"))
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """The whole ledger with its five rule flags."""
+        return ledger.flag_transactions(self.staged, self.dated_claims, self.settings)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return ledger.quarantined_rows(self.flagged)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """The ledger rows that pass every rule."""
+        return ledger.valid_transactions(self.staged, self.dated_claims, self.settings)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.valid.filter(ledger.is_payment())
+
+    @cached_property
+    def repaired_premium(self) -> DataFrame:
+        """Premium and rates after repair, still as exact decimals."""
+        aligned = premium.align_premium_rates(self.table("earned_premium"), self.table("rate_changes"))
+        return premium.repair_premium_rates(aligned, self.settings)
+
+    @cached_property
+    def premium_rates(self) -> DataFrame:
+        return premium.with_rate_index(self.repaired_premium)
+
+    @cached_property
+    def on_level(self) -> DataFrame:
+        return premium.on_level_premium(self.premium_rates, self.settings)
+
+    @cached_property
+    def exceptions(self) -> DataFrame:
+        return exception_log(self.quarantine, self.dated_claims, self.repaired_premium)
+
+    @cached_property
+    def claim_fact(self) -> DataFrame:
+        return claims.claim_fact(self.claims, self.valid, self.table("claims_handlers"), self.settings)
+
+    @cached_property
+    def triangle(self) -> DataFrame:
+        return triangles.paid_triangle(self.payments, self.settings)
+
+    @cached_property
+    def reserved_triangle(self) -> DataFrame:
+        """The cells of the groups that have assumptions."""
+        return development.reserved_only(self.triangle, self.table("assumptions_by_group"))
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        """One row per cohort with claims: their number and, if it has payments, its row of the triangle."""
+        folded = development.cohort_rows(self.triangle, self.settings)
+        return reserving.with_claim_counts(folded, headers.cohort_claim_counts(self.claim_cohorts))
+
+    @cached_property
+    def parameters(self) -> dict[str, float | None]:
+        """The book-wide assumptions."""
+        return reserving.global_parameters(self.table("assumptions_global"))
+
+    @cached_property
+    def basis(self) -> DataFrame:
+        """Every assumption, per reserved group."""
+        return reserving.reserving_basis(self.table("assumptions_by_group"), self.parameters)
+
+    @cached_property
+    def trended(self) -> DataFrame:
+        """The reserved cohorts with their group's estimated trend, for which no premium is needed."""
+        return trend.with_estimated_trend(reserving.with_experience(self.cohorts, self.basis))
+
+    @cached_property
+    def context(self) -> DataFrame:
+        return reserving.reserving_context(self.cohorts, self.basis, self.on_level, self.settings)
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        """The context with trend factors and a priori loss ratios."""
+        return reserving.with_a_priori(self.context, self.settings)
+
+    @cached_property
+    def projected(self) -> DataFrame:
+        """Every reserved cohort by each method in both standard scenarios."""
+        return reserving.project(self.priced, settings=self.settings)
+
+    @cached_property
+    def covers(self) -> DataFrame:
+        return cover.covers(self.projected)
+
+    @cached_property
+    def promoted(self) -> history.Run:
+        """The recorded run that reports show."""
+        return history.promoted_run(self.table("reserving_runs"))
+
+    @cached_property
+    def recorded_covers(self) -> DataFrame:
+        logged = history.logged_global_parameters(self.table("parameter_history"))
+        return cover.recorded_covers(self.table("reserve_history"), logged, self.settings)
