@@ -6,6 +6,7 @@ Rows that share a ``claim_id`` are copies, so ``distinct`` on any columns that i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossdev.operators.relational import join_null_safe
 from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO, UNCLASSIFIED
 
 CLEAN_COLUMNS = [
@@ -36,49 +37,34 @@ def is_classified() -> Column:
 
 
 def median_report_lag(headers: DataFrame) -> DataFrame:
-    """Exact median days from accident to report per raw rating group and, with a null group, per portfolio.
-
-    Claims are counted per lag first, so the median of the largest portfolio needs a few hundred numbers.
-    """
-    lag = F.datediff("report_date", "accident_date").alias("lag_days")
-    claims = headers.filter(F.col("report_date").isNotNull()).select("claim_id", *GROUP, lag).distinct()
-    whole_portfolio = F.array(F.lit(None).cast("string"))
-    scopes = F.array_union(whole_portfolio, F.array("rating_group"))
-    return (
-        claims.groupBy(*GROUP, "lag_days")
-        .count()
-        .withColumn("rating_group", F.explode(scopes))
-        .groupBy(*GROUP)
-        .agg(
-            F.sum("count").alias("claim_count"),
-            F.percentile("lag_days", F.lit(0.5), F.col("count")).alias("median_lag_days"),
-        )
-    )
+    """Exact median days from accident to report per raw rating group and, with a null group, per portfolio."""
+    return _lag_medians(headers).filter("claim_count > 0 AND (is_portfolio OR rating_group IS NOT NULL)").drop("is_portfolio")
 
 
-def impute_report_dates(claims: DataFrame, medians: DataFrame) -> DataFrame:
-    """Fill a missing report date from the median lag of the claim's group, or else of its portfolio, and flag it.
+def impute_report_dates(headers: DataFrame) -> DataFrame:
+    """One row per claim, with a missing report date filled in and flagged.
 
-    Only the few claims without a date go through the joins. Half days go to the even number.
+    The lag is the median of the claim's group, or else of its portfolio, with half days going to the even number.
+    Only the few claims without a date go through the join.
     """
-    is_missing = F.col("report_date").isNull()
-    median = F.col("median_lag_days")
-    by_group = medians.select(*GROUP, median.alias("group_lag"))
-    by_portfolio = medians.filter(F.col("rating_group").isNull()).select(*PORTFOLIO, median.alias("portfolio_lag"))
-    lag = F.bround(F.coalesce("group_lag", "portfolio_lag")).cast("int")
-    imputed = (
-        claims.filter(is_missing)
-        .join(by_group, GROUP, "left")
-        .join(by_portfolio, PORTFOLIO, "left")
-        .withColumn("report_date", F.date_add("accident_date", lag))
-        .select(*claims.columns, F.lit(True).alias("report_date_was_imputed"))
+    lag = """
+        bround(coalesce(
+            if(rating_group IS NOT NULL, median_lag_days, NULL),
+            max(if(is_portfolio, median_lag_days, NULL)) OVER (PARTITION BY portfolio_id)
+        ))
+    """
+    lags = _lag_medians(headers).withColumn("lag_days", F.expr(lag)).filter("NOT is_portfolio").select(*GROUP, "lag_days")
+    claims = headers.distinct()
+    imputed = join_null_safe(claims.filter("report_date IS NULL"), lags, GROUP, "left").withColumns(
+        {"report_date": F.expr("date_add(accident_date, int(lag_days))"), "report_date_was_imputed": F.lit(True)}
     )
-    return claims.filter(~is_missing).withColumn("report_date_was_imputed", F.lit(False)).unionByName(imputed)
+    reported = claims.filter("report_date IS NOT NULL").withColumn("report_date_was_imputed", F.lit(False))
+    return reported.unionByName(imputed.drop("lag_days"))
 
 
 def clean_headers(headers: DataFrame) -> DataFrame:
     """One repaired row per claim. Other columns pass through, so drop the unneeded ones first."""
-    return label_unclassified(impute_report_dates(headers.distinct(), median_report_lag(headers)))
+    return label_unclassified(impute_report_dates(headers))
 
 
 def claim_cohorts(headers: DataFrame) -> DataFrame:
@@ -89,3 +75,17 @@ def claim_cohorts(headers: DataFrame) -> DataFrame:
 def cohort_claim_counts(claims: DataFrame) -> DataFrame:
     """The number of claims in each cohort, paid or not, from one row per claim."""
     return claims.groupBy(*COHORT).agg(F.count("*").alias("claim_count"))
+
+
+def _lag_medians(headers: DataFrame) -> DataFrame:
+    """The median lag of every raw group and every portfolio.
+
+    The exact percentile keeps a count per distinct lag, and merges those before the shuffle. Lags are whole days,
+    so the largest portfolio takes a few hundred numbers.
+    """
+    claims = headers.selectExpr("claim_id", *GROUP, "datediff(report_date, accident_date) AS lag_days").distinct()
+    return claims.groupingSets([GROUP, PORTFOLIO], *GROUP).agg(
+        F.expr("grouping(rating_group) = 1 AS is_portfolio"),
+        F.expr("count(lag_days) AS claim_count"),
+        F.expr("percentile(lag_days, 0.5) AS median_lag_days"),
+    )

@@ -17,6 +17,15 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# Settings that can only be made when a session starts. The last two shorten planning: one stops PySpark from
+# noting the call site of every column operation, the other keeps the generated code of a whole close compiled.
+START_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
     """Give a session the library's defaults, leaving alone every setting that its owner has made."""
@@ -31,5 +40,4 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("lossdev")
     if master:
         builder = builder.master(master)
-    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(options or {})}
-    return configure(builder.config(map=settings).getOrCreate())
+    return configure(builder.config(map={**START_OPTIONS, **(options or {})}).getOrCreate())

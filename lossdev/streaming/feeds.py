@@ -77,10 +77,11 @@ class Feed:
 def track_entries(staged: DataFrame, milestones: dict[str, Column], *aggregates: Column) -> DataFrame:
     """A stream of the entries that each batch touches, with a flag per milestone that this batch is first to meet.
 
-    The state notes in which batch a copy of the entry first met each condition. Unlike ``dropDuplicates``, this
-    merges copies before the shuffle and tells the job when a later copy brings news, such as a lower id.
+    The state notes in which batch a copy of the entry first met each condition; a batch is known by its
+    timestamp, which Spark logs and repeats on a replay. Unlike ``dropDuplicates``, this merges copies before the
+    shuffle and tells the job when a later copy brings news, such as a lower id.
     """
     this_batch = F.current_timestamp()
-    first_met = [F.min(F.when(condition, this_batch)).alias(name) for name, condition in milestones.items()]
-    entries = staged.groupBy(*ENTRY).agg(*first_met, *aggregates)
+    first_met = [F.min(F.when(condition, F.col("batch_time"))).alias(name) for name, condition in milestones.items()]
+    entries = staged.withColumn("batch_time", this_batch).groupBy(*ENTRY).agg(*first_met, *aggregates)
     return entries.withColumns({name: F.col(name).eqNullSafe(this_batch) for name in milestones})
