@@ -1,6 +1,6 @@
 """Claims cleaning, development triangles and loss reserving on Apache Spark."""
 
-from lossdev.plans.book import Book
+from lossdev.book import Book
 from lossdev.session import build_session
 from lossdev.settings import Settings
 from lossdev.sources.store import Store

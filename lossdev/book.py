@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossdev.operators import claims, cover, development, headers, history, ledger, premium, reserving, trend, triangles
 from lossdev.operators.exceptions import exception_log
-from lossdev.session import configure
+from lossdev.operators.skew import Crowding
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import MARTS, stored_tables
+from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, parquet_source
+from lossdev.vocabulary import CLAIM
 
 # The header columns that judging a ledger row needs.
 DATED_HEADER = ["claim_id", "portfolio_id", "rating_group", "accident_year", "accident_date", "report_date"]
@@ -33,8 +36,26 @@ class Book:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Book":
-        """The book whose tables are ``<folder>/<table>.parquet``."""
-        return cls(parquet_source(configure(spark), folder), settings)
+        """The book in a folder: a store whose warehouse has been built, or else ``<folder>/<table>.parquet``."""
+        store = Store(spark, folder)
+        if store.has_release(MARTS):
+            return cls.from_marts(stored_tables(store), settings)
+        return cls(parquet_source(spark, folder), settings)
+
+    @classmethod
+    def from_marts(cls, source: Source, settings: Settings = DEFAULTS) -> "Book":
+        """A book that starts from marts, built with the same settings, instead of cleaning the extract again."""
+        return cls(
+            source,
+            settings,
+            claims=source("fct_claim").select(*headers.CLEAN_COLUMNS),
+            claim_fact=source("fct_claim"),
+            valid=source("fct_claim_transactions"),
+            quarantine=source("quarantined_transactions"),
+            exceptions=source("fct_data_quality_exceptions"),
+            triangle=source("fct_triangle_cell"),
+            premium_rates=source("fct_premium_rate"),
+        )
 
     def using(self, **stages: DataFrame) -> "Book":
         """The same book with some stages replaced; everything after them is derived afresh."""
@@ -68,6 +89,11 @@ class Book:
         """The whole ledger with its amounts parsed."""
         return ledger.parse_amounts(self.table("claims_transactions"))
 
+    @cached_property
+    def bulk_claims(self) -> Crowding:
+        """The claims with too many ledger rows for one task."""
+        return Crowding.measure(self.staged, CLAIM)
+
     @cached_property
     def flagged(self) -> DataFrame:
         """The whole ledger with its five rule flags."""
@@ -84,7 +110,10 @@ class Book:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self.valid.filter(ledger.is_payment())
+        """The valid payments. Other rows are dropped at the scan, before any shuffle."""
+        if "valid" in self._given:
+            return self.valid.filter(ledger.is_payment())
+        return ledger.valid_transactions(self.staged.filter(ledger.is_payment()), self.dated_claims, self.settings)
 
     @cached_property
     def repaired_premium(self) -> DataFrame:

@@ -8,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossdev.book import Book
 from lossdev.jobs import landing, quality, runs, warehouse
-from lossdev.jobs.layout import HISTORY, book_from_marts, stored_tables
+from lossdev.operators.relational import table_of
 from lossdev.operators.reserving import portfolio_totals
 from lossdev.schemas import MONEY_TOTAL
+from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.store import Store, concurrently
+from lossdev.sources.layout import HISTORY, stored_tables
+from lossdev.sources.store import Store
 
 
 def year_end_close(
@@ -30,11 +33,12 @@ def year_end_close(
     settings = replace(settings, valuation_date=valuation_date)
     started_at = _start_time(store, valuation_date, label)
     source = stored_tables(store)
-    concurrently(store.spark, [partial(load, store, folder) for load in (landing.land_extract, landing.load_assumptions)])
+    loads = (landing.land_extract, landing.load_assumptions)
+    concurrently(store.spark, [partial(load, store, folder) for load in loads])
     quality.validate_extract(store, source, settings)
     warehouse.build_warehouse(store, source, settings)
     quality.check_warehouse(store, source, settings)
-    (run_id,) = runs.record_runs(store, book_from_marts(source, settings), "assumed", label=label, now=started_at)
+    (run_id,) = runs.record_runs(store, Book.from_marts(source, settings), "assumed", label=label, now=started_at)
     quality.check_history(store, source, settings)
     results = source("reserve_history").filter(F.col("run_id") == run_id)
     totals = portfolio_totals(results.withColumn("paid_to_date", F.col("paid_to_date").cast(MONEY_TOTAL)))
@@ -46,8 +50,7 @@ def _start_time(store: Store, valuation_date: date, label: str | None) -> dateti
     area = store.area(HISTORY)
     part = f"{valuation_date}-{hashlib.sha256(repr(label).encode()).hexdigest()[:16]}"
     if part not in area.parts("closes"):
-        entry = [F.lit(valuation_date).alias("valuation_date"), F.lit(label).cast("string").alias("label")]
-        start = store.spark.range(1, numPartitions=1).select(*entry, F.current_timestamp().alias("started_at"))
-        area.write("closes", start, part)
+        close = table_of(store.spark, {"valuation_date": valuation_date, "label": F.lit(label).cast("string")})
+        area.write("closes", close.withColumn("started_at", F.current_timestamp()), part)
     stored = store.spark.read.parquet(area.parts("closes")[part])
     return datetime.fromtimestamp(stored.select(F.unix_seconds("started_at")).first()[0], timezone.utc)

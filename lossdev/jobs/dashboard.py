@@ -1,12 +1,12 @@
 """Publish the dataset that reports read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossdev import schemas
-from lossdev.jobs.layout import REPORT
 from lossdev.operators import claim_reports, claims, history
+from lossdev.operators.relational import table_of
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import REPORT
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source
 
@@ -48,11 +48,9 @@ def headlines(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def rating_group_dim(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    groups = [F.struct(F.lit(group), F.lit(GROUP_LABELS.get(group, group))) for group in settings.rating_groups]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*groups))).toDF("rating_group", "label")
+    groups = [{"rating_group": group, "label": GROUP_LABELS.get(group, group)} for group in settings.rating_groups]
+    return table_of(spark, *groups)
 
 
 def development_age_dim(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    order = F.col("id").cast("int")
-    ages = spark.range(1, len(settings.ages) + 1, numPartitions=1)
-    return ages.select((order * 12).alias("dev_age_months"), order.alias("sequence_order"))
+    return table_of(spark, *[{"dev_age_months": age, "sequence_order": age // 12} for age in settings.ages])

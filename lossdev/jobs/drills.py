@@ -1,18 +1,19 @@
 """Fire drills for the ingestion checks: corrupt clean data, then see what the checks find."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lossdev import schemas
+from lossdev.book import Book
 from lossdev.jobs.landing import export_csv
-from lossdev.operators import defects, headers, raw_checks
+from lossdev.operators import defects, headers, ledger, raw_checks
 from lossdev.operators.defects import DEFAULT_RATES, DefectRates
-from lossdev.plans.book import Book
+from lossdev.session import concurrently
 from lossdev.sources.csv_files import write_csv
 from lossdev.sources.scratch import materialise
-from lossdev.sources.store import concurrently
-from lossdev.sources.tables import conform
+from lossdev.sources.tables import Source, conform
 
 DEFAULT_SEED = 42
 
@@ -20,7 +21,7 @@ DEFAULT_SEED = 42
 def corrupt_book(book: Book, seed: int = DEFAULT_SEED, rates: DefectRates = DEFAULT_RATES) -> dict[str, DataFrame]:
     """The book's cleaned data in the four raw layouts, with planted defects and the log's columns beside them."""
     claims = materialise(headers.clean_headers(book.table("claims_header")))
-    valid = materialise(book.using(claims=claims).valid)
+    valid = materialise(ledger.valid_transactions(book.staged, claims, book.settings))
     corrupted = {
         "claims_header": defects.corrupt_headers(claims, seed, rates),
         "claims_transactions": defects.corrupt_ledger(valid, claims, seed, rates, book.settings),
@@ -36,13 +37,16 @@ def inject_defects(book: Book, folder: str, seed: int = DEFAULT_SEED, rates: Def
     corrupted = corrupt_book(book, seed, rates)
     log = defects.issue_log(corrupted)
     spark = log.sparkSession
-    extract = partial(export_csv, spark, lambda table: conform(corrupted[table], table), schemas.EXTRACT, f"{folder}/extract")
-    concurrently(spark, [extract, partial(write_csv, log, f"{folder}/answer_key/issue_log.csv")])
+    write_extract = partial(export_csv, spark, _without_log(corrupted), schemas.EXTRACT, f"{folder}/extract")
+    concurrently(spark, [write_extract, partial(write_csv, log, f"{folder}/answer_key/issue_log.csv")])
     return log
 
 
 def score_checks(book: Book, seed: int = DEFAULT_SEED, rates: DefectRates = DEFAULT_RATES) -> DataFrame:
     """Each targeted check's recall and precision on the defects that the seed plants. The checks never see the log."""
     corrupted = corrupt_book(book, seed, rates)
-    found = raw_checks.findings(lambda table: conform(corrupted[table], table), book.settings)
-    return raw_checks.score(found, defects.issue_log(corrupted))
+    return raw_checks.score(raw_checks.findings(_without_log(corrupted), book.settings), defects.issue_log(corrupted))
+
+
+def _without_log(corrupted: Mapping[str, DataFrame]) -> Source:
+    return lambda table: conform(corrupted[table], table)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev import schemas
-from lossdev.jobs.layout import ANSWER_KEY, ASSUMPTIONS, LANDING
 from lossdev.operators.claims import pool_sizes
-from lossdev.operators.relational import rows_of, union_all
+from lossdev.operators.relational import rows_of, table_of, union_all
 from lossdev.operators.reserving import global_parameters, reserving_basis
 from lossdev.operators.warehouse_tests import assumption_key_tests
+from lossdev.session import concurrently
 from lossdev.sources.csv_files import read_csv, stamp_load, write_csv
-from lossdev.sources.store import Store, concurrently
+from lossdev.sources.layout import ANSWER_KEY, ASSUMPTIONS, LANDING
+from lossdev.sources.store import Store
 from lossdev.sources.tables import Source
 from lossdev.vocabulary import GROUP
 
@@ -29,9 +30,14 @@ def export_csv(spark: SparkSession, source: Source, tables: Iterable[str], folde
 def export_answer_key(spark: SparkSession, source: Source, folder: str) -> None:
     """Write the outcomes and the audits in the form that :func:`load_answer_key` reads."""
     audits = source("payment_audits").select(
-        F.lit("claims_transactions").alias("table"), F.col("transaction_id").alias("key"), "issue_type", "detail", "audited_on"
+        F.lit("claims_transactions").alias("table"),
+        F.col("transaction_id").alias("key"),
+        "issue_type",
+        "detail",
+        "audited_on",
     )
-    export_csv(spark, {"claim_outcomes": source("claim_outcomes"), "payment_audits": audits}.get, schemas.LABELS, folder)
+    files = {"claim_outcomes": source("claim_outcomes"), "payment_audits": audits}
+    export_csv(spark, files.get, files, folder)
 
 
 def land_extract(store: Store, folder: str) -> None:
@@ -39,10 +45,7 @@ def land_extract(store: Store, folder: str) -> None:
 
     No row is rejected, trimmed or merged. A blank amount stays empty text, for the checks to find.
     """
-    tables = {
-        table: stamp_load(read_csv(store.spark, f"{folder}/{table}.csv", schema))
-        for table, schema in schemas.EXTRACT.items()
-    }
+    tables = {table: stamp_load(_read_table(store.spark, folder, table)) for table in schemas.EXTRACT}
     tables["claims_transactions"] = tables["claims_transactions"].withColumn("amount", F.coalesce("amount", F.lit("")))
     store.area(LANDING).write_all(tables)
 
@@ -54,10 +57,11 @@ def landing_profile(store: Store) -> DataFrame:
 
 def load_answer_key(store: Store, folder: str) -> None:
     """Replace the two label tables, in an area that neither the engine nor the reports can read."""
-    outcomes = read_csv(store.spark, f"{folder}/claim_outcomes.csv", schemas.LABELS["claim_outcomes"])
+    outcomes = _read_table(store.spark, folder, "claim_outcomes")
     issues = read_csv(store.spark, f"{folder}/payment_audits.csv", AUDIT_FILE).withColumnRenamed("table", "table_name")
     tables = {"claim_outcomes": outcomes, "issue_log": issues}
-    store.area(ANSWER_KEY).write_all({name: rows.withColumn("_loaded_at", F.current_timestamp()) for name, rows in tables.items()})
+    stamped = {name: rows.withColumn("_loaded_at", F.current_timestamp()) for name, rows in tables.items()}
+    store.area(ANSWER_KEY).write_all(stamped)
 
 
 def answer_key(store: Store) -> DataFrame:
@@ -76,7 +80,7 @@ def load_assumptions(store: Store, folder: str) -> None:
     Raises:
         ValueError: A key is null or repeated, which would multiply reserves. Nothing is replaced then.
     """
-    tables = {table: read_csv(store.spark, f"{folder}/{table}.csv", schema) for table, schema in schemas.ASSUMPTIONS.items()}
+    tables = {table: _read_table(store.spark, folder, table) for table in schemas.ASSUMPTIONS}
     failed = assumption_key_tests(tables.get).filter(~F.col("passed")).collect()
     if failed:
         faults = ", ".join(f"{row.target} fails {row.test_name} {row.failures} times" for row in failed)
@@ -91,12 +95,16 @@ def assumption_sheet(source: Source) -> DataFrame:
     return staffed.withColumn("handler_count", F.coalesce("pool_size", F.lit(0)).cast("long")).drop("pool_size")
 
 
+def _read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return read_csv(spark, f"{folder}/{table}.csv", schemas.SCHEMAS[table])
+
+
 def _column_profile(rows: DataFrame, table: str) -> DataFrame:
     """Values are counted per column first, so every distinct count comes out of one shuffle."""
     exact = {name: F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in rows.dtypes}
     cells = rows_of(*[{"column_name": name, "value": value.cast("string")} for name, value in exact.items()])
     # A row of weight zero per column keeps the columns of an empty table in the result.
-    columns = rows.sparkSession.range(1, numPartitions=1).select(rows_of(*[{"column_name": name, "n": 0} for name in exact]))
+    columns = table_of(rows.sparkSession, *[{"column_name": name, "n": 0} for name in exact])
     value, count = F.col("value"), F.col("n")
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
     return (

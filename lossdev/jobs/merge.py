@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossdev import schemas
+from lossdev.book import Book
 from lossdev.operators.relational import union_all
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import CHANGE_NO, KeyedTable
 from lossdev.sources.scratch import temporary_copy
@@ -47,23 +47,16 @@ def merge_claims(
         new_headers: The headers that arrived since the last merge. Naming a row again does no harm.
         new_ledger: Likewise for the ledger.
     """
-    table = claim_table(store)
-    touched = union_all([new_headers.select("claim_id"), new_ledger.select("claim_id")])
-    stored_dates = table.read().filter("report_date_was_imputed").select("claim_id", F.col("report_date").alias("stored_date"))
-    headers = Book(source, settings).claims
-    moved = (
-        headers.filter("report_date_was_imputed")
-        .join(stored_dates, "claim_id")
-        .filter(~F.col("report_date").eqNullSafe(F.col("stored_date")))
-    )
-    affected = headers.join(union_all([touched, moved.select("claim_id")]).distinct(), "claim_id", "left_semi")
-    with temporary_copy(store.spark, affected) as claims:
+    table, headers = claim_table(store), Book(source, settings).claims
+    causes = (new_headers, new_ledger, _with_moved_report_date(headers, table))
+    touched = union_all(rows.select("claim_id") for rows in causes).distinct()
+    with temporary_copy(store.spark, headers.join(touched, "claim_id", "left_semi")) as claims:
         book = Book(source, settings, claims=claims)
-        their_rows = book.staged.join(claims.select("claim_id"), "claim_id", "left_semi")
+        their_rows = book.bulk_claims.join(book.staged, claims.select("claim_id"), "left_semi")
         stored = table.read(among=claims).select("claim_id", F.struct(*CHANGEABLE).alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*CHANGEABLE), "updated")
-        changes = book.using(staged=their_rows).claim_fact.join(stored, "claim_id", "left").withColumn("merge_action", action)
-        table.record(table.next_number(), changes.dropna(subset=["merge_action"]))
+        recomputed = book.using(staged=their_rows).claim_fact.join(stored, "claim_id", "left")
+        table.record(table.next_number(), recomputed.withColumn("merge_action", action).filter(action.isNotNull()))
 
 
 def merged_claims(store: Store) -> DataFrame:
@@ -72,3 +65,10 @@ def merged_claims(store: Store) -> DataFrame:
     in_last_merge = F.col(CHANGE_NO) == table.next_number() - 1
     action = F.when(in_last_merge, F.col("merge_action")).otherwise("unchanged")
     return table.read().withColumn("merge_action", action).drop(CHANGE_NO)
+
+
+def _with_moved_report_date(headers: DataFrame, table: KeyedTable) -> DataFrame:
+    """The claims whose imputed report date is no longer the stored one."""
+    imputed = headers.filter("report_date_was_imputed")
+    stored = table.read(among=imputed).select("claim_id", F.col("report_date").alias("stored_date"))
+    return imputed.join(stored, "claim_id").filter(~F.col("report_date").eqNullSafe(F.col("stored_date")))

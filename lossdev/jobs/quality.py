@@ -6,9 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.jobs.layout import QUALITY
 from lossdev.operators import history, raw_checks, warehouse_tests
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import QUALITY
 from lossdev.sources.store import WHOLE, Store
 from lossdev.sources.tables import Source
 
@@ -20,9 +20,7 @@ LOGGED_FINDINGS = 20
 
 def report(store: Store, table: str, rows: DataFrame, is_finding: Column | None = None, part: str = WHOLE) -> DataFrame:
     """Store a table of results in the quality area, warn of its findings, and return it as stored."""
-    area = store.area(QUALITY)
-    area.write(table, rows, part)
-    path = area.parts(table)[part]
+    path = store.area(QUALITY).write(table, rows, part)
     stored = store.spark.read.schema(rows.schema).parquet(path)
     findings = (stored if is_finding is None else stored.filter(is_finding)).coalesce(1).take(LOGGED_FINDINGS + 1)
     if findings:
@@ -31,6 +29,13 @@ def report(store: Store, table: str, rows: DataFrame, is_finding: Column | None
     return stored
 
 
+def record_measurement(store: Store, table: str, measurement: DataFrame) -> None:
+    """Store a single row of figures in the quality area, and log it."""
+    area = store.area(QUALITY)
+    path = area.write(table, measurement)
+    LOG.info("%s: %s (stored in %s)", table, _describe(area.read(table).first().asDict()), path)
+
+
 def validate_extract(store: Store, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the ingestion checks, keep every flagged key for follow-up, and return one row per check."""
     area = store.area(QUALITY)

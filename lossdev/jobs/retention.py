@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import holds
-from lossdev.jobs.layout import LANDING, QUALITY
+from lossdev.operators.skew import look_up
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import LANDING, QUALITY
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.vocabulary import CLOSED, PORTFOLIO
+from lossdev.vocabulary import CLAIM, CLOSED, PORTFOLIO
 
 LOG = logging.getLogger(__name__)
 
@@ -29,9 +30,13 @@ def expiry(headers: DataFrame, ledger: DataFrame, cutoff: Column) -> DataFrame:
     A claim has expired if it closed by the cutoff and none of its rows, valid or not, is later or undated.
     """
     is_recent = ~holds(F.col("transaction_date") <= cutoff)
-    activity = ledger.groupBy("claim_id").agg(F.count("*").alias("ledger_rows"), F.bool_or(is_recent).alias("is_active"))
+    activity = ledger.groupBy("claim_id").agg(
+        F.count("*").alias("ledger_rows"), F.bool_or(is_recent).alias("is_active")
+    )
     is_old = holds((F.col("status") == CLOSED) & (F.col("close_date") <= cutoff))
-    claims = headers.groupBy("claim_id").agg(F.max("portfolio_id").alias("portfolio_id"), F.bool_and(is_old).alias("is_old"))
+    claims = headers.groupBy("claim_id").agg(
+        F.max("portfolio_id").alias("portfolio_id"), F.bool_and(is_old).alias("is_old")
+    )
     return claims.join(activity, "claim_id", "full").select(
         "claim_id",
         *PORTFOLIO,
@@ -62,11 +67,12 @@ def purge_expired(store: Store, retention_years: int = 3, settings: Settings = D
     landing, quality = store.area(LANDING), store.area(QUALITY)
     tables = {table: landing.read_as_written(table) for table in ("claims_transactions", "claims_header")}
     cutoff = retention_cutoff(settings.valuation_date, retention_years)
-    with temporary_copy(store.spark, expiry(tables["claims_header"], tables["claims_transactions"], cutoff)) as decisions:
+    verdicts = expiry(tables["claims_header"], tables["claims_transactions"], cutoff)
+    with temporary_copy(store.spark, verdicts) as decisions:
         expired = decisions.filter("is_expired").select("claim_id")
         quality.write("purge_account", purge_account(decisions))
         if not expired.isEmpty():
             for table, rows in tables.items():
-                landing.write(table, rows.join(expired, "claim_id", "left_anti").select(*rows.columns))
+                landing.write(table, look_up(rows, expired, CLAIM, "left_anti").select(*rows.columns))
                 LOG.warning("purged rows remain in the superseded %s", ", ".join(landing.superseded(table)))
     return quality.read("purge_account")

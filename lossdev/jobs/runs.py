@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.jobs.layout import HISTORY, stored_tables
+from lossdev.book import Book
 from lossdev.jobs.quality import report
 from lossdev.operators import cover, history, reserving, trend
-from lossdev.operators.relational import rows_of, union_all
-from lossdev.plans.book import Book
+from lossdev.operators.relational import table_of, union_all
+from lossdev.session import concurrently
+from lossdev.sources.layout import HISTORY, stored_tables
 from lossdev.sources.scratch import temporary_copy
-from lossdev.sources.store import Store, concurrently
+from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, conform
 from lossdev.vocabulary import ASSUMED, ESTIMATED
 
@@ -67,8 +68,8 @@ def record_runs(
             jobs = [partial(_write_figures, store, book, context, *run, trend_value) for run in pending.items()]
             concurrently(store.spark, jobs)
         call = {"invocation_id": history.invocation_id(now), "run_timestamp": now, "label": label, "is_promoted": False}
-        entries = rows_of(*[{"run_id": run_id, "trend_source": source, **call} for run_id, source in pending.items()])
-        added = conform(store.spark.range(1, numPartitions=1).select(entries), REGISTRY)
+        entries = [{"run_id": run_id, "trend_source": source, **call} for run_id, source in pending.items()]
+        added = conform(table_of(store.spark, *entries), REGISTRY)
         store.area(HISTORY).write(REGISTRY, registry.unionByName(added).coalesce(1))
     return list(runs)
 
@@ -120,8 +121,8 @@ def _write_figures(
     }
     gaps = {"projection_gaps": reserving.projection_gaps(run.projected), "cover_gaps": cover.cover_gaps(run.covers)}
     tag = {"run_id": F.lit(run_id)}
-    area = store.area(HISTORY)
-    writes = [partial(area.write, table, conform(rows.withColumns(tag), table), run_id) for table, rows in figures.items()]
+    write = store.area(HISTORY).write
+    writes = [partial(write, table, conform(rows.withColumns(tag), table), run_id) for table, rows in figures.items()]
     reports = [partial(report, store, table, rows.withColumns(tag), part=run_id) for table, rows in gaps.items()]
     concurrently(store.spark, writes + reports)
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev import schemas
+from lossdev.book import Book
 from lossdev.functions.money import sum_money
-from lossdev.jobs.layout import MARTS
 from lossdev.operators import claims, ledger
 from lossdev.operators.relational import union_all
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import MARTS
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source

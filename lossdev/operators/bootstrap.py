@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import complete_sum
 from lossdev.functions.dates import development_age
 from lossdev.functions.draws import poisson_count, uniform
+from lossdev.operators.claims import claims_and_payments
 from lossdev.operators.cover import PRICE_TERMS, recovery, with_layer
 from lossdev.operators.development import at_age
-from lossdev.operators.relational import union_all
 from lossdev.operators.reserving import for_each_method, reserving_context, unpaid, with_a_priori
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def claim_development(claims: DataFrame, payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per claim with ``paid_12``, ``paid_24`` and so on: its share of each of its cohort's cells."""
-    rows = union_all([claims.select("claim_id", *COHORT), payments.select("claim_id", *COHORT, "transaction_date", "amount")])
+    rows = claims_and_payments(claims, payments)
     paid_at = development_age(F.col("accident_year").cast("long"), first_cell_year(F.col("transaction_date"), settings))
     return rows.groupBy("claim_id", *COHORT).agg(
         *[F.sum(F.when(paid_at <= age, F.col("amount"))).cast("double").alias(f"paid_{age}") for age in settings.ages]

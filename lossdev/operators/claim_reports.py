@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import ratio
 from lossdev.functions.dates import month_boundaries
 from lossdev.functions.money import money_total, sum_money
-from lossdev.operators.claims import is_mature, with_durations
+from lossdev.operators.claims import incurred, is_mature, with_durations
 from lossdev.operators.headers import is_classified
 from lossdev.operators.history import Run, recorded_reserve
 from lossdev.operators.relational import totals_by_grain, union_all
@@ -20,6 +20,7 @@ from lossdev.schemas import MONEY
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, OVERSIGHT_ROLES, PORTFOLIO
 
+CALENDAR = {"calendar_year": F.year, "quarter_no": F.quarter, "month_no": F.month}
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ACCURACY = 10_000
 SKETCH_SIZE_BITS = 14
@@ -187,13 +188,11 @@ def largest_claims(claims: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def incurred() -> Column:
-    """What a claim has cost so far plus what its handler expects it still to cost."""
-    return money_total(F.col("cumulative_paid") + F.col("latest_case_reserve"))
-
-
 def star_slice(
-    claims: DataFrame, payments: DataFrame, by: Sequence[str] = ("rating_group", "is_mature"), settings: Settings = DEFAULTS
+    claims: DataFrame,
+    payments: DataFrame,
+    by: Sequence[str] = ("rating_group", "is_mature"),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Claims by accident date and payments by their own date, per month, quarter, year and in all.
 
@@ -202,8 +201,8 @@ def star_slice(
     """
 
     def monthly(facts: DataFrame, day: str, *measures: Column) -> DataFrame:
-        period = [F.year(day).alias("calendar_year"), F.quarter(day).alias("quarter_no"), F.month(day).alias("month_no")]
-        return facts.filter(is_classified()).withColumn("is_mature", is_mature(settings)).groupBy(*by, *period).agg(*measures)
+        shown = facts.filter(is_classified()).withColumn("is_mature", is_mature(settings))
+        return shown.groupBy(*by, *[part(day).alias(name) for name, part in CALENDAR.items()]).agg(*measures)
 
     months = union_all(
         [
@@ -211,9 +210,11 @@ def star_slice(
             monthly(payments, "transaction_date", F.count("*").alias("payment_count"), F.sum("amount").alias("paid")),
         ]
     )
-    calendar = ["calendar_year", "quarter_no", "month_no"]
+    calendar = list(CALENDAR)
     grains = {name: [*by, *calendar[:depth]] for depth, name in enumerate(["all", "year", "quarter", "month"])}
-    totals = totals_by_grain(months, grains, _count_sum("claim_count"), _count_sum("payment_count"), sum_money("paid").alias("paid"))
+    totals = totals_by_grain(
+        months, grains, _count_sum("claim_count"), _count_sum("payment_count"), sum_money("paid").alias("paid")
+    )
     return totals.select(*by, "grain", *calendar, "claim_count", "payment_count", "paid")
 
 

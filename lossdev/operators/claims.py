@@ -1,14 +1,16 @@
 """Claim-level facts: money per claim, handlers, durations and the dimensions around them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.functions.dates import completed_months
 from lossdev.functions.money import money_total
 from lossdev.operators.ledger import is_estimate, is_payment
+from lossdev.operators.ranking import number_rows
+from lossdev.operators.skew import Crowding
 from lossdev.schemas import MONEY, columns_of
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CLOSED, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
+from lossdev.vocabulary import CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
 
 
 def latest_estimate() -> Column:
@@ -38,13 +40,21 @@ def with_totals(claims: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def incurred() -> Column:
+    """What a claim has cost so far plus what its handler expects it still to cost."""
+    return money_total(F.col("cumulative_paid") + F.col("latest_case_reserve"))
+
+
+def claims_and_payments(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payments plus a row without an amount for every claim, so that grouping by claim loses no unpaid one."""
+    paid = payments.select("claim_id", *COHORT, "transaction_date", "amount")
+    return paid.unionByName(claims.select("claim_id", *COHORT), allowMissingColumns=True)
+
+
 def handler_pools(staff: DataFrame) -> DataFrame:
-    """The claims handlers of each portfolio and rating group, with their ``seat`` from 0 in order of id."""
-    return (
-        staff.filter(F.col("role") == HANDLER_ROLE)
-        .select("handler_id", "portfolio_id", F.col("assigned_rating_group").alias("rating_group"))
-        .withColumn("seat", F.row_number().over(Window.partitionBy(*GROUP).orderBy("handler_id")) - 1)
-    )
+    """The claims handlers, each with the portfolio and rating group that they serve."""
+    handlers = staff.filter(F.col("role") == HANDLER_ROLE)
+    return handlers.select("handler_id", *PORTFOLIO, F.col("assigned_rating_group").alias("rating_group"))
 
 
 def pool_sizes(staff: DataFrame) -> DataFrame:
@@ -55,25 +65,25 @@ def pool_sizes(staff: DataFrame) -> DataFrame:
 def with_handlers(claims: DataFrame, staff: DataFrame) -> DataFrame:
     """Add ``handler_id`` and ``pool_size``, both null for a claim whose group has no handlers.
 
-    The seat comes from the MD5 of the claim id, so a rebuild, on Spark or elsewhere, moves no claim.
+    Handlers are seated in order of id. A claim's seat comes from the MD5 of its own id, so a rebuild, on Spark or
+    elsewhere, moves no claim.
     """
+    seats = number_rows(handler_pools(staff), GROUP, ["handler_id"], "seat")
     ticket = F.conv(F.substring(F.md5("claim_id"), 1, 8), 16, 10).cast("long")
-    return (
-        claims.join(pool_sizes(staff), GROUP, "left")
-        .withColumn("seat", F.pmod(ticket, F.col("pool_size")).cast("int"))
-        .join(handler_pools(staff), [*GROUP, "seat"], "left")
-        .drop("seat")
-    )
+    crowding = Crowding.measure(claims, GROUP)
+    seated = crowding.join(claims, pool_sizes(staff), "left").withColumn("seat", ticket % F.col("pool_size") + 1)
+    return crowding.join(seated, seats, "left", also_on=["seat"]).drop("seat")
+
+
+def with_age(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each claim's completed months from its accident to the valuation date."""
+    age = completed_months(F.col("accident_date"), F.lit(settings.valuation_date))
+    return claims.withColumn("dev_age_months_at_valuation", age)
 
 
 def claim_fact(claims: DataFrame, valid: DataFrame, staff: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The claim mart: every cleaned header with its money, its age at the valuation date and its handler."""
-    age = completed_months(F.col("accident_date"), F.lit(settings.valuation_date))
-    return (
-        with_totals(with_handlers(claims, staff), valid)
-        .withColumn("dev_age_months_at_valuation", age)
-        .select(*columns_of("fct_claim"))
-    )
+    return with_age(with_totals(with_handlers(claims, staff), valid), settings).select(*columns_of("fct_claim"))
 
 
 def with_durations(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -83,9 +83,8 @@ def link_ratios(triangle: DataFrame) -> DataFrame:
     return (
         pairs.withColumn("pooled_ldf", ratio(older.over(pooled), younger.over(pooled)))
         .join(benchmarks, ["rating_group", "age_from"])
-        .select(
-            *COHORT, "age_from", ratio("next_paid", "cumulative_paid").alias("link_ratio"), "pooled_ldf", "benchmark_ldf"
-        )
+        .withColumn("link_ratio", ratio("next_paid", "cumulative_paid"))
+        .select(*COHORT, "age_from", "link_ratio", "pooled_ldf", "benchmark_ldf")
     )
 
 

@@ -67,7 +67,8 @@ def duration_density(counts: DataFrame, grid: range = DENSITY_GRID, bandwidth: f
     distance = (F.col("at_days") - days) / bandwidth
     whole_curve = Window.partitionBy(*curve)
     return (
-        counts.withColumns({"claim_count": F.sum("claims").over(whole_curve), "shortest": F.min(days).over(whole_curve)})
+        counts.withColumn("claim_count", F.sum("claims").over(whole_curve))
+        .withColumn("shortest", F.min(days).over(whole_curve))
         .withColumn("step", F.explode(steps))
         .withColumn("at_days", grid.start + grid.step * F.col("step"))
         .groupBy(*curve, "at_days", "claim_count")

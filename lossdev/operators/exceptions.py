@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.operators.premium import cohort_key
-from lossdev.operators.relational import totals_by_grain, union_all
+from lossdev.operators.relational import table_of, totals_by_grain, union_all
 
 # The message of each rule. Names in braces are columns of the record.
 MESSAGES = {
@@ -60,7 +60,7 @@ def exception_summary(log: DataFrame) -> DataFrame:
         records, grains, F.count("*").alias("exception_count"), F.count_distinct("record").alias("record_count")
     )
     # Grouping sets give no row for an empty log, so the overall row is seeded with zeros.
-    seed = log.sparkSession.range(1).select(F.lit("all").alias("grain"))
+    seed = table_of(log.sparkSession, {"grain": "all"})
     return (
         union_all([counts, seed])
         .groupBy("grain", "source_table", "rule_name")

@@ -6,7 +6,7 @@ Rows that share a ``claim_id`` are copies, so ``distinct`` on any columns that i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.operators.relational import join_null_safe
+from lossdev.operators.skew import Crowding
 from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO, UNCLASSIFIED
 
 CLEAN_COLUMNS = [
@@ -38,28 +38,29 @@ def is_classified() -> Column:
 
 def median_report_lag(headers: DataFrame) -> DataFrame:
     """Exact median days from accident to report per raw rating group and, with a null group, per portfolio."""
-    return _lag_medians(headers).filter("claim_count > 0 AND (is_portfolio OR rating_group IS NOT NULL)").drop("is_portfolio")
+    dates = headers.select("claim_id", *GROUP, "accident_date", "report_date")
+    return _median_lags(dates.filter(F.col("report_date").isNotNull()).distinct())
 
 
 def impute_report_dates(headers: DataFrame) -> DataFrame:
     """One row per claim, with a missing report date filled in and flagged.
 
     The lag is the median of the claim's group, or else of its portfolio, with half days going to the even number.
-    Only the few claims without a date go through the join.
+    Only the claims without a date go through the joins.
     """
-    lag = """
-        bround(coalesce(
-            if(rating_group IS NOT NULL, median_lag_days, NULL),
-            max(if(is_portfolio, median_lag_days, NULL)) OVER (PARTITION BY portfolio_id)
-        ))
-    """
-    lags = _lag_medians(headers).withColumn("lag_days", F.expr(lag)).filter("NOT is_portfolio").select(*GROUP, "lag_days")
-    claims = headers.distinct()
-    imputed = join_null_safe(claims.filter("report_date IS NULL"), lags, GROUP, "left").withColumns(
-        {"report_date": F.expr("date_add(accident_date, int(lag_days))"), "report_date_was_imputed": F.lit(True)}
+    is_undated = F.col("report_date").isNull()
+    reported, undated = headers.filter(~is_undated).distinct(), headers.filter(is_undated)
+    medians, lag = _median_lags(reported), F.bround("median_lag_days").cast("int")
+    by_group = medians.select(*GROUP, lag.alias("_group_lag"))
+    by_portfolio = medians.filter(F.col("rating_group").isNull()).select(*PORTFOLIO, lag.alias("_portfolio_lag"))
+    crowding = Crowding.measure(undated, PORTFOLIO)
+    with_group_lag = crowding.join(undated.distinct(), by_group, "left", also_on=["rating_group"])
+    imputed = (
+        crowding.join(with_group_lag, by_portfolio, "left")
+        .withColumn("report_date", F.date_add("accident_date", F.coalesce("_group_lag", "_portfolio_lag")))
+        .select(*headers.columns, F.lit(True).alias("report_date_was_imputed"))
     )
-    reported = claims.filter("report_date IS NOT NULL").withColumn("report_date_was_imputed", F.lit(False))
-    return reported.unionByName(imputed.drop("lag_days"))
+    return reported.withColumn("report_date_was_imputed", F.lit(False)).unionByName(imputed)
 
 
 def clean_headers(headers: DataFrame) -> DataFrame:
@@ -77,15 +78,18 @@ def cohort_claim_counts(claims: DataFrame) -> DataFrame:
     return claims.groupBy(*COHORT).agg(F.count("*").alias("claim_count"))
 
 
-def _lag_medians(headers: DataFrame) -> DataFrame:
-    """The median lag of every raw group and every portfolio.
+def _median_lags(reported: DataFrame) -> DataFrame:
+    """The medians of :func:`median_report_lag`, from one row per claim that has a report date.
 
     The exact percentile keeps a count per distinct lag, and merges those before the shuffle. Lags are whole days,
     so the largest portfolio takes a few hundred numbers.
     """
-    claims = headers.selectExpr("claim_id", *GROUP, "datediff(report_date, accident_date) AS lag_days").distinct()
-    return claims.groupingSets([GROUP, PORTFOLIO], *GROUP).agg(
-        F.expr("grouping(rating_group) = 1 AS is_portfolio"),
-        F.expr("count(lag_days) AS claim_count"),
-        F.expr("percentile(lag_days, 0.5) AS median_lag_days"),
+    own_group_and_portfolio = F.array_distinct(F.array("rating_group", F.lit(None)))
+    return (
+        reported.withColumn("rating_group", F.explode(own_group_and_portfolio))
+        .groupBy(*GROUP)
+        .agg(
+            F.count("*").alias("claim_count"),
+            F.median(F.datediff("report_date", "accident_date")).alias("median_lag_days"),
+        )
     )

@@ -223,7 +223,9 @@ def rows_per_run(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("run_id").agg(F.count("*").alias(name))
 
 
-def audit_runs(registry: DataFrame, parameters: DataFrame, results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_runs(
+    registry: DataFrame, parameters: DataFrame, results: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per run found in any of the three tables, with what is wrong with it and whether it ``passed``."""
     is_unknown = (
         checks.outside_set("rating_group", settings.rating_groups)
@@ -247,7 +249,7 @@ def audit_runs(registry: DataFrame, parameters: DataFrame, results: DataFrame, s
     ]
     tallies = union_all(parts)
     counts = [name for name in tallies.columns if name != "run_id"]
-    faults = F.col("unknown_sources") + F.col("null_ultimates") + F.col("unknown_values") + F.col("repeated_result_keys")
+    faults = F.greatest("unknown_sources", "null_ultimates", "unknown_values", "repeated_result_keys")
     is_complete = (F.col("registrations") == 1) & (F.col("result_rows") > 0) & (F.col("parameter_rows") > 0)
     return (
         tallies.groupBy("run_id")

@@ -2,7 +2,7 @@
 
 An *entry* is what a row says: its claim, date, type and amount as keyed. Rows that say the same are copies of one
 entry, and the copy with the lowest id stands for it. Copies are found by entry, never by claim, which spreads a
-bulk claim over all tasks. In the header join the ledger stays on the left, where Spark can split a hot claim.
+bulk claim over all tasks. In the join to the headers such a claim is salted.
 """
 
 from functools import reduce
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import holds
 from lossdev.functions.money import parse_amount
 from lossdev.operators.ranking import number_rows
-from lossdev.operators.relational import join_null_safe
+from lossdev.operators.skew import Crowding, look_up
 from lossdev.schemas import columns_of
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import COHORT, ESTIMATE, PAYMENT
+from lossdev.vocabulary import CLAIM, COHORT, ESTIMATE, PAYMENT
 
 # The amount leads because sorts compare the first key's leading bytes, and claim ids all begin alike.
 ENTRY = ["amount_raw", "transaction_date", "claim_id", "transaction_type"]
 STAGED_COLUMNS = ["transaction_id", "claim_id", "transaction_date", "transaction_type", "amount_raw", "amount_numeric"]
+MOVEMENT_COLUMNS = ["transaction_id", "claim_id", "transaction_date", "transaction_type", "amount"]
 
 # The exclusion rules and their flags. A row that fails several is filed under the first.
 RULES = {
@@ -66,11 +67,17 @@ def distinct_entries(staged: DataFrame) -> DataFrame:
     )
 
 
-def flag_entry_rules(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flag_entry_rules(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
+) -> DataFrame:
     """Add each row's cohort and report date, and the four flags that do not depend on other ledger rows.
 
     A rule that cannot be decided, for want of a date or a type, counts as failed: flags are never null.
+
+    Args:
+        bulk_claims: The ledger's crowding by claim, if ``staged`` is too costly to measure.
     """
+    bulk_claims = bulk_claims or Crowding.measure(staged, CLAIM)
     header = claims.select("claim_id", *COHORT, "report_date", F.lit(True).alias("_has_header"))
     day, amount = F.col("transaction_date"), F.col("amount_numeric")
     may_be_payment = F.col("transaction_type").isNull() | is_payment()
@@ -80,7 +87,12 @@ def flag_entry_rules(staged: DataFrame, claims: DataFrame, settings: Settings =
         "is_negative_or_zero_payment": holds(may_be_payment & (amount <= 0)),
         "is_date_out_of_bounds": day.isNull() | (day > settings.valuation_date) | holds(day < F.col("report_date")),
     }
-    return staged.join(header, "claim_id", "left").withColumns(flags).drop("_has_header")
+    return bulk_claims.join(staged, header, "left").withColumns(flags).drop("_has_header")
+
+
+def flagged_entries(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ledger's :func:`distinct_entries`, each with the flags of :func:`flag_entry_rules`."""
+    return flag_entry_rules(distinct_entries(staged), claims, settings, Crowding.measure(staged, CLAIM))
 
 
 def with_verdict(flagged: DataFrame, is_duplicate: Column) -> DataFrame:
@@ -92,7 +104,8 @@ def with_verdict(flagged: DataFrame, is_duplicate: Column) -> DataFrame:
 def flag_transactions(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every ledger row with its ``dedup_rank`` among its entry's copies, all five flags and ``is_valid``."""
     ranked = number_rows(staged.select(*STAGED_COLUMNS), ENTRY, ["transaction_id"], "dedup_rank")
-    return with_verdict(flag_entry_rules(ranked, claims, settings), F.col("dedup_rank") > 1)
+    flagged = flag_entry_rules(ranked, claims, settings, Crowding.measure(staged, CLAIM))
+    return with_verdict(flagged, F.col("dedup_rank") > 1)
 
 
 def valid_transactions(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,7 +113,7 @@ def valid_transactions(staged: DataFrame, claims: DataFrame, settings: Settings
 
     The same rows as ``valid_rows(flag_transactions(...))``, found by aggregation instead of by numbering.
     """
-    entries = flag_entry_rules(distinct_entries(staged), claims, settings).filter(~fails_entry_rule())
+    entries = flagged_entries(staged, claims, settings).filter(~fails_entry_rule())
     return entries.withColumn("amount", F.col("amount_numeric")).select(*fact_columns(), "received_at")
 
 
@@ -124,7 +137,8 @@ def quarantined_rows(flagged: DataFrame) -> DataFrame:
 def duplicate_members(staged: DataFrame) -> DataFrame:
     """Every row whose entry has several copies, the first too, with their number and their lowest id."""
     entries = staged.groupBy(*ENTRY).agg(F.count("*").alias("copies"), F.min("transaction_id").alias("first_id"))
-    return join_null_safe(staged.select("transaction_id", *ENTRY), entries.filter(F.col("copies") > 1), ENTRY)
+    repeated = entries.filter(F.col("copies") > 1)
+    return look_up(staged.select("transaction_id", *ENTRY), repeated, ENTRY, nulls_match=True)
 
 
 def duplicate_groups(staged: DataFrame) -> DataFrame:

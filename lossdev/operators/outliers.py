@@ -1,6 +1,6 @@
 """Three ways to spot a payment with a misplaced decimal point. None of them removes a row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +10,12 @@ from lossdev.functions.arithmetic import holds, ratio
 from lossdev.operators.claims import latest_estimate
 from lossdev.operators.ledger import is_estimate, is_payment
 from lossdev.operators.ranking import order_statistics
-from lossdev.operators.relational import join_null_safe
+from lossdev.operators.skew import Crowding, look_up
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import GROUP
+from lossdev.vocabulary import CLAIM, GROUP
 
 KEYING_ERROR = "decimal_point_error"
+CLAIM_DAY = ["transaction_date", "claim_id"]
 
 
 def is_scored() -> Column:
@@ -31,8 +32,7 @@ def payment_baselines(staged: DataFrame, claims: DataFrame) -> DataFrame:
     """Mean and sample deviation of log payment per group. The deviation is null if all amounts are the same."""
     amount = F.col("amount_numeric")
     return (
-        staged.filter(is_scored())
-        .join(claims.select("claim_id", *GROUP), "claim_id")
+        _scored_payments(staged, claims.select("claim_id", *GROUP))
         .groupBy(*GROUP)
         .agg(
             F.avg(F.log(amount)).alias("log_mean"),
@@ -43,7 +43,7 @@ def payment_baselines(staged: DataFrame, claims: DataFrame) -> DataFrame:
 
 def with_baselines(claims: DataFrame, baselines: DataFrame) -> DataFrame:
     """Put each group's baseline on its claims, so that the far larger ledger needs only its join on the claim."""
-    return join_null_safe(claims, baselines, GROUP, "left")
+    return look_up(claims, baselines, GROUP, "left", nulls_match=True)
 
 
 def log_z() -> Column:
@@ -56,41 +56,39 @@ def is_outlier(z: Column, settings: Settings = DEFAULTS) -> Column:
 
 def score_payments(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``log_z`` and ``is_outlier`` to the positive payments of known claims, which carry their baselines."""
-    scored = staged.filter(is_scored()).join(claims, "claim_id").withColumn("log_z", log_z())
+    scored = _scored_payments(staged, claims).withColumn("log_z", log_z())
     return scored.withColumn("is_outlier", is_outlier(F.col("log_z"), settings))
 
 
 def threshold_sweep(audited: DataFrame, limit_tenths: Sequence[int] = range(10, 51, 5)) -> DataFrame:
-    """Recall and precision of the z-score at several limits, in one pass over scored rows with an ``issue_type``."""
+    """Recall and precision of the z-score at several limits, from one scored row per audit with its ``issue_type``."""
     is_error = F.col("issue_type") == KEYING_ERROR
-    judged = audited.groupBy("transaction_id").agg(
-        F.max(F.abs("log_z")).alias("distance"), F.bool_or(is_error).alias("is_error")
-    )
 
     def tally(tenths: int) -> Column:
-        is_flagged = F.col("distance") > tenths / 10
+        is_flagged = F.abs("log_z") > tenths / 10
         return F.struct(
             F.lit(tenths).alias("limit_tenths"),
             F.count("*").alias("audited_count"),
-            F.count_if("is_error").alias("true_count"),
+            F.count_if(is_error).alias("true_count"),
             F.count_if(is_flagged).alias("flagged_count"),
-            F.count_if(is_flagged & F.col("is_error")).alias("true_positives"),
+            F.count_if(is_flagged & is_error).alias("true_positives"),
         )
 
     return (
-        judged.agg(F.array(*map(tally, limit_tenths)).alias("tallies"))
+        audited.agg(F.array(*map(tally, limit_tenths)).alias("tallies"))
         .select(F.inline("tallies"))
-        .withColumns({"recall": ratio("true_positives", "true_count"), "precision": ratio("true_positives", "flagged_count")})
+        .withColumn("recall", ratio("true_positives", "true_count"))
+        .withColumn("precision", ratio("true_positives", "flagged_count"))
     )
 
 
 def claim_medians(payments: DataFrame) -> DataFrame:
     """Each claim's number of payments and their exact median as a decimal, also for a bulk claim."""
 
-    def middle(offset: int):
+    def middle(offset: int) -> Callable[[Column], Column]:
         return lambda size: F.shiftright(size + offset, 1)
 
-    middles = order_statistics(payments, ["claim_id"], "amount", {"lower": middle(1), "upper": middle(2)})
+    middles = order_statistics(payments, CLAIM, "amount", {"lower": middle(1), "upper": middle(2)})
     median = (F.col("lower") + F.col("upper")) * Decimal("0.5")
     return middles.select("claim_id", F.col("row_count").alias("payment_count"), median.alias("claim_median"))
 
@@ -98,7 +96,7 @@ def claim_medians(payments: DataFrame) -> DataFrame:
 def versus_claim_median(payments: DataFrame, factor: int = 5) -> DataFrame:
     """Each payment against its claim's median; suspect if it is ``factor`` times as large or as small."""
     amount, median = F.col("amount"), F.col("claim_median")
-    return payments.join(claim_medians(payments), "claim_id").select(
+    return look_up(payments, claim_medians(payments), CLAIM).select(
         "transaction_id",
         "claim_id",
         amount,
@@ -109,7 +107,7 @@ def versus_claim_median(payments: DataFrame, factor: int = 5) -> DataFrame:
     )
 
 
-def claim_days(valid: DataFrame) -> DataFrame:
+def claim_days(valid: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per claim and day with activity: the day's payments, its last estimate, and the one standing before.
 
     This is the as-of lookup. Reducing to days first bounds every claim's window by the calendar.
@@ -117,11 +115,12 @@ def claim_days(valid: DataFrame) -> DataFrame:
     before = Window.partitionBy("claim_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         valid.filter(is_payment() | is_estimate())
-        .groupBy("transaction_date", "claim_id")
+        .groupBy(*CLAIM_DAY)
         .agg(
             F.count_if(is_payment()).alias("day_payments"),
             F.sum(F.when(is_payment(), F.col("amount"))).alias("day_paid"),
             latest_estimate().dropFields("transaction_id").alias("day_estimate"),
+            *aggregates,
         )
         .withColumn("prior_estimate", F.last("day_estimate", ignorenulls=True).over(before))
     )
@@ -130,18 +129,18 @@ def claim_days(valid: DataFrame) -> DataFrame:
 def versus_case_reserve(valid: DataFrame, factor: int = 3) -> DataFrame:
     """Each payment against the case reserve before its day; suspect if it is over ``factor`` times that reserve."""
     amount, reserve = F.col("amount"), F.col("prior_estimate.amount")
-    days = claim_days(valid).filter(F.col("day_payments") > 0).select("claim_id", "transaction_date", "prior_estimate")
-    return (
-        valid.filter(is_payment())
-        .join(days, ["transaction_date", "claim_id"])
-        .select(
-            "transaction_id",
-            "claim_id",
-            "transaction_date",
-            amount,
-            F.col("prior_estimate.transaction_date").alias("prior_reserve_date"),
-            reserve.alias("prior_reserve"),
-            F.when(reserve > 0, ratio(amount, reserve)).alias("ratio"),
-            holds(amount > reserve * factor).alias("is_suspect"),
-        )
+    days = claim_days(valid).filter(F.col("day_payments") > 0).select(*CLAIM_DAY, "prior_estimate")
+    return look_up(valid.filter(is_payment()), days, CLAIM_DAY).select(
+        "transaction_id",
+        "claim_id",
+        "transaction_date",
+        amount,
+        F.col("prior_estimate.transaction_date").alias("prior_reserve_date"),
+        reserve.alias("prior_reserve"),
+        F.when(reserve > 0, ratio(amount, reserve)).alias("ratio"),
+        holds(amount > reserve * factor).alias("is_suspect"),
     )
+
+
+def _scored_payments(staged: DataFrame, claims: DataFrame) -> DataFrame:
+    return Crowding.measure(staged, CLAIM).join(staged.filter(is_scored()), claims)

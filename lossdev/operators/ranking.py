@@ -1,60 +1,61 @@
 """Exact ranks and quantiles within groups, however large one group is.
 
 A window sorts a whole group in one task. That is the cheapest plan for ordinary groups and hopeless for a bulk
-claim that holds a third of the ledger. So rows are first counted by a hash of their group, which shuffles almost
-nothing. Groups in a crowded bucket are cut into ordered slices that are numbered apart and then offset.
+claim that holds a third of the ledger. So crowded groups are cut into ordered slices, which are numbered apart and
+then offset.
 
 The input is read more than once: pass a table scan or a materialised frame.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossdev.operators.relational import join_null_safe
+from lossdev.operators.skew import Crowding, task_rows
 from lossdev.sources.scratch import materialise
 
-BUCKETS = 8192
-ROWS_PER_SLICE = 100_000
 
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, slice_rows: int = ROWS_PER_SLICE
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, each row's position from 1 among the rows with the same keys. Null keys are equal.
 
     Rows that tie in ``order`` should be identical; they get consecutive numbers.
     """
-    ordinary, crowded = _split(rows, keys, order, slice_rows)
-    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-    if crowded is None:
-        return numbered
-    starts = crowded.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slice_rows).cast("long"))))
-    run = F.sequence("_start", F.least("_last", F.col("_start") + (slice_rows - 1)))
-    spread = starts.repartition(_shuffle_partitions(rows), *keys, "_start")
-    return numbered.unionByName(spread.select(*rows.columns, F.explode(run).alias(name)))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    crowding = Crowding.measure(rows, keys)
+    if not crowding.lanes:
+        return rows.withColumn(name, position)
+    # Identical rows were merged into one span. It is unrolled in runs, so that many tasks share a long one.
+    run_length = F.lit(task_rows(rows.sparkSession)).cast("long")
+    run = F.sequence("_start", F.least("_last", F.col("_start") + run_length - 1))
+    crowded = (
+        _position_spans(rows, crowding, order)
+        .withColumn("_start", F.explode(F.sequence("_first", "_last", run_length)))
+        .repartition(crowding.lanes, *keys, "_start")
+        .select(*rows.columns, F.explode(run).alias(name))
+    )
+    return rows.filter(~crowding.is_crowded()).withColumn(name, position).unionByName(crowded)
 
 
 def order_statistics(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    positions: dict[str, Callable[[Column], Column]],
-    slice_rows: int = ROWS_PER_SLICE,
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
     """One row per group: its ``row_count`` and the values that stand at given positions when it is sorted.
 
     Each entry of ``positions`` names a result column and maps the group's size to a position from 1.
     """
-    ordinary, crowded = _split(rows.select(*keys, value), keys, [value], slice_rows)
+    values = rows.select(*keys, value)
+    crowding = Crowding.measure(values, keys)
     group = Window.partitionBy(*keys).orderBy(value)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.row_number().over(group).cast("long")
-    spans = ordinary.withColumns({"_first": position, "_size": F.count("*").over(whole_group)})
-    spans = spans.withColumn("_last", F.col("_first"))
-    if crowded is not None:
-        spans = spans.unionByName(crowded)
+    spans = (
+        values.filter(~crowding.is_crowded())
+        .withColumns({"_first": F.row_number().over(group).cast("long"), "_size": F.count("*").over(whole_group)})
+        .withColumn("_last", F.col("_first"))
+    )
+    if crowding.lanes:
+        spans = spans.unionByName(_position_spans(values, crowding, [value]))
     picks = [
         F.max(F.when(position_in(F.col("_size")).between(F.col("_first"), F.col("_last")), F.col(value))).alias(name)
         for name, position_in in positions.items()
@@ -62,26 +63,17 @@ def order_statistics(
     return spans.groupBy(*keys).agg(F.max("_size").alias("row_count"), *picks)
 
 
-def _split(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and the position spans of the crowded ones if there are any."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = slice_rows + 2 * sum(sizes.values()) / BUCKETS
-    crowded = {number: size for number, size in sizes.items() if size > limit}
-    if not crowded:
-        return rows, None
-    slices = min(sum(crowded.values()) // slice_rows + 1, _shuffle_partitions(rows))
-    is_crowded = bucket.isin(list(crowded))
-    return rows.filter(~is_crowded), _position_spans(rows.filter(is_crowded), keys, order, slices)
-
-
-def _position_spans(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
-    """Each distinct row with the ``_first`` and ``_last`` position of its copies and its group's ``_size``."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+def _position_spans(rows: DataFrame, crowding: Crowding, order: Sequence[str]) -> DataFrame:
+    """Each distinct crowded row with the ``_first`` and ``_last`` position of its copies and its group's ``_size``."""
+    keys = crowding.keys
     # Slice borders come from a sample, so they are stored before two steps rely on them.
-    sliced = materialise(distinct.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialise(
+        rows.filter(crowding.is_crowded())
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .repartitionByRange(crowding.lanes, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
     group = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "_slice")
@@ -99,7 +91,3 @@ def _position_spans(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
         .select(*rows.columns, (F.col("_last") - F.col("_copies") + 1).alias("_first"), "_last", "_size")
     )
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

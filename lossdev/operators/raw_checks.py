@@ -10,10 +10,11 @@ from lossdev.functions.arithmetic import holds, ratio
 from lossdev.operators import checks, outliers
 from lossdev.operators.ledger import duplicate_members, is_payment, parse_amounts
 from lossdev.operators.premium import cohort_key
-from lossdev.operators.relational import rows_of, union_all
+from lossdev.operators.relational import table_of, union_all
+from lossdev.operators.skew import look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.tables import Source
-from lossdev.vocabulary import CLOSED, ESTIMATE, GROUP, OPEN, PAYMENT
+from lossdev.vocabulary import CLAIM, CLOSED, ESTIMATE, GROUP, OPEN, PAYMENT
 
 # Each check's table, and the kind of defect that it is meant to find.
 CHECKS = {
@@ -45,7 +46,8 @@ def findings(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
         "earned_premium_not_null": checks.is_missing("earned_premium_000"),
         "earned_premium_positive": checks.outside_range("earned_premium_000", above=0),
     }
-    rate_checks = {"rate_change_plausible_band": checks.outside_range("rate_change", -settings.rate_band, settings.rate_band)}
+    band = settings.rate_band
+    rate_checks = {"rate_change_plausible_band": checks.outside_range("rate_change", -band, band)}
     found = union_all(
         [
             _header_findings(headers, settings),
@@ -67,19 +69,19 @@ def findings(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
 
 def summarise(found: DataFrame) -> DataFrame:
     """One row per check, also for those that found nothing."""
-    counted = (
+    offenders = F.coalesce(F.sum("unexpected_count"), F.lit(0))
+    return (
         union_all([found, _catalogue(found.sparkSession)])
         .groupBy("check_name", "table_name")
-        .agg(F.coalesce(F.sum("unexpected_count"), F.lit(0)).alias("unexpected_count"))
+        .agg((offenders == 0).alias("success"), offenders.alias("unexpected_count"))
     )
-    return counted.select("check_name", "table_name", (F.col("unexpected_count") == 0).alias("success"), "unexpected_count")
 
 
 def score(found: DataFrame, issue_log: DataFrame) -> DataFrame:
     """Recall and precision, over distinct keys, of each check that targets a kind of defect."""
     targeted = {name: issue for name, (_, issue) in CHECKS.items() if issue}
     issue_of = F.create_map(*[F.lit(text) for pair in targeted.items() for text in pair])
-    flagged = found.select(issue_of[F.col("check_name")].alias("issue_type"), "record_key", F.lit(True).alias("is_flagged"))
+    flagged = found.withColumns({"issue_type": issue_of[F.col("check_name")], "is_flagged": F.lit(True)})
     planted = issue_log.select("issue_type", "record_key", F.lit(True).alias("is_planted"))
     counts = (
         union_all([flagged, planted])
@@ -110,8 +112,8 @@ def score(found: DataFrame, issue_log: DataFrame) -> DataFrame:
 
 
 def _catalogue(spark: SparkSession) -> DataFrame:
-    entries = [{"check_name": name, "table_name": table, "issue_type": issue} for name, (table, issue) in CHECKS.items()]
-    return spark.range(1, numPartitions=1).select(rows_of(*entries))
+    rows = [{"check_name": name, "table_name": table, "issue_type": issue} for name, (table, issue) in CHECKS.items()]
+    return table_of(spark, *rows)
 
 
 def _header_findings(headers: DataFrame, settings: Settings) -> DataFrame:
@@ -130,7 +132,8 @@ def _header_findings(headers: DataFrame, settings: Settings) -> DataFrame:
 def _ledger_findings(staged: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
     """The six row checks on the ledger, which share one join to the headers and their payment baselines."""
     claims = headers.select("claim_id", *GROUP, "report_date").distinct()
-    lookup = outliers.with_baselines(claims, outliers.payment_baselines(staged, claims)).withColumn("has_header", F.lit(True))
+    baselines = outliers.payment_baselines(staged, claims)
+    known = outliers.with_baselines(claims, baselines).withColumn("has_header", F.lit(True))
     day, has_header = F.col("transaction_date"), holds(F.col("has_header"))
     row_checks = {
         "transaction_type_valid_set": checks.outside_set("transaction_type", [PAYMENT, ESTIMATE]),
@@ -140,7 +143,7 @@ def _ledger_findings(staged: DataFrame, headers: DataFrame, settings: Settings)
         "no_date_violations": has_header & ((day > settings.valuation_date) | (day < F.col("report_date"))),
         "payment_log_zscore_bounded": outliers.is_scored() & outliers.is_outlier(outliers.log_z(), settings),
     }
-    return checks.flagged_keys(staged.join(lookup, "claim_id", "left"), F.col("transaction_id"), row_checks)
+    return checks.flagged_keys(look_up(staged, known, CLAIM, "left"), F.col("transaction_id"), row_checks)
 
 
 def _duplicate_findings(staged: DataFrame) -> DataFrame:

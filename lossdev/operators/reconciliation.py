@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import holds
 from lossdev.functions.money import money_total, sum_money
 from lossdev.operators.development import cohort_rows, reserved_only
-from lossdev.operators.ledger import distinct_entries, fails_entry_rule, flag_entry_rules, is_payment
+from lossdev.operators.ledger import distinct_entries, fails_entry_rule, flag_entry_rules, flagged_entries, is_payment
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import Crowding
 from lossdev.operators.triangles import first_cell_year, last_cell_year, paid_triangle
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO
+from lossdev.vocabulary import CLAIM, COHORT, GROUP, PORTFOLIO
 
 
 def ledger_by_year(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -18,7 +19,7 @@ def ledger_by_year(staged: DataFrame, claims: DataFrame, settings: Settings = DE
     is_sound, amount = ~fails_entry_rule(), F.when(is_payment(), F.col("amount_numeric"))
     rejected_copies = F.col("copies") - is_sound.cast("int")
     return (
-        flag_entry_rules(distinct_entries(staged), claims, settings)
+        flagged_entries(staged, claims, settings)
         .groupBy(*COHORT, F.trunc("transaction_date", "year").alias("transaction_date"))
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -31,7 +32,9 @@ def ledger_by_year(staged: DataFrame, claims: DataFrame, settings: Settings = DE
     )
 
 
-def ledger_reconciliation(yearly: DataFrame, assumptions_by_group: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def ledger_reconciliation(
+    yearly: DataFrame, assumptions_by_group: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per portfolio, and for orphans under a null one: raw paid split by where it ended up.
 
     The reserved amount is read off the triangle and not taken as the remainder, so the parts adding up is a real
@@ -64,11 +67,12 @@ def imputation_side_effects(staged: DataFrame, claims: DataFrame, settings: Sett
     Copies of an entry share its claim, so the ledger is cut down to these claims before copies are merged.
     """
     imputed = claims.filter("report_date_was_imputed")
-    entries = distinct_entries(staged.join(imputed.select("claim_id"), "claim_id", "left_semi"))
+    bulk_claims = Crowding.measure(staged, CLAIM)
+    entries = distinct_entries(bulk_claims.join(staged, imputed.select("claim_id"), "left_semi"))
     day = F.col("transaction_date")
     is_lost = (day < F.col("report_date")) & (day <= settings.valuation_date)
     losses = (
-        flag_entry_rules(entries, imputed, settings)
+        flag_entry_rules(entries, imputed, settings, bulk_claims)
         .filter(is_lost & ~F.col("is_non_numeric") & ~F.col("is_negative_or_zero_payment"))
         .groupBy("claim_id")
         .agg(

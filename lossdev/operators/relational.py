@@ -4,9 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Values = Mapping[str, object]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null for its rows."""
@@ -20,11 +22,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def rows_of(*rows: Mapping[str, Column | str | float | None]) -> Column:
+def rows_of(*rows: Values) -> Column:
     """A generator that gives every input row one output row per mapping. Plain values become literals."""
     return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))
 
 
+def table_of(spark: SparkSession, *rows: Values) -> DataFrame:
+    """A few literal rows as a frame, made in the JVM so that no Python worker has to start."""
+    return spark.range(1, numPartitions=1).select(rows_of(*rows))
+
+
 def totals_by_grain(rows: DataFrame, grains: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
     """Aggregate at several grains in one pass. ``grain`` names each row's; columns summed over are null."""
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))

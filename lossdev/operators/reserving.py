@@ -51,7 +51,8 @@ def global_parameters(assumptions_global: DataFrame) -> dict[str, float | None]:
 
 def reserving_basis(assumptions_by_group: DataFrame, parameters: dict[str, float | None]) -> DataFrame:
     """One row per reserved group, with its own assumptions and the book-wide ones as columns."""
-    return assumptions_by_group.withColumns({name: F.lit(parameters[name]).cast("double") for name in GLOBAL_PARAMETERS})
+    book_wide = {name: F.lit(parameters[name]).cast("double") for name in GLOBAL_PARAMETERS}
+    return assumptions_by_group.withColumns(book_wide)
 
 
 def with_claim_counts(cohorts: DataFrame, claim_counts: DataFrame) -> DataFrame:
@@ -105,10 +106,10 @@ def with_a_priori(context: DataFrame, settings: Settings = DEFAULTS, by: Sequenc
     """Add the trend factor, the group's trended loss ratio over its experience period, and the blended ``elr``."""
     group, in_period = Window.partitionBy(*by, *GROUP), F.col("in_experience_period")
     trended_ultimate = F.col("paid_to_date") * F.col("cdf") * F.col("trend_factor")
-    indication = ratio(complete_sum(trended_ultimate, group, in_period), complete_sum("on_level_premium", group, in_period))
+    claims, premium = (complete_sum(amount, group, in_period) for amount in (trended_ultimate, "on_level_premium"))
     return (
         context.withColumn("trend_factor", trend_factor("loss_trend", settings))
-        .withColumn("experience_indication", indication)
+        .withColumn("experience_indication", ratio(claims, premium))
         .withColumn("elr", blend(F.col("credibility_z"), F.col("experience_indication"), F.col("plan_loss_ratio")))
     )
 

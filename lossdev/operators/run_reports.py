@@ -92,10 +92,10 @@ def method_comparison(results: DataFrame, run: Run) -> DataFrame:
 
     ultimates = per_method("ultimate", F.col("ultimate"))
     sums = {**ultimates, **per_method("reserve", recorded_reserve())}
-    totals = totals_by_grain(
-        base_figures(results, run).filter(is_classified()), COHORT_GRAINS, *[total.alias(name) for name, total in sums.items()]
-    )
-    return totals.select(*_grain_columns(), *sums, (F.greatest(*ultimates) - F.least(*ultimates)).alias("method_spread"))
+    shown = base_figures(results, run).filter(is_classified())
+    totals = totals_by_grain(shown, COHORT_GRAINS, *[total.alias(name) for name, total in sums.items()])
+    spread = F.greatest(*ultimates) - F.least(*ultimates)
+    return totals.select(*_grain_columns(), *sums, spread.alias("method_spread"))
 
 
 def stress_impact(results: DataFrame, run: Run) -> DataFrame:

@@ -56,5 +56,6 @@ def reserve_backtest(results: DataFrame, outcomes: DataFrame) -> DataFrame:
             sum_money("truth").alias("true_cost"),
             F.sum(F.abs(F.col("ultimate") - money_total("truth"))).alias("absolute_error"),
         )
-        .withColumns({"bias_ratio": ratio("ultimate", "true_cost"), "error_ratio": ratio("absolute_error", "true_cost")})
+        .withColumn("bias_ratio", ratio("ultimate", "true_cost"))
+        .withColumn("error_ratio", ratio("absolute_error", "true_cost"))
     )

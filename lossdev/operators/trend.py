@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import complete_sum, ratio
 from lossdev.functions.money import sum_money
+from lossdev.operators.claims import claims_and_payments
 from lossdev.operators.development import at_age
 from lossdev.operators.ranking import order_statistics
-from lossdev.operators.relational import rows_of, union_all
+from lossdev.operators.relational import rows_of
 from lossdev.operators.reserving import project, with_a_priori
+from lossdev.operators.skew import look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.scratch import materialise
 from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO
@@ -48,7 +50,9 @@ def severity_trend(trended: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_severity_trend(trended: DataFrame, claims: DataFrame, payments: DataFrame, percentile: int = 99) -> DataFrame:
+def trimmed_severity_trend(
+    trended: DataFrame, claims: DataFrame, payments: DataFrame, percentile: int = 99
+) -> DataFrame:
     """The trend fitted again with every claim limited to an exact percentile of its group's claims.
 
     Args:
@@ -57,9 +61,8 @@ def trimmed_severity_trend(trended: DataFrame, claims: DataFrame, payments: Data
     """
     cutoff_year = F.col("accident_year") + (F.col("common_maturity") / 12).cast("int") - 1
     points = trended.filter(F.col("severity").isNotNull()).select(*COHORT, cutoff_year.alias("cutoff_year"))
-    rows = union_all([claims.select("claim_id", *COHORT), payments.select("claim_id", *COHORT, "transaction_date", "amount")])
     claim_paid = materialise(
-        rows.join(points, COHORT)
+        look_up(claims_and_payments(claims, payments), points, COHORT)
         .groupBy("claim_id", *COHORT)
         .agg(sum_money("amount", F.year("transaction_date") <= F.col("cutoff_year")).alias("paid"))
         .drop("claim_id")
@@ -70,7 +73,7 @@ def trimmed_severity_trend(trended: DataFrame, claims: DataFrame, payments: Data
 
     caps = order_statistics(claim_paid, GROUP, "paid", {"cap_amount": at_percentile})
     trimmed = (
-        claim_paid.join(caps, GROUP)
+        look_up(claim_paid, caps, GROUP)
         .groupBy(*COHORT, "cap_amount")
         .agg(
             F.count_if(F.col("paid") > F.col("cap_amount")).alias("capped_claims"),
@@ -93,7 +96,9 @@ def with_variants(context: DataFrame, trends: Mapping[str, Column | float]) -> D
     return context.select("*", variants).drop("loss_trend").withColumnRenamed("_trend", "loss_trend")
 
 
-def trend_variants(context: DataFrame, trends: Mapping[str, Column | float], settings: Settings = DEFAULTS) -> DataFrame:
+def trend_variants(
+    context: DataFrame, trends: Mapping[str, Column | float], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each group's ultimate and reserve under several loss trends, all in one plan."""
     priced = with_a_priori(with_variants(context, trends), settings, by=["variant"])
     return (

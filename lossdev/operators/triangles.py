@@ -13,9 +13,10 @@ from lossdev.operators.claims import latest_estimate
 from lossdev.operators.headers import is_classified
 from lossdev.operators.ledger import is_estimate, is_payment
 from lossdev.operators.relational import rows_of, union_all
+from lossdev.operators.skew import Crowding
 from lossdev.schemas import MONEY_TOTAL
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CELL, CLOSED, COHORT, GROUP
+from lossdev.vocabulary import CELL, CLAIM, CLOSED, COHORT, GROUP
 
 
 def first_cell_year(day: Column, settings: Settings = DEFAULTS) -> Column:
@@ -68,10 +69,8 @@ def incurred_triangle(claims: DataFrame, valid: DataFrame, settings: Settings =
     change = F.col("estimate") - F.coalesce(F.last("estimate", ignorenulls=True).over(earlier), F.lit(0))
     movements = claim_years.select(*COHORT, "year", "paid", change.alias("case_change"))
     cells = _running_totals(claims, movements, {"cumulative_paid": "paid", "case_reserves": "case_change"}, settings)
-    paid, reserved = money_total("cumulative_paid"), money_total("case_reserves")
-    return cells.select(
-        *CELL, paid.alias("cumulative_paid"), reserved.alias("case_reserves"), money_total(paid + reserved).alias("incurred")
-    )
+    totals = cells.select(*CELL, *[money_total(name).alias(name) for name in ("cumulative_paid", "case_reserves")])
+    return totals.withColumn("incurred", money_total(F.col("cumulative_paid") + F.col("case_reserves")))
 
 
 def claim_count_triangle(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,18 +95,23 @@ def claim_count_triangle(claims: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def claim_clock_triangle(payments: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def claim_clock_triangle(
+    payments: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
+) -> DataFrame:
     """A triangle in which age runs from each claim's own accident date. Ages without a payment have no cell.
 
     Takes dated payments as they are and raw headers; claims without a rating group are left out.
+
+    Args:
+        bulk_claims: The ledger's crowding by claim, if ``payments`` is too costly to measure.
     """
+    bulk_claims = bulk_claims or Crowding.measure(payments, CLAIM)
+    dated = payments.select("claim_id", "transaction_date", "amount").filter(F.col("transaction_date").isNotNull())
     claims = headers.filter(F.col("rating_group").isNotNull()).select("claim_id", *COHORT, "accident_date").distinct()
     months = F.greatest(completed_months(F.col("accident_date"), F.col("transaction_date")), F.lit(1))
     so_far = Window.partitionBy(*COHORT).orderBy("dev_age_months")
     return (
-        payments.select("claim_id", "transaction_date", "amount")
-        .filter(F.col("transaction_date").isNotNull())
-        .join(claims, "claim_id")
+        bulk_claims.join(dated, claims)
         .groupBy(*COHORT, (F.ceil(months / 12) * 12).cast("int").alias("dev_age_months"))
         .agg(sum_money("amount").alias("incremental_paid"))
         .filter(F.col("dev_age_months") <= settings.final_age_months)

@@ -30,7 +30,12 @@ from lossdev.vocabulary import (
 
 # A row test is (test name, column, what offends); a unique test maps a name to the key's columns.
 RowTest = tuple[str, str, Column]
-ASSUMPTION_KEYS = {"assumptions_by_group": GROUP, "assumptions_global": ["parameter"], "claims_handlers": ["handler_id"]}
+
+ASSUMPTION_KEYS = {
+    "assumptions_by_group": GROUP,
+    "assumptions_global": ["parameter"],
+    "claims_handlers": ["handler_id"],
+}
 
 
 def not_null(column: str) -> RowTest:
@@ -55,7 +60,8 @@ def table_tests(
         for name, key in (unique or {}).items()
     ]
     if row_tests:
-        results.append(checks.count_failures(rows, {(test, f"{table}.{column}"): offends for test, column, offends in row_tests}))
+        row_checks = {(test, f"{table}.{column}"): offends for test, column, offends in row_tests}
+        results.append(checks.count_failures(rows, row_checks))
     return union_all(results)
 
 
@@ -70,7 +76,11 @@ def warehouse_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     falls = checks.falling(source("fct_triangle_cell"), "cumulative_paid", COHORT, "dev_age_months")
     return _verdicts(
         table_tests(
-            source, "claims_header", not_null("claim_id"), accepted_values("status", [OPEN, CLOSED]), unique=_own("claim_id")
+            source,
+            "claims_header",
+            not_null("claim_id"),
+            accepted_values("status", [OPEN, CLOSED]),
+            unique=_own("claim_id"),
         ),
         table_tests(
             source,
@@ -82,7 +92,9 @@ def warehouse_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
         ),
         table_tests(source, "earned_premium", accepted_values("rating_group", groups)),
         table_tests(source, "rate_changes", accepted_values("rating_group", groups)),
-        table_tests(source, "claims_handlers", not_null("handler_id"), not_null("email"), unique=_own("handler_id", "email")),
+        table_tests(
+            source, "claims_handlers", not_null("handler_id"), not_null("email"), unique=_own("handler_id", "email")
+        ),
         table_tests(
             source,
             "fct_claim",
@@ -117,7 +129,7 @@ def warehouse_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
 def assumption_key_tests(source: Source) -> DataFrame:
     """That the keys of the assumption and staff tables are filled and unique. Joins on them rely on it."""
     return _verdicts(
-        *[table_tests(source, table, *map(not_null, key), unique={"key": key}) for table, key in ASSUMPTION_KEYS.items()]
+        *[table_tests(source, name, *map(not_null, key), unique={"key": key}) for name, key in ASSUMPTION_KEYS.items()]
     )
 
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossdev.book import Book
 from lossdev.operators import exceptions, headers, ledger, reconciliation, snapshot
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
@@ -29,8 +29,8 @@ def clean_headers(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 def flag_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every ledger row marked against the five exclusion rules."""
-    rank = F.col("dedup_rank").cast("int")
-    return Book.open(spark, folder, settings).flagged.select(*ledger.STAGED_COLUMNS, rank, *ledger.RULES.values(), "is_valid")
+    flagged = Book.open(spark, folder, settings).flagged
+    return flagged.select(*ledger.STAGED_COLUMNS, F.col("dedup_rank").cast("int"), *ledger.RULES.values(), "is_valid")
 
 
 def quarantine_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,10 +63,14 @@ def imputation_side_effects(spark: SparkSession, folder: str, settings: Settings
 
 
 def snapshot_as_of(
-    spark: SparkSession, folder: str, as_of: date = date(2023, 12, 31), store_root: str | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    as_of: date = date(2023, 12, 31),
+    store_root: str | None = None,
 ) -> DataFrame:
     """Roll the extract back to ``as_of``, write both tables to a store, and return the headers."""
-    book = Book.open(spark, folder)
+    book = Book.open(spark, folder, settings)
     rolled_back = snapshot.snapshot_as_of(book.table("claims_header"), book.table("claims_transactions"), as_of)
     area = Store.at(spark, store_root).area(f"as_of_{as_of}")
     area.write_all({"claims_header": rolled_back.headers, "claims_transactions": rolled_back.ledger})

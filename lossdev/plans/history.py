@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossdev.book import Book
 from lossdev.operators import history, reserving, trend
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import PORTFOLIO
 
@@ -47,8 +47,8 @@ def replay_promoted_run(spark: SparkSession, folder: str, settings: Settings = D
     """The promoted run's assumptions on today's data, to tell the effect of new data from that of new assumptions."""
     book = Book.open(spark, folder, settings)
     logged = history.logged_basis(book.basis, book.table("parameter_history"), book.promoted)
-    by = ["is_replay"]
-    context = reserving.reserving_context(book.cohorts, history.both_bases(book.basis, logged), book.on_level, settings, by)
+    bases, by = history.both_bases(book.basis, logged), ["is_replay"]
+    context = reserving.reserving_context(book.cohorts, bases, book.on_level, settings, by)
     priced = reserving.with_a_priori(context, settings, by)
     return history.replay_effects(priced, book.table("reserve_history"), book.promoted)
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossdev.book import Book
 from lossdev.jobs import warehouse
-from lossdev.jobs.layout import stored_tables
 from lossdev.operators import claims, ledger
 from lossdev.operators.durations import SETTLED, STILL_OPEN
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import stored_tables
 from lossdev.sources.store import Store
 from lossdev.vocabulary import GROUP
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossdev.book import Book
 from lossdev.jobs import dashboard, warehouse
-from lossdev.jobs.layout import stored_tables
 from lossdev.operators import claim_reports, claims, durations, run_reports
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import stored_tables
 from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
 from lossdev.vocabulary import BORNHUETTER_FERGUSON
@@ -78,7 +78,8 @@ def role_scoped_claims(spark: SparkSession, folder: str, settings: Settings = DE
     """How much each member of staff may see: handlers their own claims, oversight roles their whole portfolio."""
     book = Book.open(spark, folder, settings)
     staff = book.table("claims_handlers")
-    return claim_reports.role_scopes(claims.with_totals(claims.with_handlers(book.claim_cohorts, staff), book.valid), staff)
+    assigned = claims.with_handlers(book.claim_cohorts, staff)
+    return claim_reports.role_scopes(claims.with_totals(assigned, book.valid), staff)
 
 
 def largest_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossdev.book import Book
 from lossdev.jobs.quality import report
 from lossdev.operators import bootstrap, cover, development, premium, reserving, stress, trend
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import label_tables
 from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
 from lossdev.vocabulary import ASSUMED, COHORT, ESTIMATED, GROUP
@@ -77,7 +78,9 @@ def trimmed_severity_trend(spark: SparkSession, folder: str, settings: Settings
     return trend.trimmed_severity_trend(trended, book.claim_cohorts, book.payments)
 
 
-def trend_variants(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, override: float = 0.06) -> DataFrame:
+def trend_variants(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, override: float = 0.06
+) -> DataFrame:
     """Each group's reserves under the assumed loss trend, a typed-in one and the one estimated from its claims."""
     context = trend.with_estimated_trend(Book.open(spark, folder, settings).context)
     trends = {ASSUMED: F.col("loss_trend"), "Override": override, ESTIMATED: F.col("estimated_trend")}
@@ -91,8 +94,8 @@ def stress_grid(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 def reserve_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three methods judged against what the claims finally cost."""
-    book = Book.open(spark, folder, settings)
-    return stress.reserve_backtest(book.projected, book.table("claim_outcomes"))
+    outcomes = label_tables(spark, folder)("claim_outcomes")
+    return stress.reserve_backtest(Book.open(spark, folder, settings).projected, outcomes)
 
 
 def bootstrap_reserve_range(
@@ -100,8 +103,8 @@ def bootstrap_reserve_range(
 ) -> DataFrame:
     """The spread of each portfolio's reserve when its claims are resampled, and the chance that the cover pays."""
     book = Book.open(spark, folder, settings)
-    claims = bootstrap.claim_development(book.claim_cohorts, book.payments, settings)
-    cohorts = bootstrap.resampled_cohorts(materialise(development.reserved_only(claims, book.basis)), replicates, seed, settings)
+    claims = materialise(bootstrap.claim_development(book.claim_cohorts, book.payments, settings))
+    cohorts = bootstrap.resampled_cohorts(claims, replicates, seed, settings)
     return bootstrap.reserve_range(bootstrap.replicate_reserves(cohorts, book.basis, book.on_level, settings))
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossdev.book import Book
 from lossdev.jobs import drills, quality, warehouse
-from lossdev.jobs.layout import stored_tables
 from lossdev.operators import ledger, outliers, raw_checks, warehouse_tests
 from lossdev.operators.defects import DEFAULT_RATES, DefectRates
-from lossdev.plans.book import Book
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.layout import label_tables, stored_tables
 from lossdev.sources.scratch import materialise, new_folder
 from lossdev.sources.store import Store
 
@@ -76,8 +76,9 @@ def payment_log_zscore(spark: SparkSession, folder: str, settings: Settings = DE
 def zscore_threshold_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recall and precision of the payment outlier check at limits from 1 to 5, judged by audited payments."""
     book = Book.open(spark, folder, settings)
-    audited = book.staged.join(book.table("payment_audits").select("transaction_id", "issue_type"), "transaction_id")
-    return outliers.threshold_sweep(outliers.score_payments(audited, _claims_with_baselines(book), settings))
+    audits = label_tables(spark, folder)("payment_audits").select("transaction_id", "issue_type")
+    scored = outliers.score_payments(book.staged, _claims_with_baselines(book), settings)
+    return outliers.threshold_sweep(scored.select("transaction_id", "log_z").distinct().join(audits, "transaction_id"))
 
 
 def payment_vs_claim_median(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,9 +89,8 @@ def payment_vs_claim_median(spark: SparkSession, folder: str, settings: Settings
 
 def payment_vs_case_reserve(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valid payment against the case reserve that stood on its claim before that day."""
-    valid = Book.open(spark, folder, settings).valid
-    needed = valid.select("transaction_id", "claim_id", "transaction_date", "transaction_type", "amount")
-    return outliers.versus_case_reserve(materialise(needed))
+    valid = Book.open(spark, folder, settings).valid.select(*ledger.MOVEMENT_COLUMNS)
+    return outliers.versus_case_reserve(materialise(valid))
 
 
 def _claims_with_baselines(book: Book) -> DataFrame:

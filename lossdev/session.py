@@ -1,18 +1,17 @@
-"""Spark settings that the library's plans count on."""
+"""Starting and tuning a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# One bulk claim can hold a third of the ledger, and one portfolio a third of the claims. Joins on those keys keep
-# the skewed table on the left so that adaptive execution can cut the hot partition into pieces. It has to do so
-# even when the next step groups by the same key, which is what the "force" setting is for.
+# Crowded keys are salted by the library itself. Adaptive execution evens out what is left, and broadcasts a side
+# only once it has measured it.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "1m",
 }
@@ -26,6 +25,10 @@ START_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+CONCURRENT_JOBS = 8
+
+Result = TypeVar("Result")
+
 
 def configure(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
     """Give a session the library's defaults, leaving alone every setting that its owner has made."""
@@ -41,3 +44,10 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     return configure(builder.config(map={**START_OPTIONS, **(options or {})}).getOrCreate())
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [job.result() for job in started]

@@ -2,14 +2,11 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lossdev import schemas
-from lossdev.operators.headers import CLEAN_COLUMNS
-from lossdev.plans.book import Book
-from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.store import Store
-from lossdev.sources.tables import Source, no_rows
+from lossdev.sources.tables import Source, conform, no_rows, parquet_source
 
 # Areas whose tables are replaced one by one.
 LANDING = "landing"
@@ -48,14 +45,15 @@ def stored_tables(store: Store, inputs: Source | None = None) -> Source:
     return read
 
 
-def book_from_marts(source: Source, settings: Settings = DEFAULTS) -> Book:
-    """A book that starts from the marts instead of cleaning the extract again."""
-    return Book(
-        source,
-        settings,
-        claims=source("fct_claim").select(*CLEAN_COLUMNS),
-        claim_fact=source("fct_claim"),
-        valid=source("fct_claim_transactions"),
-        triangle=source("fct_triangle_cell"),
-        premium_rates=source("fct_premium_rate"),
-    )
+def label_tables(spark: SparkSession, folder: str) -> Source:
+    """The outcomes and audits of a store's answer key or of a folder of Parquet tables, for learning and scoring."""
+    answer_key = Store(spark, folder).area(ANSWER_KEY)
+    if not answer_key.folder.exists():
+        return parquet_source(spark, folder)
+
+    def read(table: str) -> DataFrame:
+        if table == "payment_audits":
+            return conform(answer_key.read("issue_log").withColumnRenamed("key", "transaction_id"), table)
+        return answer_key.read(table)
+
+    return read

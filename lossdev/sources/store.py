@@ -7,25 +7,19 @@ deleted. A table has one writer at a time.
     <root>/<table>/<part>/v000001/*.parquet
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lossdev.schemas import SCHEMAS
-from lossdev.session import configure
+from lossdev.session import concurrently, configure
 from lossdev.sources.files import Folder
 from lossdev.sources.scratch import new_folder
 
 WHOLE = "all"
 MARKER = "_COMMITTED"
-CONCURRENT_JOBS = 8
-
-Result = TypeVar("Result")
 
 
 class Store:
@@ -44,11 +38,12 @@ class Store:
         """The store in a subfolder, for tables that belong together."""
         return Store(self.spark, f"{self.folder.path}/{name}")
 
-    def write(self, table: str, rows: DataFrame, part: str = WHOLE) -> None:
-        """Replace a table or one part of it, creating it on first use. Writing a part again doubles nothing."""
+    def write(self, table: str, rows: DataFrame, part: str = WHOLE) -> str:
+        """Replace a table or one part of it, creating it on first use. Returns the folder that holds the rows."""
         target = _next_version(self.folder / f"{table}/{part}")
         rows.write.parquet(target.path)
         target.touch(MARKER)
+        return target.path
 
     def write_all(self, tables: Mapping[str, DataFrame], part: str = WHOLE) -> None:
         """Write several tables side by side."""
@@ -96,6 +91,9 @@ class Store:
         yield Store(self.spark, target.path)
         target.touch(MARKER)
 
+    def has_release(self, name: str) -> bool:
+        return _current_version(self.folder / name) is not None
+
     def release(self, name: str) -> "Store":
         """The newest finished release of an area."""
         current = _current_version(self.folder / name)
@@ -104,13 +102,6 @@ class Store:
         return Store(self.spark, current.path)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [job.result() for job in started]
-
-
 def _next_version(folder: Folder) -> Folder:
     used = [int(name[1:]) for name in folder.subfolders()]
     return folder / f"v{max(used, default=0) + 1:06d}"

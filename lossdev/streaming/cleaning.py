@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.arithmetic import holds
 from lossdev.operators import ledger
-from lossdev.operators.relational import join_null_safe, union_all
+from lossdev.operators.relational import union_all
+from lossdev.operators.skew import Crowding
 from lossdev.schemas import MONEY, QUARANTINE
+from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog
 from lossdev.sources.scratch import temporary_copy
-from lossdev.sources.store import Store, concurrently
+from lossdev.sources.store import Store
 from lossdev.streaming.feeds import Feed, track_entries
 
 VALID_SCHEMA = (
@@ -45,8 +47,10 @@ def start_cleaning(store: Store, feed: Feed, claims: DataFrame, settings: Settin
     def handle(batch: DataFrame, number: int) -> None:
         is_row = F.col("is_new").isNull()
         seen_before = batch.filter(~is_row).select(*ledger.ENTRY, F.lit(True).alias("was_seen"))
-        flagged = join_null_safe(ledger.flag_transactions(batch.filter(is_row), claims, settings), seen_before, ledger.ENTRY, "left")
-        with temporary_copy(store.spark, ledger.with_verdict(flagged, F.col("is_duplicate") | holds(F.col("was_seen")))) as judged:
+        flagged = ledger.flag_transactions(batch.filter(is_row), claims, settings)
+        recalled = Crowding.measure(batch, ledger.ENTRY).join(flagged, seen_before, "left", nulls_match=True)
+        verdicts = ledger.with_verdict(recalled, F.col("is_duplicate") | holds(F.col("was_seen")))
+        with temporary_copy(store.spark, verdicts) as judged:
             valid = judged.filter("is_valid").withColumnRenamed("amount_numeric", "amount")
             outputs = [(valid_table(store), valid), (quarantine_table(store), ledger.quarantined_rows(judged))]
             concurrently(store.spark, [partial(table.record, number, part) for table, part in outputs])

@@ -15,10 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.arithmetic import holds
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import look_up
+from lossdev.session import concurrently
 from lossdev.sources.change_log import ChangeLog
 from lossdev.sources.scratch import temporary_copy
-from lossdev.sources.store import Store, concurrently
+from lossdev.sources.store import Store
 from lossdev.streaming.feeds import Feed
+from lossdev.vocabulary import CLAIM
 
 PATIENCE = timedelta(days=30)
 
@@ -35,7 +38,7 @@ class HeaderMatch:
     def __init__(self, store: Store, patience: timedelta = PATIENCE):
         self.store = store
         self.patience_micros = patience // timedelta(microseconds=1)
-        self.headers = ChangeLog(store, "seen_headers", HEADER_SCHEMA, fold=lambda rows: rows.dropDuplicates(["claim_id"]))
+        self.headers = ChangeLog(store, "seen_headers", HEADER_SCHEMA, fold=lambda rows: rows.dropDuplicates(CLAIM))
         self.waiting = ChangeLog(store, "waiting_rows", ROW_SCHEMA)
         self.decided = ChangeLog(store, "match_outcomes", OUTCOME_SCHEMA)
 
@@ -64,9 +67,9 @@ class HeaderMatch:
         deadline = row_time + self.patience_micros
         outcome = F.when(header_time <= deadline, "matched").when(F.lit(clock).cast("long") > deadline, "orphan")
         is_matched = F.col("outcome") == "matched"
+        undecided = union_all([batch.filter(~is_header).select(*ROW), self.waiting.change(number - 1)])
         early = (
-            union_all([batch.filter(~is_header).select(*ROW), self.waiting.change(number - 1)])
-            .join(known.distinct(), "claim_id", "left")
+            look_up(undecided, known.distinct(), CLAIM, "left")
             .filter(~holds(header_time <= row_time))
             .distinct()
             .join(self.decided.rows(before=number), "transaction_id", "left_anti")

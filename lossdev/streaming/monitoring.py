@@ -70,7 +70,12 @@ def alert_table(store: Store) -> ChangeLog:
 
 
 def start_payment_alerts(
-    store: Store, feed: Feed, headers: DataFrame, earlier_ledger: DataFrame, since: datetime, settings: Settings = DEFAULTS
+    store: Store,
+    feed: Feed,
+    headers: DataFrame,
+    earlier_ledger: DataFrame,
+    since: datetime,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Alert on each payment received from ``since`` on that is far from its group's payments before then.
 
@@ -83,7 +88,8 @@ def start_payment_alerts(
     is_new = F.col("received_at") >= F.lit(since)
     claims = outliers.raw_groups(headers)
     if not store.exists("payment_baselines"):
-        store.write("payment_baselines", outliers.payment_baselines(ledger.parse_amounts(earlier_ledger.filter(~is_new)), claims))
+        earlier = ledger.parse_amounts(earlier_ledger.filter(~is_new))
+        store.write("payment_baselines", outliers.payment_baselines(earlier, claims))
     lookup = materialise(outliers.with_baselines(claims, store.read("payment_baselines")))
     table = alert_table(store)
 
@@ -91,8 +97,9 @@ def start_payment_alerts(
         alerts = outliers.score_payments(batch, lookup, settings).filter("is_outlier").select(*table.columns).distinct()
         table.record(number, alerts.join(table.rows(before=number), "transaction_id", "left_anti"))
 
-    payments = ledger.parse_amounts(feed.read(store.spark, "claims_transactions").filter(is_new)).filter(outliers.is_scored())
-    return feed.start_batches(payments.drop("amount_raw", "transaction_date"), store, "payment_alerts", handle)
+    rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
+    payments = rows.filter(is_new & outliers.is_scored()).drop("amount_raw", "transaction_date")
+    return feed.start_batches(payments, store, "payment_alerts", handle)
 
 
 def payment_alerts(store: Store) -> DataFrame:

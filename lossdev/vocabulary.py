@@ -1,5 +1,6 @@
 """Keys and coded values that the tables share."""
 
+CLAIM = ["claim_id"]
 PORTFOLIO = ["portfolio_id"]
 GROUP = [*PORTFOLIO, "rating_group"]
 COHORT = [*GROUP, "accident_year"]
