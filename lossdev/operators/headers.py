@@ -3,7 +3,7 @@
 Rows that share a ``claim_id`` are copies, so ``distinct`` on any columns that include it leaves one row per claim.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossdev.operators.skew import Crowding
@@ -38,28 +38,32 @@ def is_classified() -> Column:
 
 def median_report_lag(headers: DataFrame) -> DataFrame:
     """Exact median days from accident to report per raw rating group and, with a null group, per portfolio."""
-    dates = headers.select("claim_id", *GROUP, "accident_date", "report_date")
-    return _median_lags(dates.filter(F.col("report_date").isNotNull()).distinct())
+    has_median = (F.col("claim_count") > 0) & (F.col("is_portfolio") | F.col("rating_group").isNotNull())
+    return _median_lags(headers).filter(has_median).drop("is_portfolio")
 
 
 def impute_report_dates(headers: DataFrame) -> DataFrame:
     """One row per claim, with a missing report date filled in and flagged.
 
     The lag is the median of the claim's group, or else of its portfolio, with half days going to the even number.
-    Only the claims without a date go through the joins.
+    Only the claims without a date go through the join.
     """
-    is_undated = F.col("report_date").isNull()
-    reported, undated = headers.filter(~is_undated).distinct(), headers.filter(is_undated)
-    medians, lag = _median_lags(reported), F.bround("median_lag_days").cast("int")
-    by_group = medians.select(*GROUP, lag.alias("_group_lag"))
-    by_portfolio = medians.filter(F.col("rating_group").isNull()).select(*PORTFOLIO, lag.alias("_portfolio_lag"))
-    crowding = Crowding.measure(undated, PORTFOLIO)
-    with_group_lag = crowding.join(undated.distinct(), by_group, "left", also_on=["rating_group"])
+    median, is_undated = F.col("median_lag_days"), F.col("report_date").isNull()
+    of_group = F.when(F.col("rating_group").isNotNull(), median)
+    of_portfolio = F.max(F.when(F.col("is_portfolio"), median)).over(Window.partitionBy(*PORTFOLIO))
+    lags = (
+        _median_lags(headers)
+        .select(*GROUP, "is_portfolio", F.bround(F.coalesce(of_group, of_portfolio)).cast("int").alias("lag_days"))
+        .filter(~F.col("is_portfolio"))
+    )
+    undated = headers.filter(is_undated)
     imputed = (
-        crowding.join(with_group_lag, by_portfolio, "left")
-        .withColumn("report_date", F.date_add("accident_date", F.coalesce("_group_lag", "_portfolio_lag")))
+        Crowding.measure(undated, GROUP)
+        .join(undated.distinct(), lags, "left", nulls_match=True)
+        .withColumn("report_date", F.date_add("accident_date", "lag_days"))
         .select(*headers.columns, F.lit(True).alias("report_date_was_imputed"))
     )
+    reported = headers.filter(~is_undated).distinct()
     return reported.withColumn("report_date_was_imputed", F.lit(False)).unionByName(imputed)
 
 
@@ -78,18 +82,15 @@ def cohort_claim_counts(claims: DataFrame) -> DataFrame:
     return claims.groupBy(*COHORT).agg(F.count("*").alias("claim_count"))
 
 
-def _median_lags(reported: DataFrame) -> DataFrame:
-    """The medians of :func:`median_report_lag`, from one row per claim that has a report date.
+def _median_lags(headers: DataFrame) -> DataFrame:
+    """The median lag of every raw group and every portfolio.
 
-    The exact percentile keeps a count per distinct lag, and merges those before the shuffle. Lags are whole days,
-    so the largest portfolio takes a few hundred numbers.
+    The exact median keeps a count per distinct lag, and merges those before the shuffle. Lags are whole days, so
+    the largest portfolio takes a few hundred numbers.
     """
-    own_group_and_portfolio = F.array_distinct(F.array("rating_group", F.lit(None)))
-    return (
-        reported.withColumn("rating_group", F.explode(own_group_and_portfolio))
-        .groupBy(*GROUP)
-        .agg(
-            F.count("*").alias("claim_count"),
-            F.median(F.datediff("report_date", "accident_date")).alias("median_lag_days"),
-        )
+    claims = headers.select("claim_id", *GROUP, F.datediff("report_date", "accident_date").alias("lag_days")).distinct()
+    return claims.groupingSets([GROUP, PORTFOLIO], *GROUP).agg(
+        (F.grouping("rating_group") == 1).alias("is_portfolio"),
+        F.count("lag_days").alias("claim_count"),
+        F.median("lag_days").alias("median_lag_days"),
     )
