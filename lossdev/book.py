@@ -11,7 +11,7 @@ from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import MARTS, stored_tables
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, parquet_source
-from lossdev.vocabulary import CLAIM
+from lossdev.vocabulary import GROUP
 
 # The header columns that judging a ledger row needs.
 DATED_HEADER = ["claim_id", "portfolio_id", "rating_group", "accident_year", "accident_date", "report_date"]
@@ -90,14 +90,14 @@ class Book:
         return ledger.parse_amounts(self.table("claims_transactions"))
 
     @cached_property
-    def bulk_claims(self) -> Crowding:
-        """The claims with too many ledger rows for one task."""
-        return Crowding.measure(self.staged, CLAIM)
+    def hot_spots(self) -> ledger.HotSpots:
+        """The claims and entries with too many ledger rows for one task."""
+        return ledger.HotSpots.measure(self.staged)
 
     @cached_property
     def flagged(self) -> DataFrame:
         """The whole ledger with its five rule flags."""
-        return ledger.flag_transactions(self.staged, self.dated_claims, self.settings)
+        return ledger.flag_transactions(self.staged, self.dated_claims, self.settings, self.hot_spots)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -106,14 +106,15 @@ class Book:
     @cached_property
     def valid(self) -> DataFrame:
         """The ledger rows that pass every rule."""
-        return ledger.valid_transactions(self.staged, self.dated_claims, self.settings)
+        return ledger.valid_transactions(self.staged, self.dated_claims, self.settings, self.hot_spots)
 
     @cached_property
     def payments(self) -> DataFrame:
-        """The valid payments. Other rows are dropped at the scan, before any shuffle."""
+        """The valid payments, for summing. Ids and other rows are dropped at the scan, before any shuffle."""
         if "valid" in self._given:
             return self.valid.filter(ledger.is_payment())
-        return ledger.valid_transactions(self.staged.filter(ledger.is_payment()), self.dated_claims, self.settings)
+        staged = self.staged.filter(ledger.is_payment())
+        return ledger.valid_entries(staged, self.dated_claims, self.settings, self.hot_spots)
 
     @cached_property
     def repaired_premium(self) -> DataFrame:
@@ -133,9 +134,18 @@ class Book:
     def exceptions(self) -> DataFrame:
         return exception_log(self.quarantine, self.dated_claims, self.repaired_premium)
 
+    @cached_property
+    def large_groups(self) -> Crowding:
+        """The rating groups with too many claims for one task."""
+        return Crowding.measure(headers.label_unclassified(self.table("claims_header")), GROUP)
+
+    def with_handlers(self, rows: DataFrame) -> DataFrame:
+        """Some of the book's claims, each with its handler."""
+        return claims.with_handlers(rows, self.table("claims_handlers"), self.large_groups)
+
     @cached_property
     def claim_fact(self) -> DataFrame:
-        return claims.claim_fact(self.claims, self.valid, self.table("claims_handlers"), self.settings)
+        return claims.claim_fact(self.with_handlers(self.claims), self.valid, self.settings)
 
     @cached_property
     def triangle(self) -> DataFrame:

@@ -52,10 +52,10 @@ def merge_claims(
     touched = union_all(rows.select("claim_id") for rows in causes).distinct()
     with temporary_copy(store.spark, headers.join(touched, "claim_id", "left_semi")) as claims:
         book = Book(source, settings, claims=claims)
-        their_rows = book.bulk_claims.join(book.staged, claims.select("claim_id"), "left_semi")
+        their_rows = book.hot_spots.claims.join(book.staged, claims.select("claim_id"), "left_semi")
         stored = table.read(among=claims).select("claim_id", F.struct(*CHANGEABLE).alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*CHANGEABLE), "updated")
-        recomputed = book.using(staged=their_rows).claim_fact.join(stored, "claim_id", "left")
+        recomputed = book.using(staged=their_rows, hot_spots=book.hot_spots).claim_fact.join(stored, "claim_id", "left")
         table.record(table.next_number(), recomputed.withColumn("merge_action", action).filter(action.isNotNull()))
 
 

@@ -9,33 +9,31 @@ from lossdev.functions.money import sum_money
 from lossdev.operators import claims, ledger
 from lossdev.operators.relational import union_all
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import MARTS
+from lossdev.sources.layout import JUDGED_LEDGER, MARTS, REJECTED_LEDGER, VALID_LEDGER, read_mart
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.sources.tables import Source
+from lossdev.sources.tables import Source, conform
 
 
 def build_warehouse(store: Store, source: Source, settings: Settings = DEFAULTS) -> None:
     """Write the six marts and the quarantine as one release: readers see all of them or none.
 
-    The headers are cleaned once and the ledger is judged once; every mart is cut from those two results.
+    The headers are cleaned once, and the ledger is judged and written once. The other marts are cut from those.
     """
-    spark, raw = store.spark, Book(source, settings)
-    with store.new_release(MARTS) as marts, temporary_copy(spark, raw.claims) as clean:
-        judged = raw.using(claims=clean).flagged.drop("report_date", "dedup_rank")
-        with temporary_copy(spark, judged) as flagged:
-            book = raw.using(claims=clean, flagged=flagged, valid=ledger.valid_rows(flagged))
-            marts.write_all(
-                {
-                    "fct_claim": book.claim_fact,
-                    "fct_claim_transactions": book.valid,
-                    "fct_triangle_cell": book.triangle,
-                    "fct_premium_rate": book.premium_rates,
-                    "fct_data_quality_exceptions": book.exceptions,
-                    "dim_accident_year": claims.accident_year_dim(clean, settings),
-                    "quarantined_transactions": book.quarantine,
-                }
-            )
+    raw = Book(source, settings)
+    with store.new_release(MARTS) as marts, temporary_copy(store.spark, raw.claims) as clean:
+        marts.write(JUDGED_LEDGER, _routed(raw.using(claims=clean).flagged), partition_by="table_name")
+        valid, quarantine = read_mart(marts, VALID_LEDGER), read_mart(marts, REJECTED_LEDGER)
+        book = raw.using(claims=clean, valid=valid, quarantine=quarantine)
+        marts.write_all(
+            {
+                "fct_claim": book.claim_fact,
+                "fct_triangle_cell": book.triangle,
+                "fct_premium_rate": book.premium_rates,
+                "fct_data_quality_exceptions": book.exceptions,
+                "dim_accident_year": claims.accident_year_dim(clean, settings),
+            }
+        )
 
 
 def control_totals(source: Source) -> DataFrame:
@@ -56,3 +54,14 @@ def control_totals(source: Source) -> DataFrame:
         return rows.agg(*[figure.alias(name) for name, figure in figures.items()])
 
     return union_all(map(totals, schemas.MARTS))
+
+
+def _routed(flagged: DataFrame) -> DataFrame:
+    """Each ledger row with the table that it belongs to, and only the amounts which that table shows."""
+    is_valid = F.col("is_valid")
+    routing = {
+        "table_name": F.when(is_valid, VALID_LEDGER).otherwise(REJECTED_LEDGER),
+        "amount": F.when(is_valid, F.col("amount_numeric")),
+        **{name: F.when(~is_valid, F.col(name)) for name in ("amount_raw", "amount_numeric")},
+    }
+    return conform(ledger.with_reasons(flagged).withColumns(routing), JUDGED_LEDGER)

@@ -8,13 +8,13 @@ logistic model learns a bent line through each.
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import at_least, at_most
 from lossdev.models import linear
 from lossdev.operators.ledger import is_payment
-from lossdev.operators.outliers import CLAIM_DAY, KEYING_ERROR, claim_days
+from lossdev.operators.outliers import CLAIM_DAY, KEYING_ERROR, claim_days, whole_claim
 from lossdev.operators.skew import look_up
 from lossdev.sources.scratch import temporary_copy
 
@@ -35,7 +35,7 @@ def payment_signals(valid: DataFrame) -> DataFrame:
 
     A claim's figures are summed over its days and not over its rows, so the calendar bounds every window.
     """
-    claim = Window.partitionBy("claim_id")
+    claim = whole_claim()
     amount, day_estimate = F.col("amount"), F.col("day_estimate.amount")
     day_logs = F.sum(F.when(is_payment(), linear.exact_log(amount))).alias("day_logs")
     days = (

@@ -51,15 +51,16 @@ def falling(rows: DataFrame, column: str, series: Sequence[str], order: str) ->
     return rows.withColumn("_fell", F.col(column) < before).filter("_fell").drop("_fell")
 
 
-def flagged_keys(rows: DataFrame, key: Column, row_checks: Mapping[str, Column]) -> DataFrame:
-    """Per check and key of an offending row, how many such rows there are. One scan serves all checks."""
-    failed = F.array_compact(F.array(*[F.when(offends, name) for name, offends in row_checks.items()]))
+def flagged_keys(rows: DataFrame, key: Column, row_checks: Mapping[str, Column], *tallies: Column) -> DataFrame:
+    """Per check and key of an offending row: how many such rows there are, and any further ``tallies`` of them."""
+    failed = F.array(*[F.when(offends, name) for name, offends in row_checks.items()])
     offends_any = F.greatest(F.lit(False), *row_checks.values())
     return (
         rows.filter(offends_any)
-        .select(F.explode(failed).alias("check_name"), key.alias("record_key"))
-        .groupBy("check_name", "record_key")
-        .agg(F.count("*").alias("row_count"))
+        .withColumn("check_name", F.explode(failed))
+        .dropna(subset=["check_name"])
+        .groupBy("check_name", key.alias("record_key"))
+        .agg(F.count("*").alias("row_count"), *tallies)
     )
 
 

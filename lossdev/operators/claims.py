@@ -7,10 +7,10 @@ from lossdev.functions.dates import completed_months
 from lossdev.functions.money import money_total
 from lossdev.operators.ledger import is_estimate, is_payment
 from lossdev.operators.ranking import number_rows
-from lossdev.operators.skew import Crowding
-from lossdev.schemas import MONEY, columns_of
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
+from lossdev.schemas import columns_of
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
+from lossdev.vocabulary import CLAIM, CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
 
 
 def latest_estimate() -> Column:
@@ -18,26 +18,22 @@ def latest_estimate() -> Column:
     return F.max(F.when(is_estimate(), F.struct("transaction_date", "transaction_id", "amount")))
 
 
-def claim_totals(valid: DataFrame) -> DataFrame:
-    """Per claim with valid rows: what was paid, in how many payments, and the case reserve that now stands."""
-    return valid.groupBy("claim_id").agg(
-        F.sum(F.when(is_payment(), F.col("amount"))).alias("cumulative_paid"),
-        F.count_if(is_payment()).alias("payment_count"),
-        latest_estimate()["amount"].alias("latest_case_reserve"),
-        F.count("*").alias("transaction_count"),
-    )
-
+def with_totals(claims: DataFrame, valid: DataFrame, with_case_reserve: bool = True) -> DataFrame:
+    """Add each claim's paid total, its numbers of payments and rows, and its standing case reserve; zero if none.
 
-def with_totals(claims: DataFrame, valid: DataFrame) -> DataFrame:
-    """Add :func:`claim_totals` to every claim, with zeros for a claim that has no such rows."""
-    return claims.join(claim_totals(valid), "claim_id", "left").withColumns(
-        {
-            "cumulative_paid": money_total("cumulative_paid"),
-            "payment_count": F.coalesce("payment_count", F.lit(0)),
-            "latest_case_reserve": F.coalesce("latest_case_reserve", F.lit(0)).cast(MONEY),
-            "transaction_count": F.coalesce("transaction_count", F.lit(0)),
-        }
-    )
+    Args:
+        with_case_reserve: Only the case reserve needs the ledger's ids.
+    """
+    totals = {
+        "cumulative_paid": F.sum(F.when(is_payment(), F.col("amount"))),
+        "payment_count": F.count_if(is_payment()),
+        "transaction_count": F.count("*"),
+    }
+    if with_case_reserve:
+        totals["latest_case_reserve"] = latest_estimate()["amount"]
+    per_claim = valid.groupBy(key_hash(CLAIM), *CLAIM).agg(*[total.alias(name) for name, total in totals.items()])
+    joined = claims.select("*", key_hash(CLAIM)).join(per_claim, [KEY_HASH, *CLAIM], "left")
+    return joined.drop(KEY_HASH).fillna(0, list(totals))
 
 
 def incurred() -> Column:
@@ -62,15 +58,18 @@ def pool_sizes(staff: DataFrame) -> DataFrame:
     return handler_pools(staff).groupBy(*GROUP).agg(F.count("*").cast("int").alias("pool_size"))
 
 
-def with_handlers(claims: DataFrame, staff: DataFrame) -> DataFrame:
+def with_handlers(claims: DataFrame, staff: DataFrame, large_groups: Crowding | None = None) -> DataFrame:
     """Add ``handler_id`` and ``pool_size``, both null for a claim whose group has no handlers.
 
     Handlers are seated in order of id. A claim's seat comes from the MD5 of its own id, so a rebuild, on Spark or
     elsewhere, moves no claim.
+
+    Args:
+        large_groups: The claims' crowding by portfolio and group, if ``claims`` is too costly to measure.
     """
     seats = number_rows(handler_pools(staff), GROUP, ["handler_id"], "seat")
     ticket = F.conv(F.substring(F.md5("claim_id"), 1, 8), 16, 10).cast("long")
-    crowding = Crowding.measure(claims, GROUP)
+    crowding = large_groups or Crowding.measure(claims, GROUP)
     seated = crowding.join(claims, pool_sizes(staff), "left").withColumn("seat", ticket % F.col("pool_size") + 1)
     return crowding.join(seated, seats, "left", also_on=["seat"]).drop("seat")
 
@@ -81,9 +80,9 @@ def with_age(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return claims.withColumn("dev_age_months_at_valuation", age)
 
 
-def claim_fact(claims: DataFrame, valid: DataFrame, staff: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The claim mart: every cleaned header with its money, its age at the valuation date and its handler."""
-    return with_age(with_totals(with_handlers(claims, staff), valid), settings).select(*columns_of("fct_claim"))
+def claim_fact(assigned: DataFrame, valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The claim mart: cleaned headers that have their handlers, with their money and age at the valuation date."""
+    return with_age(with_totals(assigned, valid), settings).select(*columns_of("fct_claim"))
 
 
 def with_durations(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,6 +106,12 @@ def accident_year_dim(claims: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return claims.select(*PORTFOLIO, "accident_year").distinct().withColumn("is_mature", is_mature(settings))
 
 
+def outside_accident_years(ledger: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ledger rows dated before the year of the first accident or after that of the last."""
+    first, last = headers.agg(F.year(F.min("accident_date")), F.year(F.max("accident_date"))).first()
+    return ledger.filter(~F.year("transaction_date").between(F.lit(first), F.lit(last)))
+
+
 def date_dim(claims: DataFrame, valid: DataFrame) -> DataFrame:
     """Every day of the whole years from the first to the last business date of the claims and the valid ledger."""
     header_days = claims.select(F.explode(F.array("accident_date", "report_date", "close_date")).alias("day"))

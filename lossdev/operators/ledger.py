@@ -1,26 +1,30 @@
 """The ledger: typed, judged against five exclusion rules and split into valid and quarantined rows.
 
 An *entry* is what a row says: its claim, date, type and amount as keyed. Rows that say the same are copies of one
-entry, and the copy with the lowest id stands for it. Copies are found by entry, never by claim, which spreads a
-bulk claim over all tasks. In the join to the headers such a claim is salted.
+entry, and the copy with the lowest id stands for it.
+
+The ledger is shuffled once, by claim: the task that finds a claim's copies also joins its header. A bulk claim is
+dealt over many tasks by entry. An entry with too many copies for one task is merged or numbered apart beforehand.
 """
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import holds
 from lossdev.functions.money import parse_amount
-from lossdev.operators.ranking import number_rows
-from lossdev.operators.skew import Crowding, look_up
+from lossdev.operators.ranking import number_crowded
+from lossdev.operators.relational import union_all
+from lossdev.operators.skew import Crowding, task_rows
 from lossdev.schemas import columns_of
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CLAIM, COHORT, ESTIMATE, PAYMENT
 
-# The amount leads because sorts compare the first key's leading bytes, and claim ids all begin alike.
-ENTRY = ["amount_raw", "transaction_date", "claim_id", "transaction_type"]
+CONTENT = ["transaction_date", "transaction_type", "amount_raw"]
+ENTRY = [*CLAIM, *CONTENT]
 STAGED_COLUMNS = ["transaction_id", "claim_id", "transaction_date", "transaction_type", "amount_raw", "amount_numeric"]
 MOVEMENT_COLUMNS = ["transaction_id", "claim_id", "transaction_date", "transaction_type", "amount"]
 
@@ -35,6 +39,17 @@ RULES = {
 ENTRY_FLAGS = [flag for flag in RULES.values() if flag != "is_duplicate"]
 
 
+class HotSpots(NamedTuple):
+    """The claims and the entries that have too many ledger rows for one task. It holds for parts of a ledger too."""
+
+    claims: Crowding
+    entries: Crowding
+
+    @classmethod
+    def measure(cls, staged: DataFrame) -> "HotSpots":
+        return cls(*Crowding.measure_each(staged, CLAIM, ENTRY))
+
+
 def is_payment() -> Column:
     return F.col("transaction_type") == PAYMENT
 
@@ -54,16 +69,34 @@ def parse_amounts(ledger: DataFrame) -> DataFrame:
     return staged.withColumn("amount_numeric", parse_amount(F.col("amount_raw")))
 
 
-def distinct_entries(staged: DataFrame) -> DataFrame:
-    """One row per entry, with the id and receipt of its first copy and the number of ``copies``.
+def distinct_entries(staged: DataFrame, hot: HotSpots) -> DataFrame:
+    """One row per entry, dealt by claim, with its number of ``copies``. It needs no ids, and so no sort."""
+    merged = [F.max("amount_numeric").alias("amount_numeric"), F.sum("copies").alias("copies")]
+    rows = _merge_crowded(staged.withColumn("copies", F.lit(1)), hot, merged)
+    return hot.claims.deal(rows, CONTENT).groupBy(*hot.claims.place, *CONTENT).agg(*merged)
 
-    Copies are merged before the shuffle, so any number of them costs one row per task.
-    """
-    return staged.groupBy(*ENTRY).agg(
-        F.min("transaction_id").alias("transaction_id"),
-        F.min_by("received_at", "transaction_id").alias("received_at"),
-        F.max("amount_numeric").alias("amount_numeric"),
-        F.count("*").alias("copies"),
+
+def first_copies(staged: DataFrame, hot: HotSpots) -> DataFrame:
+    """The row that stands for each entry, dealt by claim."""
+    of_first = [F.min_by(name, "transaction_id").alias(name) for name in staged.columns if name not in ENTRY]
+    rows = hot.claims.deal(_merge_crowded(staged, hot, of_first), CONTENT)
+    is_first = F.lag(F.lit(False), 1, True).over(_copies_by_id(hot))
+    return rows.withColumn("_is_first", is_first).filter("_is_first").drop("_is_first")
+
+
+def number_copies(staged: DataFrame, hot: HotSpots) -> DataFrame:
+    """Every row, dealt by claim, with its ``dedup_rank`` among its entry's copies and whether it ``has_copies``."""
+    rows, together, by_id = staged.select(*STAGED_COLUMNS), CONTENT, _copies_by_id(hot)
+    rank, has_next = F.row_number().over(by_id).cast("long"), F.lead(F.lit(True), 1, False).over(by_id)
+    if hot.entries.lanes:
+        numbered = number_crowded(rows, hot.entries, ["transaction_id"], "known_rank")
+        rows, together = union_all([rows.filter(~hot.entries.is_crowded()), numbered]), [*CONTENT, "known_rank"]
+        rank, has_next = F.coalesce("known_rank", rank), F.coalesce(F.col("group_size") > 1, has_next)
+    return (
+        hot.claims.deal(rows, together)
+        .withColumns({"dedup_rank": rank, "has_copies": has_next})
+        .withColumn("has_copies", F.col("has_copies") | (F.col("dedup_rank") > 1))
+        .drop("known_rank", "group_size")
     )
 
 
@@ -90,9 +123,12 @@ def flag_entry_rules(
     return bulk_claims.join(staged, header, "left").withColumns(flags).drop("_has_header")
 
 
-def flagged_entries(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flagged_entries(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, hot: HotSpots | None = None
+) -> DataFrame:
     """The ledger's :func:`distinct_entries`, each with the flags of :func:`flag_entry_rules`."""
-    return flag_entry_rules(distinct_entries(staged), claims, settings, Crowding.measure(staged, CLAIM))
+    hot = hot or HotSpots.measure(staged)
+    return flag_entry_rules(distinct_entries(staged, hot), claims, settings, hot.claims)
 
 
 def with_verdict(flagged: DataFrame, is_duplicate: Column) -> DataFrame:
@@ -101,54 +137,81 @@ def with_verdict(flagged: DataFrame, is_duplicate: Column) -> DataFrame:
     return judged.withColumn("is_valid", ~fails_entry_rule() & ~F.col("is_duplicate"))
 
 
-def flag_transactions(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flag_transactions(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, hot: HotSpots | None = None
+) -> DataFrame:
     """Every ledger row with its ``dedup_rank`` among its entry's copies, all five flags and ``is_valid``."""
-    ranked = number_rows(staged.select(*STAGED_COLUMNS), ENTRY, ["transaction_id"], "dedup_rank")
-    flagged = flag_entry_rules(ranked, claims, settings, Crowding.measure(staged, CLAIM))
+    hot = hot or HotSpots.measure(staged)
+    flagged = flag_entry_rules(number_copies(staged, hot).drop("has_copies"), claims, settings, hot.claims)
     return with_verdict(flagged, F.col("dedup_rank") > 1)
 
 
-def valid_transactions(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows that pass all five rules, with their cohort and the amount as money.
+def valid_transactions(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, hot: HotSpots | None = None
+) -> DataFrame:
+    """The rows that pass all five rules, with their cohort and the amount as money."""
+    hot = hot or HotSpots.measure(staged)
+    return sound_rows(flag_entry_rules(first_copies(staged, hot), claims, settings, hot.claims))
 
-    The same rows as ``valid_rows(flag_transactions(...))``, found by aggregation instead of by numbering.
-    """
-    entries = flagged_entries(staged, claims, settings).filter(~fails_entry_rule())
-    return entries.withColumn("amount", F.col("amount_numeric")).select(*fact_columns(), "received_at")
+
+def valid_entries(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, hot: HotSpots | None = None
+) -> DataFrame:
+    """The rows of :func:`valid_transactions` without their ids, which is all that sums and counts need."""
+    return sound_rows(flagged_entries(staged, claims, settings, hot)).drop("copies")
 
 
-def valid_rows(flagged: DataFrame) -> DataFrame:
-    """The valid part of an already flagged ledger."""
-    return flagged.filter("is_valid").withColumn("amount", F.col("amount_numeric")).select(*fact_columns())
+def sound_rows(flagged: DataFrame) -> DataFrame:
+    """The rows that have none of the flags of :func:`flag_entry_rules`, with their money as ``amount``."""
+    sound = flagged.filter(~fails_entry_rule())
+    return sound.drop("report_date", *ENTRY_FLAGS).withColumnRenamed("amount_numeric", "amount")
 
 
 def fact_columns() -> list[str]:
     return columns_of("fct_claim_transactions")
 
 
-def quarantined_rows(flagged: DataFrame) -> DataFrame:
-    """The rejected part of a flagged ledger, with the first rule that each row fails and a list of all."""
+def with_reasons(flagged: DataFrame) -> DataFrame:
+    """Add the first rule that each row fails, as ``rule_name``, and a list of all. Both are null for a valid row."""
     failed = [F.when(F.col(flag), rule) for rule, flag in RULES.items()]
-    return flagged.filter(~F.col("is_valid")).select(
-        *STAGED_COLUMNS, F.coalesce(*failed).alias("rule_name"), F.concat_ws(",", *failed).alias("rules_triggered")
-    )
+    listed = F.when(~F.col("is_valid"), F.concat_ws(",", *failed))
+    return flagged.withColumns({"rule_name": F.coalesce(*failed), "rules_triggered": listed})
 
 
-def duplicate_members(staged: DataFrame) -> DataFrame:
-    """Every row whose entry has several copies, the first too, with their number and their lowest id."""
-    entries = staged.groupBy(*ENTRY).agg(F.count("*").alias("copies"), F.min("transaction_id").alias("first_id"))
-    repeated = entries.filter(F.col("copies") > 1)
-    return look_up(staged.select("transaction_id", *ENTRY), repeated, ENTRY, nulls_match=True)
+def quarantined_rows(flagged: DataFrame) -> DataFrame:
+    """The rejected part of a flagged ledger, with its reasons."""
+    return with_reasons(flagged.filter(~F.col("is_valid"))).select(*columns_of("quarantined_transactions"))
 
 
 def duplicate_groups(staged: DataFrame) -> DataFrame:
     """One row per repeated entry, with the ids of all its copies in order.
 
-    A group's ids end up in one text value. Use :func:`duplicate_members` where a group may run to millions.
+    The ids are sorted and listed in pieces of bounded length, and a group's last task only joins the pieces. Where
+    a group's ids would not fit in one text value, take its rows from :func:`number_copies` instead.
     """
-    ids = F.array_join(F.sort_array(F.collect_list("transaction_id")), ",")
+
+    def listed(order: str, ids: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(order, ids)))
+        return F.array_join(in_order[ids], ",").alias("transaction_ids")
+
     return (
-        duplicate_members(staged)
-        .groupBy("claim_id", "transaction_date", "transaction_type", F.col("amount_raw").alias("amount"))
-        .agg(F.count("*").alias("row_count"), ids.alias("transaction_ids"))
+        number_copies(staged, HotSpots.measure(staged))
+        .filter("has_copies")
+        .groupBy(*ENTRY, F.floor(F.col("dedup_rank") / task_rows(staged.sparkSession)).alias("piece"))
+        .agg(F.count("*").alias("row_count"), listed("dedup_rank", "transaction_id"))
+        .groupBy(*ENTRY)
+        .agg(F.sum("row_count").alias("row_count"), listed("piece", "transaction_ids"))
+        .withColumnRenamed("amount_raw", "amount")
     )
+
+
+def _merge_crowded(rows: DataFrame, hot: HotSpots, aggregates: list[Column]) -> DataFrame:
+    """Leave one row of each crowded entry. Its copies are merged before a shuffle, at one row per task."""
+    if not hot.entries.lanes:
+        return rows
+    is_crowded = hot.entries.is_crowded()
+    return union_all([rows.filter(~is_crowded), rows.filter(is_crowded).groupBy(*ENTRY).agg(*aggregates)])
+
+
+def _copies_by_id(hot: HotSpots) -> WindowSpec:
+    return Window.partitionBy(*hot.claims.place, *CONTENT).orderBy("transaction_id")

@@ -3,19 +3,19 @@
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import holds, ratio
 from lossdev.operators.claims import latest_estimate
 from lossdev.operators.ledger import is_estimate, is_payment
 from lossdev.operators.ranking import order_statistics
-from lossdev.operators.skew import Crowding, look_up
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash, look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CLAIM, GROUP
 
 KEYING_ERROR = "decimal_point_error"
-CLAIM_DAY = ["transaction_date", "claim_id"]
+CLAIM_DAY = [*CLAIM, "transaction_date"]
 
 
 def is_scored() -> Column:
@@ -24,15 +24,15 @@ def is_scored() -> Column:
 
 
 def raw_groups(headers: DataFrame) -> DataFrame:
-    """Each claim's portfolio and rating group as they arrived; here a null group is a group of its own."""
-    return headers.select("claim_id", *GROUP).distinct()
+    """Each header's portfolio and rating group as they arrived; here a null group is a group of its own."""
+    return headers.select("claim_id", *GROUP)
 
 
-def payment_baselines(staged: DataFrame, claims: DataFrame) -> DataFrame:
+def payment_baselines(staged: DataFrame, headers: DataFrame, bulk_claims: Crowding | None = None) -> DataFrame:
     """Mean and sample deviation of log payment per group. The deviation is null if all amounts are the same."""
     amount = F.col("amount_numeric")
     return (
-        _scored_payments(staged, claims.select("claim_id", *GROUP))
+        _scored_payments(staged, raw_groups(headers).distinct(), bulk_claims)
         .groupBy(*GROUP)
         .agg(
             F.avg(F.log(amount)).alias("log_mean"),
@@ -41,9 +41,9 @@ def payment_baselines(staged: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def with_baselines(claims: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Put each group's baseline on its claims, so that the far larger ledger needs only its join on the claim."""
-    return look_up(claims, baselines, GROUP, "left", nulls_match=True)
+def with_baselines(headers: DataFrame, baselines: DataFrame) -> DataFrame:
+    """One row per claim with its group's baseline, so that the far larger ledger needs only its join on the claim."""
+    return Crowding.measure(headers, GROUP).join(headers.distinct(), baselines, "left", nulls_match=True)
 
 
 def log_z() -> Column:
@@ -54,9 +54,11 @@ def is_outlier(z: Column, settings: Settings = DEFAULTS) -> Column:
     return holds(F.abs(z) > settings.z_limit)
 
 
-def score_payments(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def score_payments(
+    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
+) -> DataFrame:
     """Add ``log_z`` and ``is_outlier`` to the positive payments of known claims, which carry their baselines."""
-    scored = _scored_payments(staged, claims).withColumn("log_z", log_z())
+    scored = _scored_payments(staged, claims, bulk_claims).withColumn("log_z", log_z())
     return scored.withColumn("is_outlier", is_outlier(F.col("log_z"), settings))
 
 
@@ -110,12 +112,12 @@ def versus_claim_median(payments: DataFrame, factor: int = 5) -> DataFrame:
 def claim_days(valid: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per claim and day with activity: the day's payments, its last estimate, and the one standing before.
 
-    This is the as-of lookup. Reducing to days first bounds every claim's window by the calendar.
+    Reducing to days first bounds every claim's window by the calendar.
     """
-    before = Window.partitionBy("claim_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = whole_claim().orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         valid.filter(is_payment() | is_estimate())
-        .groupBy(*CLAIM_DAY)
+        .groupBy(key_hash(CLAIM), *CLAIM_DAY)
         .agg(
             F.count_if(is_payment()).alias("day_payments"),
             F.sum(F.when(is_payment(), F.col("amount"))).alias("day_paid"),
@@ -126,11 +128,38 @@ def claim_days(valid: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def whole_claim() -> WindowSpec:
+    """All of a claim's rows in :func:`claim_days`."""
+    return Window.partitionBy(KEY_HASH, *CLAIM)
+
+
+def with_prior_estimate(valid: DataFrame) -> DataFrame:
+    """The payments, each with the date and amount of its claim's last estimate before that day: an as-of lookup.
+
+    An ordinary claim's rows are walked in order, a day's payments before its estimates. A bulk claim has too many
+    for that, so its payments are joined to its days.
+    """
+    bulk_claims = Crowding.measure(valid, CLAIM)
+    in_order = whole_claim().orderBy("transaction_date", is_estimate(), "transaction_id")
+    estimate = F.when(is_estimate(), F.struct("transaction_date", "amount"))
+    standing = F.last(estimate, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    walked = (
+        valid.filter(~bulk_claims.is_crowded())
+        .select("*", key_hash(CLAIM))
+        .select(*valid.columns, standing.alias("prior_estimate"))
+        .filter(is_payment())
+    )
+    if not bulk_claims.lanes:
+        return walked
+    bulk = valid.filter(bulk_claims.is_crowded())
+    days = claim_days(bulk).select(*CLAIM_DAY, "prior_estimate")
+    return walked.unionByName(look_up(bulk.filter(is_payment()), days, CLAIM_DAY))
+
+
 def versus_case_reserve(valid: DataFrame, factor: int = 3) -> DataFrame:
     """Each payment against the case reserve before its day; suspect if it is over ``factor`` times that reserve."""
     amount, reserve = F.col("amount"), F.col("prior_estimate.amount")
-    days = claim_days(valid).filter(F.col("day_payments") > 0).select(*CLAIM_DAY, "prior_estimate")
-    return look_up(valid.filter(is_payment()), days, CLAIM_DAY).select(
+    return with_prior_estimate(valid).select(
         "transaction_id",
         "claim_id",
         "transaction_date",
@@ -142,5 +171,5 @@ def versus_case_reserve(valid: DataFrame, factor: int = 3) -> DataFrame:
     )
 
 
-def _scored_payments(staged: DataFrame, claims: DataFrame) -> DataFrame:
-    return Crowding.measure(staged, CLAIM).join(staged.filter(is_scored()), claims)
+def _scored_payments(staged: DataFrame, claims: DataFrame, bulk_claims: Crowding | None) -> DataFrame:
+    return (bulk_claims or Crowding.measure(staged, CLAIM)).join(staged.filter(is_scored()), claims)

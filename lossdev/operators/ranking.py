@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossdev.operators.relational import join_null_safe
-from lossdev.operators.skew import Crowding, task_rows
+from lossdev.operators.relational import join_null_safe, union_all
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash, task_rows
 from lossdev.sources.scratch import materialise
 
 
@@ -26,16 +26,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     crowding = Crowding.measure(rows, keys)
     if not crowding.lanes:
         return rows.withColumn(name, position)
+    crowded = number_crowded(rows, crowding, order, name).drop("group_size")
+    return rows.filter(~crowding.is_crowded()).withColumn(name, position).unionByName(crowded)
+
+
+def number_crowded(rows: DataFrame, crowding: Crowding, order: Sequence[str], name: str) -> DataFrame:
+    """Only the crowded rows, numbered as by :func:`number_rows` and with their ``group_size``."""
     # Identical rows were merged into one span. It is unrolled in runs, so that many tasks share a long one.
     run_length = F.lit(task_rows(rows.sparkSession)).cast("long")
     run = F.sequence("_start", F.least("_last", F.col("_start") + run_length - 1))
-    crowded = (
+    return (
         _position_spans(rows, crowding, order)
         .withColumn("_start", F.explode(F.sequence("_first", "_last", run_length)))
-        .repartition(crowding.lanes, *keys, "_start")
-        .select(*rows.columns, F.explode(run).alias(name))
+        .repartition(crowding.lanes, *crowding.keys, "_start")
+        .select(*rows.columns, F.col("_size").alias("group_size"), F.explode(run).alias(name))
     )
-    return rows.filter(~crowding.is_crowded()).withColumn(name, position).unionByName(crowded)
 
 
 def order_statistics(
@@ -45,22 +50,22 @@ def order_statistics(
 
     Each entry of ``positions`` names a result column and maps the group's size to a position from 1.
     """
-    values = rows.select(*keys, value)
+    values = rows.select(key_hash(keys), *keys, value)
     crowding = Crowding.measure(values, keys)
-    group = Window.partitionBy(*keys).orderBy(value)
+    group = Window.partitionBy(KEY_HASH, *keys).orderBy(value)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = (
+    ordinary = (
         values.filter(~crowding.is_crowded())
         .withColumns({"_first": F.row_number().over(group).cast("long"), "_size": F.count("*").over(whole_group)})
         .withColumn("_last", F.col("_first"))
     )
-    if crowding.lanes:
-        spans = spans.unionByName(_position_spans(values, crowding, [value]))
+    parts = [ordinary, _position_spans(values, crowding, [value])] if crowding.lanes else [ordinary]
     picks = [
         F.max(F.when(position_in(F.col("_size")).between(F.col("_first"), F.col("_last")), F.col(value))).alias(name)
         for name, position_in in positions.items()
     ]
-    return spans.groupBy(*keys).agg(F.max("_size").alias("row_count"), *picks)
+    size = F.max("_size").alias("row_count")
+    return union_all(spans.groupBy(KEY_HASH, *keys).agg(size, *picks) for spans in parts).drop(KEY_HASH)
 
 
 def _position_spans(rows: DataFrame, crowding: Crowding, order: Sequence[str]) -> DataFrame:

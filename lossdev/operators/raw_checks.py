@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import holds, ratio
 from lossdev.operators import checks, outliers
-from lossdev.operators.ledger import duplicate_members, is_payment, parse_amounts
+from lossdev.operators.ledger import HotSpots, is_payment, number_copies, parse_amounts
 from lossdev.operators.premium import cohort_key
 from lossdev.operators.relational import table_of, union_all
-from lossdev.operators.skew import look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.tables import Source
-from lossdev.vocabulary import CLAIM, CLOSED, ESTIMATE, GROUP, OPEN, PAYMENT
+from lossdev.vocabulary import CLOSED, ESTIMATE, GROUP, OPEN, PAYMENT
 
 # Each check's table, and the kind of defect that it is meant to find.
 CHECKS = {
@@ -52,15 +51,14 @@ def findings(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
         [
             _header_findings(headers, settings),
             _ledger_findings(staged, headers, settings),
-            _duplicate_findings(staged),
             checks.flagged_keys(source("earned_premium"), cohort_key(), premium_checks),
             checks.flagged_keys(source("rate_changes"), cohort_key(), rate_checks),
         ]
     )
-    table_of = F.create_map(*[F.lit(text) for name, (table, _) in CHECKS.items() for text in (name, table)])
+    table_by_check = F.create_map(*[F.lit(text) for name, (table, _) in CHECKS.items() for text in (name, table)])
     return found.select(
         "check_name",
-        table_of[F.col("check_name")].alias("table_name"),
+        table_by_check[F.col("check_name")].alias("table_name"),
         "record_key",
         "row_count",
         F.coalesce("unexpected_count", "row_count").alias("unexpected_count"),
@@ -130,9 +128,13 @@ def _header_findings(headers: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _ledger_findings(staged: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
-    """The six row checks on the ledger, which share one join to the headers and their payment baselines."""
-    claims = headers.select("claim_id", *GROUP, "report_date").distinct()
-    baselines = outliers.payment_baselines(staged, claims)
+    """The seven checks on the ledger, which share one shuffle and one join to the headers and their baselines.
+
+    Every member of a set of copies is flagged, and the set is counted at its first.
+    """
+    hot = HotSpots.measure(staged)
+    claims = headers.select("claim_id", *GROUP, "report_date")
+    baselines = outliers.payment_baselines(staged, claims, hot.claims)
     known = outliers.with_baselines(claims, baselines).withColumn("has_header", F.lit(True))
     day, has_header = F.col("transaction_date"), holds(F.col("has_header"))
     row_checks = {
@@ -141,18 +143,10 @@ def _ledger_findings(staged: DataFrame, headers: DataFrame, settings: Settings)
         "no_orphan_claim_id": ~has_header,
         "payment_amount_positive": is_payment() & checks.outside_range("amount_numeric", above=0),
         "no_date_violations": has_header & ((day > settings.valuation_date) | (day < F.col("report_date"))),
+        "no_duplicate_transactions": F.col("has_copies"),
         "payment_log_zscore_bounded": outliers.is_scored() & outliers.is_outlier(outliers.log_z(), settings),
     }
-    return checks.flagged_keys(look_up(staged, known, CLAIM, "left"), F.col("transaction_id"), row_checks)
-
-
-def _duplicate_findings(staged: DataFrame) -> DataFrame:
-    """Every member of a set of copies is flagged, and the set is counted at its lowest id."""
-    return (
-        duplicate_members(staged)
-        .groupBy(F.lit("no_duplicate_transactions").alias("check_name"), F.col("transaction_id").alias("record_key"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max((F.col("transaction_id") == F.col("first_id")).cast("long")).alias("unexpected_count"),
-        )
-    )
+    is_counted = (F.col("check_name") != "no_duplicate_transactions") | (F.col("dedup_rank") == 1)
+    rows = hot.claims.join(number_copies(staged, hot), known, "left")
+    unexpected_count = F.count_if(is_counted).alias("unexpected_count")
+    return checks.flagged_keys(rows, F.col("transaction_id"), row_checks, unexpected_count)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import holds
 from lossdev.functions.money import money_total, sum_money
 from lossdev.operators.development import cohort_rows, reserved_only
-from lossdev.operators.ledger import distinct_entries, fails_entry_rule, flag_entry_rules, flagged_entries, is_payment
+from lossdev.operators.ledger import HotSpots, fails_entry_rule, flagged_entries, is_payment
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import Crowding
 from lossdev.operators.triangles import first_cell_year, last_cell_year, paid_triangle
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CLAIM, COHORT, GROUP, PORTFOLIO
+from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO
 
 
 def ledger_by_year(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,12 +66,12 @@ def imputation_side_effects(staged: DataFrame, claims: DataFrame, settings: Sett
     Copies of an entry share its claim, so the ledger is cut down to these claims before copies are merged.
     """
     imputed = claims.filter("report_date_was_imputed")
-    bulk_claims = Crowding.measure(staged, CLAIM)
-    entries = distinct_entries(bulk_claims.join(staged, imputed.select("claim_id"), "left_semi"))
+    hot = HotSpots.measure(staged)
+    their_rows = hot.claims.join(staged, imputed.select("claim_id"), "left_semi")
     day = F.col("transaction_date")
     is_lost = (day < F.col("report_date")) & (day <= settings.valuation_date)
     losses = (
-        flag_entry_rules(entries, imputed, settings, bulk_claims)
+        flagged_entries(their_rows, imputed, settings, hot)
         .filter(is_lost & ~F.col("is_non_numeric") & ~F.col("is_negative_or_zero_payment"))
         .groupBy("claim_id")
         .agg(

@@ -1,8 +1,9 @@
-"""Joins on a key of which one value may hold a third of all rows, such as a bulk claim or the largest portfolio.
+"""Work on a key of which one value may hold a third of all rows, such as a bulk claim or the largest portfolio.
 
 Rows are first counted by a hash of their key. That reads only the key, shuffles almost nothing and fetches at most
 ``BUCKETS`` numbers. The keys of a crowded bucket are then salted: their rows are dealt over several lanes, and their
-row of the lookup table is repeated in each lane. All other rows are joined as usual.
+row of a lookup table is repeated in each lane. The count is an estimate, and decides only where rows go, never
+what comes out.
 """
 
 import math
@@ -21,11 +22,28 @@ BUCKETS = 8192
 TASK_ROWS = "spark.lossdev.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+# How many of a full task's rows the count looks at, and how many it must see of a bucket to call it crowded.
+COUNTED_PER_TASK = 1000
+LEAST_COUNTED = 20
+
+# On a table too small to fill the cluster, lanes are made short enough for each core to get this many.
+LANES_PER_CORE = 4
+
+KEY_HASH, LANE = "_key_hash", "_lane"
+
 
 def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A column to put in front of text keys wherever Spark sorts by them.
+
+    A sort compares the leading bytes of its first key and opens the rows only on a tie, and ids all begin alike.
+    """
+    return F.hash(*keys).alias(KEY_HASH)
+
+
 @dataclass(frozen=True)
 class Crowding:
     """Where the values of some key columns pile up.
@@ -39,25 +57,54 @@ class Crowding:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
-        """Count ``rows`` by key. This runs their plan, so measure the scan rather than a step derived from it."""
-        if _fits_one_task(rows):
-            return cls(keys, {})
-        sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-        lane_rows = task_rows(rows.sparkSession) + 2 * sum(sizes.values()) / BUCKETS
-        buckets_by_lanes = defaultdict(list)
-        for bucket, size in sorted(sizes.items()):
-            if size > lane_rows:
-                buckets_by_lanes[2 ** math.ceil(math.log2(size / lane_rows))].append(bucket)
-        return cls(keys, dict(buckets_by_lanes))
+        """Count ``rows`` by key unless their tables are small. This runs their plan, so prefer to pass a scan."""
+        return cls(keys, {}) if _fits_one_task(rows) else cls.measure_each(rows, keys)[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["Crowding"]:
+        """Count ``rows`` by several keys in one pass."""
+        spark = rows.sparkSession
+        full_task = min(task_rows(spark), COUNTED_PER_TASK)
+        least = min(full_task, LEAST_COUNTED)
+        names = [f"bucket_{position}" for position in range(len(key_sets))]
+        counted = (
+            rows.sample(full_task / task_rows(spark), seed=0)
+            .select([_bucket(keys).alias(name) for keys, name in zip(key_sets, names)])
+            .groupingSets([[], *[[name] for name in names]], *names)
+            .agg(F.count("*").alias("size"))
+            .filter(F.col("size") > least)
+            .collect()
+        )
+        total = max((row.size for row in counted), default=0)
+        even_share = total / (LANES_PER_CORE * spark.sparkContext.defaultParallelism)
+        lane_size = max(least, min(full_task, even_share)) + 2 * total / BUCKETS
+
+        def crowded_buckets(name: str) -> dict[int, list[int]]:
+            buckets_by_lanes = defaultdict(list)
+            for bucket, size in sorted((row[name], row.size) for row in counted if row[name] is not None):
+                if size > lane_size:
+                    buckets_by_lanes[2 ** math.ceil(math.log2(size / lane_size))].append(bucket)
+            return dict(buckets_by_lanes)
+
+        return [cls(keys, crowded_buckets(name)) for keys, name in zip(key_sets, names)]
 
     @property
     def lanes(self) -> int:
         """How many tasks the crowded rows should be shared among; zero if there are none."""
         return sum(lanes * len(buckets) for lanes, buckets in self.buckets_by_lanes.items())
 
+    @property
+    def place(self) -> list[str]:
+        """The columns by which dealt rows are partitioned. A grouping that includes them needs no shuffle."""
+        return [KEY_HASH, *self.keys, LANE] if self.lanes else [KEY_HASH, *self.keys]
+
     def is_crowded(self) -> Column:
         return _bucket(self.keys).isin([bucket for buckets in self.buckets_by_lanes.values() for bucket in buckets])
 
+    def deal(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Shuffle rows by key and lane. Rows of one key that agree in ``together`` end up in the same task."""
+        return self._placed(rows, F.xxhash64(*together)).repartition(*self.place)
+
     def join(
         self,
         rows: DataFrame,
@@ -68,19 +115,28 @@ class Crowding:
     ) -> DataFrame:
         """An inner, left, semi or anti join on the measured keys, in which no task gets all of a crowded key.
 
-        A row's lane follows from its partition and not from chance, so a task that is run again sends its rows
-        where it sent them before, and identical rows are spread like any others.
+        Rows that were dealt stay where they are. Any other row's lane follows from its partition and not from
+        chance, so a task that is run again sends its rows where it sent them before, and identical rows are spread
+        like any others.
         """
-        keys = [*self.keys, *also_on]
+        if KEY_HASH not in rows.columns:
+            rows = self._placed(rows, F.spark_partition_id().cast("long"))
+        lookup = lookup.select("*", key_hash(self.keys))
         if self.lanes:
-            lanes = F.lit(1)
-            for count, buckets in self.buckets_by_lanes.items():
-                lanes = F.when(_bucket(self.keys).isin(list(buckets)), count).otherwise(lanes)
-            rows = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-            keys.append("_lane")
+            lookup = lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+        keys = [*self.place, *also_on]
         joined = join_null_safe(rows, lookup, keys, how) if nulls_match else rows.join(lookup, keys, how)
-        return joined.drop("_lane")
+        return joined.drop(KEY_HASH, LANE)
+
+    def _placed(self, rows: DataFrame, salt: Column) -> DataFrame:
+        lane = [F.pmod(salt, self._lane_count()).cast("int").alias(LANE)] if self.lanes else []
+        return rows.select("*", key_hash(self.keys), *lane)
+
+    def _lane_count(self) -> Column:
+        count = F.lit(1)
+        for lanes, buckets in self.buckets_by_lanes.items():
+            count = F.when(_bucket(self.keys).isin(list(buckets)), lanes).otherwise(count)
+        return count
 
 
 def look_up(

@@ -13,7 +13,7 @@ from lossdev.operators.claims import latest_estimate
 from lossdev.operators.headers import is_classified
 from lossdev.operators.ledger import is_estimate, is_payment
 from lossdev.operators.relational import rows_of, union_all
-from lossdev.operators.skew import Crowding
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
 from lossdev.schemas import MONEY_TOTAL
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CELL, CLAIM, CLOSED, COHORT, GROUP
@@ -62,10 +62,10 @@ def incurred_triangle(claims: DataFrame, valid: DataFrame, settings: Settings =
     """
     claim_years = (
         valid.filter(is_payment() | is_estimate())
-        .groupBy("claim_id", *COHORT, first_cell_year(F.col("transaction_date"), settings).alias("year"))
+        .groupBy(key_hash(CLAIM), *CLAIM, *COHORT, first_cell_year(F.col("transaction_date"), settings).alias("year"))
         .agg(sum_money("amount", is_payment()).alias("paid"), latest_estimate()["amount"].alias("estimate"))
     )
-    earlier = Window.partitionBy("claim_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(KEY_HASH, *CLAIM).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     change = F.col("estimate") - F.coalesce(F.last("estimate", ignorenulls=True).over(earlier), F.lit(0))
     movements = claim_years.select(*COHORT, "year", "paid", change.alias("case_change"))
     cells = _running_totals(claims, movements, {"cumulative_paid": "paid", "case_reserves": "case_change"}, settings)

@@ -39,7 +39,7 @@ def premium_rate_fact(spark: SparkSession, folder: str, settings: Settings = DEF
 def assign_handlers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The handler of each claim whose rating group has any."""
     book = Book.open(spark, folder, settings)
-    assigned = claims.with_handlers(book.claim_cohorts, book.table("claims_handlers"))
+    assigned = book.with_handlers(book.claim_cohorts)
     return assigned.dropna(subset=["handler_id"]).select("claim_id", *GROUP, "handler_id", "pool_size")
 
 
@@ -54,6 +54,10 @@ def accident_year_dim(spark: SparkSession, folder: str, settings: Settings = DEF
 
 
 def date_dim(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A calendar of the whole years that the warehouse's business dates span."""
+    """A calendar of the whole years that the warehouse's business dates span.
+
+    Only a ledger row outside the years of the accidents can widen it, so no other row has to be judged.
+    """
     book = Book.open(spark, folder, settings)
-    return claims.date_dim(book.claims, book.valid)
+    outlying = claims.outside_accident_years(book.staged, book.table("claims_header"))
+    return claims.date_dim(book.claims, ledger.sound_rows(ledger.flag_entry_rules(outlying, book.claims, settings)))

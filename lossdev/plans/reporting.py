@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossdev.book import Book
 from lossdev.jobs import dashboard, warehouse
-from lossdev.operators import claim_reports, claims, durations, run_reports
+from lossdev.operators import claim_reports, claims, durations, ledger, run_reports
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import stored_tables
 from lossdev.sources.scratch import materialise
@@ -71,15 +71,16 @@ def open_claim_aging(spark: SparkSession, folder: str, settings: Settings = DEFA
 def handler_workload(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Claims and money per handler, ranked from the busiest in each portfolio."""
     book = Book.open(spark, folder, settings)
-    return claim_reports.handler_workload(book.using(valid=book.payments).claim_fact, book.table("claims_handlers"))
+    assigned = claims.with_totals(book.with_handlers(book.claims), book.payments, with_case_reserve=False)
+    return claim_reports.handler_workload(assigned, book.table("claims_handlers"))
 
 
 def role_scoped_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each member of staff may see: handlers their own claims, oversight roles their whole portfolio."""
     book = Book.open(spark, folder, settings)
-    staff = book.table("claims_handlers")
-    assigned = claims.with_handlers(book.claim_cohorts, staff)
-    return claim_reports.role_scopes(claims.with_totals(assigned, book.valid), staff)
+    entries = ledger.valid_entries(book.staged, book.dated_claims, settings)
+    assigned = claims.with_totals(book.with_handlers(book.claim_cohorts), entries, with_case_reserve=False)
+    return claim_reports.role_scopes(assigned, book.table("claims_handlers"))
 
 
 def largest_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:

@@ -38,7 +38,7 @@ def claim_clock_triangle(spark: SparkSession, folder: str, settings: Settings =
 def triangle_distortion(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far duplicates and badly dated payments would inflate each cell if the ledger were not cleaned."""
     book = Book.open(spark, folder, settings)
-    clean = triangles.claim_clock_triangle(book.payments, book.table("claims_header"), settings, book.bulk_claims)
+    clean = triangles.claim_clock_triangle(book.payments, book.table("claims_header"), settings, book.hot_spots.claims)
     return triangles.triangle_distortion(_uncleaned_triangle(book), clean)
 
 
@@ -60,4 +60,4 @@ def actual_vs_expected(spark: SparkSession, folder: str, settings: Settings = DE
 
 def _uncleaned_triangle(book: Book) -> DataFrame:
     payments = book.staged.filter(outliers.is_scored()).withColumn("amount", F.col("amount_numeric"))
-    return triangles.claim_clock_triangle(payments, book.table("claims_header"), book.settings, book.bulk_claims)
+    return triangles.claim_clock_triangle(payments, book.table("claims_header"), book.settings, book.hot_spots.claims)

@@ -6,10 +6,12 @@ from lossdev.book import Book
 from lossdev.jobs import drills, quality, warehouse
 from lossdev.operators import ledger, outliers, raw_checks, warehouse_tests
 from lossdev.operators.defects import DEFAULT_RATES, DefectRates
+from lossdev.operators.skew import Crowding
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import label_tables, stored_tables
 from lossdev.sources.scratch import materialise, new_folder
 from lossdev.sources.store import Store
+from lossdev.vocabulary import CLAIM
 
 
 def validate_raw_extract(
@@ -69,22 +71,20 @@ def score_checks(
 def payment_log_zscore(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How unusual each payment's size is within its portfolio and rating group."""
     columns = ["transaction_id", "claim_id", "portfolio_id", "rating_group", "amount_numeric", "log_z", "is_outlier"]
-    book = Book.open(spark, folder, settings)
-    return outliers.score_payments(book.staged, _claims_with_baselines(book), settings).select(*columns)
+    return _scored_payments(Book.open(spark, folder, settings)).select(*columns)
 
 
 def zscore_threshold_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recall and precision of the payment outlier check at limits from 1 to 5, judged by audited payments."""
-    book = Book.open(spark, folder, settings)
     audits = label_tables(spark, folder)("payment_audits").select("transaction_id", "issue_type")
-    scored = outliers.score_payments(book.staged, _claims_with_baselines(book), settings)
+    scored = _scored_payments(Book.open(spark, folder, settings))
     return outliers.threshold_sweep(scored.select("transaction_id", "log_z").distinct().join(audits, "transaction_id"))
 
 
 def payment_vs_claim_median(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valid payment against the median payment of its own claim."""
-    payments = Book.open(spark, folder, settings).payments.select("transaction_id", "claim_id", "amount")
-    return outliers.versus_claim_median(materialise(payments))
+    payments = Book.open(spark, folder, settings).valid.filter(ledger.is_payment())
+    return outliers.versus_claim_median(materialise(payments.select("transaction_id", "claim_id", "amount")))
 
 
 def payment_vs_case_reserve(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,6 +93,7 @@ def payment_vs_case_reserve(spark: SparkSession, folder: str, settings: Settings
     return outliers.versus_case_reserve(materialise(valid))
 
 
-def _claims_with_baselines(book: Book) -> DataFrame:
-    claims = outliers.raw_groups(book.table("claims_header"))
-    return outliers.with_baselines(claims, outliers.payment_baselines(book.staged, claims))
+def _scored_payments(book: Book) -> DataFrame:
+    headers, bulk_claims = outliers.raw_groups(book.table("claims_header")), Crowding.measure(book.staged, CLAIM)
+    claims = outliers.with_baselines(headers, outliers.payment_baselines(book.staged, headers, bulk_claims))
+    return outliers.score_payments(book.staged, claims, book.settings, bulk_claims)

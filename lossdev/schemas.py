@@ -65,6 +65,14 @@ QUARANTINE = {
     ),
 }
 
+# The transaction mart and the quarantine are stored as the two partitions of this table, so one pass writes both.
+JUDGED = {
+    "judged_transactions": (
+        f"{MARTS['fct_claim_transactions']}, amount_raw string, amount_numeric {MONEY}, rule_name string, "
+        "rules_triggered string, table_name string"
+    ),
+}
+
 # Runs imported from elsewhere may lack the last four columns of reserve_history; they read as null.
 HISTORY = {
     "reserving_runs": (
@@ -84,7 +92,7 @@ HISTORY = {
     ),
 }
 
-SCHEMAS = {**EXTRACT, **ASSUMPTIONS, **LABELS, **MARTS, **QUARANTINE, **HISTORY}
+SCHEMAS = {**EXTRACT, **ASSUMPTIONS, **LABELS, **MARTS, **QUARANTINE, **JUDGED, **HISTORY}
 
 
 def columns_of(table: str) -> list[str]:

@@ -8,12 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Crowded keys are salted by the library itself. Adaptive execution evens out what is left, and broadcasts a side
-# only once it has measured it.
+# only once it has measured it. Keeping a few files open spares a partitioned write its sort.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # Settings that can only be made when a session starts. The last two shorten planning: one stops PySpark from

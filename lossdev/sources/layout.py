@@ -3,6 +3,7 @@
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossdev import schemas
 from lossdev.sources.store import Store
@@ -19,6 +20,18 @@ ANSWER_KEY = "answer_key"
 MARTS = "marts"
 REPORT = "report"
 
+# The stored ledger and its two partitions.
+JUDGED_LEDGER = "judged_transactions"
+VALID_LEDGER = "fct_claim_transactions"
+REJECTED_LEDGER = "quarantined_transactions"
+
+
+def read_mart(marts: Store, table: str) -> DataFrame:
+    """A mart or the quarantine from one release of the warehouse."""
+    if table in (VALID_LEDGER, REJECTED_LEDGER):
+        return conform(marts.read(JUDGED_LEDGER).filter(F.col("table_name") == table), table)
+    return marts.read(table)
+
 
 def stored_tables(store: Store, inputs: Source | None = None) -> Source:
     """The tables that the engine and the reports may read. The answer key is not among them.
@@ -32,7 +45,7 @@ def stored_tables(store: Store, inputs: Source | None = None) -> Source:
 
     def read(table: str) -> DataFrame:
         if table in schemas.MARTS or table in schemas.QUARANTINE:
-            return marts().read(table)
+            return read_mart(marts(), table)
         if table in schemas.LABELS:
             raise LookupError(f"{table} holds labels, which must not feed a reserve or a report")
         if inputs:

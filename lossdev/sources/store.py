@@ -38,10 +38,10 @@ class Store:
         """The store in a subfolder, for tables that belong together."""
         return Store(self.spark, f"{self.folder.path}/{name}")
 
-    def write(self, table: str, rows: DataFrame, part: str = WHOLE) -> str:
+    def write(self, table: str, rows: DataFrame, part: str = WHOLE, partition_by: str | None = None) -> str:
         """Replace a table or one part of it, creating it on first use. Returns the folder that holds the rows."""
         target = _next_version(self.folder / f"{table}/{part}")
-        rows.write.parquet(target.path)
+        rows.write.parquet(target.path, partitionBy=partition_by)
         target.touch(MARKER)
         return target.path
 

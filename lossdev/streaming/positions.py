@@ -120,8 +120,7 @@ def _amount() -> Column:
 
 
 def _sound_entries(entries: DataFrame, claims: DataFrame, settings: Settings) -> DataFrame:
-    sound = ledger.flag_entry_rules(entries, claims, settings).filter(~ledger.fails_entry_rule())
-    return sound.drop("report_date", *ledger.ENTRY_FLAGS).withColumnRenamed("amount_numeric", "amount")
+    return ledger.sound_rows(ledger.flag_entry_rules(entries, claims, settings))
 
 
 def _under_lowest_id(estimates: DataFrame) -> DataFrame:
