@@ -1,7 +1,6 @@
 """Run the claims and reserving jobs from a shell or a scheduler."""
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lossdev.book import Book
 from lossdev.jobs import close, dashboard, landing, quality, retention, runs, warehouse
-from lossdev.plans import cleaning, history, learning, marts, reporting, reserving, triangles, validation
+from lossdev.plans.catalogue import QUERIES
 from lossdev.session import build_session
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import stored_tables
@@ -20,13 +19,6 @@ from lossdev.sources.store import Store
 LOG = logging.getLogger(__name__)
 SHOWN_ROWS = 50
 
-QUERIES = {
-    name: query
-    for module in (cleaning, history, learning, marts, reporting, reserving, triangles, validation)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 Command = Callable[[Store, Settings, Namespace], DataFrame]
 
 

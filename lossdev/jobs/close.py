@@ -39,7 +39,8 @@ def year_end_close(
     warehouse.build_warehouse(store, source, settings)
     quality.check_warehouse(store, source, settings)
     (run_id,) = runs.record_runs(store, Book.from_marts(source, settings), "assumed", label=label, now=started_at)
-    quality.check_history(store, source, settings)
+    tests = (partial(quality.check_history, settings=settings), quality.check_covers)
+    concurrently(store.spark, [partial(test, store, source) for test in tests])
     results = source("reserve_history").filter(F.col("run_id") == run_id)
     totals = portfolio_totals(results.withColumn("paid_to_date", F.col("paid_to_date").cast(MONEY_TOTAL)))
     return totals.withColumn("paid_to_date", F.col("paid_to_date").cast(MONEY_TOTAL))

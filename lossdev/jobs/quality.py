@@ -54,5 +54,10 @@ def check_history(store: Store, source: Source, settings: Settings = DEFAULTS) -
     return report(store, "run_tests", history.audit_runs(*tables, settings), ~F.col("passed"))
 
 
+def check_covers(store: Store, source: Source) -> DataFrame:
+    """Test the recorded cover valuations, and return one row per test."""
+    return report(store, "cover_tests", warehouse_tests.cover_tests(source), ~F.col("passed"))
+
+
 def _describe(finding: Mapping[str, object]) -> str:
     return " ".join(f"{name}={value}" for name, value in finding.items())

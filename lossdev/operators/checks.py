@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossdev.functions.arithmetic import holds
+from lossdev.functions.arithmetic import Operand, as_column, holds
 from lossdev.operators.relational import rows_of
 
 Bound = int | float | Decimal | None
@@ -41,8 +41,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def without_parent(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is filled and is not found among the parents."""
-    return rows.filter(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
+    """The filled values of ``key`` that no parent has, with their ``row_count``. Counting first evens out skew."""
+    counted = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
+    return counted.join(parents.select(key), key, "left_anti")
 
 
 def falling(rows: DataFrame, column: str, series: Sequence[str], order: str) -> DataFrame:
@@ -74,7 +75,7 @@ def count_failures(rows: DataFrame, row_checks: Mapping[tuple[str, str], Column]
     return counts.select(rows_of(*verdicts))
 
 
-def count_offenders(offenders: DataFrame, test_name: str, target: str, allowed: int = 0) -> DataFrame:
-    """One row with the number of rows that a table check returned, beyond an ``allowed`` number."""
-    failures = F.greatest(F.count("*") - allowed, F.lit(0))
+def count_offenders(offenders: DataFrame, test_name: str, target: str, weight: Operand = 1) -> DataFrame:
+    """One row with the number of failures that a table check returned, each row standing for ``weight`` of them."""
+    failures = F.coalesce(F.sum(as_column(weight)), F.lit(0))
     return offenders.agg(F.lit(test_name).alias("test_name"), F.lit(target).alias("target"), failures.alias("failures"))

@@ -7,6 +7,7 @@ they reach every cohort through a window and the triangle is read only once.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def at_age(values: Column, age: Column) -> Column:
 
 def development_factors(cohorts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per group and age: the volume-weighted factor to the next age, and the product of factors to the last."""
-    counts = [F.count_if(_has_pair(step)).cast("int") for step in _steps(settings)]
+    counts = [F.count(younger).cast("int") for younger, _ in _pairs(settings)]
     factors = cohorts.groupBy(*GROUP).agg(
         F.array(*counts, F.lit(0)).alias("year_counts"), _ldfs(F.sum, settings).alias("ldfs")
     )
@@ -126,28 +127,22 @@ def _with_next_cell(triangle: DataFrame) -> DataFrame:
     )
 
 
-def _steps(settings: Settings) -> range:
-    return range(len(settings.ages) - 1)
-
-
-def _has_pair(step: int) -> Column:
-    paid = F.col("paid_by_age")
-    return paid[step].isNotNull() & paid[step + 1].isNotNull()
+def _pairs(settings: Settings) -> list[tuple[Column, Column]]:
+    """A cohort's paid at each age and at the next, both null unless it has both."""
+    paid_by_age = F.col("paid_by_age")
+    paid = [paid_by_age[step] for step in range(len(settings.ages))]
+    return [(F.when(then.isNotNull(), now), F.when(now.isNotNull(), then)) for now, then in pairwise(paid)]
 
 
 def _ldfs(total: Callable[[Column], Column], settings: Settings) -> Column:
     """The age-to-age factors as an array: ratios of sums over the cohorts that have both ages."""
-    paid = F.col("paid_by_age")
-    factors = [
-        ratio(total(F.when(_has_pair(step), paid[step + 1])), total(F.when(_has_pair(step), paid[step])))
-        for step in _steps(settings)
-    ]
+    factors = [ratio(total(older), total(younger)) for younger, older in _pairs(settings)]
     return F.array(*factors, F.lit(None).cast("double"))
 
 
 def _cdfs(settings: Settings) -> list[Column]:
     """The factor to the final age from each age. One unknown step makes all younger ages unknown."""
-    products = [F.lit(1.0)]
-    for step in reversed(_steps(settings)):
-        products.insert(0, F.col("ldfs")[step] * products[0])
+    ldfs, products = F.col("ldfs"), [F.lit(1.0)]
+    for step in reversed(range(len(settings.ages) - 1)):
+        products.insert(0, ldfs[step] * products[0])
     return products

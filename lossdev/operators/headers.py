@@ -3,9 +3,10 @@
 Rows that share a ``claim_id`` are copies, so ``distinct`` on any columns that include it leaves one row per claim.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossdev.operators.relational import totals_by_grain, union_all
 from lossdev.operators.skew import Crowding
 from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO, UNCLASSIFIED
 
@@ -38,33 +39,31 @@ def is_classified() -> Column:
 
 def median_report_lag(headers: DataFrame) -> DataFrame:
     """Exact median days from accident to report per raw rating group and, with a null group, per portfolio."""
-    has_median = (F.col("claim_count") > 0) & (F.col("is_portfolio") | F.col("rating_group").isNotNull())
-    return _median_lags(headers).filter(has_median).drop("is_portfolio")
+    lags = _report_lags(headers.filter(F.col("report_date").isNotNull()))
+    figures = F.count("*").alias("claim_count"), F.median("lag_days").alias("median_lag_days")
+    medians = totals_by_grain(lags, {"group": GROUP, "portfolio": PORTFOLIO}, *figures)
+    return medians.filter((F.col("grain") == "portfolio") | F.col("rating_group").isNotNull()).drop("grain")
 
 
 def impute_report_dates(headers: DataFrame) -> DataFrame:
     """One row per claim, with a missing report date filled in and flagged.
 
     The lag is the median of the claim's group, or else of its portfolio, with half days going to the even number.
-    Only the claims without a date go through the join.
+    Only the claims without a date go through the joins. Those are null-safe, which lets both medians share one
+    shuffle of the headers.
     """
-    median, is_undated = F.col("median_lag_days"), F.col("report_date").isNull()
-    of_group = F.when(F.col("rating_group").isNotNull(), median)
-    of_portfolio = F.max(F.when(F.col("is_portfolio"), median)).over(Window.partitionBy(*PORTFOLIO))
-    lags = (
-        _median_lags(headers)
-        .select(*GROUP, "is_portfolio", F.bround(F.coalesce(of_group, of_portfolio)).cast("int").alias("lag_days"))
-        .filter(~F.col("is_portfolio"))
-    )
+    is_undated, lags = F.col("report_date").isNull(), _report_lags(headers)
     undated = headers.filter(is_undated)
-    imputed = (
-        Crowding.measure(undated, GROUP)
-        .join(undated.distinct(), lags, "left", nulls_match=True)
-        .withColumn("report_date", F.date_add("accident_date", "lag_days"))
-        .select(*headers.columns, F.lit(True).alias("report_date_was_imputed"))
+    with_medians = undated.distinct()
+    for keys, name in ((GROUP, "group_lag"), (PORTFOLIO, "portfolio_lag")):
+        medians = lags.groupBy(*keys).agg(F.median("lag_days").alias(name))
+        with_medians = Crowding.measure(undated, keys).join(with_medians, medians, "left", nulls_match=True)
+    lag = F.coalesce(F.when(F.col("rating_group").isNotNull(), F.col("group_lag")), "portfolio_lag")
+    imputed = with_medians.withColumn("report_date", F.date_add("accident_date", F.bround(lag).cast("int")))
+    return union_all(
+        rows.select(*headers.columns, F.lit(was_imputed).alias("report_date_was_imputed"))
+        for rows, was_imputed in ((headers.filter(~is_undated).distinct(), False), (imputed, True))
     )
-    reported = headers.filter(~is_undated).distinct()
-    return reported.withColumn("report_date_was_imputed", F.lit(False)).unionByName(imputed)
 
 
 def clean_headers(headers: DataFrame) -> DataFrame:
@@ -82,15 +81,10 @@ def cohort_claim_counts(claims: DataFrame) -> DataFrame:
     return claims.groupBy(*COHORT).agg(F.count("*").alias("claim_count"))
 
 
-def _median_lags(headers: DataFrame) -> DataFrame:
-    """The median lag of every raw group and every portfolio.
+def _report_lags(headers: DataFrame) -> DataFrame:
+    """Each claim's days from accident to report.
 
-    The exact median keeps a count per distinct lag, and merges those before the shuffle. Lags are whole days, so
+    An exact median keeps a count per distinct value, and merges those before the shuffle. Lags are whole days, so
     the largest portfolio takes a few hundred numbers.
     """
-    claims = headers.select("claim_id", *GROUP, F.datediff("report_date", "accident_date").alias("lag_days")).distinct()
-    return claims.groupingSets([GROUP, PORTFOLIO], *GROUP).agg(
-        (F.grouping("rating_group") == 1).alias("is_portfolio"),
-        F.count("lag_days").alias("claim_count"),
-        F.median("lag_days").alias("median_lag_days"),
-    )
+    return headers.select("claim_id", *GROUP, F.datediff("report_date", "accident_date").alias("lag_days")).distinct()

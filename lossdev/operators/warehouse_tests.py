@@ -1,4 +1,4 @@
-"""Tests of the staged tables, the marts and the assumptions.
+"""Tests of the staged tables, the marts, the assumptions and the stored covers.
 
 A test is a count of offenders, so one that fails stops no other.
 """
@@ -21,6 +21,7 @@ from lossdev.vocabulary import (
     GROUP,
     GROUP_PARAMETERS,
     HANDLER_ROLE,
+    METHODS,
     OPEN,
     OVERSIGHT_ROLES,
     PAYMENT,
@@ -66,8 +67,8 @@ def table_tests(
 
 
 def relationship(source: Source, table: str, key: str, parent: str) -> DataFrame:
-    orphans = checks.without_parent(source(table), key, source(parent))
-    return checks.count_offenders(orphans, "relationships", f"{table}.{key}")
+    dangling = checks.without_parent(source(table), key, source(parent))
+    return checks.count_offenders(dangling, "relationships", f"{table}.{key}", weight="row_count")
 
 
 def warehouse_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,6 +163,20 @@ def assumption_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def cover_tests(source: Source) -> DataFrame:
+    """That every stored cover valuation is whole, is there once, and belongs to a registered run."""
+    return _verdicts(
+        table_tests(
+            source,
+            "cover_history",
+            *map(not_null, ["run_id", "scenario", "adc_limit"]),
+            accepted_values("booked_method", METHODS),
+            unique={"key": ["run_id", *PORTFOLIO, "booked_method", "scenario"]},
+        ),
+        relationship(source, "cover_history", "run_id", "reserving_runs"),
+    )
+
+
 def _own(*columns: str) -> dict[str, list[str]]:
     return {column: [column] for column in columns}
 

@@ -1,6 +1,6 @@
 -- Each other run's reserves beside the promoted run's.
 WITH others AS (
-    SELECT *, ultimate - paid_to_date AS reserve FROM reserve_history WHERE run_id <> (SELECT run_id FROM promoted_run)
+    SELECT * FROM recorded_results WHERE run_id <> (SELECT run_id FROM promoted_run)
 ), baseline AS (
     SELECT o.run_id, portfolio_id, method, scenario, rating_group, accident_year, p.reserve
     FROM (SELECT DISTINCT run_id, portfolio_id, method, scenario FROM others) o

@@ -1,2 +1,2 @@
 -- The promoted run's figures with their reserves.
-SELECT *, ultimate - paid_to_date AS reserve FROM reserve_history SEMI JOIN promoted_run USING (run_id)
+SELECT * FROM recorded_results SEMI JOIN promoted_run USING (run_id)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # only once it has measured it. Keeping a few files open spares a partitioned write its sort.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "1m",

@@ -1,15 +1,20 @@
-"""Helpers for building small tables and for comparing results."""
+"""Helpers for comparing results and for stopping jobs halfway."""
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from lossdev import Store
+
 RELATIVE_TOLERANCE = 1e-9
 
 # Sums of doubles that should cancel leave a residue, which depends on the order of adding.
@@ -31,6 +36,22 @@ def sql_rows(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+@contextmanager
+def stopped_at(table: str, after_writing: bool = False, raising: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Make the job inside the block die when it comes to write a table, and check that it did."""
+    write = Store.write
+
+    def interrupted(store: Store, name: str, *arguments: object, **options: object) -> str:
+        if name != table:
+            return write(store, name, *arguments, **options)
+        if after_writing:
+            write(store, name, *arguments, **options)
+        raise InterruptedError(f"stopped at {table}")
+
+    with patch.object(Store, "write", interrupted), pytest.raises(raising, match=f"stopped at {table}"):
+        yield
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with timestamps in UTC."""
     if isinstance(rows, DataFrame):
