@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # makes a rerun give the same predictions.
 WEIGHT_DECIMALS = 6
 
+# A fit stops once a pass moves no weight by more than this.
+TOLERANCE = 1e-3
+
 
 class LinearModel(NamedTuple):
     """An intercept and one weight per feature. The default model predicts zero."""
@@ -38,7 +41,7 @@ def fit(training: DataFrame, family: str, penalty: float) -> LinearModel:
         family: ``gaussian``, which takes a single pass, or ``binomial``, which takes about ten.
     """
     vectors = training.select(array_to_vector(F.col("features")).alias("features"), "label")
-    fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(vectors)
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=TOLERANCE).fit(vectors)
     weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients]
     return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), weights)
 

@@ -10,24 +10,26 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import complete_sum
 from lossdev.functions.dates import development_age
 from lossdev.functions.draws import poisson_count, uniform
-from lossdev.operators.claims import claims_and_payments
 from lossdev.operators.cover import PRICE_TERMS, recovery, with_layer
 from lossdev.operators.development import at_age
+from lossdev.operators.relational import union_all
 from lossdev.operators.reserving import for_each_method, reserving_context, unpaid, with_a_priori
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import COHORT, PORTFOLIO
+from lossdev.vocabulary import CLAIM, COHORT, PORTFOLIO
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def claim_development(claims: DataFrame, payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per claim with ``paid_12``, ``paid_24`` and so on: its share of each of its cohort's cells."""
-    rows = claims_and_payments(claims, payments)
+    """One row per claim, paid or not, with ``paid_12``, ``paid_24`` and so on: its share of its cohort's cells.
+
+    The sums are doubles, as a resampled total has no need of the last penny.
+    """
     paid_at = development_age(F.col("accident_year").cast("long"), first_cell_year(F.col("transaction_date"), settings))
-    return rows.groupBy("claim_id", *COHORT).agg(
-        *[F.sum(F.when(paid_at <= age, F.col("amount"))).cast("double").alias(f"paid_{age}") for age in settings.ages]
-    )
+    paid = payments.select(*CLAIM, *COHORT, paid_at.alias("paid_at"), F.col("amount").cast("double"))
+    shares = [F.sum(F.when(F.col("paid_at") <= age, F.col("amount"))).alias(f"paid_{age}") for age in settings.ages]
+    return union_all([paid, claims.select(*CLAIM, *COHORT)]).groupBy(*CLAIM, *COHORT).agg(*shares)
 
 
 def resampled_cohorts(development: DataFrame, replicates: int, seed: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,24 +38,19 @@ def resampled_cohorts(development: DataFrame, replicates: int, seed: int, settin
     Claims are ranged by cohort first. A task then holds few cohorts, a large one spans many tasks, and the
     replicated rows are summed where they are made instead of being shuffled.
     """
-    draw = poisson_count(F.col("draw"))
-    sums = (
-        development.repartitionByRange(development.sparkSession.sparkContext.defaultParallelism, *COHORT, "claim_id")
+    weight, latest_age = F.col("weight"), F.col("latest_dev_age_months")
+    sums = [F.sum(weight * F.col(f"paid_{age}")).alias(f"paid_{age}") for age in settings.ages]
+    return (
+        development.withColumn("ticket", F.xxhash64("claim_id"))
+        .repartitionByRange(*COHORT, "ticket")
         .sortWithinPartitions(*COHORT)
-        .withColumn("ticket", F.xxhash64("claim_id"))
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("draw", uniform(seed, "ticket", "replicate"))
-        .withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(draw))
-        .filter(F.col("weight") > 0)
+        .withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(poisson_count(F.col("draw"))))
+        .filter(weight > 0)
         .groupBy("replicate", *COHORT)
-        .agg(
-            F.sum("weight").alias("claim_count"),
-            *[F.sum(F.col("weight") * F.col(f"paid_{age}")).alias(f"paid_{age}") for age in settings.ages],
-        )
-    )
-    latest_age = F.col("latest_dev_age_months")
-    return (
-        sums.withColumn("latest_dev_age_months", development_age(F.col("accident_year"), last_cell_year(settings)))
+        .agg(F.sum(weight).alias("claim_count"), *sums)
+        .withColumn("latest_dev_age_months", development_age(F.col("accident_year"), last_cell_year(settings)))
         .withColumn("paid_by_age", F.array(*[F.when(latest_age >= age, F.col(f"paid_{age}")) for age in settings.ages]))
         .withColumn("paid_to_date", at_age(F.col("paid_by_age"), latest_age))
         .select("replicate", *COHORT, "claim_count", "latest_dev_age_months", "paid_by_age", "paid_to_date")

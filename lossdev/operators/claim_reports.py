@@ -226,11 +226,13 @@ def payment_quantiles(payments: DataFrame) -> DataFrame:
         F.percentile_approx(F.col("amount").cast("double"), levels, RANK_ACCURACY).alias("quantiles"),
         F.max("amount").alias("max_amount"),
     )
-    # The sketch works in doubles, which can overshoot the very largest amounts.
-    quantiles = [
-        F.least(F.col("quantiles")[position].try_cast(MONEY), "max_amount").alias(name)
-        for position, name in enumerate(PAYMENT_QUANTILES)
-    ]
+
+    def as_money(quantile: Column) -> Column:
+        """The sketch works in doubles, which lose the last digits of the very largest amounts."""
+        largest = F.col("max_amount")
+        return F.when(quantile < largest.cast("double"), quantile.cast(MONEY)).otherwise(largest)
+
+    quantiles = [as_money(F.col("quantiles")[position]).alias(name) for position, name in enumerate(PAYMENT_QUANTILES)]
     return sketched.select("rating_group", "accident_year", "payment_count", *quantiles, "max_amount")
 
 

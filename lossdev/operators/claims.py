@@ -10,7 +10,7 @@ from lossdev.operators.ranking import number_rows
 from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
 from lossdev.schemas import columns_of
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CLAIM, CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
+from lossdev.vocabulary import CLAIM, CLOSED, GROUP, HANDLER_ROLE, OPEN, PORTFOLIO
 
 
 def latest_estimate() -> Column:
@@ -41,12 +41,6 @@ def incurred() -> Column:
     return money_total(F.col("cumulative_paid") + F.col("latest_case_reserve"))
 
 
-def claims_and_payments(claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """The payments plus a row without an amount for every claim, so that grouping by claim loses no unpaid one."""
-    paid = payments.select("claim_id", *COHORT, "transaction_date", "amount")
-    return paid.unionByName(claims.select("claim_id", *COHORT), allowMissingColumns=True)
-
-
 def handler_pools(staff: DataFrame) -> DataFrame:
     """The claims handlers, each with the portfolio and rating group that they serve."""
     handlers = staff.filter(F.col("role") == HANDLER_ROLE)
@@ -67,7 +61,7 @@ def with_handlers(claims: DataFrame, staff: DataFrame, large_groups: Crowding |
     Args:
         large_groups: The claims' crowding by portfolio and group, if ``claims`` is too costly to measure.
     """
-    seats = number_rows(handler_pools(staff), GROUP, ["handler_id"], "seat")
+    seats = number_rows(handler_pools(staff), GROUP, ["handler_id"], "seat").drop("group_size")
     ticket = F.conv(F.substring(F.md5("claim_id"), 1, 8), 16, 10).cast("long")
     crowding = large_groups or Crowding.measure(claims, GROUP)
     seated = crowding.join(claims, pool_sizes(staff), "left").withColumn("seat", ticket % F.col("pool_size") + 1)

@@ -18,6 +18,7 @@ from lossdev.operators.premium import cohort_key
 from lossdev.operators.relational import union_all
 from lossdev.schemas import MONEY, columns_of
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.scratch import materialise
 from lossdev.vocabulary import COHORT, PORTFOLIO
 
 LOG_COLUMNS = ["record_key", "issue_type", "old_value", "new_value"]
@@ -71,7 +72,7 @@ def corrupt_ledger(
         },
     )
     # The bands start at 0, so a portfolio's fixed defects go to its highest draws.
-    picks = _top_draws(drawn, rates.orphans_per_portfolio + len(rates.days_late), "transaction_id")
+    picks = materialise(_top_draws(drawn, rates.orphans_per_portfolio + len(rates.days_late), "transaction_id"))
     late_no = F.col("pick") - rates.orphans_per_portfolio
     issue = F.when(late_no <= 0, "orphan_claim_id").when(late_no > 0, "date_out_of_bounds").otherwise(by_rate)
 

@@ -4,6 +4,7 @@ Durations are whole days, so a group of any size shrinks to a count per day befo
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,15 +103,13 @@ def settlement_time_fit(counts: DataFrame, min_distinct: int = 10) -> DataFrame:
         )
     )
 
-    def powers(shape: Column, *factors: str) -> Column:
-        def term(time: Column) -> Column:
-            return math.prod((time[name] for name in factors), start=time["claims"] * F.exp(shape * time["log_time"]))
-
-        return sum_over(F.col("times"), term)
+    def powers(shape: Column, factor: Callable[[Column], Column | int] = lambda log_time: 1) -> Column:
+        """The sum over all claims of their time to the power of ``shape``, times a factor that depends on the time."""
+        return sum_over(F.col("times"), lambda t: t["claims"] * F.exp(shape * t["log_time"]) * factor(t["log_time"]))
 
     def is_past_optimum(log_shape: Column) -> Column:
         shape = F.exp(log_shape)
-        return powers(shape, "log_time") / powers(shape) - 1 / shape >= F.col("mean_log_time")
+        return powers(shape, lambda log_time: log_time - F.col("mean_log_time") - 1 / shape) >= 0
 
     shape = F.col("shape")
     best_shape = F.exp(bisect(is_past_optimum, *map(math.log, SHAPE_RANGE), SHAPE_HALVINGS))

@@ -7,6 +7,7 @@ The ledger is shuffled once, by claim: the task that finds a claim's copies also
 dealt over many tasks by entry. An entry with too many copies for one task is merged or numbered apart beforehand.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -101,7 +102,11 @@ def number_copies(staged: DataFrame, hot: HotSpots) -> DataFrame:
 
 
 def flag_entry_rules(
-    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
+    staged: DataFrame,
+    claims: DataFrame,
+    settings: Settings = DEFAULTS,
+    bulk_claims: Crowding | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's cohort and report date, and the four flags that do not depend on other ledger rows.
 
@@ -109,9 +114,10 @@ def flag_entry_rules(
 
     Args:
         bulk_claims: The ledger's crowding by claim, if ``staged`` is too costly to measure.
+        also: Further columns of the claims to add.
     """
     bulk_claims = bulk_claims or Crowding.measure(staged, CLAIM)
-    header = claims.select("claim_id", *COHORT, "report_date", F.lit(True).alias("_has_header"))
+    header = claims.select("claim_id", *COHORT, "report_date", *also, F.lit(True).alias("_has_header"))
     day, amount = F.col("transaction_date"), F.col("amount_numeric")
     may_be_payment = F.col("transaction_type").isNull() | is_payment()
     flags = {

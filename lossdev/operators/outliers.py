@@ -92,7 +92,7 @@ def claim_medians(payments: DataFrame) -> DataFrame:
 
     middles = order_statistics(payments, CLAIM, "amount", {"lower": middle(1), "upper": middle(2)})
     median = (F.col("lower") + F.col("upper")) * Decimal("0.5")
-    return middles.select("claim_id", F.col("row_count").alias("payment_count"), median.alias("claim_median"))
+    return middles.select("claim_id", F.col("group_size").alias("payment_count"), median.alias("claim_median"))
 
 
 def versus_claim_median(payments: DataFrame, factor: int = 5) -> DataFrame:

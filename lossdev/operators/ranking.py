@@ -13,86 +13,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossdev.operators.relational import join_null_safe, union_all
-from lossdev.operators.skew import KEY_HASH, Crowding, key_hash, task_rows
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
 from lossdev.sources.scratch import materialise
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, each row's position from 1 among the rows with the same keys. Null keys are equal.
+    """Add ``name``, each row's position from 1 among the rows with the same keys, and their ``group_size``.
 
-    Rows that tie in ``order`` should be identical; they get consecutive numbers.
+    Null keys are equal. Rows that tie in ``order`` should be identical; they get consecutive numbers.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    crowding = Crowding.measure(rows, keys)
-    if not crowding.lanes:
-        return rows.withColumn(name, position)
-    crowded = number_crowded(rows, crowding, order, name).drop("group_size")
-    return rows.filter(~crowding.is_crowded()).withColumn(name, position).unionByName(crowded)
+    return union_all(_numbered_parts(rows, keys, order, name)).drop(KEY_HASH)
 
 
 def number_crowded(rows: DataFrame, crowding: Crowding, order: Sequence[str], name: str) -> DataFrame:
-    """Only the crowded rows, numbered as by :func:`number_rows` and with their ``group_size``."""
-    # Identical rows were merged into one span. It is unrolled in runs, so that many tasks share a long one.
-    run_length = F.lit(task_rows(rows.sparkSession)).cast("long")
-    run = F.sequence("_start", F.least("_last", F.col("_start") + run_length - 1))
-    return (
-        _position_spans(rows, crowding, order)
-        .withColumn("_start", F.explode(F.sequence("_first", "_last", run_length)))
-        .repartition(crowding.lanes, *crowding.keys, "_start")
-        .select(*rows.columns, F.col("_size").alias("group_size"), F.explode(run).alias(name))
+    """Only the crowded rows, numbered as by :func:`number_rows`."""
+    keys, group = crowding.keys, Window.partitionBy(*crowding.keys)
+    # Slice borders come from a sample, so the slices are stored before two steps rely on them. The task that a row
+    # comes from breaks ties, which lets a border fall even between identical rows.
+    sliced = materialise(
+        rows.filter(crowding.is_crowded())
+        .withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(crowding.lanes, *keys, *order, "_source")
+        .sortWithinPartitions(*keys, *order)
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_serial"))
+    )
+    earlier_rows = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
+    offsets = materialise(
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial"))
+        .withColumns({"_offset": earlier_rows - F.col("_first_serial"), "group_size": F.sum("_rows").over(group)})
     )
+    position = F.col("_serial") + F.col("_offset") + 1
+    return join_null_safe(sliced, offsets, [*keys, "_slice"]).select(*rows.columns, position.alias(name), "group_size")
 
 
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """One row per group: its ``row_count`` and the values that stand at given positions when it is sorted.
+    """One row per group: its ``group_size`` and the values that stand at given positions when it is sorted.
 
     Each entry of ``positions`` names a result column and maps the group's size to a position from 1.
     """
-    values = rows.select(key_hash(keys), *keys, value)
-    crowding = Crowding.measure(values, keys)
-    group = Window.partitionBy(KEY_HASH, *keys).orderBy(value)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = (
-        values.filter(~crowding.is_crowded())
-        .withColumns({"_first": F.row_number().over(group).cast("long"), "_size": F.count("*").over(whole_group)})
-        .withColumn("_last", F.col("_first"))
-    )
-    parts = [ordinary, _position_spans(values, crowding, [value])] if crowding.lanes else [ordinary]
     picks = [
-        F.max(F.when(position_in(F.col("_size")).between(F.col("_first"), F.col("_last")), F.col(value))).alias(name)
+        F.max(F.when(F.col("_position") == position_in(F.col("group_size")), F.col(value))).alias(name)
         for name, position_in in positions.items()
     ]
-    size = F.max("_size").alias("row_count")
-    return union_all(spans.groupBy(KEY_HASH, *keys).agg(size, *picks) for spans in parts).drop(KEY_HASH)
+    parts = _numbered_parts(rows.select(*keys, value), keys, [value], "_position")
+    return union_all(part.groupBy(KEY_HASH, *keys, "group_size").agg(*picks) for part in parts).drop(KEY_HASH)
 
 
-def _position_spans(rows: DataFrame, crowding: Crowding, order: Sequence[str]) -> DataFrame:
-    """Each distinct crowded row with the ``_first`` and ``_last`` position of its copies and its group's ``_size``."""
-    keys = crowding.keys
-    # Slice borders come from a sample, so they are stored before two steps rely on them.
-    sliced = materialise(
-        rows.filter(crowding.is_crowded())
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .repartitionByRange(crowding.lanes, *keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    group = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("_copies").alias("_rows"))
-        .select(
-            *keys,
-            "_slice",
-            (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(group).alias("_size"),
-        )
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        join_null_safe(sliced, offsets, [*keys, "_slice"])
-        .withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
-        .select(*rows.columns, (F.col("_last") - F.col("_copies") + 1).alias("_first"), "_last", "_size")
-    )
+def _numbered_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> list[DataFrame]:
+    """The ordinary groups numbered by a window and, if there are any, the crowded ones numbered in slices."""
+    crowding, hashed = Crowding.measure(rows, keys), rows.select("*", key_hash(keys))
+    in_order = Window.partitionBy(KEY_HASH, *keys).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {name: F.row_number().over(in_order).cast("long"), "group_size": F.count("*").over(whole_group)}
+    ordinary = hashed.filter(~crowding.is_crowded()).withColumns(numbers)
+    return [ordinary, number_crowded(hashed, crowding, order, name)] if crowding.lanes else [ordinary]

@@ -1,7 +1,7 @@
 """From cohorts to reserves by Chain Ladder, Expected Claims and Bornhuetter-Ferguson.
 
-The steps add columns to one frame with a row per cohort. It is partitioned by portfolio once, and since a
-portfolio has only a few cohorts however many claims it has, no later window or total needs another shuffle.
+The steps add columns to one frame with a row per cohort. A portfolio has only a few cohorts however many claims
+it has, so the frame is partitioned and sorted by portfolio once, for all later windows and totals.
 Assumptions are columns too, so variants and scenarios are just more rows in the same plan.
 
 A missing input or a zero divisor makes the figures that need it null. No portfolio can fail another's.
@@ -73,20 +73,18 @@ def with_experience(cohorts: DataFrame, basis: DataFrame, by: Sequence[str] = ()
     """
     portfolio = [*by, *PORTFOLIO]
     has_payments = F.col("paid_to_date").isNotNull()
-    year_is_seen = F.max(has_payments).over(Window.partitionBy(*portfolio, "accident_year"))
-    seniority = F.dense_rank().over(Window.partitionBy(*portfolio, "_year_is_seen").orderBy("accident_year"))
-    in_period = F.col("_year_is_seen") & holds(seniority <= F.col("cred_mature_years"))
+    paid_years = F.collect_set(F.when(has_payments, F.col("accident_year"))).over(Window.partitionBy(*portfolio))
+    seniority = F.array_position(F.sort_array(paid_years), F.col("accident_year"))
     mature_claims = F.sum(F.when(F.col("in_experience_period"), F.col("claim_count")).otherwise(0))
     share_of_full = F.when(F.col("cred_full") > 0, ratio("mature_claim_count", "cred_full"))
     return (
         cohorts.join(basis, GROUP)
         .repartition(*portfolio)
-        .withColumn("_year_is_seen", year_is_seen)
-        .withColumn("in_experience_period", in_period)
+        .sortWithinPartitions(*portfolio, "rating_group")
+        .withColumn("in_experience_period", holds(seniority.between(1, F.col("cred_mature_years"))))
         .withColumn("mature_claim_count", mature_claims.over(Window.partitionBy(*by, *GROUP)))
         .withColumn("credibility_z", at_most(F.sqrt(share_of_full), 1.0))
         .filter(has_payments)
-        .drop("_year_is_seen")
     )
 
 

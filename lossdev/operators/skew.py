@@ -121,7 +121,9 @@ class Crowding:
         """
         if KEY_HASH not in rows.columns:
             rows = self._placed(rows, F.spark_partition_id().cast("long"))
-        lookup = lookup.select("*", key_hash(self.keys))
+        # Equal values hash alike only if they are of the same type.
+        typed_keys = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
+        lookup = lookup.withColumns(typed_keys).select("*", key_hash(self.keys))
         if self.lanes:
             lookup = lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
         keys = [*self.place, *also_on]

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import complete_sum, ratio
-from lossdev.functions.money import sum_money
-from lossdev.operators.claims import claims_and_payments
+from lossdev.functions.money import money_total, sum_money
 from lossdev.operators.development import at_age
 from lossdev.operators.ranking import order_statistics
 from lossdev.operators.relational import rows_of
@@ -50,34 +49,35 @@ def severity_trend(trended: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_severity_trend(
-    trended: DataFrame, claims: DataFrame, payments: DataFrame, percentile: int = 99
-) -> DataFrame:
+def trimmed_severity_trend(trended: DataFrame, payments: DataFrame, percentile: int = 99) -> DataFrame:
     """The trend fitted again with every claim limited to an exact percentile of its group's claims.
 
+    Claims without payments count, but need no rows: the percentile is found by counting down from the largest.
+
     Args:
         trended: The result of :func:`with_estimated_trend`; it is read twice.
-        claims: One row per claim with its cohort, so that claims without payments count.
     """
     cutoff_year = F.col("accident_year") + (F.col("common_maturity") / 12).cast("int") - 1
-    points = trended.filter(F.col("severity").isNotNull()).select(*COHORT, cutoff_year.alias("cutoff_year"))
+    group_claims = F.sum("claim_count").over(Window.partitionBy(*GROUP))
+    above_cap = F.call_function("div", group_claims * (100 - percentile), F.lit(100))
+    points = trended.filter(F.col("severity").isNotNull()).select(
+        *COHORT, "claim_count", cutoff_year.alias("cutoff_year"), above_cap.alias("places_above_cap")
+    )
     claim_paid = materialise(
-        look_up(claims_and_payments(claims, payments), points, COHORT)
-        .groupBy("claim_id", *COHORT)
-        .agg(sum_money("amount", F.year("transaction_date") <= F.col("cutoff_year")).alias("paid"))
+        look_up(payments, points, COHORT)
+        .filter(F.year("transaction_date") <= F.col("cutoff_year"))
+        .groupBy("claim_id", *COHORT, "claim_count", "places_above_cap")
+        .agg(sum_money("amount").alias("paid"))
         .drop("claim_id")
     )
-
-    def at_percentile(size: Column) -> Column:
-        return F.call_function("div", size * percentile + 99, F.lit(100))
-
-    caps = order_statistics(claim_paid, GROUP, "paid", {"cap_amount": at_percentile})
+    at_percentile = {"cap_amount": lambda paid_claims: paid_claims - F.col("places_above_cap")}
+    caps = order_statistics(claim_paid, [*GROUP, "places_above_cap"], "paid", at_percentile)
     trimmed = (
-        look_up(claim_paid, caps, GROUP)
-        .groupBy(*COHORT, "cap_amount")
+        look_up(claim_paid, caps.select(*GROUP, money_total("cap_amount").alias("cap_amount")), GROUP)
+        .groupBy(*COHORT, "claim_count", "cap_amount")
         .agg(
             F.count_if(F.col("paid") > F.col("cap_amount")).alias("capped_claims"),
-            ratio(F.sum(F.least("paid", "cap_amount")), F.count("*")).alias("severity"),
+            ratio(F.sum(F.least("paid", "cap_amount")), "claim_count").alias("severity"),
         )
         .groupBy(*GROUP, "cap_amount")
         .agg(F.sum("capped_claims").alias("capped_claims"), fitted_growth(F.col("severity")).alias("trimmed_trend"))

@@ -6,14 +6,21 @@ Rows are summed per cohort and year before anything else, so every window here s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossdev.functions.arithmetic import ratio
+from lossdev.functions.arithmetic import at_least, ratio
 from lossdev.functions.dates import completed_months, development_age
 from lossdev.functions.money import money_total, sum_money
 from lossdev.operators.claims import latest_estimate
 from lossdev.operators.headers import is_classified
-from lossdev.operators.ledger import is_estimate, is_payment
+from lossdev.operators.ledger import (
+    HotSpots,
+    distinct_entries,
+    fails_entry_rule,
+    flag_entry_rules,
+    is_estimate,
+    is_payment,
+)
 from lossdev.operators.relational import rows_of, union_all
-from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
+from lossdev.operators.skew import KEY_HASH, key_hash, look_up
 from lossdev.schemas import MONEY_TOTAL
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CELL, CLAIM, CLOSED, COHORT, GROUP
@@ -95,36 +102,28 @@ def claim_count_triangle(claims: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def claim_clock_triangle(
-    payments: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
-) -> DataFrame:
-    """A triangle in which age runs from each claim's own accident date. Ages without a payment have no cell.
+def claim_clock_triangle(staged: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A triangle of the uncleaned ledger in which age runs from each claim's own accident date.
 
-    Takes dated payments as they are and raw headers; claims without a rating group are left out.
-
-    Args:
-        bulk_claims: The ledger's crowding by claim, if ``payments`` is too costly to measure.
+    Every dated payment above zero counts, unless its raw header has no rating group. Ages without one have no cell.
     """
-    bulk_claims = bulk_claims or Crowding.measure(payments, CLAIM)
-    dated = payments.select("claim_id", "transaction_date", "amount").filter(F.col("transaction_date").isNotNull())
-    claims = headers.filter(F.col("rating_group").isNotNull()).select("claim_id", *COHORT, "accident_date").distinct()
-    months = F.greatest(completed_months(F.col("accident_date"), F.col("transaction_date")), F.lit(1))
-    so_far = Window.partitionBy(*COHORT).orderBy("dev_age_months")
-    return (
-        bulk_claims.join(dated, claims)
-        .groupBy(*COHORT, (F.ceil(months / 12) * 12).cast("int").alias("dev_age_months"))
-        .agg(sum_money("amount").alias("incremental_paid"))
-        .filter(F.col("dev_age_months") <= settings.final_age_months)
-        .withColumn("cumulative_paid", money_total(F.sum("incremental_paid").over(so_far)))
-    )
-
-
-def triangle_distortion(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Each cell of an uncleaned triangle beside the same cell of a cleaned one."""
-    paid = F.col("cumulative_paid")
+    claims = headers.filter(F.col("rating_group").isNotNull()).select(*CLAIM, *COHORT, "accident_date").distinct()
+    rows = look_up(staged.filter(is_payment()), claims, CLAIM)
+    cells = _by_claim_clock(rows, settings, sum_money("amount_numeric").alias("incremental_paid"))
+    return cells.withColumn("cumulative_paid", _up_to_age("incremental_paid"))
+
+
+def triangle_distortion(staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each cell of :func:`claim_clock_triangle` beside the same cell from valid payments only, both from one pass."""
+    hot, grouped = HotSpots.measure(staged), claims.filter(~F.col("rating_group_was_missing"))
+    entries = distinct_entries(staged.filter(is_payment()), hot)
+    flagged = flag_entry_rules(entries, grouped, settings, hot.claims, also=["accident_date"])
+    amount = F.col("amount_numeric")
+    raw, clean = sum_money(amount * F.col("copies")), F.sum(F.when(~fails_entry_rule(), amount))
+    clean_paid = F.when(F.col("clean").isNotNull(), _up_to_age("clean"))
     return (
-        raw.select(*CELL, paid.alias("raw_paid"))
-        .join(clean.select(*CELL, paid.alias("clean_paid")), CELL, "left")
+        _by_claim_clock(flagged, settings, raw.alias("raw"), clean.alias("clean"))
+        .select(*CELL, _up_to_age("raw").alias("raw_paid"), clean_paid.alias("clean_paid"))
         .withColumn("difference", (F.col("raw_paid") - F.col("clean_paid")).cast(MONEY_TOTAL))
         .withColumn("difference_pct", 100 * ratio("difference", "clean_paid"))
     )
@@ -153,6 +152,21 @@ def triangle_matrix(triangle: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def _by_claim_clock(payments: DataFrame, settings: Settings, *totals: Column) -> DataFrame:
+    """Totals of the payments above zero, per cohort and begun year since their own claim's accident."""
+    months = at_least(completed_months(F.col("accident_date"), F.col("transaction_date")), 1)
+    return (
+        payments.filter(F.col("amount_numeric") > 0)
+        .groupBy(*COHORT, (F.ceil(months / 12) * 12).cast("int").alias("dev_age_months"))
+        .agg(*totals)
+        .filter(F.col("dev_age_months") <= settings.final_age_months)
+    )
+
+
+def _up_to_age(increment: str) -> Column:
+    return money_total(F.sum(increment).over(Window.partitionBy(*COHORT).orderBy("dev_age_months")))
+
+
 def _at_each_year_end(cohorts: DataFrame, settings: Settings) -> DataFrame:
     """Each row once per ``year`` at whose end its cohort is looked at."""
     first, last = F.greatest("accident_year", F.lit(settings.first_year)), last_cell_year(settings)

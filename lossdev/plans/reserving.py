@@ -73,9 +73,9 @@ def severity_trend(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def trimmed_severity_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The severity trend with and without large losses capped, so that one claim cannot drive it."""
     book = Book.open(spark, folder, settings)
-    book = book.using(payments=materialise(book.payments.select("claim_id", *COHORT, "transaction_date", "amount")))
-    trended = materialise(book.trended.select(*COHORT, "common_maturity", "severity", "estimated_trend"))
-    return trend.trimmed_severity_trend(trended, book.claim_cohorts, book.payments)
+    book = book.using(payments=materialise(book.payments.drop("amount_raw", "transaction_type")))
+    trended = materialise(book.trended.select(*COHORT, "claim_count", "common_maturity", "severity", "estimated_trend"))
+    return trend.trimmed_severity_trend(trended, book.payments)
 
 
 def trend_variants(

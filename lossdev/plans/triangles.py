@@ -1,10 +1,9 @@
 """Queries for development triangles and their factors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossdev.book import Book
-from lossdev.operators import development, outliers, triangles
+from lossdev.operators import development, triangles
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.scratch import materialise
 
@@ -32,14 +31,14 @@ def claim_count_triangle(spark: SparkSession, folder: str, settings: Settings =
 
 def claim_clock_triangle(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A quick paid triangle from the uncleaned ledger, aged from each claim's own accident date."""
-    return _uncleaned_triangle(Book.open(spark, folder, settings))
+    book = Book.open(spark, folder, settings)
+    return triangles.claim_clock_triangle(book.staged, book.table("claims_header"), settings)
 
 
 def triangle_distortion(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far duplicates and badly dated payments would inflate each cell if the ledger were not cleaned."""
     book = Book.open(spark, folder, settings)
-    clean = triangles.claim_clock_triangle(book.payments, book.table("claims_header"), settings, book.hot_spots.claims)
-    return triangles.triangle_distortion(_uncleaned_triangle(book), clean)
+    return triangles.triangle_distortion(book.staged, book.dated_claims, settings)
 
 
 def development_factors(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,8 +55,3 @@ def link_ratios(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 def actual_vs_expected(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next year's payments as predicted at each past year-end, beside what was then paid."""
     return development.actual_vs_expected(Book.open(spark, folder, settings).reserved_triangle, settings)
-
-
-def _uncleaned_triangle(book: Book) -> DataFrame:
-    payments = book.staged.filter(outliers.is_scored()).withColumn("amount", F.col("amount_numeric"))
-    return triangles.claim_clock_triangle(payments, book.table("claims_header"), book.settings, book.hot_spots.claims)

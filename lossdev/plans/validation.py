@@ -6,7 +6,7 @@ from lossdev.book import Book
 from lossdev.jobs import drills, quality, warehouse
 from lossdev.operators import ledger, outliers, raw_checks, warehouse_tests
 from lossdev.operators.defects import DEFAULT_RATES, DefectRates
-from lossdev.operators.skew import Crowding
+from lossdev.operators.skew import Crowding, look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import label_tables, stored_tables
 from lossdev.sources.scratch import materialise, new_folder
@@ -71,14 +71,17 @@ def score_checks(
 def payment_log_zscore(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How unusual each payment's size is within its portfolio and rating group."""
     columns = ["transaction_id", "claim_id", "portfolio_id", "rating_group", "amount_numeric", "log_z", "is_outlier"]
-    return _scored_payments(Book.open(spark, folder, settings)).select(*columns)
+    book = Book.open(spark, folder, settings)
+    return _scored(book, book.staged).select(*columns)
 
 
 def zscore_threshold_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recall and precision of the payment outlier check at limits from 1 to 5, judged by audited payments."""
     audits = label_tables(spark, folder)("payment_audits").select("transaction_id", "issue_type")
-    scored = _scored_payments(Book.open(spark, folder, settings))
-    return outliers.threshold_sweep(scored.select("transaction_id", "log_z").distinct().join(audits, "transaction_id"))
+    book = Book.open(spark, folder, settings)
+    payments = book.table("claims_transactions").filter(ledger.is_payment()).drop("transaction_date", "received_at")
+    audited = look_up(payments, audits, ["transaction_id"]).distinct()
+    return outliers.threshold_sweep(_scored(book, ledger.parse_amounts(audited)))
 
 
 def payment_vs_claim_median(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,7 +96,8 @@ def payment_vs_case_reserve(spark: SparkSession, folder: str, settings: Settings
     return outliers.versus_case_reserve(materialise(valid))
 
 
-def _scored_payments(book: Book) -> DataFrame:
+def _scored(book: Book, staged: DataFrame) -> DataFrame:
+    """Some of a book's payments, scored against baselines from all of them."""
     headers, bulk_claims = outliers.raw_groups(book.table("claims_header")), Crowding.measure(book.staged, CLAIM)
     claims = outliers.with_baselines(headers, outliers.payment_baselines(book.staged, headers, bulk_claims))
-    return outliers.score_payments(book.staged, claims, book.settings, bulk_claims)
+    return outliers.score_payments(staged, claims, book.settings, bulk_claims)

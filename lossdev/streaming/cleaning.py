@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lossdev.functions.arithmetic import holds
 from lossdev.operators import ledger
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import Crowding
 from lossdev.schemas import MONEY, QUARANTINE
 from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
@@ -36,7 +34,8 @@ def start_cleaning(store: Store, feed: Feed, claims: DataFrame, settings: Settin
     """Judge arriving rows by the five rules. Of an entry's copies, the first to arrive is the valid one.
 
     A duplicate has to be kept, with its reasons, so it cannot simply be dropped. Instead each batch carries its
-    rows and, from the state, the entries among them that an earlier batch has already seen.
+    rows and, from the state, a row without an id for every entry that an earlier batch has seen. That row is
+    numbered first, which makes all the batch's own copies duplicates.
 
     Args:
         claims: The cleaned headers. Every batch reads them, so pass a stored table.
@@ -45,11 +44,7 @@ def start_cleaning(store: Store, feed: Feed, claims: DataFrame, settings: Settin
     repeats = track_entries(rows, {"is_new": F.lit(True)}).filter(~F.col("is_new"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        is_row = F.col("is_new").isNull()
-        seen_before = batch.filter(~is_row).select(*ledger.ENTRY, F.lit(True).alias("was_seen"))
-        flagged = ledger.flag_transactions(batch.filter(is_row), claims, settings)
-        recalled = Crowding.measure(batch, ledger.ENTRY).join(flagged, seen_before, "left", nulls_match=True)
-        verdicts = ledger.with_verdict(recalled, F.col("is_duplicate") | holds(F.col("was_seen")))
+        verdicts = ledger.flag_transactions(batch, claims, settings).filter(F.col("transaction_id").isNotNull())
         with temporary_copy(store.spark, verdicts) as judged:
             valid = judged.filter("is_valid").withColumnRenamed("amount_numeric", "amount")
             outputs = [(valid_table(store), valid), (quarantine_table(store), ledger.quarantined_rows(judged))]

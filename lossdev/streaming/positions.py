@@ -1,6 +1,6 @@
 """Keep each claim's position and the paid triangle current, whatever order the ledger arrives in.
 
-The stream's state knows every entry, so a batch yields exactly the payments that are new. They are added to the
+The stream's state knows every payment, so a batch yields exactly those that are new. They are added to the
 claims and cells that they belong to, and only those rows are written.
 """
 
@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lossdev.functions.arithmetic import holds
 from lossdev.functions.dates import development_age, utc_date
 from lossdev.functions.money import sum_money
 from lossdev.operators import ledger
 from lossdev.operators.claims import latest_estimate
+from lossdev.operators.relational import union_all
+from lossdev.operators.skew import KEY_HASH, key_hash, look_up
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.schemas import MARTS, MONEY, MONEY_TOTAL
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.change_log import CHANGE_NO, ChangeLog, KeyedTable
+from lossdev.sources.change_log import ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
 from lossdev.streaming.feeds import Feed, track_entries
-from lossdev.vocabulary import CELL, COHORT
+from lossdev.vocabulary import CELL, CLAIM, COHORT
 
 POSITION_SCHEMA = (
     f"claim_id string, portfolio_id bigint, cumulative_paid {MONEY_TOTAL}, payment_count bigint, "
@@ -42,7 +45,8 @@ def triangle_cells(store: Store) -> KeyedTable:
 def start_claim_positions(store: Store, feed: Feed, claims: DataFrame, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Upsert the paid total, case reserve and last activity of every claim that a batch touches.
 
-    A late copy with a lower id can demote the estimate that stood, so the runners-up are kept in a side table.
+    Only payments go through the stream's state, as only they could be counted twice. A late copy with a lower id can
+    demote the estimate that stood, so all estimates of a claim's latest day are kept in a side table.
 
     Args:
         claims: The cleaned headers. Every batch reads them, so pass a stored table.
@@ -52,25 +56,21 @@ def start_claim_positions(store: Store, feed: Feed, claims: DataFrame, settings:
 
     def handle(batch: DataFrame, number: int) -> None:
         with temporary_copy(store.spark, _sound_entries(batch, claims, settings)) as entries:
-            estimates.record(number, entries.filter(ledger.is_estimate()))
-            is_new_payment = F.col("is_new") & ledger.is_payment()
+            estimates.record(number, _latest_day_only(entries.filter(ledger.is_estimate())))
             increments = entries.groupBy("claim_id").agg(
                 F.max("portfolio_id").alias("portfolio_id"),
-                sum_money("amount", is_new_payment).alias("cumulative_paid"),
-                F.count_if(is_new_payment).alias("payment_count"),
+                sum_money("amount", ledger.is_payment()).alias("cumulative_paid"),
+                F.count_if(ledger.is_payment()).alias("payment_count"),
                 F.max("transaction_date").alias("last_transaction_date"),
             )
-            reserves = (
-                _under_lowest_id(estimates.rows(before=number + 1).join(increments, "claim_id", "left_semi"))
-                .groupBy("claim_id")
-                .agg(latest_estimate()["amount"].alias("latest_case_reserve"))
-            )
+            reserves = _case_reserves(look_up(estimates.rows(before=number + 1), increments, CLAIM, "left_semi"))
             totals = positions.accumulated(number, increments, {"portfolio_id": F.max, "last_transaction_date": F.max})
             positions.record(number, totals.join(reserves, "claim_id", "left").fillna(0, ["latest_case_reserve"]))
 
-    rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
-    entries = track_entries(rows, {"is_new": F.lit(True)}, _amount(), F.min("transaction_id").alias("transaction_id"))
-    return feed.start_batches(entries, store, "claim_positions", handle)
+    rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions")).select(*ledger.STAGED_COLUMNS)
+    payments = track_entries(rows.filter(ledger.is_payment()), {"is_new": F.lit(True)}, _amount())
+    arrivals = union_all([payments.filter("is_new").drop("is_new"), rows.filter(~holds(ledger.is_payment()))])
+    return feed.start_batches(arrivals, store, "claim_positions", handle)
 
 
 def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: Settings = DEFAULTS) -> StreamingQuery:
@@ -123,12 +123,15 @@ def _sound_entries(entries: DataFrame, claims: DataFrame, settings: Settings) ->
     return ledger.sound_rows(ledger.flag_entry_rules(entries, claims, settings))
 
 
-def _under_lowest_id(estimates: DataFrame) -> DataFrame:
-    lowest = [F.min("transaction_id").alias("transaction_id"), F.max(CHANGE_NO).alias(CHANGE_NO)]
-    return estimates.groupBy(*ledger.ENTRY, "amount").agg(*lowest)
-
-
 def _latest_day_only(estimates: DataFrame) -> DataFrame:
     """An estimate can never stand again once its claim has one of a later day."""
     latest = estimates.groupBy("claim_id").agg(F.max("transaction_date").alias("transaction_date"))
-    return _under_lowest_id(estimates.join(latest, ["claim_id", "transaction_date"], "left_semi"))
+    return look_up(estimates, latest, ["claim_id", "transaction_date"], "left_semi")
+
+
+def _case_reserves(estimates: DataFrame) -> DataFrame:
+    """Each claim's last estimate, with every set of copies standing under its lowest id."""
+    lowest_id = F.min("transaction_id").alias("transaction_id")
+    entries = estimates.groupBy(key_hash(CLAIM), *ledger.ENTRY, "amount").agg(lowest_id)
+    standing = latest_estimate()["amount"].alias("latest_case_reserve")
+    return entries.groupBy(KEY_HASH, *CLAIM).agg(standing).drop(KEY_HASH)

@@ -51,10 +51,16 @@ def test_a_salted_join_returns_what_a_plain_one_does(cramped, how):
     assert_same_rows(look_up(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_keys_of_different_widths_still_match(cramped):
+    rows = cramped.range(300).select((F.col("id") % 3).alias("key"))
+    assert look_up(rows, rows.select(F.col("key").cast("int")).distinct(), ["key"]).count() == 300
+
+
 def test_numbering_a_crowded_group_agrees_with_a_window(cramped):
     rows = lopsided(cramped)
-    position = F.row_number().over(Window.partitionBy("key").orderBy("value"))
-    assert_same_rows(number_rows(rows, ["key"], ["value"], "position"), rows.withColumn("position", position))
+    group = Window.partitionBy("key")
+    numbers = {"position": F.row_number().over(group.orderBy("value")), "group_size": F.count("*").over(group)}
+    assert_same_rows(number_rows(rows, ["key"], ["value"], "position"), rows.withColumns(numbers))
 
 
 def test_order_statistics_are_exact_in_groups_of_any_size(cramped):
