@@ -7,18 +7,29 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lossdev.book import Book
-from lossdev.jobs import close, dashboard, landing, quality, retention, runs, warehouse
+from lossdev.jobs import close, dashboard, landing, merge, quality, retention, runs, warehouse
 from lossdev.plans.catalogue import QUERIES
 from lossdev.session import build_session
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import stored_tables
 from lossdev.sources.store import Store
+from lossdev.streaming import cleaning, monitoring, positions
+from lossdev.streaming.feeds import Feed
 
 LOG = logging.getLogger(__name__)
 SHOWN_ROWS = 50
 
+# The streaming jobs by the table that they keep: how to start each, and how to read its table.
+STREAMS = {
+    "valid": (cleaning.start_cleaning, cleaning.valid_transactions),
+    "quality": (monitoring.start_quality_monitor, lambda store: monitoring.weekly_quality(store).current()),
+    "positions": (positions.start_claim_positions, lambda store: positions.claim_positions(store).current()),
+    "triangle": (positions.start_paid_triangle, lambda store: positions.triangle_cells(store).current()),
+}
+
 Command = Callable[[Store, Settings, Namespace], DataFrame]
 
 
@@ -85,6 +96,26 @@ def _purge(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     return retention.purge_expired(store, options.years, settings)
 
 
+def _merge(store: Store, settings: Settings, options: Namespace) -> DataFrame:
+    """Bring the claim table up to date with the landed rows received since a given time, or start it."""
+    source = stored_tables(store)
+    if merge.claim_table(store).next_number():
+        is_new = F.col("received_at") >= options.since
+        arrivals = [source(table).filter(is_new) for table in ("claims_header", "claims_transactions")]
+        merge.merge_claims(store, source, *arrivals, settings)
+    else:
+        merge.store_claims(store, source, settings)
+    return merge.merged_claims(store).groupBy("merge_action").count()
+
+
+def _stream(store: Store, settings: Settings, options: Namespace) -> DataFrame:
+    """Keep a table current from the ledger files that arrive in a folder, judged against the marts' claims."""
+    start, read = STREAMS[options.table]
+    feed = Feed(options.folder, options.files_per_batch, options.interval)
+    start(store, feed, stored_tables(store)("fct_claim"), settings).awaitTermination()
+    return read(store)
+
+
 def _query(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Run a ready-made query on a store or on a folder of Parquet tables."""
     return QUERIES[options.name](store.spark, store.folder.path, settings)
@@ -140,6 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     whole_close.add_argument("folder")
     whole_close.add_argument("--label")
     add("purge", _purge).add_argument("--years", type=int, required=True, help="the retention period")
+    add("merge", _merge).add_argument("--since", type=_moment, required=True, help="no later than the last merge")
+    stream = add("stream", _stream)
+    stream.add_argument("folder")
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--interval", help="such as '1 minute'; without one, the job stops when it has caught up")
     add("query", _query).add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     return parser
 

@@ -1,5 +1,7 @@
 """Publish the dataset that reports read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossdev import schemas
@@ -13,19 +15,21 @@ from lossdev.sources.tables import Source
 # What reports call the rating groups.
 GROUP_LABELS = {"A": "Light commercial vehicles", "B": "Heavy goods vehicles", "C": "Specialist haulage"}
 
-RUN_FIGURES = ("parameter_history", "reserve_history")
+RUN_FIGURES = ("parameter_history", "reserve_history", "cover_history")
 
 
-def publish_report(store: Store, source: Source, settings: Settings = DEFAULTS, with_covers: bool = True) -> None:
+def publish_report(
+    store: Store, source: Source, settings: Settings = DEFAULTS, run_figures: Sequence[str] = RUN_FIGURES
+) -> None:
     """Replace the report dataset, in one step, with the marts, assumptions, staff, run history and dimensions.
 
     Only figures of registered runs are published, and never a label table.
 
     Args:
-        with_covers: Whether the history has a ``cover_history`` table.
+        run_figures: The history tables that the source has besides the registry.
     """
     tables = {table: source(table) for table in [*schemas.MARTS, *schemas.ASSUMPTIONS, "reserving_runs"]}
-    for table in [*RUN_FIGURES, *["cover_history"] * with_covers]:
+    for table in run_figures:
         tables[table] = source(table).join(tables["reserving_runs"].select("run_id"), "run_id", "left_semi")
     tables["dim_date"] = claims.date_dim(tables["fct_claim"], tables["fct_claim_transactions"])
     tables["dim_rating_group"] = rating_group_dim(store.spark, settings)

@@ -25,7 +25,8 @@ def report(store: Store, table: str, rows: DataFrame, is_finding: Column | None
     findings = (stored if is_finding is None else stored.filter(is_finding)).coalesce(1).take(LOGGED_FINDINGS + 1)
     if findings:
         listed = "; ".join(_describe(row.asDict()) for row in findings[:LOGGED_FINDINGS])
-        LOG.warning("%s: %s%s (stored in %s)", table, listed, "; and more" * (len(findings) > LOGGED_FINDINGS), path)
+        ending = "; and more" if len(findings) > LOGGED_FINDINGS else ""
+        LOG.warning("%s: %s%s (stored in %s)", table, listed, ending, path)
     return stored
 
 

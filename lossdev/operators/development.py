@@ -76,7 +76,7 @@ def link_ratios(triangle: DataFrame) -> DataFrame:
 
     The book-wide figure is aggregated and joined back, as a window on it would sort all portfolios in a few tasks.
     """
-    pairs = _with_next_cell(triangle).filter(F.col("next_paid").isNotNull())
+    pairs = _with_next_cell(triangle, next_paid="cumulative_paid").filter(F.col("next_paid").isNotNull())
     pairs = pairs.withColumnRenamed("dev_age_months", "age_from")
     older, younger = F.sum("next_paid"), F.sum("cumulative_paid")
     pooled = Window.partitionBy(*GROUP, "age_from")
@@ -100,7 +100,7 @@ def actual_vs_expected(triangle: DataFrame, settings: Settings = DEFAULTS) -> Da
     paid, next_paid = F.col("cumulative_paid"), F.col("next_paid")
     ldf = ratio(F.sum(next_paid).over(older_cohorts), F.sum(F.when(next_paid.isNotNull(), paid)).over(older_cohorts))
     return (
-        _with_next_cell(triangle)
+        _with_next_cell(triangle, next_paid="cumulative_paid", next_increment="incremental_paid")
         .select(
             *COHORT,
             (F.col("accident_year") + (F.col("dev_age_months") / 12).cast("int") - 1).alias("as_of_year"),
@@ -115,23 +115,40 @@ def actual_vs_expected(triangle: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def _with_next_cell(triangle: DataFrame) -> DataFrame:
-    """Add the cumulative and incremental paid of the cell twelve months on, if the cohort has it."""
+def factor_distortion(distortion: DataFrame) -> DataFrame:
+    """Each group's age-to-age factors from the ``raw_paid`` and from the ``clean_paid`` of the same cells."""
+
+    def ldf(side: str) -> Column:
+        younger, older = _both_or_neither(F.col(f"{side}_paid"), F.col(f"next_{side}"))
+        return ratio(F.sum(older), F.sum(younger)).alias(f"{side}_ldf")
+
+    return (
+        _with_next_cell(distortion, next_raw="raw_paid", next_clean="clean_paid")
+        .filter(F.col("next_raw").isNotNull())
+        .groupBy(*GROUP, F.col("dev_age_months").alias("age_from"))
+        .agg(ldf("raw"), ldf("clean"))
+        .withColumn("raw_over_clean", ratio("raw_ldf", "clean_ldf"))
+    )
+
+
+def _with_next_cell(triangle: DataFrame, **measures: str) -> DataFrame:
+    """Add, under the given names, measures of the cell twelve months on, if the cohort has it."""
     by_age = Window.partitionBy(*COHORT).orderBy("dev_age_months")
     is_adjacent = F.lead("dev_age_months").over(by_age) == F.col("dev_age_months") + 12
-    return triangle.repartition(*GROUP).withColumns(
-        {
-            "next_paid": F.when(is_adjacent, F.lead("cumulative_paid").over(by_age)),
-            "next_increment": F.when(is_adjacent, F.lead("incremental_paid").over(by_age)),
-        }
-    )
+    later = {name: F.when(is_adjacent, F.lead(measure).over(by_age)) for name, measure in measures.items()}
+    return triangle.repartition(*GROUP).withColumns(later)
+
+
+def _both_or_neither(younger: Column, older: Column) -> tuple[Column, Column]:
+    """A cohort counts towards a factor only if it has both ages."""
+    return F.when(older.isNotNull(), younger), F.when(younger.isNotNull(), older)
 
 
 def _pairs(settings: Settings) -> list[tuple[Column, Column]]:
-    """A cohort's paid at each age and at the next, both null unless it has both."""
+    """A cohort's paid at each age and at the next."""
     paid_by_age = F.col("paid_by_age")
     paid = [paid_by_age[step] for step in range(len(settings.ages))]
-    return [(F.when(then.isNotNull(), now), F.when(now.isNotNull(), then)) for now, then in pairwise(paid)]
+    return [_both_or_neither(*pair) for pair in pairwise(paid)]
 
 
 def _ldfs(total: Callable[[Column], Column], settings: Settings) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import complete_sum, holds, ratio
 from lossdev.operators import checks
 from lossdev.operators.relational import union_all
-from lossdev.operators.reserving import for_each_method, unpaid
+from lossdev.operators.reserving import for_each_method, portfolio_totals, unpaid
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import (
     BASE,
@@ -158,6 +158,12 @@ def replay_effects(priced: DataFrame, results: DataFrame, run: Run) -> DataFrame
     )
 
 
+def run_totals(results: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every registered run's totals per portfolio, method and scenario, with what tells the runs apart."""
+    totals = portfolio_totals(results.withColumn("reserve", recorded_reserve()), by=["run_id"])
+    return totals.join(registry.select("run_id", "trend_source", "label", "is_promoted"), "run_id")
+
+
 def compare_runs(results: DataFrame, baseline: Run) -> DataFrame:
     """Every other run's reserves beside the baseline's, over the cohorts that both could project."""
     figure_key = [*COHORT, "method", "scenario"]

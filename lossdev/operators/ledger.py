@@ -71,7 +71,7 @@ def parse_amounts(ledger: DataFrame) -> DataFrame:
 
 
 def distinct_entries(staged: DataFrame, hot: HotSpots) -> DataFrame:
-    """One row per entry, dealt by claim, with its number of ``copies``. It needs no ids, and so no sort."""
+    """One row per entry, dealt by claim, with its number of ``copies``. It reads no ids."""
     merged = [F.max("amount_numeric").alias("amount_numeric"), F.sum("copies").alias("copies")]
     rows = _merge_crowded(staged.withColumn("copies", F.lit(1)), hot, merged)
     return hot.claims.deal(rows, CONTENT).groupBy(*hot.claims.place, *CONTENT).agg(*merged)

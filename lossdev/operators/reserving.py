@@ -205,9 +205,9 @@ def projection_gaps(projected: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_totals(results: DataFrame) -> DataFrame:
+def portfolio_totals(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reserve results per portfolio, method and scenario. A total with an unprojected cohort in it is null."""
-    return results.groupBy(*PORTFOLIO, "method", "scenario").agg(
+    return results.groupBy(*by, *PORTFOLIO, "method", "scenario").agg(
         F.count("*").alias("cohorts"),
         F.count_if(F.col("ultimate").isNull()).alias("unprojected_cohorts"),
         F.sum("paid_to_date").alias("paid_to_date"),

@@ -115,11 +115,13 @@ class Crowding:
     ) -> DataFrame:
         """An inner, left, semi or anti join on the measured keys, in which no task gets all of a crowded key.
 
-        Rows that were dealt stay where they are. Any other row's lane follows from its partition and not from
-        chance, so a task that is run again sends its rows where it sent them before, and identical rows are spread
-        like any others.
+        Rows that were dealt are merged with the lookup where they are, as a broadcast could save them no shuffle.
+        Any other row's lane follows from its partition and not from chance, so a task that is run again sends its
+        rows where it sent them before, and identical rows are spread like any others.
         """
-        if KEY_HASH not in rows.columns:
+        if KEY_HASH in rows.columns:
+            lookup = lookup.hint("merge")
+        else:
             rows = self._placed(rows, F.spark_partition_id().cast("long"))
         # Equal values hash alike only if they are of the same type.
         typed_keys = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}

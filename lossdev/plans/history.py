@@ -31,6 +31,12 @@ def run_test_results(spark: SparkSession, folder: str, settings: Settings = DEFA
     )
 
 
+def run_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ultimate and reserve of every registered run, for browsing the runs before one is promoted."""
+    book = Book.open(spark, folder, settings)
+    return history.run_totals(book.table("reserve_history"), book.table("reserving_runs"))
+
+
 def compare_runs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every recorded run's reserves beside those of the promoted run."""
     book = Book.open(spark, folder, settings)

@@ -18,7 +18,7 @@ def dashboard_refresh(
     """Build the marts, publish them with the run history as one dataset, and return each portfolio's headlines."""
     store, inputs = Store.at(spark, store_root), Book.open(spark, folder).table
     warehouse.build_warehouse(store, inputs, settings)
-    dashboard.publish_report(store, stored_tables(store, inputs), settings, with_covers=False)
+    dashboard.publish_report(store, stored_tables(store, inputs), settings, ["parameter_history", "reserve_history"])
     return dashboard.headlines(store, settings)
 
 

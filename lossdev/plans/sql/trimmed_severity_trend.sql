@@ -1,18 +1,18 @@
 -- The severity trend with each claim capped at its group's 99th percentile.
-WITH claim_paid AS (
-    SELECT h.portfolio_id, h.rating_group, h.accident_year, claim_id,
-           coalesce(sum(amount) FILTER (year(transaction_date) < h.accident_year + dev_age_months // 12), 0) AS paid
-    FROM clean_headers h
+WITH paid_in_time AS (
+    SELECT claim_id, sum(amount) AS total
+    FROM valid_payments
     JOIN severity_points USING (portfolio_id, rating_group, accident_year)
-    LEFT JOIN valid_payments USING (claim_id)
-    GROUP BY h.portfolio_id, h.rating_group, h.accident_year, claim_id
+    WHERE year(transaction_date) < accident_year + dev_age_months // 12
+    GROUP BY claim_id
+), claim_paid AS (
+    SELECT portfolio_id, rating_group, accident_year, coalesce(total, 0) AS paid
+    FROM clean_headers
+    SEMI JOIN severity_points USING (portfolio_id, rating_group, accident_year)
+    LEFT JOIN paid_in_time USING (claim_id)
 ), caps AS (
-    SELECT portfolio_id, rating_group, min(paid) AS cap_amount
-    FROM (
-        SELECT * FROM claim_paid
-        QUALIFY 100 * count(*) OVER (PARTITION BY portfolio_id, rating_group ORDER BY paid)
-            >= 99 * count(*) OVER (PARTITION BY portfolio_id, rating_group)
-    )
+    SELECT portfolio_id, rating_group, list_sort(list(paid))[(99 * count(*) + 99) // 100] AS cap_amount
+    FROM claim_paid
     GROUP BY portfolio_id, rating_group
 ), years AS (
     SELECT portfolio_id, rating_group, accident_year, cap_amount, count(*) FILTER (paid > cap_amount) AS capped,

@@ -24,5 +24,5 @@ def statement(name: str, *folders: Path) -> str:
         steps[step] = text
 
     add(name)
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text}\n)" for step, text in steps.items())
+    definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -41,6 +41,11 @@ def triangle_distortion(spark: SparkSession, folder: str, settings: Settings = D
     return triangles.triangle_distortion(book.staged, book.dated_claims, settings)
 
 
+def factor_distortion(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far the same dirt would move each group's age-to-age factors, and with them its reserve."""
+    return development.factor_distortion(triangle_distortion(spark, folder, settings))
+
+
 def development_factors(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reserved group's age-to-age factors and their products to the final age."""
     cohorts = development.cohort_rows(Book.open(spark, folder, settings).reserved_triangle, settings)

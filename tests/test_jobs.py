@@ -69,6 +69,21 @@ def test_the_command_line_promotes_publishes_and_queries_a_store(spark, closed,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/chain_ladder"), sql_rows(statement("chain_ladder"), odd_folder))
 
 
+def test_the_command_line_streams_against_the_marts(spark, closed, odd_book, odd_folder, tmp_path):
+    odd_book.table("claims_transactions").repartition(2).write.parquet(f"{tmp_path}/inbox/claims_transactions")
+    options = ["--files-per-batch", "1", "--output", f"{tmp_path}/cells"]
+    assert cli.main(["stream", closed[0].folder.path, f"{tmp_path}/inbox", "triangle", *options]) == 0
+    cells = spark.read.parquet(f"{tmp_path}/cells").drop("late_paid")
+    assert_same_rows(cells, sql_rows(statement("paid_triangle"), odd_folder))
+
+
+def test_the_command_line_starts_a_claim_table_and_then_merges_into_it(spark, closed, tmp_path):
+    for action in ("inserted", "unchanged"):
+        output = f"{tmp_path}/{action}"
+        assert cli.main(["merge", closed[0].folder.path, "--since", "2025-01-01", "--output", output]) == 0
+        assert list(keyed(spark.read.parquet(output), "merge_action")) == [action]
+
+
 def test_labels_come_back_from_the_answer_key(spark, store, csv_folder, odd_book):
     landing.load_answer_key(store, csv_folder)
     for table in schemas.LABELS:

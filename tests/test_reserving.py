@@ -105,6 +105,25 @@ def test_the_trend_compares_years_at_the_age_that_all_have_reached(book):
     assert (trends[3]["point_count"], trends[3]["estimated_trend"]) == (1, None)
 
 
+def test_capping_large_losses_counts_the_claims_without_payments(make_book):
+    amounts = {"A": {2023: [10, 10, 9000], 2024: [20, 20, 5000]}, "B": {2023: [7], 2024: [8]}}
+    cohorts = [(group, year) for group in amounts for year in (2023, 2024)]
+    raw = make_book(
+        THREE_YEARS,
+        claims_header=[header(f"{g}{y}-{n}", f"{y}-01-01", f"{y}-01-01", g) for g, y in cohorts for n in range(100)],
+        claims_transactions=[
+            payment(f"{g}{y}-{n}", f"{g}{y}-{n}", f"{y}-07-01", str(amount))
+            for g, y in cohorts
+            for n, amount in enumerate(amounts[g][y])
+        ],
+        assumptions_by_group=[assumptions(group) for group in amounts],
+        assumptions_global=book_wide(),
+    )
+    trimmed = keyed(trend.trimmed_severity_trend(materialise(raw.trended), raw.payments), "rating_group")
+    figures = {group: (row["cap_amount"], row["capped_claims"], row["trimmed_trend"]) for group, row in trimmed.items()}
+    assert figures == {"A": (20, 2, pytest.approx(60 / 40 - 1)), "B": (0, 2, None)}
+
+
 def test_the_grid_derives_the_a_priori_again_for_each_tail(book):
     grid = stress.stress_grid(book.priced.filter(FIRST), [0, 20], [0, 7], THREE_YEARS)
     reserves = column(grid, "reserve", "method", "tail_pct", "shock_pct")
