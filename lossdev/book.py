@@ -8,7 +8,7 @@ from lossdev.operators import claims, cover, development, headers, history, ledg
 from lossdev.operators.exceptions import exception_log
 from lossdev.operators.skew import Crowding
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import MARTS, stored_tables
+from lossdev.sources.layout import MARTS, valued_tables
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, parquet_source
 from lossdev.vocabulary import GROUP
@@ -39,7 +39,7 @@ class Book:
         """The book in a folder: a store whose warehouse has been built, or else ``<folder>/<table>.parquet``."""
         store = Store(spark, folder)
         if store.has_release(MARTS):
-            return cls.from_marts(stored_tables(store), settings)
+            return cls.from_marts(valued_tables(store, settings), settings)
         return cls(parquet_source(spark, folder), settings)
 
     @classmethod

@@ -6,7 +6,8 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.book import Book
@@ -14,7 +15,7 @@ from lossdev.jobs import close, dashboard, landing, merge, quality, retention, r
 from lossdev.plans.catalogue import QUERIES
 from lossdev.session import build_session
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import stored_tables
+from lossdev.sources.layout import stored_tables, valued_tables
 from lossdev.sources.store import Store
 from lossdev.streaming import cleaning, monitoring, positions
 from lossdev.streaming.feeds import Feed
@@ -64,12 +65,12 @@ def _build(store: Store, settings: Settings, options: Namespace) -> DataFrame:
 
 def _test(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Test the landed tables and the marts."""
-    return quality.check_warehouse(store, stored_tables(store), settings)
+    return quality.check_warehouse(store, valued_tables(store, settings), settings)
 
 
 def _reserve(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Compute reserves and covers from the marts, and record them as unpromoted runs."""
-    book = Book.from_marts(stored_tables(store), settings)
+    book = Book.from_marts(valued_tables(store, settings), settings)
     runs.record_runs(store, book, options.trend_source, options.trend_value, options.label, options.clock)
     return runs.registry_with_sizes(stored_tables(store))
 
@@ -82,7 +83,7 @@ def _promote(store: Store, settings: Settings, options: Namespace) -> DataFrame:
 
 def _publish(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Replace the report dataset with the current marts and run history."""
-    dashboard.publish_report(store, stored_tables(store), settings)
+    dashboard.publish_report(store, valued_tables(store, settings), settings)
     return dashboard.headlines(store, settings)
 
 
@@ -112,7 +113,7 @@ def _stream(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Keep a table current from the ledger files that arrive in a folder, judged against the marts' claims."""
     start, read = STREAMS[options.table]
     feed = Feed(options.folder, options.files_per_batch, options.interval)
-    start(store, feed, stored_tables(store)("fct_claim"), settings).awaitTermination()
+    start(store, feed, valued_tables(store, settings)("fct_claim"), settings).awaitTermination()
     return read(store)
 
 
@@ -126,17 +127,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lossdev").setLevel(logging.INFO)
+    is_own_session = SparkSession.getActiveSession() is None
+    spark = build_session(options.master)
     try:
-        settings = Settings(options.valuation_date, options.first_year, options.final_age_months)
-        result = options.command(Store(build_session(options.master), options.store), settings, options)
-    except (LookupError, ValueError) as refusal:
+        _run(spark, options)
+    except (AnalysisException, LookupError, ValueError) as refusal:
         LOG.error("%s", refusal)
         return 1
+    finally:
+        if is_own_session:
+            spark.stop()
+    return 0
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    settings = Settings(options.valuation_date, options.first_year, options.final_age_months)
+    result = options.command(Store(spark, options.store), settings, options)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(SHOWN_ROWS, truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -4,6 +4,7 @@ A run's figures are a part of their own in each history table, and the registry
 was stopped is not registered, and repeating it replaces its parts instead of adding to them.
 """
 
+import logging
 from datetime import datetime, timezone
 from functools import partial
 
@@ -21,6 +22,8 @@ from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, conform
 from lossdev.vocabulary import ASSUMED, ESTIMATED
 
+LOG = logging.getLogger(__name__)
+
 REGISTRY = "reserving_runs"
 IMPORTED = "imported"
 TREND_CHOICES = {"assumed": [ASSUMED], "estimated": [ESTIMATED], "both": [ASSUMED, ESTIMATED]}
@@ -71,6 +74,7 @@ def record_runs(
         entries = [{"run_id": run_id, "trend_source": source, **call} for run_id, source in pending.items()]
         added = conform(table_of(store.spark, *entries), REGISTRY)
         store.area(HISTORY).write(REGISTRY, registry.unionByName(added).coalesce(1))
+    LOG.info("recorded as %s", ", ".join(runs))
     return list(runs)
 
 

@@ -9,7 +9,7 @@ from lossdev.functions.money import sum_money
 from lossdev.operators import claims, ledger
 from lossdev.operators.relational import union_all
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import JUDGED_LEDGER, MARTS, REJECTED_LEDGER, VALID_LEDGER, read_mart
+from lossdev.sources.layout import JUDGED_LEDGER, MARTS, REJECTED_LEDGER, VALID_LEDGER, read_mart, valuation_mark
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, conform
@@ -22,6 +22,7 @@ def build_warehouse(store: Store, source: Source, settings: Settings = DEFAULTS)
     """
     raw = Book(source, settings)
     with store.new_release(MARTS) as marts, temporary_copy(store.spark, raw.claims) as clean:
+        marts.folder.touch(valuation_mark(settings))
         marts.write(JUDGED_LEDGER, _routed(raw.using(claims=clean).flagged), partition_by="table_name")
         valid, quarantine = read_mart(marts, VALID_LEDGER), read_mart(marts, REJECTED_LEDGER)
         book = raw.using(claims=clean, valid=valid, quarantine=quarantine)

@@ -18,7 +18,7 @@ def log_run_parameters(spark: SparkSession, folder: str, settings: Settings = DE
 
 def run_test_results(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run tested for missing figures, bad values, repeated keys and a second promotion."""
-    tables = map(Book.open(spark, folder).table, ["reserving_runs", "parameter_history", "reserve_history"])
+    tables = map(Book.open(spark, folder, settings).table, ["reserving_runs", "parameter_history", "reserve_history"])
     return history.audit_runs(*tables, settings).select(
         "run_id",
         "is_registered",

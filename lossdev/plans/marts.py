@@ -17,7 +17,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Write the six marts and the quarantine to a store, and return the marts' control totals."""
     store = Store.at(spark, store_root)
-    warehouse.build_warehouse(store, Book.open(spark, folder).table, settings)
+    warehouse.build_warehouse(store, Book.open(spark, folder, settings).table, settings)
     return warehouse.control_totals(stored_tables(store))
 
 
@@ -50,7 +50,7 @@ def claim_durations(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def accident_year_dim(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's accident years, and whether they have reached the final development age."""
-    return claims.accident_year_dim(Book.open(spark, folder).table("claims_header"), settings)
+    return claims.accident_year_dim(Book.open(spark, folder, settings).table("claims_header"), settings)
 
 
 def date_dim(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,7 +16,7 @@ def dashboard_refresh(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_root: str | None = None
 ) -> DataFrame:
     """Build the marts, publish them with the run history as one dataset, and return each portfolio's headlines."""
-    store, inputs = Store.at(spark, store_root), Book.open(spark, folder).table
+    store, inputs = Store.at(spark, store_root), Book.open(spark, folder, settings).table
     warehouse.build_warehouse(store, inputs, settings)
     dashboard.publish_report(store, stored_tables(store, inputs), settings, ["parameter_history", "reserve_history"])
     return dashboard.headlines(store, settings)
@@ -117,4 +117,4 @@ def approx_payment_quantiles(spark: SparkSession, folder: str, settings: Setting
 
 def approx_active_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """About how many claims had ledger activity in each month, each year and in all."""
-    return claim_reports.active_claims(Book.open(spark, folder).table("claims_transactions"), settings)
+    return claim_reports.active_claims(Book.open(spark, folder, settings).table("claims_transactions"), settings)

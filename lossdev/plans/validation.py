@@ -18,12 +18,12 @@ def validate_raw_extract(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_root: str | None = None
 ) -> DataFrame:
     """How many records fail each ingestion check. The flagged keys are kept in the store's quality area."""
-    return quality.validate_extract(Store.at(spark, store_root), Book.open(spark, folder).table, settings)
+    return quality.validate_extract(Store.at(spark, store_root), Book.open(spark, folder, settings).table, settings)
 
 
 def raw_flagged_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every record that an ingestion check flags."""
-    return raw_checks.findings(Book.open(spark, folder).table, settings).drop("unexpected_count")
+    return raw_checks.findings(Book.open(spark, folder, settings).table, settings).drop("unexpected_count")
 
 
 def duplicate_groups(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,14 +35,14 @@ def warehouse_test_results(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_root: str | None = None
 ) -> DataFrame:
     """Build the marts, then test them and the staged tables for null, repeated, unknown and dangling values."""
-    store, inputs = Store.at(spark, store_root), Book.open(spark, folder).table
+    store, inputs = Store.at(spark, store_root), Book.open(spark, folder, settings).table
     warehouse.build_warehouse(store, inputs, settings)
     return quality.check_warehouse(store, stored_tables(store, inputs), settings)
 
 
 def assumption_test_results(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the assumption and staff tables for bad keys, missing assumptions and unknown codes."""
-    return warehouse_tests.assumption_tests(Book.open(spark, folder).table, settings)
+    return warehouse_tests.assumption_tests(Book.open(spark, folder, settings).table, settings)
 
 
 def inject_defects(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev import schemas
+from lossdev.settings import Settings
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source, conform, no_rows, parquet_source
 
@@ -58,6 +59,21 @@ def stored_tables(store: Store, inputs: Source | None = None) -> Source:
     return read
 
 
+def valuation_mark(settings: Settings) -> str:
+    """The name of the file by which a release of the marts says what calendar it was built for."""
+    return f"_valued_{settings.valuation_date}_from_{settings.first_year}_to_age_{settings.final_age_months}"
+
+
+def valued_tables(store: Store, settings: Settings) -> Source:
+    """The :func:`stored_tables`, provided that the marts were built for the same calendar as ``settings``."""
+    if not store.release(MARTS).folder.has(valuation_mark(settings)):
+        raise ValueError(
+            f"the marts in {store.folder.path} were not built for valuation date {settings.valuation_date}, "
+            f"first year {settings.first_year} and final age {settings.final_age_months}"
+        )
+    return stored_tables(store)
+
+
 def label_tables(spark: SparkSession, folder: str) -> Source:
     """The outcomes and audits of a store's answer key or of a folder of Parquet tables, for learning and scoring."""
     answer_key = Store(spark, folder).area(ANSWER_KEY)

@@ -69,6 +69,13 @@ def test_the_command_line_promotes_publishes_and_queries_a_store(spark, closed,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/chain_ladder"), sql_rows(statement("chain_ladder"), odd_folder))
 
 
+def test_the_command_line_refuses_missing_files_and_marts_of_another_date(closed, tmp_path, caplog):
+    root = closed[0].folder.path
+    assert cli.main(["land", root, f"{tmp_path}/nowhere"]) == 1
+    assert cli.main(["reserve", root, "--valuation-date", "2024-12-31"]) == 1
+    assert "PATH_NOT_FOUND" in caplog.text and "not built for valuation date 2024-12-31" in caplog.text
+
+
 def test_the_command_line_streams_against_the_marts(spark, closed, odd_book, odd_folder, tmp_path):
     odd_book.table("claims_transactions").repartition(2).write.parquet(f"{tmp_path}/inbox/claims_transactions")
     options = ["--files-per-batch", "1", "--output", f"{tmp_path}/cells"]
