@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from lossdev.llm.documents import measured, utf8
 from lossdev.llm.frames import bounded_sample, workspace
-from lossdev.llm.toxicity_grammar import HARM, INSULT, OTHER, QUOTE, WORD_CLASSES, Grammar
+from lossdev.llm.toxicity_grammar import HARM, INSULT, OTHER, WORD_CLASSES, Grammar
 
 TOKEN = re.compile(r'[^\W_]+(?:\'(?:t|ll|re|s)\b)?|["“”„«»]')
 CLAUSE_END = re.compile(r"[.!?;\n]|,(?!\s*[\"“„«])")
-QUOTATION_MARKS = '"“”„«»'
+KNOWN_WORDS = {word: kind for kind, words in WORD_CLASSES.items() for word in words.split()}
 
-# A stem is the start of a word. One that ends in a space is a whole word.
-STEM_LENGTHS = range(3, 14)
+# A stem is the start of a longer word or, if it ends in a space, a whole word.
+STEM_LENGTHS = range(3, 13)
+FORMS_PER_TEXT = 3
 MAX_CANDIDATES = 2000
 MIN_PRECISION = 0.6
-MIN_GAIN = 7.0
+MIN_GAIN = 10.0
 EXPLAINED = 0.25
 
 # Log-odds of toxicity: a constant, and factors for the clauses' total weight and for their weight per hundred words.
@@ -42,15 +43,13 @@ class ToxicityModel:
 
     def __init__(self, stems: Iterable[str] = (), coefficients: Sequence[float] = PRIOR):
         self.stems, self.coefficients, self.grammar = tuple(sorted(stems)), np.array(coefficients), Grammar()
-        self.classes = {word: kind for kind, words in WORD_CLASSES.items() for word in words.split()}
-        self.classes |= dict.fromkeys(QUOTATION_MARKS, QUOTE)
         self.triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for trigger in [*self.stems, *(word for word, kind in self.classes.items() if kind in (INSULT, HARM))]:
+        for trigger in [*self.stems, *(word for word, kind in KNOWN_WORDS.items() if kind in (INSULT, HARM))]:
             self.triggers.add_word(trigger.rstrip())
         self.triggers.make_automaton()
 
     def _word_class(self, word: str) -> int:
-        return self.classes.get(word, INSULT if f"{word} ".startswith(self.stems) else OTHER)
+        return KNOWN_WORDS.get(word, INSULT if word[:-1].startswith(self.stems) or f"{word} " in self.stems else OTHER)
 
     def clauses(self, text: str) -> list[tuple[float, str]]:
         """The weight and wording of each matched clause. One without an insult or a verb of harm has no path."""
@@ -115,56 +114,63 @@ def _normal(text: str) -> str:
     return text.lower().replace("’", "'")
 
 
-def _stems(text: bytes) -> set[str]:
-    words = {f"{word} " for word in TOKEN.findall(_normal(text.decode(errors="replace")))}
-    return {word[:length] for word in words for length in STEM_LENGTHS[: len(word) - STEM_LENGTHS[0] + 1]}
+def _stems(text: bytes) -> dict[str, int]:
+    """In how many different words each stem occurs, up to a few, so that no single text can establish one."""
+    words = set(TOKEN.findall(_normal(text.decode(errors="replace")))) - KNOWN_WORDS.keys()
+    forms = Counter(word[:length] for length in STEM_LENGTHS for word in words if len(word) > length)
+    return {stem: min(count, FORMS_PER_TEXT) for stem, count in forms.items()} | {f"{word} ": 1 for word in words}
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = pa.schema({"stem": pa.string(), "toxic": pa.int64(), "texts": pa.int64()})
+    layout = pa.schema({"stem": pa.string(), "forms": pa.int64(), "toxic_forms": pa.int64(), "toxic_texts": pa.int64()})
     for batch in batches:
-        texts, toxic = Counter(), Counter()
+        forms, toxic_forms, toxic_texts = counts = Counter(), Counter(), Counter()
         for stems, is_toxic in zip(map(_stems, batch["text"].to_pylist()), batch["toxic"].to_pylist()):
-            texts.update(stems)
-            toxic.update(stems if is_toxic else ())
-        yield pa.record_batch([list(texts), [toxic[stem] for stem in texts], list(texts.values())], schema=layout)
+            forms.update(stems)
+            if is_toxic:
+                toxic_forms.update(stems)
+                toxic_texts.update(stems.keys())
+        yield pa.record_batch([list(forms), *([count.get(stem, 0) for stem in forms] for count in counts)], layout)
+
+
+def _candidate_stems(examples: DataFrame) -> dict[str, int]:
+    """The stems that toxic texts use most and clean ones much less, each with its count in the clean ones."""
+    counts = examples.mapInArrow(_count_stems, "stem string, forms long, toxic_forms long, toxic_texts long")
+    counts = counts.groupBy("stem").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    precise = counts.filter((F.col("toxic_texts") > 1) & (F.col("toxic_forms") >= MIN_PRECISION * F.col("forms")))
+    best = precise.orderBy(F.desc("toxic_forms"), "forms", F.desc("stem")).limit(MAX_CANDIDATES)
+    return {row.stem: row.forms - row.toxic_forms for row in best.collect()}
 
 
 def _learn_stems(examples: DataFrame) -> list[str]:
     """Pick, one after another, the stem that best explains the toxic texts that nothing has explained yet.
 
-    A stem's gain is the log-likelihood ratio of its texts' labels against the rate of toxicity among all texts, with
-    explained ones counting for little. Candidates are the stems in most toxic texts among those that are precise.
+    A stem's gain is the log-likelihood ratio of its share in toxic texts against their share of all text. Texts that
+    are explained already count for little.
     """
-    counts = examples.mapInArrow(_count_stems, "stem string, toxic long, texts long")
-    counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    precise = counts.filter((F.col("toxic") > 1) & (F.col("toxic") >= MIN_PRECISION * F.col("texts")))
-    candidates = precise.orderBy(F.desc("toxic"), "texts", F.desc("stem")).limit(MAX_CANDIDATES).collect()
+    candidates = _candidate_stems(examples)
     if not candidates:
         return []
-    numbers = {row.stem: number for number, row in enumerate(candidates)}
-    toxic = measured(
-        score_toxicity(examples.filter("toxic"), ToxicityModel()),
-        lambda texts: {"found": [[numbers[stem] for stem in _stems(text) & numbers.keys()] for text in texts]},
-        "found array<int>",
-    )
-    toxic = toxic.select("found", F.col("clause_weight") >= 1).collect()
-    holds = np.zeros((len(toxic), len(candidates)), bool)
-    for row, (found, _) in zip(holds, toxic):
-        row[found] = True
-    explained = np.array([known for _, known in toxic])
-    clean, all_clean = np.array([row.texts - row.toxic for row in candidates]), examples.count() - len(toxic)
+
+    def holdings(texts: list[bytes]) -> dict[str, list[bytes]]:
+        return {"forms": [bytes(stems.get(stem, 0) for stem in candidates) for stems in map(_stems, texts)]}
+
+    toxic = measured(score_toxicity(examples.filter("toxic"), ToxicityModel()), holdings, "forms binary")
+    forms, sizes, explained = zip(*toxic.select("forms", F.length("text"), F.col("clause_weight") >= 1).collect())
+    forms = np.frombuffer(b"".join(forms), np.uint8).reshape(-1, len(candidates))
+    sizes, explained, clean = np.array(sizes), np.array(explained), np.array(list(candidates.values()))
+    clean_size = examples.filter("NOT toxic").agg(F.sum(F.length("text"))).first()[0] or 1
     stems = []
     while True:
-        hits = holds[~explained].sum(axis=0) + EXPLAINED * holds[explained].sum(axis=0)
-        all_toxic = np.where(explained, EXPLAINED, 1).sum()
-        rate, precision = (all_toxic + 1) / (all_toxic + all_clean + 2), hits / (hits + clean)
-        gains = hits * np.log(precision / rate) + clean * np.log(np.maximum(1 - precision, 1e-9) / (1 - rate))
-        gains *= (precision >= MIN_PRECISION) & holds[~explained].any(axis=0)
+        fresh = forms[~explained].sum(axis=0)
+        hits, toxic_size = fresh + EXPLAINED * forms[explained].sum(axis=0), np.where(explained, EXPLAINED, 1) @ sizes
+        rate, share = toxic_size / (toxic_size + clean_size), hits / (hits + clean)
+        gains = hits * np.log(share / rate) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - rate))
+        gains *= (share > rate) & (fresh > 0)
         if gains[best := gains.argmax()] < MIN_GAIN:
             return stems
-        stems.append(candidates[best].stem)
-        explained |= holds[:, best]
+        stems.append(list(candidates)[best])
+        explained |= forms[:, best] > 0
 
 
 def _features(weights: np.ndarray, densities: np.ndarray) -> np.ndarray:

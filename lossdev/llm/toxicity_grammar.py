@@ -22,6 +22,7 @@ WORD_CLASSES = {
     TARGET: "he he's her him she she's them they they're u you you're your yourself",
     NEGATION: "ain't aren't can't didn't doesn't don't hardly isn't never no nobody not wasn't weren't won't wouldn't",
     REPORT: "according accused alleged called claimed claims quoted reported said says shouted told tweeted wrote",
+    QUOTE: '" “ ” „ « »',
 }
 
 # How many words away a word still bears on a match.
