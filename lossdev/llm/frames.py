@@ -35,7 +35,7 @@ def _stage_at(rows: DataFrame, path: str) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the cluster's shared folder, where they outlive any executor until the application ends."""
+    """Compute rows once into the shared folder, where they outlive any executor until the application ends."""
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
     table = _stage_at(rows, folder.path)
     folder.discard_on_exit()

@@ -56,7 +56,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the folder's labels, except those that are held out."""
-    return fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").filter(~_held_out()))
+    labels = read_table(spark, folder, "labels").filter(~_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

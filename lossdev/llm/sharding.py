@@ -56,7 +56,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot``. Shards differ by one row at most, and slots run from 0 without gaps.
 
     The result depends on the rows and the seed, not on how the rows are partitioned. Null ids are numbered last, and
-    equal ids by a hash of their rows. Repeated rows get a slot each, texts play no other part, and no rows give no rows.
+    equal ids by a hash of their rows. Repeated rows get a slot each, whatever their text. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -2,7 +2,7 @@
 
 A window is a stretch of text of the minimum length. Its anchor is the position of the least hash among its first
 bytes, so equal windows have their anchors at the same place and it is enough to sort the suffixes that start at
-anchors. A piece is the text covered by all windows of one anchor, and its core is what they all have from the anchor on.
+anchors. A piece is the text covered by the windows of one anchor; its core is what all have from the anchor on.
 
 1. Cores are counted by hash. A suffix whose core occurs once is in no repeat and is not sent anywhere.
 2. Each task sorts its other suffixes and sends them as front-coded runs. Only suffixes with equal cores need to meet,
@@ -50,8 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, crowd: int = CROWD) ->
         crowd: The most suffixes of one core that a task compares. It changes the plan, never the result.
 
     Returns:
-        The documents with ``removed``, the maximal spans as byte offsets from ``start`` up to ``end``, and ``kept``, the
-        remaining UTF-8 bytes. A span may cut a character, so decode them with ``make_valid_utf8``.
+        The documents with ``removed``, the maximal spans as byte offsets from ``start`` up to ``end``, and ``kept``,
+        the remaining UTF-8 bytes. A span may cut a character, so decode them with ``make_valid_utf8``.
     """
     if min_bytes < 1 or crowd < 1:
         raise ValueError("min_bytes and crowd must be positive")
@@ -91,7 +91,7 @@ def _repeats(fragments: DataFrame, min_bytes: int, crowd: int, stage: Stage) ->
 
 
 def _anchors(texts: list[bytes], min_bytes: int, reach: int) -> dict[str, pa.Array]:
-    """Each text's anchors, which lie among the first ``reach`` bytes of their windows, and the extent of their pieces."""
+    """Each text's anchors, which lie among the first ``reach`` bytes of their windows, and their pieces' extents."""
     cores, extents = [], []
     for text in texts:
         size = len(text) - min_bytes + reach

@@ -24,7 +24,7 @@ ALPHANUMERIC_LOWER = _alphabet([byte for byte in range(128) if not chr(byte).isa
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has words ``bounds[t]`` to ``bounds[t + 1]``."""
 
     data: bytes
     starts: np.ndarray

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from collections.abc import Sequence
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ def edited(units: list, draws: random.Random, edits: int, alphabet: list) -> lis
     return units
 
 
+def shingles(words: Sequence[bytes], size: int) -> set[tuple]:
+    """All runs of so many words, or the whole of a shorter text."""
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
+
+
 def odd_rows() -> list[tuple]:
     """Nulls, blanks, a very long text, repeated rows, a repeated id, and text outside ASCII."""
     repeated = (-5, prose(-5, 120))

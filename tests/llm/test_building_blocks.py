@@ -14,6 +14,7 @@ from lossdev.llm.frames import bounded_sample, number_rows, running_totals, stag
 from lossdev.llm.words import ALPHANUMERIC_LOWER, SPACED_LOWER, distinct_ngrams, split_words
 from lossdev.sources.files import Folder
 from lossdev.sources.scratch import shared_folder
+from tests.llm.corpus import shingles
 
 TEXTS = st.lists(st.text("aAb9é \t\n\0-_" + "x" * 8, max_size=60).map(str.encode), max_size=6)
 
@@ -35,8 +36,7 @@ def test_every_byte_of_a_long_word_enters_its_hash():
 
 @given(TEXTS, st.integers(1, 5))
 def test_a_text_has_as_many_different_ngrams_as_a_plain_count_gives(texts, size):
-    split = [text.lower().split() for text in texts]
-    expected = [len({tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}) for words in split]
+    expected = [len(shingles(text.lower().split(), size)) for text in texts]
     assert np.diff(distinct_ngrams(split_words(texts, SPACED_LOWER), size)[2]).tolist() == expected
 
 
@@ -80,6 +80,7 @@ def test_long_chains_of_links_end_in_one_class(spark):
     chains = [order[:35], order[35:59]]
     edges = [(max(pair), min(pair), 1) for chain in chains for pair in zip(chain, chain[1:])]
     nodes = spark.range(60).select(F.col("id").alias("node"), F.lit(1).alias("copies"), F.col("id").alias("doc"), "id")
+    summaries = spark.createDataFrame(edges, "node long, root long, n_links long")
     with workspace(spark) as stage:
-        found = links.classes(nodes, spark.createDataFrame(edges, "node long, root long, n_links long"), stage).collect()
+        found = links.classes(nodes, summaries, stage).collect()
     assert {row.id: row.first for row in found} == {n: min(chain) for chain in [*chains, order[59:]] for n in chain}

@@ -8,8 +8,15 @@ import pytest
 from lossdev.llm.decontamination import Matcher, find_contamination
 from lossdev.llm.queries import benchmark_contamination
 from lossdev.llm.statements import BENCHMARK_CONTAMINATION
-from tests.llm.corpus import assert_clashing_columns_survive, documents, in_order, odd_rows, prose, statement_rows
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    statement_rows,
+    with_clashing_columns,
+)
 from tests.support import data_folder
 
 BENCHMARK = "item_id long, text string"
@@ -39,10 +46,13 @@ def brute_force(rows: list[tuple], items: list[tuple], size: int) -> list[tuple]
 @pytest.mark.parametrize(("size", "part_bytes"), [(13, 1 << 20), (13, 900), (1, 1 << 20), (4, 1 << 20)])
 def test_every_occurrence_is_found_however_the_benchmark_is_cut(spark, size, part_bytes):
     draws = random.Random(size)
-    items = [(n, prose(n, length, 4 if length > 5 else 40)) for n, length in enumerate([1, 2, 3, 5, 7, 12, 13, 14, 60] * 3)]
+    lengths = [1, 2, 3, 5, 7, 12, 13, 14, 60] * 3
+    items = [(n, prose(n, length, 4 if length > 5 else 40)) for n, length in enumerate(lengths)]
     items += [(100, items[8][1].upper()), (100, prose(99, 20)), (None, prose(98, 20)), (101, None), (102, "?!")]
     passages = [(text or "").replace(" ", ",\n")[draws.randint(0, 9) :] for _, text in items * 3]
-    rows = [(n, f"{prose(n, draws.randint(0, 400), 5)} {text}-{prose(-n, n % 9, 40)}") for n, text in enumerate(passages)]
+    rows = [
+        (n, f"{prose(n, draws.randint(0, 400), 5)} {text}-{prose(-n, n % 9, 40)}") for n, text in enumerate(passages)
+    ]
     found = find_contamination(documents(spark, rows), documents(spark, items, BENCHMARK), size, 5, part_bytes)
     assert in_order(found.select(*RESULTS).collect()) == brute_force(rows, items, size)
 

@@ -30,7 +30,7 @@ def unmarked_page(template: str, *paragraphs: str) -> str:
         ('<title>t</title><script>x="</p><p>";</script><style>p{}</style><!-- <p>no</p> --><p>yes', ["yes"]),
         ('<p title="a > b">1 < 2<p><b>open<p>next<script>never closed', ["1 < 2", "open", "next"]),
         ("<nav>menu</nav><div class='top-ad'><p>buy</div><form>q</form><p hidden>h</p>text<footer>f", ["text"]),
-        ("<p>outside</p><article><header><h1>Title</h1></header><p>Body<span class=ad>buy</span></article>", ["Title", "Body"]),
+        ("<p>outside</p><article><header><h1>A</h1></header><p>B<span class=ad>buy</span></article>", ["A", "B"]),
         ("<main><p>Body</p><section id=comments><article><p>First!</p></article></section></main>", ["Body"]),
         ("<body class=sidebar><div class=has-sidebar><ul><li class=ad>x<li>y</ul><a href=/>Home</a>", ["y"]),
         ("</div></p><table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
@@ -40,7 +40,7 @@ def test_markup_becomes_lines(page, expected):
     assert [line.text for line in text_lines(page) if not line.excluded] == expected
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<li>", "<td>", "<a ", ">", "<", '="', "<!--", "x", "&", "</div>", "<div>"])))
+@given(st.lists(st.sampled_from('<p>|</p>|<li>|<td>|<a |>|<|="|<!--|x|&|</div>|<div>'.split("|"))))
 def test_any_tag_soup_is_accepted(pieces):
     assert all(line.text for line in text_lines("".join(pieces)))
 
@@ -95,7 +95,8 @@ def test_no_pages_give_no_rows(spark):
 def test_the_sample_pages_give_exactly_their_articles(spark):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     folder = data_folder("sf0.01")
     expected = {row["page_id"]: article(row["html"]) for row in pq.read_table(f"{folder}/pages.parquet").to_pylist()}

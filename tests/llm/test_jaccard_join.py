@@ -13,18 +13,26 @@ from lossdev.llm.divide_skip import InvertedIndex
 from lossdev.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from lossdev.llm.queries import near_duplicate_components
 from lossdev.llm.statements import NEAR_DUPLICATE_COMPONENTS
-from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, in_order, odd_rows, prose
-from tests.llm.corpus import statement_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    shingles,
+    statement_rows,
+    with_clashing_columns,
+)
 from tests.support import data_folder
 
 
 def brute_force(rows: list[tuple], size: int, threshold: Fraction) -> list[tuple]:
-    split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words} for words in split]
-    partners = [
-        [b for b, other in enumerate(sets) if a != b and own & other and len(own & other) >= threshold * len(own | other)]
-        for a, own in enumerate(sets)
-    ]
+    def linked(own: set, other: set) -> bool:
+        return bool(own) and len(own & other) >= threshold * len(own | other)
+
+    sets = [shingles((text or "").encode().lower().split(), size) for _, text in rows]
+    partners = [[b for b, other in enumerate(sets) if a != b and linked(own, other)] for a, own in enumerate(sets)]
     result = []
     for start, row in enumerate(rows):
         reached = [start]
@@ -83,4 +91,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_agrees_with_its_statement(spark):
     folder = data_folder("sf0.01")
-    assert in_order(near_duplicate_components(spark, folder).collect()) == statement_rows(NEAR_DUPLICATE_COMPONENTS, folder)
+    found = near_duplicate_components(spark, folder).collect()
+    assert in_order(found) == statement_rows(NEAR_DUPLICATE_COMPONENTS, folder)

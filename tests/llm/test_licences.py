@@ -49,7 +49,8 @@ def test_probabilities_add_up_and_prose_is_almost_surely_unknown(model):
 
 
 def test_a_prediction_that_no_template_supports_is_reported_but_not_confirmed(spark, model):
-    row = scan_licences(documents(spark, [(1, "\nintro\nReleased under the License of Apache Software")]), model).first()
+    docs = documents(spark, [(1, "\nintro\nReleased under the License of Apache Software")])
+    row = scan_licences(docs, model).first()
     assert [(finding.paragraph, finding.family) for finding in row.findings] == [(1, "Apache")]
     assert row.licences == []
 
@@ -69,7 +70,7 @@ def test_a_model_is_fitted_even_without_documents(spark):
 
 
 def test_the_sample_documents_get_the_families_of_their_licence_lines(spark):
-    marks = {"Apache L": "Apache", "BY-NC": "CC-BY-NC", "GNU G": "GPL", "MIT L": "MIT", "rights reserved": "proprietary"}
+    marks = {"Apache L": "Apache", "BY-NC": "CC-BY-NC", "GNU G": "GPL", "MIT L": "MIT", "All rights": "proprietary"}
     folder = data_folder("sf0.01")
     for row in licence_families(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").collect():
         assert row.licences == (",".join(family for mark, family in marks.items() if mark in row.text) or "unknown")

@@ -7,8 +7,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lossdev.llm.line_dedup import EditBound, dedup_lines, within_edits
-from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, in_order, odd_rows, prose
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def levenshtein(left, right) -> int:

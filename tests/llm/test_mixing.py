@@ -6,8 +6,14 @@ import numpy as np
 import pytest
 
 from lossdev.llm.mixing import mix_sources, repeat_documents
-from tests.llm.corpus import assert_clashing_columns_survive, documents, in_order, odd_rows, prose
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -20,7 +26,7 @@ def by_source(rows) -> dict[str, list]:
 
 
 def test_capped_sources_pass_their_excess_on_and_whole_epochs_come_first(cramped):
-    # By code point the sources weigh B 5, a 2, é 1 and null 5, and share 9,000 words. B is capped at once, a after that.
+    # By code point the sources weigh B 5, a 2, é 1 and null 5, and share 9,000 words. First B is capped, then a.
     sizes = {"B": 500, "a": 900, "é": 2000, None: 2600}
     sources = [source for source, size in sizes.items() for _ in range(size // 10)]
     docs = documents(cramped, [(n, prose(n, 7 + n % 2 * 6), source) for n, source in enumerate(sources)], SOURCED)

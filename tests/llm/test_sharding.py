@@ -36,8 +36,8 @@ def test_odd_rows_each_get_a_slot_and_come_back_from_the_files_in_order(spark, t
     sharded = assign_shards(with_clashing_columns(documents(spark, rows)), 4)
     assert_clashing_columns_survive(sharded, "shard")
     write_shards(sharded, str(tmp_path / "shards"))
-    folders = sorted((tmp_path / "shards").glob("shard=*"))
-    shards = [[row for file in sorted(folder.glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()] for folder in folders]
+    files = [sorted(folder.glob("*.parquet")) for folder in sorted((tmp_path / "shards").glob("shard=*"))]
+    shards = [[row for file in shard for row in pq.ParquetFile(file).read().to_pylist()] for shard in files]
     assert [[row["slot"] for row in shard] for shard in shards] == [list(range(size)) for size in (9, 8, 8, 8)]
     assert in_order((row["doc_id"], row["text"]) for shard in shards for row in shard) == in_order(rows)
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,14 @@ from pyspark.sql import functions as F
 from lossdev.llm import simhash
 from lossdev.llm.simhash import fingerprint, hamming_neighbours, likeness
 from lossdev.llm.words import SPACED_LOWER, ngrams, split_words
-from tests.llm.corpus import assert_clashing_columns_survive, documents, in_order, odd_rows, prose
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 PRINTS = "doc_id long, fingerprint long"
 
@@ -34,7 +41,8 @@ def test_fingerprints_are_the_signs_of_weighted_votes(spark):
 
 
 def test_likeness_falls_as_more_of_a_text_changes_even_at_its_very_end(spark):
-    rows = [(kept, prose(n, 400), f"{prose(n, kept)} {prose(n + 99, 400 - kept)}") for n in range(40) for kept in (400, 380, 200, 0)]
+    cases = product(range(40), (400, 380, 200, 0))
+    rows = [(kept, prose(n, 400), f"{prose(n, kept)} {prose(n + 99, 400 - kept)}") for n, kept in cases]
     pairs = documents(spark, rows, "kept int, text string, other string")
     means = dict(pairs.groupBy("kept").agg(F.avg(likeness(fingerprint("text"), fingerprint("other")))).collect())
     assert means == pytest.approx({kept: 1 - math.acos(kept / 400) / math.pi for kept in means}, abs=0.03)
@@ -53,7 +61,8 @@ def test_all_fingerprints_within_the_radius_are_linked(cramped, monkeypatch, rad
         classes = [min(classes[other] for other in others) for others in near]
     rows = [(n, signed(bits)) for n, bits in enumerate(prints)]
     found = hamming_neighbours(documents(cramped, rows, PRINTS), radius, blocks).collect()
-    assert in_order(found) == in_order((*row, least, len(others) - 1) for row, least, others in zip(rows, classes, near))
+    expected = [(*row, least, len(others) - 1) for row, least, others in zip(rows, classes, near)]
+    assert in_order(found) == in_order(expected)
 
 
 def test_null_and_repeated_rows(spark):

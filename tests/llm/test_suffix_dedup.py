@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate, groupby
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -12,8 +13,15 @@ from hypothesis import strategies as st
 from lossdev.llm import string_merge, suffix_dedup
 from lossdev.llm.string_merge import common_prefix, front_code, merge_runs
 from lossdev.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, in_order, odd_rows, prose
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -52,10 +60,10 @@ def test_the_loser_tree_sorts_and_knows_each_common_prefix(runs):
 def test_the_loser_tree_reads_a_prefix_that_all_strings_share_once_per_run(monkeypatch):
     runs = [[b"x" * 1000 + b"%04d" % number for number in range(start, 800, 8)] for start in range(8)]
     coded = [front_code(run) for run in runs]
-    known_lengths = []
-    monkeypatch.setattr(string_merge, "common_prefix", lambda *given: known_lengths.append(given[2]) or common_prefix(*given))
+    compare = Mock(wraps=common_prefix)
+    monkeypatch.setattr(string_merge, "common_prefix", compare)
     list(merge_runs(*(sum((run[part] for run in coded), []) for part in (0, 1)), range(0, 801, 100)))
-    assert sum(known < 1000 for known in known_lengths) == len(runs) - 1
+    assert sum(call.args[2] < 1000 for call in compare.call_args_list) == len(runs) - 1
 
 
 @pytest.mark.parametrize(("length", "crowd"), [(60, 1024), (60, 3), (13, 1024), (3, 40)])
