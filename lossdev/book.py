@@ -1,16 +1,21 @@
 """The wiring between operators: one insurer's tables and everything that derives from them."""
 
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossdev.operators import claims, cover, development, headers, history, ledger, premium, reserving, trend, triangles
 from lossdev.operators.exceptions import exception_log
 from lossdev.operators.skew import Crowding
+from lossdev.operators.snapshot import snapshot_as_of
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import MARTS, valued_tables
+from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
-from lossdev.sources.tables import Source, parquet_source
+from lossdev.sources.tables import Source, conform, parquet_source
 from lossdev.vocabulary import GROUP
 
 # The header columns that judging a ledger row needs.
@@ -61,6 +66,23 @@ class Book:
         """The same book with some stages replaced; everything after them is derived afresh."""
         return Book(self.table, self.settings, **{**self._given, **stages})
 
+    def a_year_earlier(self) -> "Book":
+        """The raw extract rolled back to the year-end before the latest, to be valued then on today's assumptions."""
+        year, final_age = self.settings.latest_year - 1, self.settings.final_age_months - 12
+        settings = replace(self.settings, valuation_date=date(year, 12, 31), final_age_months=final_age)
+        known = snapshot_as_of(self.table("claims_header"), self.table("claims_transactions"), settings.valuation_date)
+        tables = {
+            "claims_header": materialise(conform(known.headers, "claims_header")),
+            "claims_transactions": known.ledger,
+            "earned_premium": self.table("earned_premium").filter(F.col("accident_year") <= year),
+            "rate_changes": self.table("rate_changes").filter(F.col("accident_year") <= year),
+        }
+        return Book(lambda name: tables[name] if name in tables else self.table(name), settings)
+
+    def cleaned_once(self) -> "Book":
+        """The same book for a plan that needs whole headers anyway. Its ledger is judged against those."""
+        return self.using(dated_claims=self.claims)
+
     @cached_property
     def claims(self) -> DataFrame:
         """The cleaned headers."""
@@ -145,7 +167,7 @@ class Book:
 
     @cached_property
     def claim_fact(self) -> DataFrame:
-        return claims.claim_fact(self.with_handlers(self.claims), self.valid, self.settings)
+        return claims.claim_fact(self.with_handlers(self.claims), self.cleaned_once().valid, self.settings)
 
     @cached_property
     def triangle(self) -> DataFrame:

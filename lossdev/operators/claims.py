@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lossdev.functions.dates import completed_months
 from lossdev.functions.money import money_total
 from lossdev.operators.ledger import is_estimate, is_payment
-from lossdev.operators.ranking import number_rows
 from lossdev.operators.skew import KEY_HASH, Crowding, key_hash
 from lossdev.schemas import columns_of
 from lossdev.settings import DEFAULTS, Settings
@@ -44,7 +43,7 @@ def incurred() -> Column:
 def handler_pools(staff: DataFrame) -> DataFrame:
     """The claims handlers, each with the portfolio and rating group that they serve."""
     handlers = staff.filter(F.col("role") == HANDLER_ROLE)
-    return handlers.select("handler_id", *PORTFOLIO, F.col("assigned_rating_group").alias("rating_group"))
+    return handlers.select("handler_id", "name", *PORTFOLIO, F.col("assigned_rating_group").alias("rating_group"))
 
 
 def pool_sizes(staff: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def pool_sizes(staff: DataFrame) -> DataFrame:
 
 
 def with_handlers(claims: DataFrame, staff: DataFrame, large_groups: Crowding | None = None) -> DataFrame:
-    """Add ``handler_id`` and ``pool_size``, both null for a claim whose group has no handlers.
+    """Add ``handler_id``, ``handler_name`` and ``pool_size``, all null for a claim whose group has no handlers.
 
     Handlers are seated in order of id. A claim's seat comes from the MD5 of its own id, so a rebuild, on Spark or
     elsewhere, moves no claim.
@@ -61,11 +60,13 @@ def with_handlers(claims: DataFrame, staff: DataFrame, large_groups: Crowding |
     Args:
         large_groups: The claims' crowding by portfolio and group, if ``claims`` is too costly to measure.
     """
-    seats = number_rows(handler_pools(staff), GROUP, ["handler_id"], "seat").drop("group_size")
-    ticket = F.conv(F.substring(F.md5("claim_id"), 1, 8), 16, 10).cast("long")
-    crowding = large_groups or Crowding.measure(claims, GROUP)
-    seated = crowding.join(claims, pool_sizes(staff), "left").withColumn("seat", ticket % F.col("pool_size") + 1)
-    return crowding.join(seated, seats, "left", also_on=["seat"]).drop("seat")
+    pool = F.sort_array(F.collect_list(F.struct("handler_id", "name"))).alias("pool")
+    pools = handler_pools(staff).groupBy(*GROUP).agg(pool)
+    ticket, size = F.conv(F.substring(F.md5("claim_id"), 1, 8), 16, 10).cast("long"), F.array_size("pool")
+    seated = (large_groups or Crowding.measure(claims, GROUP)).join(claims, pools, "left")
+    handler = F.get("pool", F.try_mod(ticket, size).cast("int"))
+    named = {"pool_size": size, "handler_id": handler["handler_id"], "handler_name": handler["name"]}
+    return seated.withColumns(named).drop("pool")
 
 
 def with_age(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

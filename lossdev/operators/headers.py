@@ -3,11 +3,12 @@
 Rows that share a ``claim_id`` are copies, so ``distinct`` on any columns that include it leaves one row per claim.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossdev.operators.relational import totals_by_grain, union_all
-from lossdev.operators.skew import Crowding
+from lossdev.operators.relational import join_null_safe, totals_by_grain, union_all
+from lossdev.operators.skew import LANE
+from lossdev.session import shuffle_partitions
 from lossdev.vocabulary import COHORT, GROUP, PORTFOLIO, UNCLASSIFIED
 
 CLEAN_COLUMNS = [
@@ -45,30 +46,49 @@ def median_report_lag(headers: DataFrame) -> DataFrame:
     return medians.filter((F.col("grain") == "portfolio") | F.col("rating_group").isNotNull()).drop("grain")
 
 
-def impute_report_dates(headers: DataFrame) -> DataFrame:
-    """One row per claim, with a missing report date filled in and flagged.
+def lag_counts(claims: DataFrame, *by: Column) -> DataFrame:
+    """How many claims of each raw rating group took how many days to report, from one row per claim."""
+    return claims.groupBy(*GROUP, _lag_days(), *by).agg(F.count("*").alias("claims"))
 
-    The lag is the median of the claim's group, or else of its portfolio, with half days going to the even number.
-    Only the claims without a date go through the joins. Those are null-safe, which lets both medians share one
-    shuffle of the headers.
+
+def usual_lag(claims: Column) -> Column:
+    """Over rows of :func:`lag_counts`: the group's median lag or else the portfolio's, with half days going to even.
+
+    Lags are whole days, so even the largest portfolio has only a few hundred such rows per group.
     """
-    is_undated, lags = F.col("report_date").isNull(), _report_lags(headers)
-    undated = headers.filter(is_undated)
-    with_medians = undated.distinct()
-    for keys, name in ((GROUP, "group_lag"), (PORTFOLIO, "portfolio_lag")):
-        medians = lags.groupBy(*keys).agg(F.median("lag_days").alias(name))
-        with_medians = Crowding.measure(undated, keys).join(with_medians, medians, "left", nulls_match=True)
-    lag = F.coalesce(F.when(F.col("rating_group").isNotNull(), F.col("group_lag")), "portfolio_lag")
-    imputed = with_medians.withColumn("report_date", F.date_add("accident_date", F.bround(lag).cast("int")))
+    median = F.percentile("lag_days", F.lit(0.5), claims)
+    of_group, of_portfolio = (median.over(Window.partitionBy(*keys)) for keys in (GROUP, PORTFOLIO))
+    return F.bround(F.coalesce(F.when(F.col("rating_group").isNotNull(), of_group), of_portfolio)).cast("int")
+
+
+def impute_report_dates(headers: DataFrame, book_lags: DataFrame | None = None) -> DataFrame:
+    """One row per claim, with a missing report date filled in from the :func:`usual_lag` and flagged.
+
+    The headers are shuffled once. Only the claims without a date go on to a join, in which each group is dealt over
+    all tasks: they are counted by lane beside the lags, so the group's median arrives in just the lanes that need it.
+
+    Args:
+        book_lags: The :func:`lag_counts` of all claims of these portfolios, if ``headers`` are only some of them.
+    """
+    is_undated, lanes = F.col("report_date").isNull(), shuffle_partitions(headers.sparkSession)
+    lane = F.when(is_undated, F.pmod(F.hash("claim_id"), F.lit(lanes))).alias(LANE)
+    # A filter on an aggregate cannot be pushed to the scan, so all three uses of the claims share their shuffle.
+    claims = headers.groupBy(headers.drop("report_date").columns).agg(F.max("report_date").alias("report_date"))
+    counts = lag_counts(claims, lane)
+    if book_lags is not None:
+        counts = union_all([counts.filter(F.col("lag_days").isNull()), book_lags])
+    lags = counts.repartition(*PORTFOLIO).select(*GROUP, LANE, usual_lag(F.col("claims")).alias("lag"))
+    undated = join_null_safe(claims.filter(is_undated).select("*", lane), lags.dropna(subset=LANE), [*GROUP, LANE])
+    imputed = undated.withColumn("report_date", F.date_add("accident_date", "lag"))
     return union_all(
         rows.select(*headers.columns, F.lit(was_imputed).alias("report_date_was_imputed"))
-        for rows, was_imputed in ((headers.filter(~is_undated).distinct(), False), (imputed, True))
+        for rows, was_imputed in ((claims.filter(~is_undated), False), (imputed, True))
     )
 
 
-def clean_headers(headers: DataFrame) -> DataFrame:
+def clean_headers(headers: DataFrame, book_lags: DataFrame | None = None) -> DataFrame:
     """One repaired row per claim. Other columns pass through, so drop the unneeded ones first."""
-    return label_unclassified(impute_report_dates(headers))
+    return label_unclassified(impute_report_dates(headers, book_lags))
 
 
 def claim_cohorts(headers: DataFrame) -> DataFrame:
@@ -87,4 +107,8 @@ def _report_lags(headers: DataFrame) -> DataFrame:
     An exact median keeps a count per distinct value, and merges those before the shuffle. Lags are whole days, so
     the largest portfolio takes a few hundred numbers.
     """
-    return headers.select("claim_id", *GROUP, F.datediff("report_date", "accident_date").alias("lag_days")).distinct()
+    return headers.select("claim_id", *GROUP, _lag_days()).distinct()
+
+
+def _lag_days() -> Column:
+    return F.datediff("report_date", "accident_date").alias("lag_days")

@@ -1,9 +1,8 @@
 """Work on a key of which one value may hold a third of all rows, such as a bulk claim or the largest portfolio.
 
-Rows are first counted by a hash of their key. That reads only the key, shuffles almost nothing and fetches at most
-``BUCKETS`` numbers. The keys of a crowded bucket are then salted: their rows are dealt over several lanes, and their
-row of a lookup table is repeated in each lane. The count is an estimate, and decides only where rows go, never
-what comes out.
+A sample of the rows is first counted by key, which reads only the key and fetches at most ``LISTED_KEYS`` numbers.
+Crowded keys are then salted: their rows are dealt over as many lanes as their count calls for, and their row of a
+lookup table is repeated in each lane. The count is an estimate, and decides only where rows go, never what comes out.
 """
 
 import math
@@ -16,13 +15,18 @@ from pyspark.sql import functions as F
 
 from lossdev.operators.relational import join_null_safe
 
-BUCKETS = 8192
+# How many crowded keys a plan names. If there are more, all others get as many lanes as the largest of them needs.
+LISTED_KEYS = 4096
+
+# The most keys that a filter spells out for the reader of a table, and the most that are broadcast.
+PUSHED_KEYS = 256
+BROADCAST_KEYS = 1_000_000
 
 # The session setting for how many rows of one key a single task may be left with.
 TASK_ROWS = "spark.lossdev.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
-# How many of a full task's rows the count looks at, and how many it must see of a bucket to call it crowded.
+# How many of a full task's rows the count looks at, and how many it must see of a key to call it crowded.
 COUNTED_PER_TASK = 1000
 LEAST_COUNTED = 20
 
@@ -49,16 +53,20 @@ class Crowding:
     """Where the values of some key columns pile up.
 
     Attributes:
-        buckets_by_lanes: The crowded buckets, filed under the number of lanes that they need.
+        digests_by_lanes: The 64-bit hashes of the crowded keys, filed under the number of lanes that they need.
+        other_lanes: The number of lanes of every other key.
+        lanes: How many tasks the crowded rows should be shared among; zero if there are none.
     """
 
     keys: Sequence[str]
-    buckets_by_lanes: Mapping[int, Sequence[int]]
+    digests_by_lanes: Mapping[int, Sequence[int]]
+    other_lanes: int
+    lanes: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
-        """Count ``rows`` by key unless their tables are small. This runs their plan, so prefer to pass a scan."""
-        return cls(keys, {}) if _fits_one_task(rows) else cls.measure_each(rows, keys)[0]
+        """Count ``rows`` by key. This runs their plan, so prefer to pass a scan."""
+        return cls.measure_each(rows, keys)[0]
 
     @classmethod
     def measure_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["Crowding"]:
@@ -66,32 +74,33 @@ class Crowding:
         spark = rows.sparkSession
         full_task = min(task_rows(spark), COUNTED_PER_TASK)
         least = min(full_task, LEAST_COUNTED)
-        names = [f"bucket_{position}" for position in range(len(key_sets))]
+        # Key set 0 has one value for all rows, and so gives their total.
         counted = (
             rows.sample(full_task / task_rows(spark), seed=0)
-            .select([_bucket(keys).alias(name) for keys, name in zip(key_sets, names)])
-            .groupingSets([[], *[[name] for name in names]], *names)
+            .select(F.posexplode(F.array(F.lit(0), *map(_digest, key_sets))).alias("key_set", "digest"))
+            .groupBy("key_set", "digest")
             .agg(F.count("*").alias("size"))
             .filter(F.col("size") > least)
-            .collect()
+            .orderBy(F.desc("size"), "key_set", "digest")
+            .take(LISTED_KEYS)
         )
-        total = max((row.size for row in counted), default=0)
-        even_share = total / (LANES_PER_CORE * spark.sparkContext.defaultParallelism)
-        lane_size = max(least, min(full_task, even_share)) + 2 * total / BUCKETS
+        total = counted[0].size if counted else 0
+        lane_size = max(least, min(full_task, total / (LANES_PER_CORE * spark.sparkContext.defaultParallelism)))
 
-        def crowded_buckets(name: str) -> dict[int, list[int]]:
-            buckets_by_lanes = defaultdict(list)
-            for bucket, size in sorted((row[name], row.size) for row in counted if row[name] is not None):
-                if size > lane_size:
-                    buckets_by_lanes[2 ** math.ceil(math.log2(size / lane_size))].append(bucket)
-            return dict(buckets_by_lanes)
+        def lanes_for(size: int) -> int:
+            return 1 << (math.ceil(size / lane_size) - 1).bit_length()
 
-        return [cls(keys, crowded_buckets(name)) for keys, name in zip(key_sets, names)]
+        other_lanes = lanes_for(counted[-1].size) if len(counted) == LISTED_KEYS else 1
 
-    @property
-    def lanes(self) -> int:
-        """How many tasks the crowded rows should be shared among; zero if there are none."""
-        return sum(lanes * len(buckets) for lanes, buckets in self.buckets_by_lanes.items())
+        def crowding(key_set: int, keys: Sequence[str]) -> "Crowding":
+            crowded = [row for row in counted if row.key_set == key_set and lanes_for(row.size) > other_lanes]
+            digests_by_lanes = defaultdict(list)
+            for row in crowded:
+                digests_by_lanes[lanes_for(row.size)].append(row.digest)
+            lanes = sum(lanes_for(row.size) for row in crowded) if other_lanes == 1 else lanes_for(total)
+            return cls(keys, dict(digests_by_lanes), other_lanes, lanes)
+
+        return [crowding(*numbered) for numbered in enumerate(key_sets, 1)]
 
     @property
     def place(self) -> list[str]:
@@ -99,7 +108,8 @@ class Crowding:
         return [KEY_HASH, *self.keys, LANE] if self.lanes else [KEY_HASH, *self.keys]
 
     def is_crowded(self) -> Column:
-        return _bucket(self.keys).isin([bucket for buckets in self.buckets_by_lanes.values() for bucket in buckets])
+        listed = [digest for digests in self.digests_by_lanes.values() for digest in digests]
+        return _digest(self.keys).isin(listed) if self.other_lanes == 1 else F.lit(True)
 
     def deal(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
         """Shuffle rows by key and lane. Rows of one key that agree in ``together`` end up in the same task."""
@@ -137,9 +147,9 @@ class Crowding:
         return rows.select("*", key_hash(self.keys), *lane)
 
     def _lane_count(self) -> Column:
-        count = F.lit(1)
-        for lanes, buckets in self.buckets_by_lanes.items():
-            count = F.when(_bucket(self.keys).isin(list(buckets)), lanes).otherwise(count)
+        count = F.lit(self.other_lanes)
+        for lanes, digests in self.digests_by_lanes.items():
+            count = F.when(_digest(self.keys).isin(list(digests)), lanes).otherwise(count)
         return count
 
 
@@ -150,12 +160,20 @@ def look_up(
     return Crowding.measure(rows, keys).join(rows, lookup, how, nulls_match=nulls_match)
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+def restrict(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in ``wanted``, at a cost that follows the size of ``wanted``.
+
+    A few keys become a filter, by which the reader skips whatever parts of a sorted table lie between them. More are
+    counted and broadcast. Only if they are too many for that is the table shuffled.
+    """
+    keys = wanted.select(key).distinct()
+    listed = keys.coalesce(1).take(PUSHED_KEYS + 1)
+    if len(listed) <= PUSHED_KEYS:
+        return table.filter(F.col(key).isin([row[key] for row in listed]))
+    if keys.count() <= BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return look_up(table, keys, [key], "left_semi")
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is so small that Spark would hand it whole to each task anyway."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(position).stats().sizeInBytes() <= limit for position in range(tables.size()))
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys)

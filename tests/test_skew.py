@@ -8,9 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lossdev import Book
-from lossdev.operators import ledger
+from lossdev.operators import ledger, skew
 from lossdev.operators.ranking import number_rows, order_statistics
-from lossdev.operators.skew import Crowding, look_up
+from lossdev.operators.skew import TASK_ROWS, Crowding, look_up, restrict
 from tests.support import assert_same_rows, data_folder
 
 LEDGER_ROWS = 300_000
@@ -44,6 +44,27 @@ def test_only_crowded_keys_get_lanes(cramped):
     assert crowding.lanes >= 450 / 20
 
 
+@pytest.mark.parametrize("listed_keys", [skew.LISTED_KEYS, 3])
+def test_lanes_stay_short_in_a_table_of_fifty_thousand_tasks(cramped, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "LISTED_KEYS", listed_keys)
+    task_rows, row = int(cramped.conf.get(TASK_ROWS)), F.col("id")
+    key = F.when(row % 3 == 0, -1).when(row < 1000, -2 - row % 8).otherwise(row)
+    rows = cramped.range(50_000 * task_rows).withColumn("key", key)
+    crowding = Crowding.measure(rows, ["key"])
+    lanes = crowding.deal(rows, ["id"]).groupBy(*crowding.place).count()
+    assert lanes.agg(F.max("count")).first()[0] <= 2 * task_rows
+    assert crowding.join(rows, rows.select("key").filter("key < 2000").distinct()).count() == 333_334 + 1333
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 30, 90])
+def test_a_table_is_restricted_alike_by_filter_broadcast_and_shuffle(cramped, monkeypatch, wanted):
+    monkeypatch.setattr(skew, "PUSHED_KEYS", 5)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 50)
+    rows = lopsided(cramped)
+    keys = cramped.range(2 * wanted).select(F.floor(F.col("id") / 2).cast("string").alias("key"))
+    assert_same_rows(restrict(rows, keys, "key"), rows.join(keys, "key", "left_semi"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(cramped, how):
     rows = lopsided(cramped)
@@ -92,6 +113,15 @@ def test_cleaning_shuffles_the_ledger_once(spark, capsys, stage):
     assert (ledger_side.count("Exchange"), header_side.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize(("stage", "scans"), [("claims", 1), ("claim_fact", 2), ("priced", 3)])
+def test_the_headers_are_not_scanned_again_for_each_use(spark, capsys, stage, scans):
+    rows = getattr(Book.open(spark, data_folder("sf0.001")), stage)
+    rows.collect()
+    rows.explain()
+    steps = capsys.readouterr().out.split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan parquet [claim_id" in step and "accident_year" in step for step in steps) == scans
+
+
 def test_the_triangle_reads_only_payments_and_no_ids(spark, capsys):
     Book.open(spark, data_folder("sf0.001")).triangle.explain("formatted")
     (scan,) = [step for step in capsys.readouterr().out.split("\n\n") if "claims_transactions" in step]
