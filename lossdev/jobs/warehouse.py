@@ -28,7 +28,7 @@ def build_warehouse(store: Store, source: Source, settings: Settings = DEFAULTS)
         book = raw.using(claims=clean, valid=valid, quarantine=quarantine)
         marts.write_all(
             {
-                "fct_claim": book.claim_fact,
+                "fct_claim": book.claim_fact.sortWithinPartitions("claim_id"),
                 "fct_triangle_cell": book.triangle,
                 "fct_premium_rate": book.premium_rates,
                 "fct_data_quality_exceptions": book.exceptions,

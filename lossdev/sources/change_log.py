@@ -1,35 +1,41 @@
 """Tables that take small changes without being rewritten.
 
 Each set of changes is one numbered part of a stored table, so it appears whole or not at all, and recording a
-number again replaces it. Readers fold the parts into the current rows. Now and then the folded rows are stored as
-a new starting point, which keeps reads from growing with the length of the log.
+number again replaces it. Readers fold the parts into the current rows. Every eight parts are also
+stored as one, and every eight of those again. So the parts that a read takes, and the times that a row is rewritten,
+grow only with the logarithm of the log's length.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossdev.operators.skew import restrict
 from lossdev.sources.store import Store
 from lossdev.sources.tables import no_rows
 
 CHANGE_NO = "change_no"
 FOLDED = "-folded"
-FOLD_EVERY = 32
+FOLD_EVERY = 8
 
 
 class ChangeLog:
-    """An append-only table. With a ``fold``, which drops the rows that no longer matter, it is compacted too."""
+    """An append-only table. Its files are sorted by its first column, so that lookups on that can skip most of them.
+
+    Args:
+        fold: Drops or merges, among the rows of consecutive changes, those that no longer matter on their own.
+        fold_every: None for a log of which only single changes are read.
+    """
 
     def __init__(
         self,
         store: Store,
         table: str,
         schema: str,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-        fold_every: int = FOLD_EVERY,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold_every: int | None = FOLD_EVERY,
     ):
         self.store, self.table, self.fold, self.fold_every = store, table, fold, fold_every
         self.columns = StructType.fromDDL(schema).names
@@ -37,26 +43,37 @@ class ChangeLog:
 
     def record(self, number: int, rows: DataFrame) -> None:
         self._write(f"{number:012d}", rows.withColumn(CHANGE_NO, F.lit(number)))
-        if self.fold and (number + 1) % self.fold_every == 0:
-            self._write(f"{number:012d}{FOLDED}", self.fold(self.rows(before=number + 1)))
+        span = 1
+        while self.fold_every and (number + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span > 1:
+            first = number + 1 - span
+            paths = [self.store.part(self.table, f"{number:012d}"), *self._paths(first, number)]
+            folded = self.fold(self._read(paths)).repartitionByRange(*self.columns)
+            self._write(f"{number:012d}{FOLDED}{first or ''}", folded)
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The recorded rows with their ``change_no``, optionally as they stood before a given number."""
-        paths = []
-        for part, path in self.store.newest_parts(self.table):
-            if before is None or _number(part) < before:
-                paths.append(path)
-                if part.endswith(FOLDED):
-                    break
-        return self._read(paths)
+        return self._read(self._paths(0, before))
 
     def change(self, number: int) -> DataFrame:
         """The rows that were recorded under one number, if any."""
-        paths = (path for part, path in self.store.newest_parts(self.table) if part == f"{number:012d}")
-        return self._read(list(islice(paths, 1))).select(*self.columns)
+        path = self.store.part(self.table, f"{number:012d}")
+        return self._read([path] if path else []).select(*self.columns)
 
     def next_number(self) -> int:
-        return next((_number(part) + 1 for part, _ in self.store.newest_parts(self.table)), 0)
+        return next((_numbers(part).stop for part, _ in self.store.newest_parts(self.table)), 0)
+
+    def _paths(self, start: int, stop: int | None) -> list[str]:
+        """The fewest parts that hold the changes in a range. Those inside a folded part are not even listed."""
+        paths = []
+        for part in self.store.part_names(self.table):
+            held = _numbers(part)
+            in_range = held.start >= start and (stop is None or held.stop <= stop)
+            if in_range and (path := self.store.part(self.table, part)):
+                paths.append(path)
+                stop = held.start
+        return paths
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         spark = self.store.spark
@@ -64,7 +81,8 @@ class ChangeLog:
 
     def _write(self, part: str, rows: DataFrame) -> None:
         layout = StructType.fromDDL(self._schema)
-        self.store.write(self.table, rows.select([F.col(field.name).cast(field.dataType) for field in layout]), part)
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in layout])
+        self.store.write(self.table, typed.sortWithinPartitions(self.columns[0]), part)
 
 
 class KeyedTable(ChangeLog):
@@ -78,7 +96,9 @@ class KeyedTable(ChangeLog):
         """The current rows with their ``change_no``, optionally only those whose keys occur in ``among``."""
         rows = self.rows(before)
         if among is not None:
-            rows = rows.join(among.select(*self.key), self.key, "left_semi")
+            rows = restrict(rows, among, self.key[0])
+            if len(self.key) > 1:
+                rows = rows.join(among.select(*self.key), self.key, "left_semi")
         return self._newest_per_key(rows)
 
     def current(self) -> DataFrame:
@@ -98,5 +118,7 @@ class KeyedTable(ChangeLog):
         return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
-def _number(part: str) -> int:
-    return int(part.removesuffix(FOLDED))
+def _numbers(part: str) -> range:
+    """The changes in a part, whose name is the last number and, if it is folded, the first unless that is 0."""
+    last, folded, first = part.partition(FOLDED)
+    return range(int(first or 0) if folded else int(last), int(last) + 1)

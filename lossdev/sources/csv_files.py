@@ -1,5 +1,7 @@
 """CSV extracts that survive any text: commas, quotes, backslashes, line breaks and padding."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with a declared schema. An empty field is null.
+def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them that end their lines alike, with a declared schema.
 
     A wrong header line or a value that does not fit its type stops the read instead of turning into nulls.
     Timestamps without an offset are taken as UTC.
+
+    Args:
+        keep_empty_text: Tell ``""`` from a field with nothing in it. By default both are null.
     """
+    # Left to detect the line ends itself, the parser would also rewrite those inside quoted text.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     options = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "timeZone": "UTC"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    null_text = uuid.uuid4().hex if keep_empty_text else ""
+    return spark.read.schema(schema).options(**options).csv(path, lineSep=line_end, nullValue=null_text)
 
 
 def stamp_load(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables that are replaced in one step.
 
 Every write goes to a new numbered folder and ends by creating a marker file in it. Readers take the newest
-marked folder, so a job that is stopped leaves the old table, never half of a new one. Nothing is overwritten or
-deleted. A table has one writer at a time.
+marked folder, so a job that is stopped leaves the old table, never half of a new one. Nothing is overwritten, and a
+store object erases, on request, only versions that it wrote itself. A table has one writer at a time.
 
     <root>/<table>/<part>/v000001/*.parquet
 """
@@ -28,6 +28,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
+        self._own_versions: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Store":
@@ -36,12 +37,16 @@ class Store:
 
     def area(self, name: str) -> "Store":
         """The store in a subfolder, for tables that belong together."""
-        return Store(self.spark, f"{self.folder.path}/{name}")
+        area = Store(self.spark, f"{self.folder.path}/{name}")
+        area._own_versions = self._own_versions
+        return area
 
     def write(self, table: str, rows: DataFrame, part: str = WHOLE, partition_by: str | None = None) -> str:
         """Replace a table or one part of it, creating it on first use. Returns the folder that holds the rows."""
         target = _next_version(self.folder / f"{table}/{part}")
         rows.write.parquet(target.path, partitionBy=partition_by)
+        if part == WHOLE:
+            self._own_versions.add(target.path)
         target.touch(MARKER)
         return target.path
 
@@ -49,12 +54,18 @@ class Store:
         """Write several tables side by side."""
         concurrently(self.spark, [partial(self.write, table, rows, part) for table, rows in tables.items()])
 
+    def part_names(self, table: str) -> list[str]:
+        """The names of a table's parts, finished or not, greatest first."""
+        return (self.folder / table).subfolders()[::-1]
+
+    def part(self, table: str, name: str) -> str | None:
+        """The current folder of one part, if it has been finished."""
+        version = _current_version(self.folder / f"{table}/{name}")
+        return version.path if version else None
+
     def newest_parts(self, table: str) -> Iterator[tuple[str, str]]:
         """The name and current folder of each finished part of a table, greatest name first."""
-        folder = self.folder / table
-        for part in reversed(folder.subfolders()):
-            if version := _current_version(folder / part):
-                yield part, version.path
+        return ((name, path) for name in self.part_names(table) if (path := self.part(table, name)))
 
     def parts(self, table: str) -> dict[str, str]:
         return dict(self.newest_parts(table))
@@ -84,6 +95,11 @@ class Store:
             if version < current.rsplit("/", 1)[1]
         ]
 
+    def erase_superseded(self, table: str) -> None:
+        """Remove those superseded versions of a table that were written through this store object, and no others."""
+        for path in self._own_versions.intersection(self.superseded(table)):
+            Folder(self.spark, path).discard()
+
     @contextmanager
     def new_release(self, name: str) -> Iterator["Store"]:
         """An empty store whose tables replace the area ``name`` all at once when the block ends without error."""

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.operators import ledger
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import restrict
 from lossdev.schemas import MONEY, QUARANTINE
 from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.streaming.feeds import Feed, track_entries
+from lossdev.streaming.feeds import Feed, first_met, track_entries
 
 VALID_SCHEMA = (
     "claim_id string, transaction_date date, transaction_type string, amount_raw string, transaction_id string, "
@@ -38,19 +39,22 @@ def start_cleaning(store: Store, feed: Feed, claims: DataFrame, settings: Settin
     numbered first, which makes all the batch's own copies duplicates.
 
     Args:
-        claims: The cleaned headers. Every batch reads them, so pass a stored table.
+        claims: The cleaned headers. Each batch looks up its own, so pass a stored table, best in order of id.
     """
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions")).select(*ledger.STAGED_COLUMNS)
-    repeats = track_entries(rows, {"is_new": F.lit(True)}).filter(~F.col("is_new"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        verdicts = ledger.flag_transactions(batch, claims, settings).filter(F.col("transaction_id").isNotNull())
+        has_arrived = F.col("transaction_id").isNotNull()
+        repeats = first_met(batch, ["is_new"]).filter(~F.col("is_new"))
+        copies = union_all(part.drop("is_new") for part in (batch.filter(has_arrived), repeats))
+        known, hot = restrict(claims, batch, "claim_id"), ledger.HotSpots.measure(batch)
+        verdicts = ledger.flag_transactions(copies, known, settings, hot).filter(has_arrived)
         with temporary_copy(store.spark, verdicts) as judged:
             valid = judged.filter("is_valid").withColumnRenamed("amount_numeric", "amount")
             outputs = [(valid_table(store), valid), (quarantine_table(store), ledger.quarantined_rows(judged))]
             concurrently(store.spark, [partial(table.record, number, part) for table, part in outputs])
 
-    return feed.start_batches(union_all([rows, repeats]), store, "cleaning", handle)
+    return feed.start_batches(track_entries(rows, {"is_new": F.lit(True)}), store, "cleaning", handle)
 
 
 def valid_transactions(store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading arriving files as a stream, and running a job on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lossdev.operators.ledger import ENTRY
+from lossdev.operators.relational import union_all
 from lossdev.schemas import SCHEMAS
 from lossdev.session import configure
 from lossdev.sources.scratch import temporary_copy
@@ -75,14 +76,18 @@ class Feed:
         return self.start(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, name)
 
 
-def track_entries(staged: DataFrame, milestones: dict[str, Column], *aggregates: Column) -> DataFrame:
-    """A stream of the entries that each batch touches, with a flag per milestone that this batch is first to meet.
+def track_entries(staged: DataFrame, milestones: Mapping[str, Column]) -> DataFrame:
+    """A stream of the rows and, without an id, one row from the state for each entry that their batch touches.
 
-    The state notes in which batch a copy of the entry first met each condition; a batch is known by its
-    timestamp, which Spark logs and repeats on a replay. Unlike ``dropDuplicates``, this merges copies before the
-    shuffle and tells the job when a later copy brings news, such as a lower id.
+    For each milestone, the state's row counts the copies of the entry that have met it so far, and each arriving row
+    that meets it counts -1. What they add up to is the number of earlier copies, whatever any clock says. Unlike
+    ``dropDuplicates``, this merges copies before the shuffle and tells the job when a later copy brings news.
     """
-    this_batch = F.current_timestamp()
-    first_met = [F.min(F.when(condition, F.col("batch_time"))).alias(name) for name, condition in milestones.items()]
-    entries = staged.withColumn("batch_time", this_batch).groupBy(*ENTRY).agg(*first_met, *aggregates)
-    return entries.withColumns({name: F.col(name).eqNullSafe(this_batch) for name in milestones})
+    so_far = staged.groupBy(*ENTRY).agg(*[F.count_if(met).alias(name) for name, met in milestones.items()])
+    return union_all([staged.withColumns({name: -met.cast("long") for name, met in milestones.items()}), so_far])
+
+
+def first_met(batch: DataFrame, milestones: Iterable[str]) -> DataFrame:
+    """One row per entry of a batch of :func:`track_entries`, flagged with each milestone that no earlier batch met."""
+    flags = [((F.sum(name) == 0) & (F.max(name) > 0)).alias(name) for name in milestones]
+    return batch.groupBy(*ENTRY).agg(F.max("amount_numeric").alias("amount_numeric"), *flags)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.arithmetic import holds
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import look_up
+from lossdev.operators.skew import look_up, restrict
 from lossdev.session import concurrently
 from lossdev.sources.change_log import ChangeLog
 from lossdev.sources.scratch import temporary_copy
@@ -33,13 +33,14 @@ OUTCOME_SCHEMA = f"{ROW_SCHEMA}, outcome string, portfolio_id bigint, header_rec
 
 
 class HeaderMatch:
-    """The job's three tables: the headers seen, the rows still waiting after each batch, and the outcomes."""
+    """The job's tables: the headers seen, the outcomes, and the clock and the waiting rows after each batch."""
 
     def __init__(self, store: Store, patience: timedelta = PATIENCE):
         self.store = store
         self.patience_micros = patience // timedelta(microseconds=1)
         self.headers = ChangeLog(store, "seen_headers", HEADER_SCHEMA, fold=lambda rows: rows.dropDuplicates(CLAIM))
-        self.waiting = ChangeLog(store, "waiting_rows", ROW_SCHEMA)
+        self.waiting = ChangeLog(store, "waiting_rows", ROW_SCHEMA, fold_every=None)
+        self.clock = ChangeLog(store, "header_clock", "header_received_at timestamp", fold_every=None)
         self.decided = ChangeLog(store, "match_outcomes", OUTCOME_SCHEMA)
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -59,20 +60,23 @@ class HeaderMatch:
     def _handle(self, batch: DataFrame, number: int) -> None:
         is_header = F.col("header_received_at").isNotNull()
         self.headers.record(number, batch.filter(is_header))
-        known = self.headers.rows(before=number + 1).select(*HEADER)
+        receipts = batch.select("header_received_at").union(self.clock.change(number - 1))
+        self.clock.record(number, receipts.agg(F.max("header_received_at").alias("header_received_at")))
         header_time = F.unix_micros("header_received_at")
-        clock = known.agg(F.max(header_time)).first()[0]
+        clock = self.clock.change(number).select(header_time).first()[0]
 
         row_time = F.unix_micros("received_at")
         deadline = row_time + self.patience_micros
         outcome = F.when(header_time <= deadline, "matched").when(F.lit(clock).cast("long") > deadline, "orphan")
         is_matched = F.col("outcome") == "matched"
         undecided = union_all([batch.filter(~is_header).select(*ROW), self.waiting.change(number - 1)])
+        known = restrict(self.headers.rows(before=number + 1), undecided, "claim_id").select(*HEADER)
+        decided = restrict(self.decided.rows(before=number), undecided, "transaction_id")
         early = (
             look_up(undecided, known.distinct(), CLAIM, "left")
             .filter(~holds(header_time <= row_time))
             .distinct()
-            .join(self.decided.rows(before=number), "transaction_id", "left_anti")
+            .join(decided, "transaction_id", "left_anti")
             .withColumn("outcome", outcome)
             .withColumns({name: F.when(is_matched, F.col(name)) for name in ("portfolio_id", "header_received_at")})
         )

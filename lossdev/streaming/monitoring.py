@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.dates import utc_date, week_start
 from lossdev.operators import ledger, outliers
+from lossdev.operators.skew import restrict
 from lossdev.schemas import MONEY
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog, KeyedTable
-from lossdev.sources.scratch import materialise, temporary_copy
+from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
 from lossdev.streaming.feeds import Feed
 
@@ -57,7 +58,7 @@ def start_quality_monitor(store: Store, feed: Feed, claims: DataFrame, settings:
     table = weekly_quality(store)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with temporary_copy(store.spark, weekly_counts(batch, claims, settings)) as counts:
+        with temporary_copy(store.spark, weekly_counts(batch, restrict(claims, batch, "claim_id"), settings)) as counts:
             table.record(number, table.accumulated(number, counts))
 
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
@@ -90,12 +91,14 @@ def start_payment_alerts(
     if not store.exists("payment_baselines"):
         earlier = ledger.parse_amounts(earlier_ledger.filter(~is_new))
         store.write("payment_baselines", outliers.payment_baselines(earlier, claims))
-    lookup = materialise(outliers.with_baselines(claims, store.read("payment_baselines")))
-    table = alert_table(store)
+    baselines, table = store.read("payment_baselines"), alert_table(store)
 
     def handle(batch: DataFrame, number: int) -> None:
-        alerts = outliers.score_payments(batch, lookup, settings).filter("is_outlier").select(*table.columns).distinct()
-        table.record(number, alerts.join(table.rows(before=number), "transaction_id", "left_anti"))
+        with temporary_copy(store.spark, restrict(claims, batch, "claim_id")) as known:
+            lookup = outliers.with_baselines(known, restrict(baselines, known, "portfolio_id"))
+            alerts = outliers.score_payments(batch, lookup, settings).filter("is_outlier").select(*table.columns)
+            raised = restrict(table.rows(before=number), batch, "transaction_id")
+            table.record(number, alerts.distinct().join(raised, "transaction_id", "left_anti"))
 
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
     payments = rows.filter(is_new & outliers.is_scored()).drop("amount_raw", "transaction_date")

@@ -4,7 +4,7 @@ The stream's state knows every payment, so a batch yields exactly those that are
 claims and cells that they belong to, and only those rows are written.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,14 +14,14 @@ from lossdev.functions.money import sum_money
 from lossdev.operators import ledger
 from lossdev.operators.claims import latest_estimate
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import KEY_HASH, key_hash, look_up
+from lossdev.operators.skew import KEY_HASH, Crowding, key_hash, look_up, restrict
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.schemas import MARTS, MONEY, MONEY_TOTAL
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.streaming.feeds import Feed, track_entries
+from lossdev.streaming.feeds import Feed, first_met, track_entries
 from lossdev.vocabulary import CELL, CLAIM, COHORT
 
 POSITION_SCHEMA = (
@@ -29,7 +29,7 @@ POSITION_SCHEMA = (
     f"latest_case_reserve {MONEY}, last_transaction_date date"
 )
 ESTIMATE_SCHEMA = (
-    "amount_raw string, transaction_date date, claim_id string, transaction_type string, transaction_id string, "
+    "claim_id string, transaction_date date, amount_raw string, transaction_type string, transaction_id string, "
     f"amount {MONEY}"
 )
 
@@ -49,13 +49,15 @@ def start_claim_positions(store: Store, feed: Feed, claims: DataFrame, settings:
     demote the estimate that stood, so all estimates of a claim's latest day are kept in a side table.
 
     Args:
-        claims: The cleaned headers. Every batch reads them, so pass a stored table.
+        claims: The cleaned headers. Each batch looks up its own, so pass a stored table, best in order of id.
     """
     positions = claim_positions(store)
     estimates = ChangeLog(store, "standing_estimates", ESTIMATE_SCHEMA, fold=_latest_day_only)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with temporary_copy(store.spark, _sound_entries(batch, claims, settings)) as entries:
+        new_payments = first_met(batch.filter(ledger.is_payment()), ["is_new"]).filter("is_new")
+        news = union_all(part.drop("is_new") for part in (new_payments, batch.filter(~holds(ledger.is_payment()))))
+        with temporary_copy(store.spark, _sound_entries(news, batch, claims, settings)) as entries:
             estimates.record(number, _latest_day_only(entries.filter(ledger.is_estimate())))
             increments = entries.groupBy("claim_id").agg(
                 F.max("portfolio_id").alias("portfolio_id"),
@@ -63,13 +65,13 @@ def start_claim_positions(store: Store, feed: Feed, claims: DataFrame, settings:
                 F.count_if(ledger.is_payment()).alias("payment_count"),
                 F.max("transaction_date").alias("last_transaction_date"),
             )
-            reserves = _case_reserves(look_up(estimates.rows(before=number + 1), increments, CLAIM, "left_semi"))
+            reserves = _case_reserves(restrict(estimates.rows(before=number + 1), entries, "claim_id"))
             totals = positions.accumulated(number, increments, {"portfolio_id": F.max, "last_transaction_date": F.max})
             positions.record(number, totals.join(reserves, "claim_id", "left").fillna(0, ["latest_case_reserve"]))
 
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions")).select(*ledger.STAGED_COLUMNS)
-    payments = track_entries(rows.filter(ledger.is_payment()), {"is_new": F.lit(True)}, _amount())
-    arrivals = union_all([payments.filter("is_new").drop("is_new"), rows.filter(~holds(ledger.is_payment()))])
+    payments = track_entries(rows.filter(ledger.is_payment()), {"is_new": F.lit(True)})
+    arrivals = union_all([payments, rows.filter(~holds(ledger.is_payment()))])
     return feed.start_batches(arrivals, store, "claim_positions", handle)
 
 
@@ -80,7 +82,7 @@ def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: S
     later batch may still show.
 
     Args:
-        claims: The cleaned headers. Every batch reads them, so pass a stored table.
+        claims: The cleaned headers. Each batch looks up its own, so pass a stored table, best in order of id.
     """
     cells = triangle_cells(store)
     years = range(settings.first_year, settings.latest_year + 1)
@@ -90,7 +92,7 @@ def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: S
     def handle(batch: DataFrame, number: int) -> None:
         year = F.col("year")
         yearly = (
-            _sound_entries(batch, claims, settings)
+            _sound_entries(first_met(batch, ["is_new", *known_by]), batch, claims, settings)
             .groupBy(*COHORT, first_cell_year(F.col("transaction_date"), settings).alias("paid_in"))
             .agg(
                 sum_money("amount", F.col("is_new")).alias("new"),
@@ -111,16 +113,14 @@ def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: S
             cells.record(number, cells.accumulated(number, changes))
 
     payments = ledger.parse_amounts(feed.read(store.spark, "claims_transactions").filter(ledger.is_payment()))
-    entries = track_entries(payments, {"is_new": F.lit(True), **known_by}, _amount())
+    entries = track_entries(payments, {"is_new": F.lit(True), **known_by}).drop("transaction_id", "received_at")
     return feed.start_batches(entries, store, "paid_triangle", handle)
 
 
-def _amount() -> Column:
-    return F.max("amount_numeric").alias("amount_numeric")
-
-
-def _sound_entries(entries: DataFrame, claims: DataFrame, settings: Settings) -> DataFrame:
-    return ledger.sound_rows(ledger.flag_entry_rules(entries, claims, settings))
+def _sound_entries(entries: DataFrame, batch: DataFrame, claims: DataFrame, settings: Settings) -> DataFrame:
+    """Those of a batch's entries that pass the rules, judged against the batch's own claims alone."""
+    known, bulk_claims = restrict(claims, batch, "claim_id"), Crowding.measure(batch, CLAIM)
+    return ledger.sound_rows(ledger.flag_entry_rules(entries, known, settings, bulk_claims))
 
 
 def _latest_day_only(estimates: DataFrame) -> DataFrame:

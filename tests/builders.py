@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -110,6 +111,13 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, [dict(zip(names, row)) for row in rows]))
 
 
+def many_headers(spark: SparkSession, count: int, accident: str = "2020-01-01") -> DataFrame:
+    """Headers that differ only in their ids, which count from 0."""
+    one = spark.createDataFrame(arrow_table(schemas.SCHEMAS["claims_header"], [header("", accident, accident)]))
+    numbered = one.withColumn("claim_id", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return numbered.withColumn("claim_id", F.col("claim_id").cast("string"))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every input table as Parquet, empty unless rows are given for it."""
     for table in INPUT_TABLES:

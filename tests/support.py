@@ -1,8 +1,9 @@
 """Helpers for comparing results and for stopping jobs halfway."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -11,7 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lossdev import Store
 
@@ -52,6 +53,26 @@ def stopped_at(table: str, after_writing: bool = False, raising: type[Exception]
         yield
 
 
+def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows an action's tasks write to shuffles, by an event log that is kept in a new folder meanwhile."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    tasks = [json.loads(line).get("Task Metrics") for line in (folder / "events").read_text().splitlines()]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with timestamps in UTC."""
     if isinstance(rows, DataFrame):

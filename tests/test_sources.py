@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lossdev.sources import scratch
-from lossdev.sources.change_log import KeyedTable
+from lossdev.sources.change_log import ChangeLog, KeyedTable
 from lossdev.sources.csv_files import read_csv, write_csv
 from lossdev.sources.layout import stored_tables
 from lossdev.sources.tables import catalog_source
@@ -49,6 +49,15 @@ def test_upserts_survive_a_replay_and_a_compaction(spark, store):
     assert table.rows().count() == 4
 
 
+def test_a_long_log_is_read_from_few_parts_and_still_as_of_any_change(spark, store):
+    log = ChangeLog(store, "log", "id bigint", fold_every=3)
+    for number in range(31):
+        log.record(number, spark.range(number, number + 1, numPartitions=1))
+    assert len(log.rows().inputFiles()) == 3
+    for before in (0, 8, 9, 26, 27, 31):
+        assert sorted(map(tuple, log.rows(before).collect())) == [(number, number) for number in range(before)]
+
+
 @pytest.mark.parametrize("schema", ["text string, at timestamp", "at timestamp, text string"])
 def test_any_text_survives_a_trip_through_csv(spark, tmp_path, schema):
     rows = [(text, moment("2025-03-30 01:30:00.000123")) for text in [*AWKWARD_TEXTS, None]]
@@ -58,9 +67,9 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path, schema):
 
 
 def test_a_file_with_windows_line_ends_is_read(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(b'id,text\r\n1,plain\r\n2,"two\r\nlines"\r\n')
+    (tmp_path / "in.csv").write_bytes(b'id,text\r\n1,plain\r\n2,"two\r\nlines"\r\n3,"a\nb\r"\r\n')
     rows = read_csv(spark, f"{tmp_path}/in.csv", "id int, text string")
-    assert column(rows, "text", "id") == {1: "plain", 2: "two\nlines"}
+    assert column(rows, "text", "id") == {1: "plain", 2: "two\r\nlines", 3: "a\nb\r"}
 
 
 @pytest.mark.parametrize("content", ["size,id\n1,2\n", "id,size\n1,large\n"])

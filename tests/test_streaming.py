@@ -1,6 +1,9 @@
 """The streaming jobs must end where the batch queries do, however the rows arrive and wherever a job is stopped."""
 
-from collections import Counter
+import math
+import re
+import statistics
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
@@ -10,18 +13,17 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from lossdev import schemas
-from lossdev.operators import ledger, outliers
+from lossdev import Store, schemas
+from lossdev.operators import ledger
 from lossdev.plans.statements import statement
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, landing, monitoring, positions
 from lossdev.streaming.feeds import Feed
 from lossdev.streaming.matching import HeaderMatch
-from tests.builders import arrow_table, estimate, header, moment, payment
+from tests.builders import arrow_table, estimate, header, many_headers, moment, payment
 from tests.odd_book import odd_tables
-from tests.support import as_dicts, assert_same_rows, column, sql_rows, stopped_at
+from tests.support import as_dicts, assert_same_rows, column, shuffled_rows, sql_rows, stopped_at
 
 LEDGER = "claims_transactions"
 
@@ -69,6 +71,9 @@ def test_every_row_lands_once(store, inbox, jumbled, odd_book):
     inbox.play([*jumbled, {}], partial(landing.start_landing, store))
     stamps = ["_source_file", "_loaded_at"]
     assert_same_rows(landing.landed_transactions(store).dropna(subset=stamps).drop(*stamps), odd_book.table(LEDGER))
+    daily = landing.daily_receipts(landing.landed_transactions(store))
+    receipts = Counter(row["received_at"].date() for row in odd_tables()[LEDGER])
+    assert column(daily, "row_count", "received_date") == receipts
 
 
 def test_copies_are_caught_across_batches_and_no_row_is_lost(store, inbox, jumbled, claims, odd_folder):
@@ -116,23 +121,81 @@ def test_a_payment_is_late_only_until_its_earliest_receipt(store, inbox, make_bo
     assert column(positions.triangle_cells(store).current(), "late_paid", "dev_age_months") == {12: 10, 24: 0, 36: 0}
 
 
-def test_weekly_counts_do_not_depend_on_the_batches(store, inbox, jumbled, claims, odd_book):
+@pytest.mark.parametrize("step_back", [0, 1])
+@pytest.mark.parametrize(
+    ("start", "table", "paid"),
+    [
+        (cleaning.start_cleaning, cleaning.valid_table, "amount"),
+        (positions.start_claim_positions, positions.claim_positions, "cumulative_paid"),
+        (positions.start_paid_triangle, positions.triangle_cells, "cumulative_paid"),
+    ],
+)
+def test_a_copy_counts_once_even_if_the_clock_stands_or_steps_back(store, inbox, start, table, paid, step_back):
+    start = partial(start, store, claims=many_headers(store.spark, 1, "2025-01-01"))
+    inbox.play([{LEDGER: [payment("T1", "0", "2025-02-01", "10.00")]}], start)
+    with stopped_at(table(store).table, raising=StreamingQueryException):
+        inbox.play([{LEDGER: [payment("T2", "0", "2025-02-01", "10.00")]}], start)
+    (offsets,) = Path(store.folder.path).glob("checkpoints/*/offsets")
+    clock = re.compile(r'(?<="batchTimestampMs":)\d+')
+    earlier = int(clock.search((offsets / "0").read_text())[0]) - step_back
+    (offsets / "1").write_text(clock.sub(str(earlier), (offsets / "1").read_text()))
+    (offsets / ".1.crc").unlink()
+    inbox.play([{}], start)
+    rows = table(store).rows() if paid == "amount" else table(store).current()
+    assert table(store).next_number() == 2
+    assert [row[paid] for row in rows.collect()] == [10]
+
+
+@pytest.mark.parametrize("job", ["valid", "positions", "triangle", "quality", "alerts", "match"])
+def test_a_small_batch_shuffles_no_more_against_ten_times_the_claims(cramped, tmp_path, job):
+    def cost(size: int) -> int:
+        store, inbox = Store(cramped, f"{tmp_path}/store{size}"), Inbox(tmp_path / f"inbox{size}")
+        claims = materialise(many_headers(cramped, size))
+        earlier = [payment(f"T{n}", str(n), "2024-01-01", str(5 + n % 2)) for n in range(size)]
+        earlier += [estimate(f"E{n}", str(n), "2024-01-01", "9") for n in range(size)]
+        baseline = cramped.createDataFrame(arrow_table(schemas.SCHEMAS[LEDGER], earlier))
+        start = {
+            "valid": lambda feed: cleaning.start_cleaning(store, feed, claims),
+            "positions": lambda feed: positions.start_claim_positions(store, feed, claims),
+            "triangle": lambda feed: positions.start_paid_triangle(store, feed, claims),
+            "quality": lambda feed: monitoring.start_quality_monitor(store, feed, claims),
+            "alerts": lambda feed: monitoring.start_payment_alerts(store, feed, claims, baseline, moment("2025-01-01")),
+            "match": HeaderMatch(store).start,
+        }[job]
+        inbox.play([{"claims_header": as_dicts(claims), LEDGER: earlier}], start)
+        batch = [payment(f"N{n}", str(17 * n), "2025-06-01", "70") for n in range(10)]
+        return shuffled_rows(cramped, tmp_path / f"log{size}", partial(inbox.play, [{LEDGER: batch}], start))
+
+    assert 0 < cost(5000) <= 1.2 * cost(500) < 500
+
+
+def test_weekly_counts_do_not_depend_on_the_batches(store, inbox, jumbled, claims, odd_folder):
     inbox.play(jumbled, partial(monitoring.start_quality_monitor, store, claims=claims), stop_at="weekly_quality")
-    assert_same_rows(monitoring.weekly_quality(store).current(), monitoring.weekly_counts(odd_book.staged, claims))
+    receipts = {row["transaction_id"]: row["received_at"].date() for row in odd_tables()[LEDGER]}
+    expected = defaultdict(lambda: [0] * 7)
+    for row in as_dicts(sql_rows(statement("flag_transactions"), odd_folder)):
+        received, flags = receipts[row["transaction_id"]], [row[flag] for flag in ledger.ENTRY_FLAGS]
+        week, delay = received - timedelta(received.weekday()), received - (row["transaction_date"] or received)
+        expected[week] = [sum(pair) for pair in zip(expected[week], [1, *flags, any(flags), delay.days > 30])]
+    assert {week: counts for week, *counts in monitoring.weekly_quality(store).current().collect()} == expected
 
 
-def test_an_unusual_payment_alerts_once_against_a_fixed_baseline(store, inbox, jumbled, odd_book):
+def test_an_unusual_payment_alerts_once_against_a_fixed_baseline(store, inbox, jumbled, odd_book, odd_folder):
     since, headers, rows = moment("2025-01-01"), odd_book.table("claims_header"), odd_book.table(LEDGER)
     start = partial(monitoring.start_payment_alerts, store, headers=headers, earlier_ledger=rows, since=since)
-    everything_again = {LEDGER: odd_tables()[LEDGER]}
-    inbox.play([*jumbled[:2], everything_again], start, stop_at="payment_alerts")
-    is_new = F.col("received_at") >= since
-    baselines = outliers.payment_baselines(odd_book.staged.filter(~is_new), headers)
-    known = outliers.with_baselines(outliers.raw_groups(headers), baselines)
-    alerts = monitoring.payment_alerts(store)
-    expected = outliers.score_payments(odd_book.staged.filter(is_new), known).filter("is_outlier")
-    assert not alerts.isEmpty()
-    assert_same_rows(alerts, expected.select(*alerts.columns).distinct())
+    everything = odd_tables()[LEDGER]
+    inbox.play([*jumbled[:2], {LEDGER: everything}], start, stop_at="payment_alerts")
+    new_ids = {row["transaction_id"] for row in everything if row["received_at"] >= since}
+    logs, expected = defaultdict(list), {}
+    scored = as_dicts(sql_rows(statement("payment_log_zscore"), odd_folder))
+    for row in sorted(scored, key=lambda row: row["transaction_id"] in new_ids):
+        peers, log = logs[row["portfolio_id"], row["rating_group"]], math.log(row["amount_numeric"])
+        if row["transaction_id"] not in new_ids:
+            peers.append(log)
+        elif len(set(peers)) > 1 and abs(z := (log - statistics.mean(peers)) / statistics.stdev(peers)) > 4:
+            expected[row["transaction_id"]] = z
+    assert expected
+    assert column(monitoring.payment_alerts(store), "log_z", "transaction_id") == pytest.approx(expected)
 
 
 def test_a_row_waits_thirty_days_for_its_header(store, inbox):
