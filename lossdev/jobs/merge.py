@@ -3,19 +3,23 @@
 New rows can reach further than their own claims: a new header moves its group's median report lag, that moves the
 imputed report dates of old claims, and that changes which of their old rows are valid. So a merge recomputes the
 claims that have new rows or a moved date, from all their ledger rows, and stores those that came out different.
+The medians come from stored counts of lags, so no other claim is cleaned or shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossdev import schemas
-from lossdev.book import Book
+from lossdev.book import DATED_HEADER, Book
+from lossdev.operators import headers, ledger
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import look_up, restrict
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.change_log import CHANGE_NO, KeyedTable
+from lossdev.sources.change_log import CHANGE_NO, ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source
+from lossdev.vocabulary import GROUP, PORTFOLIO
 
 # The values of a stored claim that later rows can change.
 CHANGEABLE = ["report_date", "cumulative_paid", "payment_count", "latest_case_reserve"]
@@ -34,6 +38,7 @@ def store_claims(store: Store, source: Source, settings: Settings = DEFAULTS) ->
     table = claim_table(store)
     if table.next_number():
         raise ValueError(f"{store.folder.path} already holds a claim table; merge into it instead")
+    _lag_log(store).record(0, headers.lag_counts(source("claims_header").select(*DATED_HEADER).distinct()))
     table.record(0, Book(source, settings).claim_fact.withColumn("merge_action", F.lit("inserted")))
 
 
@@ -46,17 +51,26 @@ def merge_claims(
         source: All rows so far, the new ones included.
         new_headers: The headers that arrived since the last merge. Naming a row again does no harm.
         new_ledger: Likewise for the ledger.
+
+    Raises:
+        LookupError: The table has not been started by :func:`store_claims`.
     """
-    table, headers = claim_table(store), Book(source, settings).claims
-    causes = (new_headers, new_ledger, _with_moved_report_date(headers, table))
-    touched = union_all(rows.select("claim_id") for rows in causes).distinct()
-    with temporary_copy(store.spark, headers.join(touched, "claim_id", "left_semi")) as claims:
-        book = Book(source, settings, claims=claims)
-        their_rows = book.hot_spots.claims.join(book.staged, claims.select("claim_id"), "left_semi")
-        stored = table.read(among=claims).select("claim_id", F.struct(*CHANGEABLE).alias("stored"))
+    table, lags = claim_table(store), _lag_log(store)
+    number = table.next_number()
+    if not (number and lags.next_number()):
+        raise LookupError(f"{store.folder.path} holds no claim table with its report lags; store the claims first")
+    arrived = new_headers.select(*DATED_HEADER).distinct()
+    stored = restrict(table.rows(), new_headers, "claim_id")
+    lags.record(number, headers.lag_counts(arrived.join(stored, "claim_id", "left_anti")))
+    moved = _with_moved_report_date(table, lags, number)
+    touched = union_all(rows.select("claim_id") for rows in (new_headers, new_ledger, moved))
+    with temporary_copy(store.spark, restrict(source("claims_header").drop("received_at"), touched, "claim_id")) as raw:
+        claims = headers.clean_headers(raw, restrict(lags.rows(), raw, "portfolio_id"))
+        staged = ledger.parse_amounts(restrict(source("claims_transactions"), raw, "claim_id"))
+        stored = table.read(among=raw).select("claim_id", F.struct(*CHANGEABLE).alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*CHANGEABLE), "updated")
-        recomputed = book.using(staged=their_rows, hot_spots=book.hot_spots).claim_fact.join(stored, "claim_id", "left")
-        table.record(table.next_number(), recomputed.withColumn("merge_action", action).filter(action.isNotNull()))
+        recomputed = Book(source, settings, claims=claims, staged=staged).claim_fact.join(stored, "claim_id", "left")
+        table.record(number, recomputed.withColumn("merge_action", action).filter(action.isNotNull()))
 
 
 def merged_claims(store: Store) -> DataFrame:
@@ -67,8 +81,23 @@ def merged_claims(store: Store) -> DataFrame:
     return table.read().withColumn("merge_action", action).drop(CHANGE_NO)
 
 
-def _with_moved_report_date(headers: DataFrame, table: KeyedTable) -> DataFrame:
-    """The claims whose imputed report date is no longer the stored one."""
-    imputed = headers.filter("report_date_was_imputed")
-    stored = table.read(among=imputed).select("claim_id", F.col("report_date").alias("stored_date"))
-    return imputed.join(stored, "claim_id").filter(~F.col("report_date").eqNullSafe(F.col("stored_date")))
+def _lag_log(store: Store) -> ChangeLog:
+    """The report lags of the claims that each merge added. It is written first, and a repeated merge replaces it."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = F.sum("claims").alias("claims"), F.max(CHANGE_NO).alias(CHANGE_NO)
+        return counts.groupBy(*GROUP, "lag_days").agg(*sums)
+
+    schema = "portfolio_id bigint, rating_group string, lag_days int, claims bigint"
+    return ChangeLog(store, "claim_table_lags", schema, add_up)
+
+
+def _with_moved_report_date(table: KeyedTable, lags: ChangeLog, number: int) -> DataFrame:
+    """The stored claims with an imputed report date in the groups whose usual lag this merge has moved."""
+    added = lags.change(number)
+    earlier = restrict(lags.rows(before=number), added, "portfolio_id").withColumn("earlier_claims", F.col("claims"))
+    has_moved = ~headers.usual_lag(F.col("claims")).eqNullSafe(headers.usual_lag(F.zeroifnull("earlier_claims")))
+    counts = union_all([earlier, added]).repartition(*PORTFOLIO).withColumn("has_moved", has_moved)
+    groups = headers.label_unclassified(counts.filter("has_moved")).select(*GROUP).distinct()
+    imputed = restrict(table.rows().filter("report_date_was_imputed"), groups, "portfolio_id")
+    return look_up(imputed, groups, GROUP, "left_semi")

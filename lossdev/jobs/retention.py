@@ -56,13 +56,17 @@ def purge_account(decisions: DataFrame) -> DataFrame:
     )
 
 
-def purge_expired(store: Store, retention_years: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+def purge_expired(
+    store: Store, retention_years: int = 3, settings: Settings = DEFAULTS, erase: bool = False
+) -> DataFrame:
     """Remove the expired claims from both landing tables, and return the account of what went.
 
     The ledger is replaced first. Should the job stop in between, the headers still mark the same claims as
     expired and a second run finishes the work; the other order would leave their rows behind as orphans.
 
-    Earlier versions of the two tables are not deleted. They are logged, for the store's owner to remove.
+    Args:
+        erase: Once both tables are replaced, remove their earlier versions that were written through ``store``.
+            Versions from other runs are never deleted. Whatever remains is logged, for the store's owner to remove.
     """
     landing, quality = store.area(LANDING), store.area(QUALITY)
     tables = {table: landing.read_as_written(table) for table in ("claims_transactions", "claims_header")}
@@ -74,5 +78,9 @@ def purge_expired(store: Store, retention_years: int = 3, settings: Settings = D
         if not expired.isEmpty():
             for table, rows in tables.items():
                 landing.write(table, look_up(rows, expired, CLAIM, "left_anti").select(*rows.columns))
-                LOG.warning("purged rows remain in the superseded %s", ", ".join(landing.superseded(table)))
+    for table in tables:
+        if erase:
+            landing.erase_superseded(table)
+        if remaining := landing.superseded(table):
+            LOG.warning("purged rows may remain in the superseded %s", ", ".join(remaining))
     return quality.read("purge_account")
