@@ -15,7 +15,7 @@ from lossdev.jobs import close, dashboard, landing, merge, quality, retention, r
 from lossdev.plans.catalogue import QUERIES
 from lossdev.session import build_session
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import stored_tables, valued_tables
+from lossdev.sources.layout import QUALITY, stored_tables, valued_tables
 from lossdev.sources.store import Store
 from lossdev.streaming import cleaning, monitoring, positions
 from lossdev.streaming.feeds import Feed
@@ -46,6 +46,12 @@ def _load_assumptions(store: Store, settings: Settings, options: Namespace) -> D
     return landing.assumption_sheet(stored_tables(store))
 
 
+def _load_dimensions(store: Store, settings: Settings, options: Namespace) -> DataFrame:
+    """Replace the rating group and development age dimensions with the CSV files in a folder."""
+    landing.load_dimensions(store, options.folder)
+    return store.area(QUALITY).read("dimension_tests")
+
+
 def _load_labels(store: Store, settings: Settings, options: Namespace) -> DataFrame:
     """Replace the claim outcomes and payment audits with the CSV files in a folder."""
     landing.load_answer_key(store, options.folder)
@@ -166,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("land", _land).add_argument("folder")
     add("load-assumptions", _load_assumptions).add_argument("folder")
+    add("load-dimensions", _load_dimensions).add_argument("folder")
     add("load-labels", _load_labels).add_argument("folder")
     add("validate", _validate)
     add("build", _build)

@@ -5,18 +5,22 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossdev import schemas
 from lossdev.book import Book
 from lossdev.jobs import landing, quality, runs, warehouse
-from lossdev.operators.relational import table_of
+from lossdev.operators import history
+from lossdev.operators.relational import table_of, union_all
 from lossdev.operators.reserving import portfolio_totals
-from lossdev.schemas import MONEY_TOTAL
 from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import HISTORY, stored_tables
 from lossdev.sources.store import Store
+from lossdev.vocabulary import ASSUMED
+
+CLOSES = "valuation_date date, label string, started_at timestamp, inputs string"
 
 
 def year_end_close(
@@ -27,13 +31,15 @@ def year_end_close(
     Each stage reads what the earlier ones stored. Failed checks and tests go to the quality area and the log, and
     stop nothing. The run is not promoted: that is a person's decision.
 
-    A close is known by its valuation date and label. Starting it again records no second run, so a close on
-    corrected files needs a new label.
+    A close is known by its valuation date and label, and starting it again records no second run.
+
+    Raises:
+        ValueError: This close has recorded its run from other files or settings. The store is left as it was.
     """
     settings = replace(settings, valuation_date=valuation_date)
-    started_at = _start_time(store, valuation_date, label)
+    started_at = _begin(store, valuation_date, label, _fingerprint(store.spark, folder, settings))
     source = stored_tables(store)
-    loads = (landing.land_extract, landing.load_assumptions)
+    loads = (landing.land_extract, partial(landing.load_assumptions, set_aside=True))
     concurrently(store.spark, [partial(load, store, folder) for load in loads])
     quality.validate_extract(store, source, settings)
     warehouse.build_warehouse(store, source, settings)
@@ -42,16 +48,38 @@ def year_end_close(
     tests = (partial(quality.check_history, settings=settings), quality.check_covers)
     concurrently(store.spark, [partial(test, store, source) for test in tests])
     results = source("reserve_history").filter(F.col("run_id") == run_id)
-    totals = portfolio_totals(results.withColumn("paid_to_date", F.col("paid_to_date").cast(MONEY_TOTAL)))
-    return totals.withColumn("paid_to_date", F.col("paid_to_date").cast(MONEY_TOTAL))
-
-
-def _start_time(store: Store, valuation_date: date, label: str | None) -> datetime:
-    """When this close was first started. It is stored, so that a restart arrives at the same run id."""
-    area = store.area(HISTORY)
-    part = f"{valuation_date}-{hashlib.sha256(repr(label).encode()).hexdigest()[:16]}"
-    if part not in area.parts("closes"):
-        close = table_of(store.spark, {"valuation_date": valuation_date, "label": F.lit(label).cast("string")})
-        area.write("closes", close.withColumn("started_at", F.current_timestamp()), part)
-    stored = store.spark.read.parquet(area.parts("closes")[part])
-    return datetime.fromtimestamp(stored.select(F.unix_seconds("started_at")).first()[0], timezone.utc)
+    totals = portfolio_totals(results.withColumn("paid_to_date", F.col("exact_paid_to_date")))
+    return totals.withColumn("paid_to_date", F.col("paid_to_date").cast(schemas.MONEY_TOTAL))
+
+
+def _fingerprint(spark: SparkSession, folder: str, settings: Settings) -> str:
+    """A digest of the settings and of every line of the input files. The order of the lines plays no part."""
+    lines = union_all(
+        spark.read.text(f"{folder}/{table}.csv").select(F.xxhash64(F.lit(table), "value").alias("digest"))
+        for table in [*schemas.EXTRACT, *schemas.ASSUMPTIONS]
+    )
+    return _digest((lines.agg(F.sum(F.col("digest").cast("decimal(38)"))).first()[0], settings))
+
+
+def _begin(store: Store, valuation_date: date, label: str | None, inputs: str) -> datetime:
+    """When this close was first started. It is stored, so that a restart arrives at the same run id.
+
+    Until its run is registered a close may be given other inputs, such as a file that could not be read before.
+    """
+    area, part = store.area(HISTORY), f"{valuation_date}-{_digest(label)}"
+    started_at, earlier_inputs = datetime.now(timezone.utc), None
+    if path := area.part("closes", part):
+        stored = store.spark.read.schema(CLOSES).parquet(path)
+        seconds, earlier_inputs = stored.select(F.unix_seconds("started_at"), "inputs").first()
+        started_at = datetime.fromtimestamp(seconds, timezone.utc)
+    if inputs != earlier_inputs:
+        run = history.Run(history.run_id(started_at, ASSUMED))
+        if not stored_tables(store)(runs.REGISTRY).filter(run.owns_row()).isEmpty():
+            raise ValueError(f"this close was recorded as {run.run_id} from other inputs; give these a new label")
+        close = {"valuation_date": valuation_date, "label": F.lit(label).cast("string"), "started_at": started_at}
+        area.write("closes", table_of(store.spark, {**close, "inputs": inputs}), part)
+    return started_at
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]

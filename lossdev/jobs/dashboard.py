@@ -8,13 +8,10 @@ from lossdev import schemas
 from lossdev.operators import claim_reports, claims, history
 from lossdev.operators.relational import table_of
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import REPORT
+from lossdev.sources.layout import REPORT, loaded_dimensions
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source
 
-# What reports call the rating groups.
-GROUP_LABELS = {"A": "Light commercial vehicles", "B": "Heavy goods vehicles", "C": "Specialist haulage"}
-
 RUN_FIGURES = ("parameter_history", "reserve_history", "cover_history")
 
 
@@ -23,7 +20,8 @@ def publish_report(
 ) -> None:
     """Replace the report dataset, in one step, with the marts, assumptions, staff, run history and dimensions.
 
-    Only figures of registered runs are published, and never a label table.
+    Only figures of registered runs are published, and never a label table. Until the group and age dimensions have
+    been loaded they come from the settings, and a group is labelled with its own code.
 
     Args:
         run_figures: The history tables that the source has besides the registry.
@@ -34,6 +32,7 @@ def publish_report(
     tables["dim_date"] = claims.date_dim(tables["fct_claim"], tables["fct_claim_transactions"])
     tables["dim_rating_group"] = rating_group_dim(store.spark, settings)
     tables["dim_development_age"] = development_age_dim(store.spark, settings)
+    tables |= loaded_dimensions(store)
     tables["fct_claim"] = claims.with_durations(tables["fct_claim"], settings)
     with store.new_release(REPORT) as dataset:
         dataset.write_all(tables)
@@ -52,8 +51,7 @@ def headlines(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def rating_group_dim(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    groups = [{"rating_group": group, "label": GROUP_LABELS.get(group, group)} for group in settings.rating_groups]
-    return table_of(spark, *groups)
+    return table_of(spark, *[{"rating_group": group, "label": group} for group in settings.rating_groups])
 
 
 def development_age_dim(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:

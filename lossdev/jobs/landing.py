@@ -3,20 +3,24 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossdev import schemas
+from lossdev.book import Book
+from lossdev.jobs.quality import report
+from lossdev.operators import slices
 from lossdev.operators.claims import pool_sizes
 from lossdev.operators.relational import rows_of, table_of, union_all
 from lossdev.operators.reserving import global_parameters, reserving_basis
-from lossdev.operators.warehouse_tests import assumption_key_tests
+from lossdev.operators.warehouse_tests import ASSUMPTION_KEYS, DIMENSION_KEYS, key_tests
 from lossdev.session import concurrently
 from lossdev.sources.csv_files import read_csv, stamp_load, write_csv
-from lossdev.sources.layout import ANSWER_KEY, ASSUMPTIONS, LANDING
+from lossdev.sources.layout import ANSWER_KEY, ASSUMPTIONS, DIMENSIONS, LANDING, loaded_dimensions
+from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
 from lossdev.sources.tables import Source
-from lossdev.vocabulary import GROUP
+from lossdev.vocabulary import COHORT, GROUP
 
 # The audit file is laid out as an issue log: which record of which table, and what was found.
 AUDIT_FILE = "`table` string, key string, issue_type string, detail string, audited_on date"
@@ -74,17 +78,28 @@ def answer_key(store: Store) -> DataFrame:
     return union_all([audits, outcomes])
 
 
-def load_assumptions(store: Store, folder: str) -> None:
-    """Replace the assumption and staff tables.
+def load_assumptions(store: Store, folder: str, set_aside: bool = False) -> None:
+    """Replace the assumption and staff tables. A null or repeated key is never loaded, as it would multiply reserves.
+
+    Args:
+        set_aside: Report bad keys instead of refusing the files. A row that is merely there twice is loaded once. Rows
+            without a key, or that differ under one key, go to the quality area, and all others are loaded.
 
     Raises:
-        ValueError: A key is null or repeated, which would multiply reserves. Nothing is replaced then.
+        ValueError: A key is bad and is not to be set aside. Nothing is replaced then.
     """
     tables = {table: _read_table(store.spark, folder, table) for table in schemas.ASSUMPTIONS}
-    failed = assumption_key_tests(tables.get).filter(~F.col("passed")).collect()
-    if failed:
+    tests = report(store, "assumption_tests", key_tests(tables.get, ASSUMPTION_KEYS), ~F.col("passed"))
+    failed = tests.filter(~F.col("passed")).collect()
+    if failed and not set_aside:
         faults = ", ".join(f"{row.target} fails {row.test_name} {row.failures} times" for row in failed)
         raise ValueError(f"assumptions were not loaded: {faults}")
+    for table in {row.target.split(".")[0] for row in failed}:
+        key = ASSUMPTION_KEYS[table]
+        is_bad = F.greatest(F.count("*").over(Window.partitionBy(*key)) > 1, *map(F.isnull, key))
+        judged = tables[table].distinct().withColumn("is_bad", is_bad)
+        report(store, f"{table}_set_aside", judged.filter("is_bad").drop("is_bad"))
+        tables[table] = judged.filter("NOT is_bad").drop("is_bad")
     store.area(ASSUMPTIONS).write_all(tables)
 
 
@@ -95,6 +110,30 @@ def assumption_sheet(source: Source) -> DataFrame:
     return staffed.withColumn("handler_count", F.coalesce("pool_size", F.lit(0)).cast("long")).drop("pool_size")
 
 
+def load_dimensions(store: Store, folder: str) -> None:
+    """Replace both dimensions with whatever their files hold. Null and repeated keys are reported, and stop nothing."""
+    tables = {
+        table: read_csv(store.spark, f"{folder}/{table}.csv", schema, keep_empty_text=True)
+        for table, schema in schemas.DIMENSIONS.items()
+    }
+    with store.new_release(DIMENSIONS) as dimensions:
+        dimensions.write_all(tables)
+        report(store, "dimension_tests", key_tests(dimensions.read, DIMENSION_KEYS), ~F.col("passed"))
+
+
+def dimension_usage(store: Store, book: Book) -> DataFrame:
+    """How many rows of a book's facts each loaded member reaches, and which values they use that are no member."""
+    loaded = loaded_dimensions(store)
+    book = book.using(valid=materialise(book.valid.select(*COHORT, "transaction_date", "transaction_type", "amount")))
+    facts = {
+        "claim_rows": book.claim_cohorts,
+        "transaction_rows": book.valid,
+        "triangle_rows": book.triangle,
+        "premium_rows": book.premium_rates,
+    }
+    return slices.dimension_usage(loaded["dim_rating_group"], loaded["dim_development_age"], facts)
+
+
 def _read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_csv(spark, f"{folder}/{table}.csv", schemas.SCHEMAS[table])
 

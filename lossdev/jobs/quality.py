@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.operators import history, raw_checks, warehouse_tests
+from lossdev.operators import history, raw_checks, stored_covers, warehouse_tests
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import QUALITY
 from lossdev.sources.store import WHOLE, Store
@@ -14,19 +14,13 @@ from lossdev.sources.tables import Source
 
 LOG = logging.getLogger(__name__)
 
-# How many findings a log message spells out. The stored table always has all of them.
-LOGGED_FINDINGS = 20
-
 
 def report(store: Store, table: str, rows: DataFrame, is_finding: Column | None = None, part: str = WHOLE) -> DataFrame:
     """Store a table of results in the quality area, warn of its findings, and return it as stored."""
     path = store.area(QUALITY).write(table, rows, part)
     stored = store.spark.read.schema(rows.schema).parquet(path)
-    findings = (stored if is_finding is None else stored.filter(is_finding)).coalesce(1).take(LOGGED_FINDINGS + 1)
-    if findings:
-        listed = "; ".join(_describe(row.asDict()) for row in findings[:LOGGED_FINDINGS])
-        ending = "; and more" if len(findings) > LOGGED_FINDINGS else ""
-        LOG.warning("%s: %s%s (stored in %s)", table, listed, ending, path)
+    if findings := (stored if is_finding is None else stored.filter(is_finding)).count():
+        LOG.warning("%s: %d findings, all stored in %s", table, findings, path)
     return stored
 
 
@@ -56,7 +50,9 @@ def check_history(store: Store, source: Source, settings: Settings = DEFAULTS) -
 
 
 def check_covers(store: Store, source: Source) -> DataFrame:
-    """Test the recorded cover valuations, and return one row per test."""
+    """Test the recorded cover valuations. Their faults are stored per run, and returned per test."""
+    tables = map(source, ["reserving_runs", "cover_history", "reserve_history"])
+    report(store, "cover_tests_by_run", stored_covers.audit_covers(*tables), ~F.col("passed"))
     return report(store, "cover_tests", warehouse_tests.cover_tests(source), ~F.col("passed"))
 
 

@@ -118,8 +118,9 @@ def _write_figures(
     parameters = history.run_parameters(
         book.table("assumptions_by_group"), book.table("assumptions_global"), trend.severity_trend(context), typed_in
     )
+    results = reserving.reserve_results(run.projected).withColumn("exact_paid_to_date", F.col("paid_to_date"))
     figures = {
-        "reserve_history": reserving.reserve_results(run.projected),
+        "reserve_history": results,
         "cover_history": cover.cover_valuation(run.covers),
         "parameter_history": parameters,
     }

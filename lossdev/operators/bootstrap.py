@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from lossdev.functions.arithmetic import complete_sum
 from lossdev.functions.dates import development_age
 from lossdev.functions.draws import poisson_count, uniform
+from lossdev.operators import reserving
 from lossdev.operators.cover import PRICE_TERMS, recovery, with_layer
-from lossdev.operators.development import at_age
+from lossdev.operators.development import at_age, group_ldfs, with_cdf
 from lossdev.operators.relational import union_all
-from lossdev.operators.reserving import for_each_method, reserving_context, unpaid, with_a_priori
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import CLAIM, COHORT, PORTFOLIO
+from lossdev.vocabulary import CLAIM, COHORT, GROUP, PORTFOLIO
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -44,7 +44,7 @@ def resampled_cohorts(development: DataFrame, replicates: int, seed: int, settin
         development.withColumn("ticket", F.xxhash64("claim_id"))
         .repartitionByRange(*COHORT, "ticket")
         .sortWithinPartitions(*COHORT)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .select("*", _replicate_numbers(replicates))
         .withColumn("draw", uniform(seed, "ticket", "replicate"))
         .withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(poisson_count(F.col("draw"))))
         .filter(weight > 0)
@@ -58,28 +58,42 @@ def resampled_cohorts(development: DataFrame, replicates: int, seed: int, settin
 
 
 def replicate_reserves(
-    cohorts: DataFrame, basis: DataFrame, on_level: DataFrame, settings: Settings = DEFAULTS
+    cohorts: DataFrame, replicates: int, basis: DataFrame, on_level: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The base reserve of each replicate, portfolio and method; null where a cohort cannot be projected."""
+    """The base reserve of each replicate, portfolio and method.
+
+    A replicate of a thin group may draw none of the claims that carry a development factor or the experience
+    indication. It then takes that one figure from the book as it is, so it can be projected whenever the book can.
+    One that draws no paid claim of a portfolio has a reserve of zero there.
+    """
     by = ["replicate"]
-    priced = with_a_priori(reserving_context(cohorts, basis, on_level, settings, by), settings, by)
+    book = reserving.reserving_context(cohorts.filter(F.col("replicate") == 0), basis, on_level, settings)
+    spares = reserving.with_a_priori(book, settings).select(
+        *GROUP, group_ldfs(settings).alias("book_ldfs"), F.col("experience_indication").alias("book_indication")
+    )
+    backed_basis = basis.join(spares.dropDuplicates(GROUP), GROUP)
+    drawn = reserving.with_experience(reserving.with_premium(cohorts, on_level), backed_basis, by)
+    priced = reserving.with_a_priori(with_cdf(drawn, settings, by, "book_ldfs"), settings, by)
+    priced = priced.withColumn("experience_indication", F.coalesce("experience_indication", "book_indication"))
+    portfolios = backed_basis.select(*PORTFOLIO, *PRICE_TERMS).distinct()
+    zeros = portfolios.select("*", _replicate_numbers(replicates), F.lit(0.0).alias("zero"))
     return (
-        for_each_method(priced)
+        reserving.for_each_method(union_all([priced, zeros]))
         .groupBy("replicate", *PORTFOLIO, "method", *PRICE_TERMS)
-        .agg(complete_sum(unpaid(F.col("method"), F.lit(1.0))).alias("reserve"))
+        .agg(complete_sum(F.coalesce("zero", reserving.unpaid(F.col("method"), F.lit(1.0)))).alias("reserve"))
     )
 
 
 def reserve_range(reserves: DataFrame) -> DataFrame:
     """Per portfolio and method: the booked reserve, its spread over the replicates, and what the cover would do.
 
-    The layer stays where the booked reserve puts it. ``replicates`` counts those that could be projected; the
-    figures describe only them.
+    The layer stays where the booked reserve puts it. A row with a booked reserve rests on all ``replicates``, and
+    a row without one has no figures.
     """
     keys = [*PORTFOLIO, "method"]
     is_original = F.col("replicate") == 0
     booked = F.max(F.when(is_original, F.col("reserve"))).over(Window.partitionBy(*keys))
-    outcome = F.when(~is_original, F.col("reserve"))
+    outcome = F.when(~is_original & F.col("booked_reserve").isNotNull(), F.col("reserve"))
 
     def chance(event: Column) -> Column:
         return F.avg(event.cast("int"))
@@ -97,3 +111,7 @@ def reserve_range(reserves: DataFrame) -> DataFrame:
             F.avg(recovery(outcome)).alias("expected_recovery"),
         )
     )
+
+
+def _replicate_numbers(replicates: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate")

@@ -6,6 +6,7 @@ offend only :func:`is_missing`. A table check returns the offending rows or keys
 
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ from lossdev.operators.relational import rows_of
 Bound = int | float | Decimal | None
 
 
+class RowCount(NamedTuple):
+    """A check that the number of a table's rows which meet a condition lies within inclusive bounds, if given."""
+
+    check_name: str
+    target: str
+    counted: Column
+    min_rows: int | None = None
+    max_rows: int | None = None
+
+
 def is_missing(column: str) -> Column:
     return F.col(column).isNull()
 
@@ -75,6 +86,24 @@ def count_failures(rows: DataFrame, row_checks: Mapping[tuple[str, str], Column]
     return counts.select(rows_of(*verdicts))
 
 
+def count_within_bounds(rows: DataFrame, *row_counts: RowCount) -> DataFrame:
+    """One row per check with its count and whether it ``passed``, even for an empty table. One scan serves all."""
+    counts = F.array(*[F.count_if(check.counted) for check in row_counts]).alias("counts")
+    verdicts = [
+        {
+            "check_name": check.check_name,
+            "target": check.target,
+            "table_rows": F.col("all_rows"),
+            "counted_rows": F.col("counts")[position],
+            "min_rows": F.lit(check.min_rows).cast("long"),
+            "max_rows": F.lit(check.max_rows).cast("long"),
+        }
+        for position, check in enumerate(row_counts)
+    ]
+    is_outside = holds(~F.col("counted_rows").between(F.col("min_rows"), F.col("max_rows")))
+    return rows.agg(F.count("*").alias("all_rows"), counts).select(rows_of(*verdicts)).withColumn("passed", ~is_outside)
+
+
 def count_offenders(offenders: DataFrame, test_name: str, target: str, weight: Operand = 1) -> DataFrame:
     """One row with the number of failures that a table check returned, each row standing for ``weight`` of them."""
     failures = F.coalesce(F.sum(as_column(weight)), F.lit(0))

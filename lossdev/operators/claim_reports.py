@@ -3,15 +3,13 @@
 Claims are counted at the finest grain of a report before totals multiply the rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import ratio
 from lossdev.functions.dates import month_boundaries
 from lossdev.functions.money import money_total, sum_money
-from lossdev.operators.claims import incurred, is_mature, with_durations
+from lossdev.operators.claims import incurred, with_durations
 from lossdev.operators.headers import is_classified
 from lossdev.operators.history import Run, recorded_reserve
 from lossdev.operators.relational import totals_by_grain, union_all
@@ -20,9 +18,8 @@ from lossdev.schemas import MONEY
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import CLOSED, COHORT, GROUP, HANDLER_ROLE, OPEN, OVERSIGHT_ROLES, PORTFOLIO
 
-CALENDAR = {"calendar_year": F.year, "quarter_no": F.quarter, "month_no": F.month}
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-RANK_ACCURACY = 10_000
+QUANTILE_SKETCH_SIZE = 32_768
 SKETCH_SIZE_BITS = 14
 
 
@@ -188,51 +185,20 @@ def largest_claims(claims: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def star_slice(
-    claims: DataFrame,
-    payments: DataFrame,
-    by: Sequence[str] = ("rating_group", "is_mature"),
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Claims by accident date and payments by their own date, per month, quarter, year and in all.
+def payment_quantiles(payments: DataFrame) -> DataFrame:
+    """Payment sizes per rating group and accident year across the book, to about a ten-thousandth in rank.
 
-    Args:
-        by: Attributes that both facts have. ``is_mature`` is derived from the accident year.
+    The sketch holds whole pennies, so every quantile is one of the amounts, however many digits they have.
     """
-
-    def monthly(facts: DataFrame, day: str, *measures: Column) -> DataFrame:
-        shown = facts.filter(is_classified()).withColumn("is_mature", is_mature(settings))
-        return shown.groupBy(*by, *[part(day).alias(name) for name, part in CALENDAR.items()]).agg(*measures)
-
-    months = union_all(
-        [
-            monthly(claims, "accident_date", F.count("*").alias("claim_count")),
-            monthly(payments, "transaction_date", F.count("*").alias("payment_count"), F.sum("amount").alias("paid")),
-        ]
-    )
-    calendar = list(CALENDAR)
-    grains = {name: [*by, *calendar[:depth]] for depth, name in enumerate(["all", "year", "quarter", "month"])}
-    totals = totals_by_grain(
-        months, grains, _count_sum("claim_count"), _count_sum("payment_count"), sum_money("paid").alias("paid")
-    )
-    return totals.select(*by, "grain", *calendar, "claim_count", "payment_count", "paid")
-
-
-def payment_quantiles(payments: DataFrame) -> DataFrame:
-    """Payment sizes per rating group and accident year across the book, to within a ten-thousandth in rank."""
-    levels = list(PAYMENT_QUANTILES.values())
     sketched = payments.groupBy("rating_group", "accident_year").agg(
         F.count("*").alias("payment_count"),
-        F.percentile_approx(F.col("amount").cast("double"), levels, RANK_ACCURACY).alias("quantiles"),
+        F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE).alias("pennies"),
         F.max("amount").alias("max_amount"),
     )
-
-    def as_money(quantile: Column) -> Column:
-        """The sketch works in doubles, which lose the last digits of the very largest amounts."""
-        largest = F.col("max_amount")
-        return F.when(quantile < largest.cast("double"), quantile.cast(MONEY)).otherwise(largest)
-
-    quantiles = [as_money(F.col("quantiles")[position]).alias(name) for position, name in enumerate(PAYMENT_QUANTILES)]
+    quantiles = [
+        (F.kll_sketch_get_quantile_bigint("pennies", F.lit(level)).cast("decimal(18)") / 100).cast(MONEY).alias(name)
+        for name, level in PAYMENT_QUANTILES.items()
+    ]
     return sketched.select("rating_group", "accident_year", "payment_count", *quantiles, "max_amount")
 
 

@@ -15,7 +15,7 @@ from lossdev.functions.bisection import bisect, sum_over
 from lossdev.operators.relational import rows_of
 from lossdev.operators.reserving import PRICING_COLUMNS, inflated, unpaid
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.vocabulary import BASE, EXTENSION, PORTFOLIO
+from lossdev.vocabulary import ASSUMED_STRESS, BASE, BREAKEVEN, EXTENSION, PORTFOLIO
 
 # Where breakevens are looked for. 21 halvings narrow either range to under a millionth.
 SHOCK_RANGE = (0.0, 2.0)
@@ -26,9 +26,6 @@ ALREADY_EXHAUSTED = "already_exhausted"
 UNREACHABLE = "unreachable"
 SOLVED = "solved"
 
-ASSUMED_STRESS = "Assumed stress"
-BREAKEVEN = "Breakeven"
-
 COVER = [*PORTFOLIO, "booked_method"]
 PRICE_TERMS = ["adc_attachment_pct", "adc_exhaustion_pct", "adc_rate_on_line"]
 LAYER_COLUMNS = ["booked_reserve", "attachment", "exhaustion", "adc_limit", "premium"]

@@ -51,11 +51,22 @@ def development_factors(cohorts: DataFrame, settings: Settings = DEFAULTS) -> Da
     return factors.select(*GROUP, rows_of(*per_age))
 
 
-def with_cdf(cohorts: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
-    """Add each cohort's ``cdf``: its group's factor from the cohort's latest age to the final one."""
-    group = Window.partitionBy(*by, *GROUP)
+def group_ldfs(settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> Column:
+    """The age-to-age factors of a cohort's group, as an array by age."""
+    return _ldfs(lambda paid: F.sum(paid).over(Window.partitionBy(*by, *GROUP)), settings)
+
+
+def with_cdf(
+    cohorts: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), spare_ldfs: str | None = None
+) -> DataFrame:
+    """Add each cohort's ``cdf``: its group's factor from the cohort's latest age to the final one.
+
+    Args:
+        spare_ldfs: A column of :func:`group_ldfs` that stand in for those which the group's own cohorts cannot give.
+    """
+    own = group_ldfs(settings, by)
     return (
-        cohorts.withColumn("ldfs", _ldfs(lambda paid: F.sum(paid).over(group), settings))
+        cohorts.withColumn("ldfs", F.zip_with(own, spare_ldfs, F.nvl) if spare_ldfs else own)
         .withColumn("cdf", at_age(F.array(*_cdfs(settings)), F.col("latest_dev_age_months")))
         .drop("ldfs")
     )

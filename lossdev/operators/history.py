@@ -73,6 +73,26 @@ def promoted_run(registry: DataFrame) -> Run:
     return Run(*found[0]) if found else Run()
 
 
+def promoted_run_status(registry: DataFrame, **figures: DataFrame) -> DataFrame:
+    """The promoted run's entry, and how many portfolios it has in each table of ``figures`` and in only some."""
+    run = promoted_run(registry)
+    marks = union_all(
+        rows.filter(run.owns_row()).select("run_id", *PORTFOLIO, F.lit(True).alias(name))
+        for name, rows in figures.items()
+    )
+    counts = {name: F.count_if(name) for name in figures}
+    counts["incomplete_portfolios"] = F.count_if(~F.least(F.lit(True), *figures))
+    portfolios = (
+        marks.groupBy("run_id", *PORTFOLIO)
+        .agg(*[(F.count(name) > 0).alias(name) for name in figures])
+        .groupBy("run_id")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    promotions = registry.filter("is_promoted").select(F.count("*")).scalar()
+    entry = promoted_runs(registry).drop("is_promoted").withColumn("promoted_runs", promotions)
+    return entry.join(portfolios, "run_id", "left").fillna(0, list(counts))
+
+
 def recorded_reserve() -> Column:
     return F.col("ultimate") - F.col("paid_to_date")
 

@@ -193,7 +193,7 @@ def duplicate_groups(staged: DataFrame) -> DataFrame:
     """One row per repeated entry, with the ids of all its copies in order.
 
     The ids are sorted and listed in pieces of bounded length, and a group's last task only joins the pieces. Where
-    a group's ids would not fit in one text value, take its rows from :func:`number_copies` instead.
+    a group's ids would not fit in one text value, take :func:`duplicate_members` instead.
     """
 
     def listed(order: str, ids: str) -> Column:
@@ -211,6 +211,13 @@ def duplicate_groups(staged: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_members(staged: DataFrame) -> DataFrame:
+    """Every copy of each repeated entry with its ``copy_no`` from 1. No task gets all of an entry with very many."""
+    copies = number_copies(staged, HotSpots.measure(staged)).filter("has_copies")
+    named = copies.select(*ENTRY, F.col("dedup_rank").alias("copy_no"), "transaction_id")
+    return named.withColumnRenamed("amount_raw", "amount")
+
+
 def _merge_crowded(rows: DataFrame, hot: HotSpots, aggregates: list[Column]) -> DataFrame:
     """Leave one row of each crowded entry. Its copies are merged before a shuffle, at one row per task."""
     if not hot.entries.lanes:

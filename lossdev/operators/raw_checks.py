@@ -3,7 +3,7 @@
 The checks only report. They see the data as it arrived, before any repair, and change nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import holds, ratio
@@ -109,6 +109,12 @@ def score(found: DataFrame, issue_log: DataFrame) -> DataFrame:
     )
 
 
+def violates_dates(settings: Settings = DEFAULTS) -> Column:
+    """True for a ledger row that ``has_header`` and is dated after the valuation or before the raw report date."""
+    day = F.col("transaction_date")
+    return holds(F.col("has_header") & ((day > settings.valuation_date) | (day < F.col("report_date"))))
+
+
 def _catalogue(spark: SparkSession) -> DataFrame:
     rows = [{"check_name": name, "table_name": table, "issue_type": issue} for name, (table, issue) in CHECKS.items()]
     return table_of(spark, *rows)
@@ -136,13 +142,12 @@ def _ledger_findings(staged: DataFrame, headers: DataFrame, settings: Settings)
     claims = headers.select("claim_id", *GROUP, "report_date")
     baselines = outliers.payment_baselines(staged, claims, hot.claims)
     known = outliers.with_baselines(claims, baselines).withColumn("has_header", F.lit(True))
-    day, has_header = F.col("transaction_date"), holds(F.col("has_header"))
     row_checks = {
         "transaction_type_valid_set": checks.outside_set("transaction_type", [PAYMENT, ESTIMATE]),
         "amount_is_numeric": F.col("amount_raw").isNotNull() & checks.is_missing("amount_numeric"),
-        "no_orphan_claim_id": ~has_header,
+        "no_orphan_claim_id": ~holds(F.col("has_header")),
         "payment_amount_positive": is_payment() & checks.outside_range("amount_numeric", above=0),
-        "no_date_violations": has_header & ((day > settings.valuation_date) | (day < F.col("report_date"))),
+        "no_date_violations": violates_dates(settings),
         "no_duplicate_transactions": F.col("has_copies"),
         "payment_log_zscore_bounded": outliers.is_scored() & outliers.is_outlier(outliers.log_z(), settings),
     }

@@ -8,12 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.operators import checks
+from lossdev.operators import checks, ledger, raw_checks
+from lossdev.operators.checks import RowCount
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import look_up
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.tables import Source
 from lossdev.vocabulary import (
     CELL,
+    CLAIM,
     CLOSED,
     COHORT,
     ESTIMATE,
@@ -37,6 +40,7 @@ ASSUMPTION_KEYS = {
     "assumptions_global": ["parameter"],
     "claims_handlers": ["handler_id"],
 }
+DIMENSION_KEYS = {"dim_rating_group": ["rating_group"], "dim_development_age": ["dev_age_months"]}
 
 
 def not_null(column: str) -> RowTest:
@@ -127,11 +131,10 @@ def warehouse_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def assumption_key_tests(source: Source) -> DataFrame:
-    """That the keys of the assumption and staff tables are filled and unique. Joins on them rely on it."""
-    return _verdicts(
-        *[table_tests(source, name, *map(not_null, key), unique={"key": key}) for name, key in ASSUMPTION_KEYS.items()]
-    )
+def key_tests(source: Source, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """That the keys of some tables are filled and unique. Joins on them rely on it."""
+    tests = [table_tests(source, name, *map(not_null, key), unique={"key": key}) for name, key in keys.items()]
+    return _verdicts(*tests)
 
 
 def assumption_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -144,7 +147,7 @@ def assumption_tests(source: Source, settings: Settings = DEFAULTS) -> DataFrame
         (len(GLOBAL_PARAMETERS) - F.count_distinct(F.when(is_set, F.col("parameter")))).alias("failures"),
     )
     return _verdicts(
-        assumption_key_tests(source),
+        key_tests(source, ASSUMPTION_KEYS),
         unset,
         table_tests(
             source,
@@ -177,6 +180,31 @@ def cover_tests(source: Source) -> DataFrame:
     )
 
 
+def table_audit(source: Source, exceptions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Eleven bounded row counts on the raw ledger, the exception mart and the run history."""
+
+    def none(check_name: str, target: str, counted: Column) -> RowCount:
+        return RowCount(check_name, target, counted, 0, 0)
+
+    def filled(table: str, *columns: str) -> list[RowCount]:
+        return [none("not_null", f"{table}.{column}", checks.is_missing(column)) for column in columns]
+
+    staged = ledger.parse_amounts(source("claims_transactions"))
+    headers = source("claims_header").select(*CLAIM, "report_date", F.lit(True).alias("has_header")).distinct()
+    one_promoted = RowCount("at_most_one_promoted", "reserving_runs", F.col("is_promoted"), max_rows=1)
+    dates = none("no_date_violations", "claims_transactions", raw_checks.violates_dates(settings))
+    duplicates = none("no_duplicate_transactions", "duplicate_groups", F.lit(True))
+    audits = [
+        (exceptions, *filled("fct_data_quality_exceptions", "source_table", "rule_name")),
+        (source("reserving_runs"), *filled("reserving_runs", "run_id", "invocation_id", "is_promoted"), one_promoted),
+        (source("parameter_history"), *filled("parameter_history", "run_id", "parameter_name")),
+        (source("reserve_history"), *filled("reserve_history", "run_id")),
+        (look_up(staged, headers, CLAIM, "left"), dates),
+        (checks.repeated_keys(staged, ledger.ENTRY), duplicates),
+    ]
+    return union_all(checks.count_within_bounds(*audit) for audit in audits)
+
+
 def _own(*columns: str) -> dict[str, list[str]]:
     return {column: [column] for column in columns}
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.book import Book
-from lossdev.operators import history, reserving, trend
+from lossdev.jobs import quality
+from lossdev.operators import history, reserving, stored_covers, trend
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.store import Store
 from lossdev.vocabulary import PORTFOLIO
 
 
@@ -16,10 +18,15 @@ def log_run_parameters(spark: SparkSession, folder: str, settings: Settings = DE
     return history.run_parameters(*assumptions, trend.severity_trend(book.trended))
 
 
-def run_test_results(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each run tested for missing figures, bad values, repeated keys and a second promotion."""
-    tables = map(Book.open(spark, folder, settings).table, ["reserving_runs", "parameter_history", "reserve_history"])
-    return history.audit_runs(*tables, settings).select(
+def run_test_results(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_root: str | None = None
+) -> DataFrame:
+    """Each run tested for missing figures, bad values, repeated keys and a second promotion.
+
+    The whole audit, with every count that can fail a run, is kept in the store's quality area.
+    """
+    source = Book.open(spark, folder, settings).table
+    return quality.check_history(Store.at(spark, store_root), source, settings).select(
         "run_id",
         "is_registered",
         "result_rows",
@@ -31,6 +38,23 @@ def run_test_results(spark: SparkSession, folder: str, settings: Settings = DEFA
     )
 
 
+def cover_test_results(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run's stored cover valuations tested for null, repeated, unknown, dangling and missing values."""
+    tables = map(Book.open(spark, folder, settings).table, ["reserving_runs", "cover_history", "reserve_history"])
+    return stored_covers.audit_covers(*tables)
+
+
+def promoted_run_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which run the reports show, with its label and timestamp, and whether every history table has its rows."""
+    source = Book.open(spark, folder, settings).table
+    return history.promoted_run_status(
+        source("reserving_runs"),
+        result_portfolios=source("reserve_history"),
+        parameter_portfolios=source("parameter_history"),
+        cover_portfolios=source("cover_history"),
+    )
+
+
 def run_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ultimate and reserve of every registered run, for browsing the runs before one is promoted."""
     book = Book.open(spark, folder, settings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossdev.book import Book
 from lossdev.jobs import warehouse
-from lossdev.operators import claims, ledger
+from lossdev.operators import claims, ledger, statement_of_account
 from lossdev.operators.durations import SETTLED, STILL_OPEN
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import stored_tables
@@ -31,6 +31,13 @@ def claim_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     return Book.open(spark, folder, settings).claim_fact
 
 
+def claim_statement(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every claim's valid payments and estimates in order, with the paid total and case reserve after each."""
+    book = Book.open(spark, folder, settings)
+    entries = book.valid.select("portfolio_id", *ledger.MOVEMENT_COLUMNS)
+    return statement_of_account.claim_statement(entries, book.hot_spots.claims)
+
+
 def premium_rate_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Premium and rate changes lined up and repaired, with the cumulative rate index."""
     return Book.open(spark, folder, settings).premium_rates

@@ -1,15 +1,17 @@
 """Queries behind the reports."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossdev.book import Book
 from lossdev.jobs import dashboard, warehouse
-from lossdev.operators import claim_reports, claims, durations, ledger, run_reports
+from lossdev.operators import claim_reports, claims, durations, ledger, run_reports, slices, stored_covers
 from lossdev.settings import DEFAULTS, Settings
-from lossdev.sources.layout import stored_tables
+from lossdev.sources.layout import loaded_dimensions, stored_tables
 from lossdev.sources.scratch import materialise
 from lossdev.sources.store import Store
-from lossdev.vocabulary import BORNHUETTER_FERGUSON
+from lossdev.vocabulary import BORNHUETTER_FERGUSON, GROUP
 
 
 def dashboard_refresh(
@@ -57,9 +59,15 @@ def cover_summary(
     return run_reports.cover_summary(book.recorded_covers, book.promoted, method)
 
 
+def stored_cover_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The promoted run's covers as it stored them, and whether the stress falls below, inside or past each."""
+    book = Book.open(spark, folder, settings)
+    return stored_covers.cover_report(book.table("cover_history"), book.promoted)
+
+
 def claim_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Claim count, average cost, closure rate and handling times, per cohort, group and portfolio."""
-    book = Book.open(spark, folder, settings)
+    book = Book.open(spark, folder, settings).cleaned_once()
     return claim_reports.claim_kpis(book.claims, book.payments, settings)
 
 
@@ -70,7 +78,7 @@ def open_claim_aging(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def handler_workload(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Claims and money per handler, ranked from the busiest in each portfolio."""
-    book = Book.open(spark, folder, settings)
+    book = Book.open(spark, folder, settings).cleaned_once()
     assigned = claims.with_totals(book.with_handlers(book.claims), book.payments, with_case_reserve=False)
     return claim_reports.handler_workload(assigned, book.table("claims_handlers"))
 
@@ -92,7 +100,34 @@ def largest_claims(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def star_slice(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Claims and payments of the whole book by rating group, maturity and calendar month, quarter and year."""
     book = Book.open(spark, folder, settings)
-    return claim_reports.star_slice(book.dated_claims, book.payments, settings=settings)
+    return slices.star_slice(book.dated_claims, book.payments, settings=settings)
+
+
+def handler_payments(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    by: Sequence[str] = (*GROUP, "handler_id", "handler_name"),
+    where: str = "true",
+) -> DataFrame:
+    """Payments per calendar period by the handler of their claim, or ``by`` and ``where`` any of its attributes."""
+    book = Book.open(spark, folder, settings).cleaned_once()
+    sliced = slices.payment_slice(book.payments, book.with_handlers(book.claims), by, where)
+    keys = [name for name in [*by, "grain", *slices.CALENDAR] if name != "handler_name"]
+    return sliced.select(*keys, *sliced.drop(*keys).columns)
+
+
+def reserve_slice(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    grains: Mapping[str, Sequence[str]] = slices.RESERVE_GRAINS,
+    where: str = "true",
+) -> DataFrame:
+    """The whole book's stored reserves by run, group, maturity and age. In a store with dimensions, by label too."""
+    source, groups = Book.open(spark, folder, settings).table, loaded_dimensions(Store(spark, folder))
+    tables = source("reserve_history"), source("reserving_runs")
+    return slices.reserve_slice(*tables, grains, where, groups.get("dim_rating_group"), settings)
 
 
 def duration_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lossdev.book import Book
 from lossdev.jobs.quality import report
 from lossdev.operators import bootstrap, cover, development, premium, reserving, stress, trend
+from lossdev.operators.roll_forward import roll_forward
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import label_tables
-from lossdev.sources.scratch import materialise
+from lossdev.sources.scratch import materialise, temporary_copy
 from lossdev.sources.store import Store
 from lossdev.vocabulary import ASSUMED, COHORT, ESTIMATED, GROUP
 
@@ -18,7 +19,7 @@ def reserve_results(
 ) -> DataFrame:
     """Ultimates, reserves and ratios of every reserved cohort, by three methods in the base and stress scenarios.
 
-    Groups that cannot be projected keep their rows, with nulls, and are named in the log and the store.
+    Groups that cannot be projected keep their rows, with nulls, and are named in a stored table that is logged.
     """
     book = Book.open(spark, folder, settings)
     projected = book.using(priced=materialise(book.priced.drop("paid_by_age"))).projected
@@ -26,6 +27,12 @@ def reserve_results(
     return reserving.reserve_results(projected)
 
 
+def reserve_roll_forward(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The base reserve's move since the year-end before, split into payments, the new year and older years' change."""
+    book = Book.open(spark, folder, settings)
+    return roll_forward(book.a_year_earlier().projected, book.projected, settings.latest_year)
+
+
 def projection_gaps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups that cannot be projected in full, and the inputs that they lack."""
     return reserving.projection_gaps(Book.open(spark, folder, settings).projected)
@@ -103,9 +110,10 @@ def bootstrap_reserve_range(
 ) -> DataFrame:
     """The spread of each portfolio's reserve when its claims are resampled, and the chance that the cover pays."""
     book = Book.open(spark, folder, settings)
-    claims = materialise(bootstrap.claim_development(book.claim_cohorts, book.payments, settings))
-    cohorts = bootstrap.resampled_cohorts(claims, replicates, seed, settings)
-    return bootstrap.reserve_range(bootstrap.replicate_reserves(cohorts, book.basis, book.on_level, settings))
+    with temporary_copy(spark, bootstrap.claim_development(book.claim_cohorts, book.payments, settings)) as claims:
+        cohorts = materialise(bootstrap.resampled_cohorts(claims, replicates, seed, settings))
+    reserves = bootstrap.replicate_reserves(cohorts, replicates, book.basis, book.on_level, settings)
+    return bootstrap.reserve_range(reserves)
 
 
 def cover_valuation(
@@ -113,7 +121,7 @@ def cover_valuation(
 ) -> DataFrame:
     """Each portfolio's cover by booking method, at the assumed stress and at the inflation that exhausts it.
 
-    Covers that are left unvalued or have no breakeven are named in the log and the store.
+    Covers that are left unvalued or have no breakeven are named in a stored table that is logged.
     """
     covers = materialise(Book.open(spark, folder, settings).covers)
     report(Store.at(spark, store_root), "cover_gaps", cover.cover_gaps(covers))

@@ -31,6 +31,17 @@ def duplicate_groups(spark: SparkSession, folder: str, settings: Settings = DEFA
     return ledger.duplicate_groups(Book.open(spark, folder, settings).staged)
 
 
+def duplicate_members(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same sets with one row per member, which suits sets of any size."""
+    return ledger.duplicate_members(Book.open(spark, folder, settings).staged)
+
+
+def audit_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Row counts against bounds, and required fields, across the raw ledger, the exception mart and the run history."""
+    book = Book.open(spark, folder, settings)
+    return warehouse_tests.table_audit(book.table, book.exceptions, settings)
+
+
 def warehouse_test_results(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_root: str | None = None
 ) -> DataFrame:

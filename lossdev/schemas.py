@@ -27,6 +27,11 @@ ASSUMPTIONS = {
     ),
 }
 
+DIMENSIONS = {
+    "dim_rating_group": "rating_group string, label string",
+    "dim_development_age": "dev_age_months int, sequence_order int",
+}
+
 LABELS = {
     "claim_outcomes": (
         f"claim_id string, portfolio_id bigint, rating_group string, accident_year int, true_ultimate {MONEY}"
@@ -73,7 +78,7 @@ JUDGED = {
     ),
 }
 
-# Runs imported from elsewhere may lack the last four columns of reserve_history; they read as null.
+# Runs imported from elsewhere may lack the last five columns of reserve_history; they read as null.
 HISTORY = {
     "reserving_runs": (
         "run_id string, invocation_id string, trend_source string, run_timestamp timestamp, label string, "
@@ -83,7 +88,7 @@ HISTORY = {
     "reserve_history": (
         "run_id string, portfolio_id bigint, rating_group string, accident_year int, method string, scenario string, "
         "paid_to_date double, ultimate double, reserve double, loss_ratio double, expense_ratio double, "
-        "combined_ratio double"
+        f"combined_ratio double, exact_paid_to_date {MONEY_TOTAL}"
     ),
     "cover_history": (
         "run_id string, portfolio_id bigint, booked_method string, scenario string, inflation_shock double, "
@@ -92,7 +97,7 @@ HISTORY = {
     ),
 }
 
-SCHEMAS = {**EXTRACT, **ASSUMPTIONS, **LABELS, **MARTS, **QUARANTINE, **JUDGED, **HISTORY}
+SCHEMAS = {**EXTRACT, **ASSUMPTIONS, **DIMENSIONS, **LABELS, **MARTS, **QUARANTINE, **JUDGED, **HISTORY}
 
 
 def columns_of(table: str) -> list[str]:

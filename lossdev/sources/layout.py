@@ -20,6 +20,7 @@ ANSWER_KEY = "answer_key"
 # Areas that are released as a whole.
 MARTS = "marts"
 REPORT = "report"
+DIMENSIONS = "dimensions"
 
 # The stored ledger and its two partitions.
 JUDGED_LEDGER = "judged_transactions"
@@ -59,6 +60,14 @@ def stored_tables(store: Store, inputs: Source | None = None) -> Source:
     return read
 
 
+def loaded_dimensions(store: Store) -> dict[str, DataFrame]:
+    """The rating group and development age dimensions by name; neither if they have never been loaded."""
+    if not store.has_release(DIMENSIONS):
+        return {}
+    release = store.release(DIMENSIONS)
+    return {table: release.read(table) for table in schemas.DIMENSIONS}
+
+
 def valuation_mark(settings: Settings) -> str:
     """The name of the file by which a release of the marts says what calendar it was built for."""
     return f"_valued_{settings.valuation_date}_from_{settings.first_year}_to_age_{settings.final_age_months}"

@@ -27,6 +27,9 @@ METHODS = (CHAIN_LADDER, EXPECTED_CLAIMS, BORNHUETTER_FERGUSON)
 BASE = "Base"
 EXTENSION = "Extension"
 SCENARIOS = (BASE, EXTENSION)
+ASSUMED_STRESS = "Assumed stress"
+BREAKEVEN = "Breakeven"
+COVER_SCENARIOS = (ASSUMED_STRESS, BREAKEVEN)
 ASSUMED = "Assumed"
 ESTIMATED = "Estimated"
 TREND_SOURCES = (ASSUMED, ESTIMATED)

@@ -47,6 +47,7 @@ def odd_tables() -> dict[str, list[dict]]:
             {**row, "audited_on": date(2024, 6, 1), "issue_type": random.choice(["none", "decimal_point_error"])}
             for row in random.sample(ledger, 80)
         ],
+        "cover_history": _covers(random),
     }
 
 
@@ -134,3 +135,15 @@ def _history(random: Random) -> dict[str, list[dict]]:
             if random.random() >= gaps:
                 results.append({**key, "paid_to_date": 1000.0, "ultimate": ultimate})
     return {"reserving_runs": registry, "parameter_history": parameters, "reserve_history": results}
+
+
+def _covers(random: Random) -> list[dict]:
+    keys = product([*RUNS, "run_2_estimated ", None], [1, 2, 3, 8], [*METHODS, "chainladder", None])
+    rows = []
+    for (run, portfolio, method), scenario in product(keys, ["Assumed stress", "Breakeven", "Base", None]):
+        key = {"run_id": run, "portfolio_id": portfolio, "booked_method": method, "scenario": scenario}
+        for _ in range(random.choice([0, 1, 1, 1, 2])):
+            figures = {"stressed_reserve": random.choice([None, 100.0, 120.0, 150.0]), "attachment": 100.0}
+            figures |= {"exhaustion": 150.0, "adc_limit": random.choice([50.0] * 9 + [None])}
+            rows += [{**key, **figures, "inflation_shock": random.random()}] * random.choice([1, 1, 2])
+    return rows

@@ -15,7 +15,7 @@ from lossdev.plans import reporting
 from lossdev.plans.reserving import bootstrap_reserve_range
 from lossdev.plans.statements import statement
 from lossdev.sources.scratch import materialise
-from tests.builders import frame
+from tests.builders import assumptions, book_wide, frame, header, payment, series, write_tables
 from tests.support import as_dicts, column, data_folder, keyed, sql_rows
 
 COUNTS = "portfolio_id bigint, rating_group string, measure string, days int, claims bigint"
@@ -85,11 +85,38 @@ def test_a_replicate_equals_reserving_a_book_with_its_claims_repeated(odd_book):
     totals = reserving.portfolio_totals(resampled.projected).filter("scenario = 'Base'")
     expected = column(totals, "reserve", "portfolio_id", "method")
     cohorts = bootstrap.resampled_cohorts(bootstrap.claim_development(claims, payments), replicate, seed)
-    reserves = bootstrap.replicate_reserves(cohorts, odd_book.basis, odd_book.on_level)
+    reserves = bootstrap.replicate_reserves(cohorts, replicate, odd_book.basis, odd_book.on_level)
     found = column(reserves.filter(F.col("replicate") == replicate), "reserve", "portfolio_id", "method")
+    # This replicate of portfolio 4 lacks a factor, which it takes from the book.
+    assert expected.pop((4, "ChainLadder")) is None and found.pop((4, "ChainLadder")) > 0
     assert any(expected.values()) and found == pytest.approx(expected)
 
 
+def test_a_thin_portfolio_keeps_all_its_replicates_and_one_without_a_reserve_has_none(spark, tmp_path):
+    # In portfolio 1 a single old claim carries every factor. Portfolio 2 has no old claim at all.
+    claims = {"old": (1, "2020-01-01"), "new": (1, "2025-01-01"), "lone": (2, "2025-01-01")}
+    tables = {
+        "claims_header": [header(claim, day, day, portfolio=portfolio) for claim, (portfolio, day) in claims.items()],
+        "claims_transactions": [
+            *[payment(claim, claim, day, "100") for claim, (_, day) in claims.items()],
+            payment("later", "old", "2021-01-01", "50"),
+        ],
+        "earned_premium": series("earned_premium_000", {2020: "1", 2025: "1"}),
+        "rate_changes": series("rate_change", {2020: "0", 2025: "0"}),
+        "assumptions_by_group": [assumptions(), assumptions(portfolio=2)],
+        "assumptions_global": book_wide(),
+    }
+    ranges = keyed(bootstrap_reserve_range(spark, write_tables(tmp_path, tables)), "portfolio_id", "method")
+    assert {(row["portfolio_id"], row["replicates"], row["p50"] is None) for row in ranges.values()} == {
+        (1, 200, False),
+        (2, 0, True),
+    }
+    # The factor is always 1.5, so a replicate's reserve is 50 for each time that it draws the new claim.
+    chain_ladder = ranges[1, "ChainLadder"]
+    assert (chain_ladder["booked_reserve"], chain_ladder["p05"], chain_ladder["p50"]) == (50, 0, 50)
+    assert (chain_ladder["mean_reserve"], chain_ladder["std_error"]) == pytest.approx((50, 50), rel=0.2)
+
+
 def test_the_reserve_range_lies_around_the_booked_reserve(spark):
     folder = data_folder("sf0.001")
     totals = reserving.portfolio_totals(Book.open(spark, folder).projected).filter("scenario = 'Base'")

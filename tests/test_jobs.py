@@ -1,17 +1,32 @@
 """The batch jobs, including what they leave behind when they are stopped halfway."""
 
 from datetime import date
+from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lossdev import Book, Store, cli, schemas
-from lossdev.jobs import close, landing, merge, retention, runs
+from lossdev.functions.arithmetic import complete_sum
+from lossdev.jobs import close, dashboard, landing, merge, retention, runs
 from lossdev.plans.statements import statement
-from lossdev.sources.layout import ASSUMPTIONS, LANDING, QUALITY, label_tables, stored_tables
+from lossdev.sources.layout import ASSUMPTIONS, LANDING, QUALITY, REPORT, label_tables, stored_tables
 from lossdev.sources.scratch import materialise
-from tests.builders import assumptions, header, moment, payment
-from tests.support import as_dicts, assert_same_rows, column, keyed, sql_rows, stopped_at
+from tests.builders import (
+    arrow_table,
+    assumptions,
+    book_wide,
+    header,
+    many_headers,
+    moment,
+    payment,
+    person,
+    write_tables,
+)
+from tests.support import as_dicts, assert_same_rows, column, keyed, shuffled_rows, sql_rows, stopped_at
 
 CLOCK = moment("2026-02-03 04:05:06")
 CLAIM_TABLES = ("claims_header", "claims_transactions")
@@ -45,10 +60,45 @@ def test_a_restarted_close_stores_one_unpromoted_run_with_the_right_totals(close
 
 def test_a_close_keeps_the_results_of_its_checks(closed):
     quality = closed[0].area(QUALITY)
-    expected = {"raw_checks": 15, "warehouse_tests": 30, "run_tests": 1, "cover_tests": 6}
+    expected = {"raw_checks": 15, "warehouse_tests": 30, "run_tests": 1, "cover_tests": 6, "cover_tests_by_run": 1}
     assert {table: quality.read(table).count() for table in expected} == expected
 
 
+def test_a_close_is_exact_sets_bad_staff_aside_and_refuses_other_files_under_its_label(store, make_book, tmp_path):
+    def files(name: str, amount: str) -> str:
+        book = make_book(
+            claims_header=[header("C")],
+            claims_transactions=[payment("T", "C", "2020-01-01", amount)],
+            assumptions_by_group=[assumptions()] * 2,
+            assumptions_global=book_wide(),
+            claims_handlers=[person("H1"), person("H1", group="B"), person("H2")],
+        )
+        landing.export_csv(store.spark, book.table, [*schemas.EXTRACT, *schemas.ASSUMPTIONS], f"{tmp_path}/{name}")
+        return f"{tmp_path}/{name}"
+
+    run_close, amount = partial(close.year_end_close, store, valuation_date=date(2025, 12, 31)), "3469135780246914.57"
+    with stopped_at("claims_header"):
+        run_close(files("abandoned", "1.01"))
+    assert {row.paid_to_date for row in run_close(files("final", amount)).collect()} == {Decimal(amount)}
+    quality, stored = store.area(QUALITY), stored_tables(store)
+    failed = column(quality.read("assumption_tests").filter("NOT passed"), "failures", "target")
+    assert failed == {"assumptions_by_group.key": 1, "claims_handlers.key": 1}
+    assert [row.handler_id for row in quality.read("claims_handlers_set_aside").collect()] == ["H1", "H1"]
+    with pytest.raises(ValueError, match="other inputs"):
+        run_close(f"{tmp_path}/abandoned")
+    assert column(stored("fct_claim"), "cumulative_paid", "handler_id") == {"H2": Decimal(amount)}
+
+
+def test_the_landing_profile_and_the_assumption_sheet_describe_what_was_loaded(closed, odd_book):
+    profile = keyed(landing.landing_profile(closed[0]), "table_name", "column_name")["claims_header", "rating_group"]
+    groups = [row.rating_group for row in odd_book.table("claims_header").collect()]
+    filled = [group for group in groups if group is not None]
+    assert list(profile.values())[2:] == [len(groups), groups.count(None), len(set(filled)), len("".join(filled))]
+    sheet = keyed(landing.assumption_sheet(stored_tables(closed[0])), "portfolio_id", "rating_group")
+    assert [sheet[key]["handler_count"] for key in [(1, "A"), (1, "B"), (2, "B")]] == [3, 1, 0]
+    assert (len(sheet), sheet[3, "A"]["plan_loss_ratio"], sheet[3, "A"]["cred_full"]) == (8, None, 40)
+
+
 @pytest.mark.parametrize("table", schemas.EXTRACT)
 def test_an_extract_lands_as_it_arrived_even_when_loaded_twice(closed, odd_book, table):
     landed, sent = closed[0].area(LANDING).read_as_written(table), odd_book.table(table)
@@ -69,6 +119,22 @@ def test_the_command_line_promotes_publishes_and_queries_a_store(spark, closed,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/chain_ladder"), sql_rows(statement("chain_ladder"), odd_folder))
 
 
+def test_dimensions_are_loaded_tested_and_published_with_the_calendar(closed, odd_book, odd_folder, tmp_path):
+    store = closed[0]
+    (tmp_path / "dim_rating_group.csv").write_text('rating_group,label\nA," Vans, ""light"" "\nZ,""\n,nameless\n')
+    (tmp_path / "dim_development_age.csv").write_text("dev_age_months,sequence_order\n12,1\n12,1\n")
+    assert cli.main(["load-dimensions", store.folder.path, str(tmp_path)]) == 0
+    failed = column(store.area(QUALITY).read("dimension_tests").filter("NOT passed"), "test_name", "target")
+    assert failed == {"dim_rating_group.rating_group": "not_null", "dim_development_age.key": "unique"}
+    usage = keyed(landing.dimension_usage(store, odd_book), "member")
+    assert [usage[member]["label"] for member in "AZB"] == [' Vans, "light" ', "", None]
+    assert {member for member, row in usage.items() if row["is_loaded"]} == {"A", "Z", None, "12"}
+    assert sum(row["transaction_rows"] for row in usage.values()) == odd_book.valid.count()
+    dashboard.publish_report(store, stored_tables(store))
+    assert set(keyed(store.release(REPORT).read("dim_rating_group"), "rating_group")) == {"A", "Z", None}
+    assert_same_rows(store.release(REPORT).read("dim_date"), sql_rows(statement("date_dim"), odd_folder))
+
+
 def test_the_command_line_refuses_missing_files_and_marts_of_another_date(closed, tmp_path, caplog):
     root = closed[0].folder.path
     assert cli.main(["land", root, f"{tmp_path}/nowhere"]) == 1
@@ -95,6 +161,8 @@ def test_labels_come_back_from_the_answer_key(spark, store, csv_folder, odd_book
     landing.load_answer_key(store, csv_folder)
     for table in schemas.LABELS:
         assert_same_rows(label_tables(spark, store.folder.path)(table), odd_book.table(table))
+    listed = landing.answer_key(store).groupBy("table_name").agg(F.count("issue_type"), F.count("true_ultimate"))
+    assert sorted(map(tuple, listed.collect())) == [("claims_header", 0, 59), ("claims_transactions", 80, 0)]
 
 
 def test_assumptions_with_a_repeated_key_are_not_loaded(spark, store, make_book, tmp_path):
@@ -105,17 +173,24 @@ def test_assumptions_with_a_repeated_key_are_not_loaded(spark, store, make_book,
     assert not store.area(ASSUMPTIONS).folder.exists()
 
 
-def test_a_call_adds_its_runs_once_and_logs_the_trend_that_it_used(store, odd_book):
+def test_a_call_adds_its_runs_once_and_logs_the_trend_that_it_used(store, odd_book, odd_folder):
     runs.import_history(store, odd_book.table)
     stored, book = stored_tables(store), odd_book.using(context=materialise(odd_book.context))
     earlier = keyed(runs.registry_with_sizes(stored), "run_id")
-    ids = runs.record_runs(store, book, "BOTH", trend_value=0.02, now=CLOCK)
+    ids = runs.record_runs(store, book, "BOTH", trend_value=0.06, now=CLOCK)
     once = keyed(runs.registry_with_sizes(stored), "run_id")
     assert ids == ["run_20260203_040506_assumed", "run_20260203_040506_estimated"]
     assert {once[run]["invocation_id"] for run in ids} == {"inv_20260203_040506"}
     assert {run: row for run, row in once.items() if run not in ids} == earlier
     trends = stored("parameter_history").filter("parameter_name = 'loss_trend' AND portfolio_id = 1")
-    assert [column(trends, "value", "run_id")[run] for run in ids] == [0.02, 0.1]
+    assert [column(trends, "value", "run_id")[run] for run in ids] == [0.06, 0.1]
+    variants = as_dicts(sql_rows(statement("trend_variants"), odd_folder))
+    key = "portfolio_id", "rating_group", "method"
+    for run, variant in zip(ids, ("Override", "Estimated")):
+        results = stored("reserve_history").filter((F.col("run_id") == run) & (F.col("scenario") == "Base"))
+        reserves = column(results.groupBy(*key).agg(complete_sum("reserve").alias("reserve")), "reserve", *key)
+        expected = [row for row in variants if (row["variant"], row["scenario"]) == (variant, "Base")]
+        assert reserves == pytest.approx(column(expected, "reserve", *key))
     runs.record_runs(store, book, "both", now=CLOCK)
     assert keyed(runs.registry_with_sizes(stored), "run_id") == once
 
@@ -130,6 +205,7 @@ def test_only_a_complete_run_can_become_the_promoted_one(store, odd_book):
         return set(keyed(stored_tables(store)(runs.REGISTRY).filter("is_promoted"), "run_id"))
 
     runs.import_history(store, odd_book.table)
+    assert runs.latest_complete_run(stored_tables(store)) == "run_2_estimated"
     for incomplete in ("run_0_unregistered", "run_3_assumed"):
         with pytest.raises(LookupError):
             runs.promote_run(store, incomplete)
@@ -152,7 +228,41 @@ def test_a_merge_gives_what_a_rebuild_would_and_can_be_repeated(store, odd_book,
         assert_same_rows(merged, sql_rows(statement("claim_fact"), odd_folder))
 
 
-def test_a_purge_that_was_stopped_is_finished_by_the_next(store, make_book):
+def test_a_new_header_that_moves_the_median_restates_an_old_claim_even_after_a_stop(store, make_book):
+    old = [header("undated", reported=None), header("prompt", reported="2020-01-03")]
+    ledger, slow = [payment("T", "undated", "2020-01-05", "7")], header("slow", reported="2020-01-21")
+    merge.store_claims(store, make_book(claims_header=old, claims_transactions=ledger).table)
+    assert column(merge.merged_claims(store), "cumulative_paid", "claim_id")["undated"] == 7
+    source = make_book(claims_header=[*old, slow], claims_transactions=ledger).table
+    arrivals = source("claims_header").filter("claim_id = 'slow'"), source("claims_transactions").limit(0)
+    with stopped_at("claim_table"):
+        merge.merge_claims(store, source, *arrivals)
+    merge.merge_claims(store, source, *arrivals)
+    moved = keyed(merge.merged_claims(store), "claim_id")["undated"]
+    assert (moved["report_date"], moved["cumulative_paid"], moved["merge_action"]) == (date(2020, 1, 12), 0, "updated")
+
+
+def test_merging_one_row_shuffles_none_of_the_other_claims(cramped, tmp_path):
+    store, book = Store(cramped, f"{tmp_path}/store"), Book.open(cramped, write_tables(tmp_path, {}))
+    ledger = [payment(f"T{n}", str(n), "2024-01-01", "5") for n in range(3000)]
+    tables = {
+        "claims_header": materialise(many_headers(cramped, 3000)),
+        "claims_transactions": cramped.createDataFrame(arrow_table(schemas.EXTRACT["claims_transactions"], ledger)),
+        "claims_handlers": book.table("claims_handlers"),
+    }
+    merge.store_claims(store, tables.get)
+    arrivals = book.table("claims_header"), tables["claims_transactions"].filter("claim_id = '7'")
+    assert shuffled_rows(cramped, tmp_path / "log", partial(merge.merge_claims, store, tables.get, *arrivals)) < 50
+
+
+def stored_claim_ids(store: Store) -> set[str]:
+    files = Path(store.area(LANDING).folder.path).rglob("*.parquet")
+    return {claim for file in files for claim in pq.ParquetFile(file).read(["claim_id"])[0].to_pylist()}
+
+
+@pytest.fixture
+def aged(store, make_book) -> Store:
+    """A store that has landed one expired claim, and one for each reason to keep a claim."""
     book = make_book(
         claims_header=[
             *[header("expired", closed="2022-12-31")] * 2,
@@ -169,9 +279,25 @@ def test_a_purge_that_was_stopped_is_finished_by_the_next(store, make_book):
         ],
     )
     store.area(LANDING).write_all({table: book.table(table) for table in CLAIM_TABLES})
+    return store
+
+
+def test_a_purge_accounts_for_every_row_and_erases_nothing_unasked_or_of_another_run(spark, aged, caplog):
+    account = retention.purge_expired(aged, 3)
+    assert {portfolio: counts for portfolio, *counts in account.collect()} == {1: [1, 4, 1, 2], None: [0, 0, 0, 1]}
+    retention.purge_expired(Store(spark, aged.folder.path), 3, erase=True)
+    assert "expired" in stored_claim_ids(aged)
+    assert caplog.text.count("claims_header/all/v000001") == 2
+
+
+def test_a_purge_that_was_stopped_is_finished_and_erased_by_the_next(store, aged):
+    store.area(LANDING).write_all({"earned_premium": store.spark.range(1).select(F.lit("other").alias("claim_id"))})
+    store.area(LANDING).write_all({"earned_premium": store.spark.range(1).select(F.lit("table").alias("claim_id"))})
     with stopped_at("claims_header"):
-        retention.purge_expired(store, 3)
-    assert column(retention.purge_expired(store, 3), "claims_purged", "portfolio_id") == {1: 1, None: 0}
+        retention.purge_expired(store, 3, erase=True)
+    assert store.area(LANDING).superseded("claims_transactions")
+    assert column(retention.purge_expired(store, 3, erase=True), "claims_purged", "portfolio_id") == {1: 1, None: 0}
+    assert stored_claim_ids(store) == {"recent", "reopened", "paid_later", "undated", "orphan", "other", "table"}
     kept = Book(stored_tables(store)).table
     assert set(keyed(kept("claims_header"), "claim_id")) == {"recent", "reopened", "paid_later", "undated"}
     assert set(keyed(kept("claims_transactions"), "transaction_id")) == {"T2", "T3", "T4"}
