@@ -21,14 +21,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.llm import links
 from lossdev.llm.divide_skip import InvertedIndex
 from lossdev.llm.documents import SLICE_ROWS, identified, slices, unpacked, utf8
-from lossdev.llm.frames import Stage, lookup, shuffle_partitions, staged, with_group, workspace
+from lossdev.llm.frames import Stage, lookup, staged, with_group, workspace
 from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, ngrams, offsets, ragged, run_bounds, split_words
+from lossdev.session import shuffle_partitions
 
 # A posting of the sieve is one 64-bit word: part of the shingle's hash above a hash of the text that holds it.
 HOLDER_BITS = 40
@@ -58,12 +59,13 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.7
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """One row of each component of :func:`jaccard_join`, the one with the least id. Blank texts all stay."""
+    """One row of each component of :func:`jaccard_join`, the one with the least id.
+
+    Blank texts stay, being linked with nothing. Of rows with the same id and text, one stays.
+    """
     keyed = identified(docs)
-    verdicts = _verdicts(keyed, shingle_words, threshold).filter("is_first")
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    firsts = keyed.join(verdicts, "doc").withColumn("repeat", repeat)
-    return unpacked(firsts.filter("repeat = 1 OR n_shingles = 0"))
+    firsts = _verdicts(keyed, shingle_words, threshold).filter("is_first")
+    return unpacked(keyed.dropDuplicates(["doc"]).join(firsts, "doc", "left_semi"))
 
 
 def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

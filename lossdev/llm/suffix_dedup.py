@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lossdev.llm.documents import identified, per_text, unpacked, utf8
-from lossdev.llm.frames import Stage, lookup, shuffle_partitions, staged, with_group, workspace
+from lossdev.llm.frames import Stage, lookup, staged, with_group, workspace
 from lossdev.llm.string_merge import front_code, merge_runs
 from lossdev.llm.words import ODD, offsets, run_bounds
+from lossdev.session import shuffle_partitions
 
 GRAM_BYTES = 8
 FRAGMENT_WINDOWS = 1 << 18

@@ -19,7 +19,7 @@ PAGES = "page_id long, url string, html string"
 
 def unmarked_page(template: str, *paragraphs: str) -> str:
     """A page whose markup gives nothing away."""
-    lines = [f"Welcome to {template}", "Home News Contact", paragraphs[0], f"Buy {template}", *paragraphs[1:], "Imprint"]
+    lines = [f"Welcome to {template}", "Home Contact", paragraphs[0], f"Buy {template}", *paragraphs[1:], "Imprint"]
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
