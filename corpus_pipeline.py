@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of exact or near copies. Texts without words all stay."""
+    """Keep the row with the least id of each group of exact or near copies. Texts without words stay."""
     return drop_near_duplicates(docs)
 
 
