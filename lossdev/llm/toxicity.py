@@ -143,10 +143,10 @@ def _candidate_stems(examples: DataFrame) -> dict[str, int]:
 
 
 def _learn_stems(examples: DataFrame) -> list[str]:
-    """Pick, one after another, the stem that best explains the toxic texts that nothing has explained yet.
+    """Pick, one after another, the stem that best explains the toxic texts.
 
-    A stem's gain is the log-likelihood ratio of its share in toxic texts against their share of all text. Texts that
-    are explained already count for little.
+    A stem's gain is the log-likelihood ratio of its share in toxic texts against their share of all text. A text counts
+    for less each time that it has been explained, and no stem is picked beside a longer or shorter form of itself.
     """
     candidates = _candidate_stems(examples)
     if not candidates:
@@ -158,19 +158,19 @@ def _learn_stems(examples: DataFrame) -> list[str]:
     toxic = measured(score_toxicity(examples.filter("toxic"), ToxicityModel()), holdings, "forms binary")
     forms, sizes, explained = zip(*toxic.select("forms", F.length("text"), F.col("clause_weight") >= 1).collect())
     forms = np.frombuffer(b"".join(forms), np.uint8).reshape(-1, len(candidates))
-    sizes, explained, clean = np.array(sizes), np.array(explained), np.array(list(candidates.values()))
+    weights, clean = np.where(explained, EXPLAINED, 1.0), np.array(list(candidates.values()))
     clean_size = examples.filter("NOT toxic").agg(F.sum(F.length("text"))).first()[0] or 1
-    stems = []
+    stems, is_open = [], np.ones(len(candidates), bool)
     while True:
-        fresh = forms[~explained].sum(axis=0)
-        hits, toxic_size = fresh + EXPLAINED * forms[explained].sum(axis=0), np.where(explained, EXPLAINED, 1) @ sizes
+        hits, toxic_size = np.einsum("t,ts->s", weights, forms), weights @ sizes
         rate, share = toxic_size / (toxic_size + clean_size), hits / (hits + clean)
         gains = hits * np.log(share / rate) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - rate))
-        gains *= (share > rate) & (fresh > 0)
+        gains *= (share > rate) & is_open
         if gains[best := gains.argmax()] < MIN_GAIN:
             return stems
-        stems.append(list(candidates)[best])
-        explained |= forms[:, best] > 0
+        stems.append(picked := list(candidates)[best])
+        is_open &= [not (stem.startswith(picked) or picked.startswith(stem)) for stem in candidates]
+        weights[forms[:, best] > 0] *= EXPLAINED
 
 
 def _features(weights: np.ndarray, densities: np.ndarray) -> np.ndarray:
