@@ -8,7 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Crowded keys are salted by the library itself. Adaptive execution evens out what is left, and broadcasts a side
-# only once it has measured it. Keeping a few files open spares a partitioned write its sort.
+# only once it has measured it. Keeping a few files open spares a partitioned write its sort. A top list
+# of any length is cut short in each task before its shuffle.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -16,6 +17,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }
 
 # Settings that can only be made when a session starts. The last two shorten planning: one stops PySpark from
