@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +25,10 @@ from pyspark.sql import functions as F
 
 from lossdev.llm import links
 from lossdev.llm.divide_skip import InvertedIndex
-from lossdev.llm.documents import SLICE_ROWS, identified, slices, unpacked, utf8
+from lossdev.llm.documents import identified, slices, unpacked, utf8
 from lossdev.llm.frames import Stage, lookup, staged, with_group, workspace
-from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, ngrams, offsets, ragged, run_bounds, split_words
-from lossdev.session import shuffle_partitions
-
-# A posting of the sieve is one 64-bit word: part of the shingle's hash above a hash of the text that holds it.
-HOLDER_BITS = 40
-SHINGLE_BITS = 64 - HOLDER_BITS
-ROW_BITS = SLICE_ROWS.bit_length()
-BUCKET_BITS = 64 - SHINGLE_BITS - ROW_BITS
-TEXT_BYTES_PER_BUCKET = 4 << 20
+from lossdev.llm.shingle_sieve import holder_of, shared_shingles
+from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, offsets, ragged, split_words
 
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 500_000
@@ -72,10 +64,9 @@ def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFra
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    holder = F.shiftrightunsigned("doc.check", SHINGLE_BITS).bitwiseOR(1)
-    texts = keyed.select("doc", holder.alias("holder"), utf8("row.text").alias("text"))
+    texts = keyed.select("doc", holder_of(F.col("doc.check")).alias("holder"), utf8("row.text").alias("text"))
     with workspace(keyed.sparkSession) as stage:
-        sets = stage(_shingle_sets(texts, stage(_sieve(texts, shingle_words)), shingle_words, ratio))
+        sets = stage(_shingle_sets(texts, stage(shared_shingles(texts, shingle_words)), shingle_words, ratio))
         filled = sets.filter("size > 0")
         nodes = stage(links.distinct_nodes(filled, "digest", F.first("shingles", ignorenulls=True).alias("shingles")))
         members = _group_members(stage(_rarest_first(nodes, ratio)), stage)
@@ -92,49 +83,6 @@ def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFra
         return staged(verdicts.distinct())
 
 
-def _sieve(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``holder``, a ``count`` that is no less than the number of its shingles that other texts have too.
-
-    A posting without shingle bits is known to be shared, and one without a holder stands for several texts. So a
-    shingle that a slice has more than once reaches its bucket only once from there, however common it is.
-    """
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(texts.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET)
-
-    def blocks(places: np.ndarray, postings: np.ndarray) -> pa.RecordBatch:
-        bucket = (places * np.uint64(buckets) >> BUCKET_BITS).astype(np.int32)
-        runs = run_bounds(bucket)
-        packs = [postings[first:last].tobytes() for first, last in pairwise(runs.tolist())]
-        return pa.record_batch({"bucket": bucket[runs[:-1]], "postings": pa.array(packs, pa.binary())})
-
-    def deal_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            holders, firsts = np.unique(batch["holder"].to_numpy().astype(np.uint64), return_index=True)
-            for part in slices(batch["text"].take(firsts)):
-                hashes, rows = ngrams(split_words(part, SPACED_LOWER), shingle_words)
-                pairs = np.sort(hashes >> ROW_BITS << ROW_BITS | rows.astype(np.uint64))
-                pairs = pairs[run_bounds(pairs)[:-1]]
-                shingles, owners = pairs >> ROW_BITS, holders[pairs & (1 << ROW_BITS) - 1]
-                runs = run_bounds(shingles)
-                shingles, alone = shingles[runs[:-1]], np.diff(runs) == 1
-                yield blocks(shingles >> SHINGLE_BITS, shingles << HOLDER_BITS | owners[runs[:-1]] * alone)
-                sharing = np.sort(owners[np.repeat(~alone, np.diff(runs))])
-                yield blocks(sharing >> HOLDER_BITS - BUCKET_BITS, sharing)
-                holders = holders[len(part) :]
-
-    def shared_postings(bucket: pa.Table) -> pa.Table:
-        postings = np.sort(np.frombuffer(b"".join(bucket["postings"].to_pylist()), np.uint64))
-        runs = run_bounds(postings >> HOLDER_BITS)
-        first, last = postings[runs[:-1]], postings[runs[1:] - 1]
-        owners = postings[np.repeat((first != last) | (first >> HOLDER_BITS == 0), np.diff(runs))] % (1 << HOLDER_BITS)
-        return pa.table({"holder": owners[owners > 0].astype(np.int64)})
-
-    # Sorting brings copies together, and makes a retried task deal the same blocks as its first attempt.
-    ordered = texts.select("holder", "text").sortWithinPartitions("holder")
-    dealt = ordered.mapInArrow(deal_postings, "bucket int, postings binary")
-    return dealt.groupBy("bucket").applyInArrow(shared_postings, "holder long").groupBy("holder").count()
-
-
 def _shingle_sets(texts: DataFrame, sieve: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
     """The ``size`` and ``digest`` of every document's set, and its ``shingles`` if the sieve leaves it a chance."""
 
@@ -149,7 +97,7 @@ def _shingle_sets(texts: DataFrame, sieve: DataFrame, shingle_words: int, ratio:
                 kept = pa.array(sets, pa.list_(pa.int64()), mask=hopeless)
                 yield pa.record_batch({"doc": rows["doc"], "size": sizes, "digest": digests, "shingles": kept})
 
-    copies = texts.groupBy("holder").count().join(sieve.withColumnRenamed("count", "shared"), "holder", "left")
+    copies = texts.groupBy("holder").count().join(sieve, "holder", "left")
     sieved = lookup(texts, copies, "holder", "doc").select("doc", "text", F.zeroifnull("shared").alias("shared"))
     doc = texts.schema["doc"].dataType.simpleString()
     return sieved.mapInArrow(shingle, f"doc {doc}, size long, digest binary, shingles array<long>")
@@ -170,7 +118,10 @@ def _rarest_first(nodes: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _group_members(sets: DataFrame, stage: Stage) -> DataFrame:
-    """One row per set and group, with the ``places`` of its prefix that belong to the group."""
+    """One row per set and group, with the ``places`` of its prefix that belong to the group.
+
+    A shingle's leader is the least set with it in its prefix, and its group is the least leader of that set's prefix.
+    """
     prefixes = sets.select("node", "size", F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("at", "shingle"))
     led = with_group(prefixes, "shingle", "node", F.min("node").alias("leader"), at_least=2)
     led = stage(led.groupBy("node", "size", "leader").agg(F.collect_list("at").alias("places")))
@@ -181,7 +132,7 @@ def _group_members(sets: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _search(tile: pa.Table, reach: np.ndarray, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Index a tile's sets and look each one up in the index."""
+    """Index a tile's sets and look each one up. A link is kept if its rarest common shingle is this group's."""
     shingles, sizes = tile["shingles"].combine_chunks(), tile["size"].to_numpy()
     lengths, places = shingles.value_lengths().to_numpy(), tile["places"].to_numpy()
     vocabulary, tokens = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
