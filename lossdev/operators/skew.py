@@ -167,7 +167,7 @@ def restrict(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     counted and broadcast. Only if they are too many for that is the table shuffled.
     """
     keys = wanted.select(key).distinct()
-    listed = keys.coalesce(1).take(PUSHED_KEYS + 1)
+    listed = keys.take(PUSHED_KEYS + 1)
     if len(listed) <= PUSHED_KEYS:
         return table.filter(F.col(key).isin([row[key] for row in listed]))
     if keys.count() <= BROADCAST_KEYS:

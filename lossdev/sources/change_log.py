@@ -17,7 +17,6 @@ from lossdev.sources.store import Store
 from lossdev.sources.tables import no_rows
 
 CHANGE_NO = "change_no"
-FOLDED = "-folded"
 FOLD_EVERY = 8
 
 
@@ -42,37 +41,39 @@ class ChangeLog:
         self._schema = f"{schema}, {CHANGE_NO} bigint"
 
     def record(self, number: int, rows: DataFrame) -> None:
-        self._write(f"{number:012d}", rows.withColumn(CHANGE_NO, F.lit(number)))
-        span = 1
-        while self.fold_every and (number + 1) % (span * self.fold_every) == 0:
-            span *= self.fold_every
-        if span > 1:
-            first = number + 1 - span
-            paths = [self.store.part(self.table, f"{number:012d}"), *self._paths(first, number)]
-            folded = self.fold(self._read(paths)).repartitionByRange(*self.columns)
-            self._write(f"{number:012d}{FOLDED}{first or ''}", folded)
+        self._write(_part_name(number), rows.withColumn(CHANGE_NO, F.lit(number)))
+        if (first := self._firsts(number)[0]) < number:
+            parts = self._paths(first, number) + [self.store.part(self.table, _part_name(number))]
+            self._write(_part_name(number, first), self.fold(self._read(parts)).repartitionByRange(*self.columns))
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The recorded rows with their ``change_no``, optionally as they stood before a given number."""
-        return self._read(self._paths(0, before))
+        return self._read(self._paths(0, self.next_number() if before is None else before))
 
     def change(self, number: int) -> DataFrame:
         """The rows that were recorded under one number, if any."""
-        path = self.store.part(self.table, f"{number:012d}")
+        path = self.store.part(self.table, _part_name(number))
         return self._read([path] if path else []).select(*self.columns)
 
     def next_number(self) -> int:
-        return next((_numbers(part).stop for part, _ in self.store.newest_parts(self.table)), 0)
+        return next((int(part.split("-")[0]) + 1 for part, _ in self.store.newest_parts(self.table)), 0)
 
-    def _paths(self, start: int, stop: int | None) -> list[str]:
-        """The fewest parts that hold the changes in a range. Those inside a folded part are not even listed."""
+    def _firsts(self, last: int) -> list[int]:
+        """The numbers at which the parts that end with change ``last`` begin, lowest first."""
+        spans = [1]
+        while self.fold_every and (last + 1) % (spans[0] * self.fold_every) == 0:
+            spans.insert(0, spans[0] * self.fold_every)
+        return [last + 1 - span for span in spans]
+
+    def _paths(self, start: int, stop: int) -> list[str]:
+        """The fewest finished parts that hold a range of changes. Their names are computed, not listed."""
         paths = []
-        for part in self.store.part_names(self.table):
-            held = _numbers(part)
-            in_range = held.start >= start and (stop is None or held.stop <= stop)
-            if in_range and (path := self.store.part(self.table, part)):
-                paths.append(path)
-                stop = held.start
+        while stop > start:
+            for first in self._firsts(stop - 1):
+                if first >= start and (path := self.store.part(self.table, _part_name(stop - 1, first))):
+                    paths.append(path)
+                    break
+            stop = first
         return paths
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
@@ -118,7 +119,5 @@ class KeyedTable(ChangeLog):
         return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
 
 
-def _numbers(part: str) -> range:
-    """The changes in a part, whose name is the last number and, if it is folded, the first unless that is 0."""
-    last, folded, first = part.partition(FOLDED)
-    return range(int(first or 0) if folded else int(last), int(last) + 1)
+def _part_name(last: int, first: int | None = None) -> str:
+    return f"{last:012d}" if first in (None, last) else f"{last:012d}-folded-from-{first}"
