@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.llm.frames import Stage, lookup, with_group
+from lossdev.session import shuffle_partitions
 
 Search = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -40,6 +41,8 @@ def search_tiles(members: DataFrame, blocks: Column, search: Search) -> DataFram
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     dealt = dealt.withColumn("high", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
+    # Tiles take long for their size, so their partitions are fixed before adaptive execution merges them by bytes.
+    tiles = tiles.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
     return tiles.groupBy("group", "low", "high").applyInArrow(search_tile, "node long, root long, n_links long")
 
 
