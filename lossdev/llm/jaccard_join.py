@@ -9,7 +9,7 @@ inverted lists. The lists of a whole corpus fit no task, so the search is brough
    least set nearby, so the shingles of a family of near copies mostly agree on one.
 4. A group's sets are indexed and searched by DivideSkip. A link counts in the group of its rarest common shingle.
 
-None of these steps can lose a link. Shingles are compared by their 64-bit hashes.
+These steps lose no link, short of a hash collision between the two partners or their shingles.
 """
 
 import math

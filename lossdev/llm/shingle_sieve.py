@@ -39,8 +39,9 @@ def shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     def deal_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            holders, firsts = np.unique(batch["holder"].to_numpy().astype(np.uint64), return_index=True)
-            for part in slices(batch["text"].take(firsts)):
+            different = batch.take(run_bounds(batch["text"].to_numpy(zero_copy_only=False))[:-1])
+            holders = different["holder"].to_numpy().astype(np.uint64)
+            for part in slices(different["text"]):
                 for places, postings in _postings(part, holders, shingle_words):
                     yield _blocks(places, postings, buckets)
                 holders = holders[len(part) :]
