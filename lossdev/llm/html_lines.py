@@ -14,6 +14,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond any character already, and Python refuses to read numbers of thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they shape text.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +45,7 @@ class Context(NamedTuple):
     in_article: bool = False
     prose: bool = False
     link: bool = False
+    code: bool = False
 
 
 class Line(NamedTuple):
@@ -53,13 +56,14 @@ class Line(NamedTuple):
     certain: bool
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
+def _is_furniture(tag: str, attributes: dict[str, str], outer: Context) -> bool:
+    """Names say nothing inside code, where they colour the syntax, nor does the id of a heading or paragraph."""
+    if tag in FURNITURE_TAGS and not (tag == "header" and outer.in_article):
         return True
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = (re.split("[-_]", name) for name in names)
+    telling = () if outer.code else ("class", "role") if tag in PROSE else ("class", "id", "role")
+    words = (re.split("[-_]", name) for attribute in telling for name in attributes.get(attribute, "").split())
     return any(parts[0] not in STATE_WORDS and not FURNITURE_WORDS.isdisjoint(parts) for parts in words)
 
 
@@ -67,10 +71,11 @@ def _enter(outer: Context, tag: str, attribute_text: str) -> Context:
     attributes = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())}
     is_main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody"
     is_wrapper = is_main or tag in ("html", "body")
-    furniture = not is_wrapper and (outer.furniture or _is_furniture(tag, attributes, outer.in_article))
+    furniture = not is_wrapper and (outer.furniture or _is_furniture(tag, attributes, outer))
     is_block = tag in PROSE or tag in CONTAINERS
     prose = (tag in PROSE and "class" not in attributes or tag == "article") if is_block else outer.prose
-    return Context(tag, furniture, outer.in_article or is_main or tag == "article", prose, outer.link or tag == "a")
+    in_article = outer.in_article or is_main or tag == "article"
+    return Context(tag, furniture, in_article, prose, outer.link or tag == "a", outer.code or tag in ("code", "pre"))
 
 
 def text_lines(page: str) -> list[Line]:
@@ -91,7 +96,7 @@ def text_lines(page: str) -> list[Line]:
         while open_tags[tag] > remaining >= 0:
             open_tags[stack.pop().tag] -= 1
 
-    position = 0
+    page, position = LONG_REFERENCE.sub(r"&#\1", page), 0
     for markup in MARKUP.finditer(page):
         add(page[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()

@@ -33,6 +33,7 @@ def unmarked_page(template: str, *paragraphs: str) -> str:
         ("<p>outside</p><article><header><h1>A</h1></header><p>B<span class=ad>buy</span></article>", ["A", "B"]),
         ("<main><p>Body</p><section id=comments><article><p>First!</p></article></section></main>", ["Body"]),
         ("<body class=sidebar><div class=has-sidebar><ul><li class=ad>x<li>y</ul><a href=/>Home</a>", ["y"]),
+        ("<h2 id=related-work>Others</h2><pre>x <span class=comment># why</span></pre>", ["Others", "x # why"]),
         ("</div></p><table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
     ],
 )
@@ -40,6 +41,10 @@ def test_markup_becomes_lines(page, expected):
     assert [line.text for line in text_lines(page) if not line.excluded] == expected
 
 
+def test_a_character_reference_of_any_length_is_decoded():
+    assert text_lines(f"&#{'0' * 9000}65;&#{'9' * 9000};")[0].text == "A\N{REPLACEMENT CHARACTER}"
+
+
 @given(st.lists(st.sampled_from('<p>|</p>|<li>|<td>|<a |>|<|="|<!--|x|&|</div>|<div>'.split("|"))))
 def test_any_tag_soup_is_accepted(pieces):
     assert all(line.text for line in text_lines("".join(pieces)))
