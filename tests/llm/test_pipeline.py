@@ -39,9 +39,10 @@ def planted(spark, tmp_path_factory) -> str:
         (102, prose(11, 97)),
         (103, f"{prose(103, 80)} {prose(999, 20)}"),
     ]
-    rows = [*((n, prose(n, 100)) for n in range(10, 70)), *cases, *odd_rows()]
+    rows = [*((n, prose(n, 100)) for n in range(10, 70)), *cases]
     rows += [(n, prose(n, 2000)) for n in range(200, 380)]
-    sourced = [(doc_id, text, ("web", "books", None)[(doc_id or 0) % 3]) for doc_id, text in rows]
+    sourced = [(doc_id, text, ("web", "books", None)[doc_id % 3]) for doc_id, text in rows]
+    sourced += [(*row, "books") for row in odd_rows()]
     tables = {"documents": sourced, "labels": [(n, 0) for n in range(10, 30)], "benchmark": [(1, prose(999, 30))]}
     return write_folder(spark, tmp_path_factory.mktemp("corpus"), **tables)
 
@@ -54,8 +55,8 @@ def test_each_stage_acts_on_its_own_cases_and_the_run_is_their_sequence(spark, p
         docs = staged(step(spark, docs, planted))
         seen.append(Counter(row.doc_id for row in docs.collect()))
     assert [before - after for before, after in zip(seen, seen[1:4])] == [{100: 1}, {101: 1, 102: 1, -5: 1}, {103: 1}]
-    # The heaviest source reaches two epochs, and the lightest gets less than one.
-    assert [{seen[4][doc_id] for doc_id in range(first, 380, 3)} for first in (202, 200)] == [{2}, {0, 1}]
+    # Books are capped at two epochs, which leaves one and a half for the web and three quarters for the rest.
+    assert [{seen[4][n] for n in range(first, 380, 3)} for first in (202, 201, 200)] == [{2}, {1, 2}, {0, 1}]
     assert seen[5] == seen[4]
     assert sorted(row.slot * 24 + row.shard for row in docs.collect()) == list(range(seen[5].total()))
     assert_clashing_columns_survive(docs, "shard")
