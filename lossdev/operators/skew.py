@@ -70,7 +70,7 @@ class Crowding:
 
     @classmethod
     def measure_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["Crowding"]:
-        """Count ``rows`` by several keys in one pass."""
+        """Count ``rows`` by several keys, in one pass unless their crowded values are too many for one list."""
         spark = rows.sparkSession
         full_task = min(task_rows(spark), COUNTED_PER_TASK)
         least = min(full_task, LEAST_COUNTED)
@@ -91,6 +91,8 @@ class Crowding:
             return 1 << (math.ceil(size / lane_size) - 1).bit_length()
 
         other_lanes = lanes_for(counted[-1].size) if len(counted) == LISTED_KEYS else 1
+        if other_lanes > 1 and len(key_sets) > 1:
+            return [cls.measure(rows, keys) for keys in key_sets]
 
         def crowding(key_set: int, keys: Sequence[str]) -> "Crowding":
             crowded = [row for row in counted if row.key_set == key_set and lanes_for(row.size) > other_lanes]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossdev import Settings, schemas
 from lossdev.operators import checks, slices, warehouse_tests
 from lossdev.plans import history, marts, reporting, reserving, validation
+from lossdev.sources.layout import QUALITY
 from lossdev.vocabulary import ASSUMED_STRESS, BORNHUETTER_FERGUSON, BREAKEVEN, CHAIN_LADDER, EXPECTED_CLAIMS
 from tests.builders import (
     assumptions,
@@ -199,6 +200,18 @@ def test_the_promoted_run_names_its_half_stored_portfolios(spark, folder):
     assert list(status.values()) == ["booked", "inv", "Assumed", moment("2026-01-02"), "booked label", 1, 1, 1, 2, 1]
 
 
+def test_a_run_that_fails_on_a_repeated_key_leaves_the_reason_in_the_store(spark, store, tmp_path, caplog):
+    tables = {
+        "reserving_runs": [run("booked", True), *(run(f"empty {number}", False) for number in range(30))],
+        "parameter_history": [parameter("booked", "loss_trend", 0.0)],
+        "reserve_history": [result("booked", 2025, 1, 2)] * 2,
+    }
+    results = history.run_test_results(spark, write_tables(tmp_path, tables), store_root=store.folder.path)
+    assert not any(row.passed for row in results.collect())
+    assert column(store.area(QUALITY).read("run_tests"), "repeated_result_keys", "run_id")["booked"] == 1
+    assert f"run_tests: 31 findings, all stored in {store.folder.path}" in caplog.text
+
+
 def test_stored_covers_on_the_edges_of_the_layer_and_with_rival_rows(spark, folder):
     report = reporting.stored_cover_report(spark, folder)
     assert picked(report, "portfolio_id", "booked_method", "stress_position", "shock_headroom") == [

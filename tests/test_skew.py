@@ -11,7 +11,8 @@ from lossdev import Book
 from lossdev.operators import ledger, skew
 from lossdev.operators.ranking import number_rows, order_statistics
 from lossdev.operators.skew import TASK_ROWS, Crowding, look_up, restrict
-from tests.support import assert_same_rows, data_folder
+from lossdev.plans.statements import statement
+from tests.support import assert_same_rows, data_folder, sql_rows
 
 LEDGER_ROWS = 300_000
 
@@ -56,6 +57,14 @@ def test_lanes_stay_short_in_a_table_of_fifty_thousand_tasks(cramped, monkeypatc
     assert crowding.join(rows, rows.select("key").filter("key < 2000").distinct()).count() == 333_334 + 1333
 
 
+def test_the_ledger_is_judged_alike_when_its_crowded_keys_are_too_many_to_list(cramped, odd_folder, monkeypatch):
+    monkeypatch.setattr(skew, "LISTED_KEYS", 2)
+    book = Book.open(cramped, odd_folder)
+    assert book.hot_spots.claims.other_lanes > book.hot_spots.entries.other_lanes > 1
+    expected = sql_rows(statement("flag_transactions"), odd_folder)
+    assert_same_rows(book.flagged.select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("wanted", [0, 3, 30, 90])
 def test_a_table_is_restricted_alike_by_filter_broadcast_and_shuffle(cramped, monkeypatch, wanted):
     monkeypatch.setattr(skew, "PUSHED_KEYS", 5)
