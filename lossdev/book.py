@@ -11,6 +11,7 @@ from lossdev.operators import claims, cover, development, headers, history, ledg
 from lossdev.operators.exceptions import exception_log
 from lossdev.operators.skew import Crowding
 from lossdev.operators.snapshot import snapshot_as_of
+from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import MARTS, valued_tables
 from lossdev.sources.scratch import materialise
@@ -116,10 +117,15 @@ class Book:
         """The claims and entries with too many ledger rows for one task."""
         return ledger.HotSpots.measure(self.staged)
 
+    def _judging(self) -> tuple[DataFrame, Settings, ledger.HotSpots]:
+        """What the ledger is judged with. Its keys are counted while the plan for the headers is being built."""
+        hot, dated = concurrently(self.staged.sparkSession, [lambda: self.hot_spots, lambda: self.dated_claims])
+        return dated, self.settings, hot
+
     @cached_property
     def flagged(self) -> DataFrame:
         """The whole ledger with its five rule flags."""
-        return ledger.flag_transactions(self.staged, self.dated_claims, self.settings, self.hot_spots)
+        return ledger.flag_transactions(self.staged, *self._judging())
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -128,7 +134,7 @@ class Book:
     @cached_property
     def valid(self) -> DataFrame:
         """The ledger rows that pass every rule."""
-        return ledger.valid_transactions(self.staged, self.dated_claims, self.settings, self.hot_spots)
+        return ledger.valid_transactions(self.staged, *self._judging())
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -136,7 +142,7 @@ class Book:
         if "valid" in self._given:
             return self.valid.filter(ledger.is_payment())
         staged = self.staged.filter(ledger.is_payment())
-        return ledger.valid_entries(staged, self.dated_claims, self.settings, self.hot_spots)
+        return ledger.valid_entries(staged, *self._judging())
 
     @cached_property
     def repaired_premium(self) -> DataFrame:
