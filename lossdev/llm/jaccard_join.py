@@ -5,6 +5,7 @@ inverted lists. The lists of a whole corpus fit no task, so the search is brough
 
 1. A sieve over all shingles counts how many of a text's shingles occur in any other text. Under T, it has no partner.
 2. The remaining sets are put in one order, rarest shingle first. Partners share a shingle among their first n - T + 1.
+   Twins, which differ only in shingles that no other set has, have the same partners and are searched as one.
 3. Each such prefix shingle is given to a group, and a set joins the groups of its prefix. Groups are named after the
    least set nearby, so the shingles of a family of near copies mostly agree on one.
 4. A group's sets are indexed and searched by DivideSkip. A link counts in the group of its rarest common shingle.
@@ -69,9 +70,7 @@ def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFra
         sets = stage(_shingle_sets(texts, stage(shared_shingles(texts, shingle_words)), shingle_words, ratio))
         filled = sets.filter("size > 0")
         nodes = stage(links.distinct_nodes(filled, "digest", F.first("shingles", ignorenulls=True).alias("shingles")))
-        members = _group_members(stage(_rarest_first(nodes, ratio)), stage)
-        blocks = F.ceil(F.greatest(F.col("count") / BLOCK_SETS, F.col("load") / BLOCK_SHINGLES))
-        summaries = links.search_tiles(members, F.least(blocks, "count"), partial(_search, ratio=ratio))
+        summaries = _link_twins(stage(_rarest_first(nodes, ratio)), ratio, stage)
         classes = stage(links.classes(nodes.drop("shingles"), summaries, stage))
         verdicts = lookup(sets.drop("shingles"), classes, "digest", "doc", weight="copies").select(
             "doc",
@@ -117,6 +116,26 @@ def _rarest_first(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     return sets.withColumn("prefix", prefix).filter("prefix > 0")
 
 
+def _link_twins(sets: DataFrame, ratio: Fraction, stage: Stage) -> DataFrame:
+    """Search for one set of each kind of twins, and pass its links on to the others along with those between them."""
+    sets = sets.withColumn("kind", F.struct("size", F.xxhash64("shingles").alias("shared")))
+    alike = [F.first(name).alias(name) for name in ("shingles", "size", "prefix")]
+    totals = F.count("*").alias("twins"), F.min("node").alias("node"), F.sum("copies").alias("copies")
+    kinds = stage(sets.groupBy("kind").agg(*totals, *alike))
+    blocks = F.least(F.ceil(F.greatest(F.col("count") / BLOCK_SETS, F.col("load") / BLOCK_SHINGLES)), "count")
+    found = links.search_tiles(_group_members(kinds.drop("kind"), stage), blocks, partial(_search, ratio=ratio), stage)
+
+    overlap = F.size("shingles").cast("long")
+    are_linked = overlap * ratio.denominator >= (2 * F.col("size") - overlap) * ratio.numerator
+    kinds = kinds.join(found.groupBy("node").agg(F.sum("n_links").alias("outside")), "node", "left").select(
+        "kind", "twins", "outside", F.col("node").alias("root"), F.when(are_linked, F.col("copies")).alias("inside")
+    )
+    twins = lookup(sets.select("kind", "node", "copies"), kinds.filter("twins > 1"), "kind", "node", weight="twins")
+    passed_on = F.when(F.col("node") != F.col("root"), F.col("outside"))
+    n_links = F.zeroifnull(passed_on) + F.zeroifnull(F.col("inside") - F.col("copies"))
+    return found.union(twins.filter("outside > 0 OR inside > 0").select("node", "root", n_links))
+
+
 def _group_members(sets: DataFrame, stage: Stage) -> DataFrame:
     """One row per set and group, with the ``places`` of its prefix that belong to the group.
 

@@ -24,11 +24,14 @@ def distinct_nodes(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def search_tiles(members: DataFrame, blocks: Column, search: Search) -> DataFrame:
+def search_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stage) -> DataFrame:
     """Look for links among the ``members`` of each ``group``, which is cut into so many ``blocks``.
 
     ``search`` gets a tile's members and, for each, how many of the first members it has to be compared with. It
     returns the row numbers of the two ends of every link.
+
+    Returns:
+        For each tile, every ``node`` with links there, its ``n_links`` in documents, and the least ``root`` it reaches.
     """
 
     def search_tile(tile: pa.Table) -> pa.Table:
@@ -43,7 +46,7 @@ def search_tiles(members: DataFrame, blocks: Column, search: Search) -> DataFram
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
     # Tiles take long for their size, so their partitions are fixed before adaptive execution merges them by bytes.
     tiles = tiles.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
-    return tiles.groupBy("group", "low", "high").applyInArrow(search_tile, "node long, root long, n_links long")
+    return stage(tiles.groupBy("group", "low", "high").applyInArrow(search_tile, "node long, root long, n_links long"))
 
 
 def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -57,7 +60,6 @@ def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.
 
 def classes(nodes: DataFrame, summaries: DataFrame, stage: Stage) -> DataFrame:
     """The nodes with ``first``, the earliest ``doc`` that links lead to, and ``n_links`` to other documents."""
-    summaries = stage(summaries)
     link_counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rooted = nodes.join(_stars(summaries, stage), "node", "left").join(link_counts, "node", "left")
     rooted = rooted.withColumns(

@@ -72,7 +72,7 @@ def hamming_neighbours(docs: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
         key = F.struct("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
         members = with_group(tables.withColumn("group", key).drop("mask"), "group", "node", at_least=2)
         compare = partial(_compare, masks=masks, radius=radius)
-        summaries = links.search_tiles(members, F.ceil(F.col("count") / BLOCK_FINGERPRINTS), compare)
+        summaries = links.search_tiles(members, F.ceil(F.col("count") / BLOCK_FINGERPRINTS), compare, stage)
         classes = staged(links.classes(nodes, summaries, stage))
     rows = packed(docs).withColumn("fingerprint", F.col("row.fingerprint"))
     rows = lookup(rows, classes, "fingerprint", "row.doc_id", weight="copies")

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lossdev.llm import jaccard_join as join_module
+from lossdev.llm import links
 from lossdev.llm.divide_skip import InvertedIndex
 from lossdev.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from lossdev.llm.queries import near_duplicate_components
@@ -70,6 +71,26 @@ def test_no_link_is_lost_or_counted_twice_however_groups_are_cut(cramped, monkey
     assert in_order(found.collect()) == in_order(brute_force(rows, size, Fraction(threshold)))
 
 
+def test_a_template_with_thousands_of_fillings_is_searched_once(spark, monkeypatch):
+    # Twins of template 1 link with each other. Those of 2 link only with the bare template, those of 3 not at all.
+    def filled(number: int, template: int, blanks: int) -> tuple:
+        return number, " ".join([prose(template, 44), *(f"own{number}-{blank}" for blank in range(blanks))])
+
+    rows = [filled(n, 1, 1) for n in range(3000)] + [filled(n, 2, 10) for n in range(3000, 4000)]
+    rows += [filled(4000, 2, 0)] + [filled(n, 3, 10) for n in range(4001, 5000)]
+    search_tiles, searched = links.search_tiles, []
+
+    def counting(members, *arguments):
+        searched.append(members.count())
+        return search_tiles(members, *arguments)
+
+    monkeypatch.setattr(links, "search_tiles", counting)
+    found = sorted(jaccard_join(documents(spark, rows)).select("doc_id", "component_id", "n_links").collect())
+    expected = [(0, 2999)] * 3000 + [(3000, 1)] * 1000 + [(3000, 1000)] + [(n, 0) for n in range(4001, 5000)]
+    assert [row[1:] for row in found] == expected
+    assert searched == [2]
+
+
 def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     rows = [*odd_rows(), (1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "A b"), (4, "a\tB"), (5, "a b c")]
     result = jaccard_join(with_clashing_columns(documents(spark, rows)))
