@@ -92,21 +92,35 @@ def _repeats(fragments: DataFrame, min_bytes: int, crowd: int, stage: Stage) ->
 
 
 def _anchors(texts: list[bytes], min_bytes: int, reach: int) -> dict[str, pa.Array]:
-    """Each text's anchors, which lie among the first ``reach`` bytes of their windows, and their pieces' extents."""
-    cores, extents = [], []
+    """Each text's anchors, with the hashes of their cores and the extents of their pieces."""
+    found = []
     for text in texts:
-        size = len(text) - min_bytes + reach
-        grams = np.ndarray(size, "<u8", text + bytes(GRAM_BYTES), strides=(1,))
-        least, covered = grams * np.uint64(ODD) >> 32 << 32 | np.arange(size, dtype=np.uint64), 1
-        while step := min(covered, reach - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        runs = run_bounds(least)
-        anchors = least[runs[:-1]].astype(np.uint32)
-        cores += [xxhash.xxh3_64_intdigest(text[at : at + min_bytes - reach + 1]) for at in anchors.tolist()]
-        extents.append(np.stack([runs[:-1], anchors, runs[1:] + min_bytes - 1]))
-    columns = [np.array(cores, np.uint64).view(np.int64), *np.concatenate(extents, axis=1).astype(np.int32)]
-    flat = pa.StructArray.from_arrays(columns, ["core", "first", "anchor", "end"])
-    return {"anchors": pa.ListArray.from_arrays(offsets([extent.shape[1] for extent in extents]), flat)}
+        extents = _minimizers(text, min_bytes, reach)
+        cores = [xxhash.xxh3_64_intdigest(text[at : at + min_bytes - reach + 1]) for at in extents[1].tolist()]
+        found.append(_thinned(text, np.vstack([np.array(cores, np.uint64).view(np.int64), extents]), min_bytes))
+    cores, *extents = np.concatenate(found, axis=1)
+    flat = pa.StructArray.from_arrays([cores, *np.int32(extents)], ["core", "first", "anchor", "end"])
+    return {"anchors": pa.ListArray.from_arrays(offsets([anchors.shape[1] for anchors in found]), flat)}
+
+
+def _minimizers(text: bytes, min_bytes: int, reach: int) -> np.ndarray:
+    """Three rows: the start of each piece, its anchor among the first ``reach`` bytes of its windows, and its end."""
+    size = len(text) - min_bytes + reach
+    grams = np.ndarray(size, "<u8", text + bytes(GRAM_BYTES), strides=(1,))
+    least, covered = ((grams * np.uint64(ODD)) >> 32 << 32) | np.arange(size, dtype=np.uint64), 1
+    while step := min(covered, reach - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    runs = run_bounds(least)
+    return np.stack([runs[:-1], least[runs[:-1]].astype(np.uint32), runs[1:] + min_bytes - 1])
+
+
+def _thinned(text: bytes, anchors: np.ndarray, min_bytes: int) -> np.ndarray:
+    """A periodic stretch has an equal piece for every period. Those that two equal ones cover between them can go."""
+    cores, firsts, _, ends = anchors
+    repeats = np.zeros(len(cores) + 1, bool)
+    for at in np.flatnonzero((cores[1:] == cores[:-1]) & (np.diff(firsts // min_bytes) == 0)).tolist():
+        repeats[at + 1] = text[firsts[at] : ends[at]] == text[firsts[at + 1] : ends[at + 1]]
+    return anchors[:, ~(repeats[:-1] & repeats[1:])]
 
 
 def _pieces(fragments: DataFrame, min_bytes: int, reach: int, stage: Stage) -> DataFrame:

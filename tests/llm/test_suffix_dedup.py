@@ -79,6 +79,14 @@ def test_exactly_the_repeated_windows_go_however_crowded_their_cores_are(cramped
     assert outcome(remove_repeats(documents(cramped, rows), length, crowd)) == brute_force(rows, length)
 
 
+def test_periodic_stretches_go_whole_from_few_pieces(spark):
+    draws = random.Random(5)
+    units = ["-", "ab", "abc", "= ", "0123456789"]
+    rows = [(n, f"{prose(n, 9)}{draws.choice(units) * draws.randint(8, 300)}{prose(n % 7, 9)}") for n in range(60)]
+    assert outcome(remove_repeats(documents(spark, rows), 100, 16)) == brute_force(rows, 100)
+    assert len(suffix_dedup._anchors([b"-" * 40_000], 400, 250)["anchors"][0]) <= 200
+
+
 def test_odd_rows_and_repeats_of_399_and_400_bytes(spark):
     short, exact = prose(1, 200)[:399], prose(2, 200)[:400]
     rows = [*odd_rows(), (1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{exact}>"), (4, f"[{exact}]"), (5, exact[:200])]
