@@ -44,9 +44,12 @@ def search_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stag
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     dealt = dealt.withColumn("high", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
-    # Tiles take long for their size, so their partitions are fixed before adaptive execution merges them by bytes.
-    tiles = tiles.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
-    return stage(tiles.groupBy("group", "low", "high").applyInArrow(search_tile, "node long, root long, n_links long"))
+    # Tiles take long for their size, so a group's tiles go to the partitions in turn instead of being hashed or merged.
+    partitions = shuffle_partitions(members.sparkSession)
+    turn = F.hash("group") + F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    tiles = tiles.withColumn("task", F.pmod(turn, F.lit(partitions)).cast("int")).repartitionById(partitions, "task")
+    grouped = tiles.groupBy("task", "group", "low", "high")
+    return stage(grouped.applyInArrow(search_tile, "node long, root long, n_links long"))
 
 
 def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
