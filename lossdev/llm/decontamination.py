@@ -7,6 +7,7 @@ text directly. A task runs many windows side by side, each over its own stretch
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.llm.documents import packed, per_text, unpacked, utf8
-from lossdev.llm.frames import staged
+from lossdev.llm.frames import lookup, staged, workspace
 from lossdev.llm.words import ALPHANUMERIC_LOWER, ODD, Words, ragged, run_bounds, split_words
 
 BLOCK_WORDS = 3
@@ -122,7 +123,8 @@ def find_contamination(
 
     Args:
         percent: A document with any hit is contaminated if at least so many of a hundred of its words are hit.
-        part_bytes: About this much benchmark text is broadcast at a time. Each further part takes another pass.
+        part_bytes: About this much benchmark text is broadcast at a time. Each further part takes another pass,
+            of which only the hits are stored.
 
     Returns:
         The documents with ``n_words``, ``hit_words`` (ascending positions from 0 of the words inside any occurrence of
@@ -133,10 +135,10 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.length("text") + F.length(utf8("item_id")))).first()[0] or 0
     parts = max(1, math.ceil(total_bytes / part_bytes))
-    rows = packed(docs).withColumn("found", F.array())
-    for part in range(parts):
-        scan = _scan(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), window_words)
-        rows = (staged(rows) if part else rows).withColumn("found", F.concat("found", F.array(scan)))
+    first, *further = (items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == n) for n in range(parts))
+    rows = packed(docs).withColumn("found", F.array(_scan(first, window_words)))
+    if further:
+        rows = _with_further_hits(rows, further, window_words)
     positions = F.flatten(F.transform(F.flatten("found.spans"), lambda span: F.sequence(span["first"], span["last"])))
     n_words, hit_words = F.col("found")[0]["n_words"], F.sort_array(F.array_distinct(positions))
     return unpacked(
@@ -148,6 +150,24 @@ def find_contamination(
     )
 
 
+def _with_further_hits(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """Append to ``found`` what each part finds. Hits are filed under the text's digest, and joined back only once."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2(utf8("row.text"), 256)))
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        scanned = rows.select("digest", _scan(items, window_words).alias("hits"))
+        return scanned.filter(F.size("hits.spans") > 0).dropDuplicates(["digest"])
+
+    with workspace(rows.sparkSession) as stage:
+        hits = reduce(DataFrame.union, [stage(hits_of(items)) for items in parts])
+        hits = hits.groupBy("digest").agg(F.collect_list("hits").alias("hits"))
+        # Clean texts with copies are listed too, since the lookup spreads only the hot keys that it is told of.
+        texts = rows.groupBy("digest").count().join(hits, "digest", "left")
+        texts = staged(texts.filter("count > 1 OR hits IS NOT NULL"))
+    rows = lookup(rows, texts, "digest", F.spark_partition_id())
+    return rows.withColumn("found", F.concat("found", F.coalesce("hits", F.array())))
+
+
 def _scan(items: DataFrame, window_words: int) -> Column:
     rows = items.collect()
     matcher = Matcher([row.item_id for row in rows], [bytes(row.text) for row in rows], window_words)

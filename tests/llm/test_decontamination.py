@@ -2,12 +2,15 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from lossdev.llm.decontamination import Matcher, find_contamination
 from lossdev.llm.queries import benchmark_contamination
 from lossdev.llm.statements import BENCHMARK_CONTAMINATION
+from lossdev.sources.scratch import shared_folder
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -57,13 +60,26 @@ def test_every_occurrence_is_found_however_the_benchmark_is_cut(spark, size, par
     assert in_order(found.select(*RESULTS).collect()) == brute_force(rows, items, size)
 
 
-def test_odd_rows_the_exact_share_and_a_window_that_two_documents_divide(spark):
+def test_a_benchmark_of_many_parts_stores_no_copy_of_the_documents(spark):
+    def stored_files() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("*.parquet"))
+
+    items = [(n, prose(n, 30)) for n in range(12)]
+    rows = [(n, prose(n if n % 3 else 3, 1000)) for n in range(300)]
+    before = stored_files()
+    found = find_contamination(documents(spark, rows), documents(spark, items, BENCHMARK), part_bytes=700)
+    assert in_order(found.select(*RESULTS).collect()) == brute_force(rows, items, 13)
+    assert 0 < sum(file.stat().st_size for file in stored_files() - before) < sum(len(text) for _, text in rows) / 50
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 150])
+def test_odd_rows_the_exact_share_and_a_window_that_two_documents_divide(spark, part_bytes):
     passage = prose(1, 13).split()
     halves = [(1, " ".join(passage[:6])), (2, " ".join(passage[6:]))]
     rows = [*odd_rows(), *halves, (3, f"{prose(1, 13)} {prose(2, 247)}"), (4, f"{prose(1, 13)} {prose(2, 248)}")]
     items = [(10, prose(1, 13)), (9, prose(1, 13)), (8, dict(rows)[-4][-200:]), (7, "Éß")]
     docs = with_clashing_columns(documents(spark, rows).coalesce(1))
-    result = find_contamination(docs, with_clashing_columns(documents(spark, items, BENCHMARK)))
+    result = find_contamination(docs, with_clashing_columns(documents(spark, items, BENCHMARK)), part_bytes=part_bytes)
     found = result.select(*RESULTS).collect()
     assert in_order(found) == brute_force(rows, items, 13)
     assert {row.doc_id: row.item_ids for row in found if row.contaminated} == {3: ["10", "9"], -9: ["7"]}
