@@ -47,21 +47,23 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.7
         (the least ``doc_id`` that links lead to, their own included).
     """
     keyed = identified(docs)
-    joined = keyed.join(_verdicts(keyed, shingle_words, threshold), "doc")
+    joined = keyed.join(_verdicts(keyed, shingle_words, threshold, counting=True), "doc")
     return unpacked(joined, **{name: F.col(name) for name in ("n_shingles", "component_id", "n_links")})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row of each component of :func:`jaccard_join`, the one with the least id.
 
-    Blank texts stay, being linked with nothing. Of rows with the same id and text, one stays.
+    Blank texts stay, being linked with nothing. Of rows with the same id and text, one stays. Links are not counted,
+    so the members of a large family of near copies need not all be compared with each other.
     """
     keyed = identified(docs)
-    firsts = _verdicts(keyed, shingle_words, threshold).filter("is_first")
+    firsts = _verdicts(keyed, shingle_words, threshold, counting=False).filter("is_first")
     return unpacked(keyed.dropDuplicates(["doc"]).join(firsts, "doc", "left_semi"))
 
 
-def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float, counting: bool) -> DataFrame:
+    """Each document's set size and component, whether it ``is_first`` in that, and when counting, its ``n_links``."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -70,7 +72,7 @@ def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFra
         sets = stage(_shingle_sets(texts, stage(shared_shingles(texts, shingle_words)), shingle_words, ratio))
         filled = sets.filter("size > 0")
         nodes = stage(links.distinct_nodes(filled, "digest", F.first("shingles", ignorenulls=True).alias("shingles")))
-        summaries = _link_twins(stage(_rarest_first(nodes, ratio)), ratio, stage)
+        summaries = _link_twins(stage(_rarest_first(nodes, ratio)), ratio, counting, stage)
         classes = stage(links.classes(nodes.drop("shingles"), summaries, stage))
         verdicts = lookup(sets.drop("shingles"), classes, "digest", "doc", weight="copies").select(
             "doc",
@@ -79,7 +81,7 @@ def _verdicts(keyed: DataFrame, shingle_words: int, threshold: float) -> DataFra
             (F.coalesce("first", "doc") == F.col("doc")).alias("is_first"),
             F.zeroifnull("n_links").alias("n_links"),
         )
-        return staged(verdicts.distinct())
+        return staged((verdicts if counting else verdicts.drop("n_links")).distinct())
 
 
 def _shingle_sets(texts: DataFrame, sieve: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
@@ -116,14 +118,15 @@ def _rarest_first(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     return sets.withColumn("prefix", prefix).filter("prefix > 0")
 
 
-def _link_twins(sets: DataFrame, ratio: Fraction, stage: Stage) -> DataFrame:
+def _link_twins(sets: DataFrame, ratio: Fraction, counting: bool, stage: Stage) -> DataFrame:
     """Search for one set of each kind of twins, and pass its links on to the others along with those between them."""
     sets = sets.withColumn("kind", F.struct("size", F.xxhash64("shingles").alias("shared")))
     alike = [F.first(name).alias(name) for name in ("shingles", "size", "prefix")]
     totals = F.count("*").alias("twins"), F.min("node").alias("node"), F.sum("copies").alias("copies")
     kinds = stage(sets.groupBy("kind").agg(*totals, *alike))
     blocks = F.least(F.ceil(F.greatest(F.col("count") / BLOCK_SETS, F.col("load") / BLOCK_SHINGLES)), "count")
-    found = links.search_tiles(_group_members(kinds.drop("kind"), stage), blocks, partial(_search, ratio=ratio), stage)
+    members, search = _group_members(kinds.drop("kind"), stage), partial(_search, ratio=ratio, counting=counting)
+    found = (links.search_tiles if counting else links.connect_tiles)(members, blocks, search, stage)
 
     overlap = F.size("shingles").cast("long")
     are_linked = overlap * ratio.denominator >= (2 * F.col("size") - overlap) * ratio.numerator
@@ -150,8 +153,8 @@ def _group_members(sets: DataFrame, stage: Stage) -> DataFrame:
     return with_group(members, "group", "node", F.sum("size").alias("load")).drop("size").join(sets, "node")
 
 
-def _search(tile: pa.Table, reach: np.ndarray, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Index a tile's sets and look each one up. A link is kept if its rarest common shingle is this group's."""
+def _search(tile: pa.Table, reach: np.ndarray, ratio: Fraction, counting: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Index a tile's sets and look each one up. A link is counted only in the group of its rarest common shingle."""
     shingles, sizes = tile["shingles"].combine_chunks(), tile["size"].to_numpy()
     lengths, places = shingles.value_lengths().to_numpy(), tile["places"].to_numpy()
     vocabulary, tokens = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
@@ -163,6 +166,8 @@ def _search(tile: pa.Table, reach: np.ndarray, ratio: Fraction) -> tuple[np.ndar
         needed = math.ceil(max(ratio * size, ratio / (1 + ratio) * (size + int(sizes[: reach[query]].min()))))
         records, overlaps = index.search(own, needed, int(reach[query]))
         records = records[overlaps * ratio.denominator >= (size + sizes[records] - overlaps) * ratio.numerator]
-        in_prefix = index.probe(index.list_of[own[: places[query].max() + 1]], records)
-        found[query] = records[in_prefix.any(axis=0) & np.isin(in_prefix.argmax(axis=0), places[query])]
+        if counting:
+            in_prefix = index.probe(index.list_of[own[: places[query].max() + 1]], records)
+            records = records[in_prefix.any(axis=0) & np.isin(in_prefix.argmax(axis=0), places[query])]
+        found[query] = records
     return np.repeat(np.arange(len(tile)), [len(records) for records in found]), np.concatenate(found)

@@ -33,16 +33,50 @@ def search_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stag
     Returns:
         For each tile, every ``node`` with links there, its ``n_links`` in documents, and the least ``root`` it reaches.
     """
+    return _search_blocks(members, _one_of(blocks), blocks, search, stage)
+
+
+def connect_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stage) -> DataFrame:
+    """Like :func:`search_tiles`, with the same classes, but ``n_links`` tells only that a node has links.
+
+    Every block first meets its group's first block, which joins most of a family of near copies in linear work. The
+    largest class in a group is then its core. A link inside a core would change no class, so only the members outside
+    it are compared with all others.
+    """
+    members, blocks = members.withColumn("blocks", blocks), F.col("blocks")
+    found = _search_blocks(members, _one_of(blocks), F.when(_one_of(blocks) == 0, blocks).otherwise(1), search, stage)
+    unfinished = members.filter(blocks > 1)
+    if unfinished.isEmpty():
+        return found
+    root = F.coalesce("root", "node")
+    found = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_stars(found, stage), "node", "left")
+    found = stage(found.select("node", root.alias("root"), "n_links"))
+    rooted = unfinished.join(found.drop("n_links"), "node", "left").withColumn("root", root)
+    largest = F.max(F.struct("count", "root")).alias("core")
+    cores = stage(rooted.groupBy("group", "root").count().groupBy("group").agg(F.sum("count").alias("total"), largest))
+
+    core_share = F.col("core.count") / F.col("total")
+    inner, outer = F.ceil(blocks * core_share), F.ceil(blocks * (1 - core_share))
+    in_core = F.col("root") == F.col("core.root")
+    block = F.when(in_core, outer + _one_of(inner)).otherwise(_one_of(outer))
+    divided = lookup(rooted, cores, "group", "node", weight="total").filter(outer > 0)
+    return found.union(_search_blocks(divided, block, F.when(in_core, outer).otherwise(outer + inner), search, stage))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _search_blocks(members: DataFrame, block: Column, partners: Column, search: Search, stage: Stage) -> DataFrame:
+    """Search the tiles in which each member's ``block`` meets the first ``partners`` blocks of its group."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
-        block = tile["block"].to_numpy()
-        later = block > tile["low"][0].as_py()
+        later = tile["block"].to_numpy() > tile["low"][0].as_py()
         reach = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else later * np.count_nonzero(~later)
         return _summary(tile["node"].to_numpy(), tile["copies"].to_numpy(), *search(tile, reach))
 
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    dealt = dealt.withColumn("high", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = members.withColumn("block", block).withColumn("high", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
     # Tiles take long for their size, so a group's tiles go to the partitions in turn instead of being hashed or merged.
     partitions = shuffle_partitions(members.sparkSession)

@@ -84,3 +84,21 @@ def test_long_chains_of_links_end_in_one_class(spark):
     with workspace(spark) as stage:
         found = links.classes(nodes, summaries, stage).collect()
     assert {row.id: row.first for row in found} == {n: min(chain) for chain in [*chains, order[59:]] for n in chain}
+
+
+def test_a_large_family_is_connected_by_few_comparisons_and_loses_no_straggler(spark):
+    # Places link if they are at most 100 apart. A chain hangs on the family's last member, and a pair stands apart.
+    places = [*(n % 100 for n in range(2000)), 100, 200, 300, 400, 1000, 1100, 5000]
+    nodes = spark.createDataFrame([(n, 1, n, place) for n, place in enumerate(places)], "node copies doc place".split())
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def search(tile, reach):
+        comparisons.add(int(reach.sum()))
+        place = tile["place"].to_numpy()
+        return np.nonzero((abs(place[:, None] - place) <= 100) & (np.arange(len(tile)) < reach[:, None]))
+
+    with workspace(spark) as stage:
+        summaries = links.connect_tiles(nodes.withColumn("group", F.lit(0)), F.lit(100), search, stage)
+        found = sorted(links.classes(nodes, summaries, stage).select("place", "first").collect())
+    assert [row.first for row in found] == [0] * 2004 + [2004, 2004, 2006]
+    assert 0 < comparisons.value < 50 * len(places)

@@ -71,6 +71,13 @@ def test_no_link_is_lost_or_counted_twice_however_groups_are_cut(cramped, monkey
     assert in_order(found.collect()) == in_order(brute_force(rows, size, Fraction(threshold)))
 
 
+def test_dropping_keeps_the_least_id_of_each_component_when_groups_take_many_blocks(cramped, monkeypatch):
+    monkeypatch.setattr(join_module, "BLOCK_SETS", 3)
+    rows = families(3)
+    firsts = [found[:2] for found in brute_force(rows, 5, Fraction(3, 4)) if found[0] == found[3]]
+    assert in_order(drop_near_duplicates(documents(cramped, rows)).collect()) == in_order(firsts)
+
+
 def test_a_template_with_thousands_of_fillings_is_searched_once(spark, monkeypatch):
     # Twins of template 1 link with each other. Those of 2 link only with the bare template, those of 3 not at all.
     def filled(number: int, template: int, blanks: int) -> tuple:
