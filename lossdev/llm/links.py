@@ -17,6 +17,9 @@ from lossdev.session import shuffle_partitions
 
 Search = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+# About so many tiles of a group are searched before its classes are worth working out.
+FIRST_TILES = 256
+
 
 def distinct_nodes(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     """One numbered ``node`` per key, with its ``copies`` and its earliest ``doc``. Stage it to fix the numbers."""
@@ -33,19 +36,20 @@ def search_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stag
     Returns:
         For each tile, every ``node`` with links there, its ``n_links`` in documents, and the least ``root`` it reaches.
     """
-    return _search_blocks(members, _one_of(blocks), blocks, search, stage)
+    return stage(_search_blocks(members, search, _one_of(blocks), blocks, front=blocks))
 
 
 def connect_tiles(members: DataFrame, blocks: Column, search: Search, stage: Stage) -> DataFrame:
     """Like :func:`search_tiles`, with the same classes, but ``n_links`` tells only that a node has links.
 
-    Every block first meets its group's first block, which joins most of a family of near copies in linear work. The
-    largest class in a group is then its core. A link inside a core would change no class, so only the members outside
-    it are compared with all others.
+    Every block first meets its group's leading blocks. That finishes a small group, and joins most of a large family
+    of near copies in linear work. The largest class in a group is then its core. A link inside a core would change no
+    class, so only the members outside it are compared with all others.
     """
     members, blocks = members.withColumn("blocks", blocks), F.col("blocks")
-    found = _search_blocks(members, _one_of(blocks), F.when(_one_of(blocks) == 0, blocks).otherwise(1), search, stage)
-    unfinished = members.filter(blocks > 1)
+    leading = F.least(blocks, F.ceil(FIRST_TILES / blocks))
+    found = stage(_search_blocks(members, search, _one_of(blocks), blocks, front=leading))
+    unfinished = members.filter(blocks > leading)
     if unfinished.isEmpty():
         return found
     root = F.coalesce("root", "node")
@@ -60,15 +64,15 @@ def connect_tiles(members: DataFrame, blocks: Column, search: Search, stage: Sta
     in_core = F.col("root") == F.col("core.root")
     block = F.when(in_core, outer + _one_of(inner)).otherwise(_one_of(outer))
     divided = lookup(rooted, cores, "group", "node", weight="total").filter(outer > 0)
-    return found.union(_search_blocks(divided, block, F.when(in_core, outer).otherwise(outer + inner), search, stage))
+    return found.union(stage(_search_blocks(divided, search, block, outer + inner, front=outer)))
 
 
 def _one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _search_blocks(members: DataFrame, block: Column, partners: Column, search: Search, stage: Stage) -> DataFrame:
-    """Search the tiles in which each member's ``block`` meets the first ``partners`` blocks of its group."""
+def _search_blocks(members: DataFrame, search: Search, block: Column, blocks: Column, front: Column) -> DataFrame:
+    """Put each member in its ``block``, and let each of a group's first ``front`` blocks meet all its ``blocks``."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
@@ -76,14 +80,15 @@ def _search_blocks(members: DataFrame, block: Column, partners: Column, search:
         reach = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else later * np.count_nonzero(~later)
         return _summary(tile["node"].to_numpy(), tile["copies"].to_numpy(), *search(tile, reach))
 
+    partners = F.when(F.col("block") < front, blocks).otherwise(front)
     dealt = members.withColumn("block", block).withColumn("high", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
     # Tiles take long for their size, so a group's tiles go to the partitions in turn instead of being hashed or merged.
     partitions = shuffle_partitions(members.sparkSession)
-    turn = F.hash("group") + F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    turn = F.hash("group").cast("long") + F.shiftright(F.col("low") * (2 * blocks - F.col("low") - 1), 1) + F.col("high")
     tiles = tiles.withColumn("task", F.pmod(turn, F.lit(partitions)).cast("int")).repartitionById(partitions, "task")
     grouped = tiles.groupBy("task", "group", "low", "high")
-    return stage(grouped.applyInArrow(search_tile, "node long, root long, n_links long"))
+    return grouped.applyInArrow(search_tile, "node long, root long, n_links long")
 
 
 def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -86,7 +86,8 @@ def test_long_chains_of_links_end_in_one_class(spark):
     assert {row.id: row.first for row in found} == {n: min(chain) for chain in [*chains, order[59:]] for n in chain}
 
 
-def test_a_large_family_is_connected_by_few_comparisons_and_loses_no_straggler(spark):
+def test_a_large_family_is_connected_by_few_comparisons_and_loses_no_straggler(spark, monkeypatch):
+    monkeypatch.setattr(links, "FIRST_TILES", 1)
     # Places link if they are at most 100 apart. A chain hangs on the family's last member, and a pair stands apart.
     places = [*(n % 100 for n in range(2000)), 100, 200, 300, 400, 1000, 1100, 5000]
     nodes = spark.createDataFrame([(n, 1, n, place) for n, place in enumerate(places)], "node copies doc place".split())

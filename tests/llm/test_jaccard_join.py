@@ -73,6 +73,7 @@ def test_no_link_is_lost_or_counted_twice_however_groups_are_cut(cramped, monkey
 
 def test_dropping_keeps_the_least_id_of_each_component_when_groups_take_many_blocks(cramped, monkeypatch):
     monkeypatch.setattr(join_module, "BLOCK_SETS", 3)
+    monkeypatch.setattr(links, "FIRST_TILES", 1)
     rows = families(3)
     firsts = [found[:2] for found in brute_force(rows, 5, Fraction(3, 4)) if found[0] == found[3]]
     assert in_order(drop_near_duplicates(documents(cramped, rows)).collect()) == in_order(firsts)
