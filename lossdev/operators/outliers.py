@@ -28,17 +28,36 @@ def raw_groups(headers: DataFrame) -> DataFrame:
     return headers.select("claim_id", *GROUP)
 
 
-def payment_baselines(staged: DataFrame, headers: DataFrame, bulk_claims: Crowding | None = None) -> DataFrame:
-    """Mean and sample deviation of log payment per group. The deviation is null if all amounts are the same."""
-    amount = F.col("amount_numeric")
-    return (
-        _scored_payments(staged, raw_groups(headers).distinct(), bulk_claims)
-        .groupBy(*GROUP)
+def payment_baselines(staged: DataFrame, headers: DataFrame) -> DataFrame:
+    """Mean and sample deviation of log payment per group. The deviation is null if all amounts are the same.
+
+    Each claim is reduced to its moments before it meets its header, so a bulk claim is one row like any other.
+    Claims with equally many payments weigh the same and are pooled first, which leaves a group few rows to weigh.
+    Variances are always taken around a mean, as sums of squares would lose the digits of nearly equal amounts.
+    """
+    amount, payments, mean = F.col("amount_numeric"), F.col("payments"), F.col("mean")
+    moments = F.count("*").alias("each"), F.avg(F.log(amount)).alias("mean"), F.var_pop(F.log(amount)).alias("variance")
+    extremes = F.min(amount).alias("least"), F.max(amount).alias("most")
+    claims = staged.filter(is_scored()).groupBy(*CLAIM).agg(*moments, *extremes)
+    pools = (
+        claims.join(raw_groups(headers).dropDuplicates(CLAIM), CLAIM)
+        .groupBy(*GROUP, "each")
         .agg(
-            F.avg(F.log(amount)).alias("log_mean"),
-            F.when(F.min(amount) < F.max(amount), F.stddev_samp(F.log(amount))).alias("log_deviation"),
+            F.sum("each").alias("payments"),
+            F.avg(mean).alias("mean"),
+            (F.avg("variance") + F.var_pop(mean)).alias("variance"),
+            F.min("least").alias("least"),
+            F.max("most").alias("most"),
         )
     )
+    group = Window.partitionBy(*GROUP)
+    squares = F.sum(payments * (F.col("variance") + (mean - F.col("log_mean")) ** 2))
+    deviation = F.when(F.min("least") < F.max("most"), F.sqrt(ratio(squares, F.sum(payments) - 1)))
+    return (
+        pools.withColumn("log_mean", F.sum(payments * mean).over(group) / F.sum(payments).over(group))
+        .groupBy(*GROUP)
+        .agg(F.max("log_mean").alias("log_mean"), deviation.alias("log_deviation"))
+    )
 
 
 def with_baselines(headers: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -58,7 +77,8 @@ def score_payments(
     staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, bulk_claims: Crowding | None = None
 ) -> DataFrame:
     """Add ``log_z`` and ``is_outlier`` to the positive payments of known claims, which carry their baselines."""
-    scored = _scored_payments(staged, claims, bulk_claims).withColumn("log_z", log_z())
+    bulk_claims = bulk_claims or Crowding.measure(staged, CLAIM)
+    scored = bulk_claims.join(staged.filter(is_scored()), claims).withColumn("log_z", log_z())
     return scored.withColumn("is_outlier", is_outlier(F.col("log_z"), settings))
 
 
@@ -169,7 +189,3 @@ def versus_case_reserve(valid: DataFrame, factor: int = 3) -> DataFrame:
         F.when(reserve > 0, ratio(amount, reserve)).alias("ratio"),
         holds(amount > reserve * factor).alias("is_suspect"),
     )
-
-
-def _scored_payments(staged: DataFrame, claims: DataFrame, bulk_claims: Crowding | None) -> DataFrame:
-    return (bulk_claims or Crowding.measure(staged, CLAIM)).join(staged.filter(is_scored()), claims)

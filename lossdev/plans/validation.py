@@ -110,5 +110,5 @@ def payment_vs_case_reserve(spark: SparkSession, folder: str, settings: Settings
 def _scored(book: Book, staged: DataFrame) -> DataFrame:
     """Some of a book's payments, scored against baselines from all of them."""
     headers, bulk_claims = outliers.raw_groups(book.table("claims_header")), Crowding.measure(book.staged, CLAIM)
-    claims = outliers.with_baselines(headers, outliers.payment_baselines(book.staged, headers, bulk_claims))
+    claims = outliers.with_baselines(headers, outliers.payment_baselines(book.staged, headers))
     return outliers.score_payments(staged, claims, book.settings, bulk_claims)

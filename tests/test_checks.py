@@ -1,6 +1,7 @@
 """The checks, and the planted defects that they are scored on."""
 
 import math
+import statistics
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lossdev import Book, schemas
 from lossdev.jobs import drills
-from lossdev.operators import checks, defects, raw_checks, warehouse_tests
+from lossdev.operators import checks, defects, outliers, raw_checks, warehouse_tests
 from lossdev.sources.csv_files import read_csv
-from tests.builders import assumptions, book_wide, frame, person
+from tests.builders import assumptions, book_wide, frame, header, payment, person
 from tests.support import as_dicts, assert_same_rows, column, data_folder, keyed
 
 RATES = defects.DefectRates(0.02, 0.04, 0.05, 0.02, 0.03, 0.03)
@@ -157,3 +158,24 @@ def test_scores_are_those_of_the_checks_on_the_written_files(book, drill):
 def test_rates_that_add_up_to_more_than_everything_are_refused(book):
     with pytest.raises(ValueError, match="more than 1"):
         defects.corrupt_headers(book.table("claims_header"), SEED, defects.DefectRates(0.6, 0.6))
+
+
+def test_baselines_pool_claims_of_any_size_and_keep_the_digits_of_nearly_equal_amounts(make_book):
+    amounts = {
+        "A": ["1.00", "20.00", "300.00", "4.50", "50.00", "6000.00", "7.00"],
+        "B": [f"5000000.0{pennies}" for pennies in (1, 2, 4, 1, 3, 9, 2)],
+        None: ["10.00"] * 7,
+    }
+    headers = [header(f"{group}{claim}", group=group) for group in amounts for claim in "aabcd"]
+    ledger = [
+        payment(f"{group}{number}", f"{group}{claim}", "2020-02-01", amount)
+        for group, paid in amounts.items()
+        for number, (claim, amount) in enumerate(zip("aaaabcd", paid))
+    ]
+    book = make_book(claims_header=headers, claims_transactions=ledger)
+    baselines = outliers.payment_baselines(book.staged, book.table("claims_header")).collect()
+    found = {row.rating_group: (row.log_mean, row.log_deviation) for row in baselines}
+    assert found[None] == (pytest.approx(math.log(10)), None)
+    for group in "AB":
+        logs = [math.log(float(amount)) for amount in amounts[group]]
+        assert found[group] == pytest.approx((statistics.mean(logs), statistics.stdev(logs)), rel=1e-5, abs=0)
