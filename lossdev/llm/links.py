@@ -85,7 +85,8 @@ def _search_blocks(members: DataFrame, search: Search, block: Column, blocks: Co
     tiles = dealt.withColumns({"low": F.least("block", "high"), "high": F.greatest("block", "high")})
     # Tiles take long for their size, so a group's tiles go to the partitions in turn instead of being hashed or merged.
     partitions = shuffle_partitions(members.sparkSession)
-    turn = F.hash("group").cast("long") + F.shiftright(F.col("low") * (2 * blocks - F.col("low") - 1), 1) + F.col("high")
+    row_start = F.shiftright(F.col("low") * (2 * blocks - F.col("low") - 1), 1)
+    turn = F.hash("group").cast("long") + row_start + F.col("high")
     tiles = tiles.withColumn("task", F.pmod(turn, F.lit(partitions)).cast("int")).repartitionById(partitions, "task")
     grouped = tiles.groupBy("task", "group", "low", "high")
     return grouped.applyInArrow(search_tile, "node long, root long, n_links long")
