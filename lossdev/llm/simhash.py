@@ -1,5 +1,7 @@
 """SimHash fingerprints (Charikar, 2002) and their search within a Hamming radius (Manku, Jain and Das Sarma, 2007)."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations, pairwise
 
@@ -9,13 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.llm import links
-from lossdev.llm.documents import packed, per_text, unpacked
-from lossdev.llm.frames import lookup, staged, with_group, workspace
-from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, split_words
+from lossdev.llm.documents import identified, packed, per_text, unpacked
+from lossdev.llm.frames import Stage, lookup, staged, with_group, workspace
+from lossdev.llm.jaccard_join import jaccard_join
+from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, mix, split_words
 
 BITS = 64
 WEIGHT_STEPS = 16
 BLOCK_FINGERPRINTS = 512
+# In 64 bits, a radius that holds all near copies of a text holds many unrelated texts too.
+WIDE_BITS = 256
+MISS_CHANCE = 1e-6
+BLOCK_WIDE_FINGERPRINTS = 16_384
+SCAN_ROWS = 16
 # The vote of each bit of a byte: +1 where it is set and -1 where it is not.
 BYTE_VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") - 1
 
@@ -31,15 +39,27 @@ def fingerprint(text: Column | str, term_words: int = 3) -> Column:
 
 
 def _vote(texts: list[bytes], term_words: int) -> dict[str, np.ndarray]:
-    """Weights are whole numbers, so that the sums are exact in any order. They are added up by byte value first."""
     hashes, occurrences, bounds = distinct_ngrams(split_words(texts, SPACED_LOWER), term_words)
     weights = np.round(WEIGHT_STEPS * (1 + np.log(occurrences)))
-    rows = np.repeat(np.arange(len(texts)) * 256, np.diff(bounds))
+    return {"fingerprint": _signs(hashes, weights, bounds)}
+
+
+def _wide_vote(texts: list[bytes], shingle_words: int) -> dict[str, Sequence]:
+    """The size of each text's shingle set and its wide fingerprint, in which every shingle has one vote."""
+    hashes, _, bounds = distinct_ngrams(split_words(texts, SPACED_LOWER), shingle_words)
+    parts = [_signs(mix(hashes + np.uint64(part)), None, bounds) for part in range(WIDE_BITS // BITS)]
+    return {"size": np.diff(bounds), "bits": [bits.tobytes() for bits in np.column_stack(parts)]}
+
+
+def _signs(hashes: np.ndarray, weights: np.ndarray | None, bounds: np.ndarray) -> np.ndarray:
+    """Weights are whole numbers, so that the sums are exact in any order. They are added up by byte value first."""
+    n_texts = len(bounds) - 1
+    rows = np.repeat(np.arange(n_texts) * 256, np.diff(bounds))
     votes = [
-        np.bincount(rows + values, weights, 256 * len(texts)).reshape(-1, 256) @ BYTE_VOTES
+        np.bincount(rows + values, weights, 256 * n_texts).reshape(-1, 256) @ BYTE_VOTES
         for values in hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
     ]
-    return {"fingerprint": np.packbits(np.hstack(votes) > 0, bitorder="little").view("<i8")}
+    return np.packbits(np.hstack(votes) > 0, bitorder="little").view("<i8")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -53,6 +73,7 @@ def hamming_neighbours(docs: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     The bits are cut into ``blocks``, of which neighbours have all but ``radius`` in common. There is one table for each
     choice of those blocks, keyed on them as if they were permuted to the front. More blocks mean more tables with
     longer keys: the default's 20 keys of about 32 bits suit a billion fingerprints, and 8 blocks a hundred billion.
+    A radius that small finds little beyond exact copies; :func:`near_copies` finds edited ones too.
 
     Repeated rows link with each other, a null fingerprint links with nothing, a null id names no class, and no rows
     give no rows. The documents are read twice, so fingerprints are best stored first.
@@ -87,3 +108,76 @@ def _compare(tile: pa.Table, reach: np.ndarray, masks: np.ndarray, radius: int)
     left, right = np.nonzero(near & (np.arange(reach.max()) < reach[:, None]))
     first_met = (differences[left, right][:, None] & masks[: tile["table"][0].as_py()]).all(axis=1)
     return left[first_met], right[first_met]
+
+
+def near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Link documents whose shingle sets reach a Jaccard threshold: found by SimHash, and confirmed on their texts.
+
+    A document is a candidate if another of a fitting size has a wide fingerprint within :func:`radius_for` the
+    threshold. The candidates are joined exactly, so no link is under the threshold. At such a radius block tables
+    would rule out next to nothing, so fingerprints of like size are scanned, in work that is quadratic in their number.
+
+    Repeated rows link with each other, a null or blank text links with nothing, a null id names no class, and no rows
+    give no rows. The documents are read three times.
+
+    Returns:
+        The documents with ``n_links`` and ``class_id``, the least ``doc_id`` that links lead to, their own included.
+    """
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
+    keyed = identified(docs)
+    with workspace(docs.sparkSession) as stage:
+        candidates = keyed.join(_candidates(keyed, shingle_words, threshold, stage), "doc", "left_semi")
+        confirmed = jaccard_join(stage(candidates.select("row.doc_id", "row.text")), shingle_words, threshold)
+        classes = staged(identified(confirmed).select("doc", "row.component_id", "row.n_links").distinct())
+    rows = keyed.join(classes, "doc", "left")
+    return unpacked(rows, class_id=F.coalesce("component_id", "row.doc_id"), n_links=F.zeroifnull("n_links"))
+
+
+def radius_for(threshold: float) -> int:
+    """The least radius that the wide fingerprints of two sets at this Jaccard similarity exceed only by MISS_CHANCE.
+
+    The sets' cosine is at least 2t / (1 + t), and a bit differs about as often as their angle is a share of pi.
+    """
+    flip = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    chances = [math.comb(WIDE_BITS, n) * flip**n * (1 - flip) ** (WIDE_BITS - n) for n in range(WIDE_BITS + 1)]
+    return next(radius for radius in range(WIDE_BITS + 1) if sum(chances[radius + 1 :]) <= MISS_CHANCE)
+
+
+def _candidates(keyed: DataFrame, shingle_words: int, threshold: float, stage: Stage) -> DataFrame:
+    """Each ``doc`` with a neighbour. A group holds an octave of sizes, and the larger sets that can match those."""
+    wide = per_text(partial(_wide_vote, shingle_words=shingle_words), "size long, bits binary", "row.text")
+    prints = stage(keyed.select("doc", wide.alias("print"))).filter("print.size > 0")
+    nodes = stage(links.distinct_nodes(prints, "print").drop("doc"))
+    sizes = F.greatest(F.floor(F.col("size") * threshold), F.lit(1)), F.col("size")
+    octaves = F.sequence(*[F.floor(F.log2(size)) for size in sizes])
+    members = nodes.select("node", "copies", "print.*").withColumn("group", F.explode(octaves))
+    members = with_group(members, "group", "node", at_least=2)
+    scan = partial(_scan, radius=radius_for(threshold), threshold=threshold)
+    met = links.search_tiles(members, F.ceil(F.col("count") / BLOCK_WIDE_FINGERPRINTS), scan, stage)
+    near = nodes.join(met.groupBy("node").count(), "node", "left").filter("copies > 1 OR count > 0")
+    chosen = lookup(prints, near.select("print", "copies"), "print", "doc", weight="copies")
+    return stage(chosen.filter("copies IS NOT NULL").select("doc"))
+
+
+def _scan(tile: pa.Table, reach: np.ndarray, radius: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """One neighbour for each member of a tile that has any, which is enough to make it a candidate."""
+    sizes = tile["size"].to_numpy()
+    parts = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(tile), -1).T
+    order = np.argsort(sizes)
+    queries, targets = order[reach[order] > 0], order[order < reach.max()]
+    firsts = np.searchsorted(sizes[targets], np.floor(sizes * threshold))
+    lasts = np.searchsorted(sizes[targets], np.ceil(sizes / threshold), side="right")
+    target_parts, partners = [part[targets] for part in parts], np.full(len(tile), -1)
+    for start in range(0, len(queries), SCAN_ROWS):
+        rows = queries[start : start + SCAN_ROWS]
+        first, last = firsts[rows[0]], lasts[rows[-1]]
+        distances = np.zeros((len(rows), last - first), np.uint16)
+        for own, others in zip(parts, target_parts):
+            distances += np.bitwise_count(own[rows, None] ^ others[first:last])
+        left, right = np.divmod(np.flatnonzero(distances <= radius), last - first)
+        left, right = rows[left], targets[first + right]
+        in_reach = right < reach[left]
+        left, right = left[in_reach], right[in_reach]
+        partners[left], partners[right] = right, left
+    return np.flatnonzero(partners >= 0), partners[partners >= 0]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossdev.llm import simhash
-from lossdev.llm.simhash import fingerprint, hamming_neighbours, likeness
+from lossdev.llm.simhash import fingerprint, hamming_neighbours, likeness, near_copies
 from lossdev.llm.words import SPACED_LOWER, ngrams, split_words
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     in_order,
     odd_rows,
     prose,
+    shingles,
     with_clashing_columns,
 )
 
@@ -65,6 +66,21 @@ def test_all_fingerprints_within_the_radius_are_linked(cramped, monkeypatch, rad
     assert in_order(found) == in_order(expected)
 
 
+def test_edited_copies_are_linked_down_to_the_threshold_and_no_further(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_WIDE_FINGERPRINTS", 25)
+    # The cut texts have 120 and 119 of the whole one's 160 shingles, and lie in the octave of sizes below it.
+    texts = [prose(n, length) for n in range(40) for length in (164, 124 - n % 2)]
+    rows = [*enumerate(texts), (80, "One two"), (81, "one  TWO"), *odd_rows()]
+    sets = [shingles((text or "").encode().lower().split(), 5) for _, text in rows]
+    expected = []
+    for (doc_id, _), own in zip(rows, sets):
+        near = [row[0] for row, other in zip(rows, sets) if own and 4 * len(own & other) >= 3 * len(own | other)]
+        expected.append((doc_id, min(near or [doc_id]), max(len(near) - 1, 0)))
+    result = near_copies(with_clashing_columns(documents(spark, rows)))
+    assert in_order(result.select("doc_id", "class_id", "n_links").collect()) == in_order(expected)
+    assert_clashing_columns_survive(result, "n_links")
+
+
 def test_null_and_repeated_rows(spark):
     rows = [(1, None), (2, None), (None, 7), (5, 6), (5, 6), (None, -1)]
     result = hamming_neighbours(with_clashing_columns(documents(spark, rows, PRINTS)))
