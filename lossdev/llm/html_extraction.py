@@ -15,22 +15,27 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.llm.documents import packed, per_text, unpacked
-from lossdev.llm.frames import number_rows, staged, workspace
+from lossdev.llm.documents import arrow_schema, packed, per_text, unpacked
+from lossdev.llm.frames import Stage, lookup, number_rows, staged, workspace
 from lossdev.llm.html_lines import text_lines
 
 URL = r"(?s)^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
+OUTLINE = "hashes array<long>, open array<int>, certain array<int>, digest binary"
 CANDIDATES = "lines array<struct<at: int, text: string>>"
-DIFFERENCE = "neighbour_url string, n_shared int, deleted array<int>"
+DIFFERENCE = "neighbour_url string, n_shared int, deleted array<int>, nearness int"
+WIDENING = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Extract the article from the ``html`` of each page, with blocks joined by an empty line.
 
     A page is compared with the one before or after it in order of URL path within its host, whichever shares more of
-    the path; on a tie, the one before. A neighbour that would leave nothing is a copy, and the other one is taken. A
-    page with no such neighbour, or with a null or hostless ``url``, is judged by its markup alone. Null or broken html
-    gives whatever text it has, repeated rows get equal results, ids play no part, and no rows give no rows.
+    the path; on a tie, the one before. A neighbour that would leave nothing is passed over for the other one, and then,
+    if the markup leaves lines open, for pages further away. Pages of a host that differ only in marked furniture are
+    copies, and all take the result of the one whose partner shares most of its path.
+
+    A page with no partner in its whole host, or with a null or hostless ``url``, is judged by its markup alone. Null or
+    broken html gives whatever text it has, repeated rows get equal results, ids play no part, and no rows give no rows.
 
     Returns:
         The pages with ``text``, the ``neighbour_url`` that was used, and the number of lines aligned with that page's
@@ -39,10 +44,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     key = F.struct(F.xxhash64("row.url").alias("url"), F.xxhash64("row.html").alias("html"))
     keyed = packed(pages).withColumn("page", key)
     with workspace(pages.sparkSession) as stage:
-        outline = per_text(_outlines, "hashes array<long>, open array<int>, certain array<int>", "row.html")
+        outline = per_text(_outlines, OUTLINE, "row.html")
         outlines = keyed.select("page", F.struct(*_site(F.col("row.url")), outline.alias("outline")).alias("own"))
         outlines = stage(outlines.filter("own.host != ''")).dropDuplicates(["page"])
-        differences = staged(_differences(number_rows(outlines, ["own.host", "own.path", "page"], stage)))
+        differences = staged(_differences(number_rows(outlines, ["own.host", "own.path", "page"], stage), stage))
     parsed = keyed.withColumn("lines", per_text(_candidates, CANDIDATES, "row.html")["lines"])
     text = F.arrow_udf(_join_lines, "string")("lines", "deleted")
     return unpacked(
@@ -59,18 +64,24 @@ def _site(url: Column) -> list[Column]:
 
 
 def _outlines(pages: list[bytes]) -> dict[str, Sequence]:
-    """A hash of every line, and the numbers of the lines that the markup leaves open or settles as main text."""
+    """A hash of every line, and the numbers of the lines that the markup leaves open or settles as main text.
+
+    The ``digest`` covers just those lines, so copies have the same one whatever marked furniture they carry.
+    """
     parsed = [text_lines(page.decode(errors="replace")) for page in pages]
+    contents = ("\n".join(f"{line.certain:d}{line.text}" for line in lines if not line.excluded) for lines in parsed)
     return {
         "hashes": [[xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines] for lines in parsed],
         "open": [[at for at, line in enumerate(lines) if not (line.excluded or line.certain)] for lines in parsed],
         "certain": [[at for at, line in enumerate(lines) if line.certain] for lines in parsed],
+        "digest": [xxhash.xxh3_128_digest(content.encode()) for content in contents],
     }
 
 
 def _candidates(pages: list[bytes]) -> dict[str, Sequence]:
-    parsed = (enumerate(text_lines(page.decode(errors="replace"))) for page in pages)
-    return {"lines": [[(at, line.text) for at, line in lines if not line.excluded] for lines in parsed]}
+    """The lines that are not marked as furniture, numbered among themselves so that copies number them alike."""
+    parsed = (text_lines(page.decode(errors="replace")) for page in pages)
+    return {"lines": [list(enumerate(line.text for line in lines if not line.excluded)) for lines in parsed]}
 
 
 def _join_lines(candidates: pa.Array, deleted: pa.Array) -> pa.Array:
@@ -79,29 +90,64 @@ def _join_lines(candidates: pa.Array, deleted: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _differences(ordered: DataFrame) -> DataFrame:
-    """Pair pages by their numbers in URL order, so that a host of any size is spread over all tasks."""
-    paired = ordered
-    for name, step in (("before", 1), ("after", -1)):
-        neighbours = ordered.select((F.col("number") + step).alias("number"), F.col("own").alias(name))
-        paired = paired.join(neighbours, "number", "left")
-    layout = pa.struct({"neighbour_url": pa.string(), "n_shared": pa.int32(), "deleted": pa.list_(pa.int32())})
+def _differences(ordered: DataFrame, stage: Stage) -> DataFrame:
+    """One difference for each ``kind`` of copies, passed on to all its pages."""
+    pages = ordered.withColumns({"kind": F.struct("own.host", "own.outline.digest"), "distance": F.lit(1)})
+    found = stage(_compare(pages, ordered))
+    kinds = stage(found.groupBy("kind").agg(F.count("*").alias("count"), *_nearest()))
+    unpaired = kinds.filter("searching").select("kind", "number")
+    results, reach = kinds.select("kind", "found"), 1
+    while not unpaired.isEmpty():
+        distances = ordered.sparkSession.range(reach + 1, reach * WIDENING + 1).toDF("distance")
+        probes = unpaired.join(ordered, "number").crossJoin(distances)
+        further = stage(_compare(probes, ordered).groupBy("kind").agg(*_nearest()))
+        results = results.union(further.select("kind", "found"))
+        unpaired, reach = further.filter("searching").select("kind", "number"), reach * WIDENING
+    settled = results.filter("found.nearness >= 0").join(kinds.select("kind", "count"), "kind", "right")
+    return lookup(found.select("page", "kind"), settled, "kind", "page").select("page", "found.*")
+
+
+def _nearest() -> list[Column]:
+    """A kind's first ``number``, its difference with the nearest partner, and whether it is still ``searching``."""
+    nearest = F.min_by("found", F.struct(-F.col("found.nearness"), "distance", "number"))
+    searching = (F.max("found.nearness") < 0) & F.max_by("can_go_on", F.struct("distance", "can_go_on"))
+    return [F.min("number").alias("number"), nearest.alias("found"), searching.alias("searching")]
+
+
+def _compare(pages: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Pair pages with those at ``distance`` in URL order, so that a host of any size is spread over all tasks."""
+    paired = pages
+    for name, step in (("before", -1), ("after", 1)):
+        neighbours = ordered.select(F.col("number").alias("other"), F.col("own").alias(name))
+        other = F.col("number") + step * F.col("distance")
+        paired = paired.withColumn("other", other).join(neighbours, "other", "left")
+    layout = pa.struct(arrow_schema(DIFFERENCE))
 
     @F.arrow_udf(DIFFERENCE)
     def difference(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         return pa.array(map(_difference, own.to_pylist(), before.to_pylist(), after.to_pylist()), layout)
 
-    return paired.select("page", difference("own", "before", "after").alias("found")).select("page", "found.*")
+    before, after = (F.col("own.host").eqNullSafe(F.col(f"{name}.host")) for name in ("before", "after"))
+    can_go_on = ((before | after) & (F.size("own.outline.open") > 0)).alias("can_go_on")
+    found = difference("own", "before", "after").alias("found")
+    return paired.select("page", "kind", "number", "distance", found, can_go_on)
 
 
-def _difference(page: dict, *neighbours: dict | None) -> tuple[str | None, int, list[int]]:
+def _difference(page: dict, *neighbours: dict | None) -> tuple[str | None, int, list[int], int]:
+    """``nearness`` is the length of the path shared with the partner, or -1 without a partner."""
     outline = page["outline"]
+    kept = sorted(outline["open"] + outline["certain"])
+
+    def nearness(other: dict) -> int:
+        return len(os.path.commonprefix([page["path"], other["path"]]))
+
     same_host = [other for other in neighbours if other and other["host"] == page["host"]]
-    for other in sorted(same_host, key=lambda other: -len(os.path.commonprefix([page["path"], other["path"]]))):
+    for other in sorted(same_host, key=nearness, reverse=True):
         shared = set(common_lines(outline["hashes"], other["outline"]["hashes"]))
-        if not shared.issuperset(outline["open"] + outline["certain"]):
-            return other["url"], len(shared), [at for at in outline["open"] if at in shared]
-    return None, 0, []
+        if not shared.issuperset(kept):
+            gone = shared.intersection(outline["open"])
+            return other["url"], len(shared), [n for n, at in enumerate(kept) if at in gone], nearness(other)
+    return None, 0, [], -1
 
 
 def common_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:

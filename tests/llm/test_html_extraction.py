@@ -93,6 +93,25 @@ def test_copies_quotations_lone_pages_and_odd_rows(spark):
     assert_clashing_columns_survive(result)
 
 
+def test_every_page_in_a_run_of_copies_loses_the_template(cramped):
+    story = unmarked_page("a", "Story")
+    runs = {
+        "equal": [story] * 7,
+        "adverts": [f"<nav>Offer {n}</nav>" * n + story for n in range(7)],
+        "replies": [story + f"<div>Reply {n}</div>" * (n != 12) for n in range(25)],
+    }
+    rows = [(n, f"http://{host}.example/story?ref={n:02}", page) for host in runs for n, page in enumerate(runs[host])]
+    rows += [(99, f"http://{host}.example/other", unmarked_page("a", "Other")) for host in runs]
+    rows += [(99, f"http://alone.example/{n}", "<div>Alone</div>") for n in range(3)]
+    found = extract_main_text(documents(cramped, rows, PAGES)).collect()
+    copies = [row for row in found if row.html.endswith(story)]
+    assert [(row.text, row.neighbour_url) for row in copies] == [
+        ("Story", row.url.split("story")[0] + "other") for row in copies
+    ]
+    assert len(copies) == 15
+    assert [(row.text, row.neighbour_url) for row in found if "alone" in row.url] == [("Alone", None)] * 3
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
 
