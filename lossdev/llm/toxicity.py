@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lossdev.llm.documents import measured, utf8
 from lossdev.llm.frames import bounded_sample, workspace
 from lossdev.llm.toxicity_grammar import HARM, INSULT, OTHER, WORD_CLASSES, Grammar
+from lossdev.llm.words import offsets
 
 TOKEN = re.compile(r'[^\W_]+(?:\'(?:t|ll|re|s)\b)?|["“”„«»]')
 CLAUSE_END = re.compile(r"[.!?;\n]|,(?!\s*[\"“„«])")
@@ -26,10 +27,10 @@ KNOWN_WORDS = {word: kind for kind, words in WORD_CLASSES.items() for word in wo
 # A stem is the start of a longer word or, if it ends in a space, a whole word.
 STEM_LENGTHS = range(3, 13)
 FORMS_PER_TEXT = 3
-MAX_CANDIDATES = 2000
 MIN_PRECISION = 0.6
 MIN_GAIN = 10.0
 EXPLAINED = 0.25
+HOLDING = np.dtype([("stem", "<i4"), ("forms", "u1")])
 
 # Log-odds of toxicity: a constant, and factors for the clauses' total weight and for their weight per hundred words.
 PRIOR = (-4.0, 2.5, 3.0)
@@ -134,12 +135,12 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_stems(examples: DataFrame) -> dict[str, int]:
-    """The stems that toxic texts use most and clean ones much less, each with its count in the clean ones."""
+    """All stems that toxic texts use and clean ones much less, commonest first, with their counts in clean ones."""
     counts = examples.mapInArrow(_count_stems, "stem string, forms long, toxic_forms long, toxic_texts long")
     counts = counts.groupBy("stem").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
     precise = counts.filter((F.col("toxic_texts") > 1) & (F.col("toxic_forms") >= MIN_PRECISION * F.col("forms")))
-    best = precise.orderBy(F.desc("toxic_forms"), "forms", F.desc("stem")).limit(MAX_CANDIDATES)
-    return {row.stem: row.forms - row.toxic_forms for row in best.collect()}
+    ranked = sorted(precise.collect(), key=lambda row: (row.toxic_forms, -row.forms, row.stem), reverse=True)
+    return {row.stem: row.forms - row.toxic_forms for row in ranked}
 
 
 def _learn_stems(examples: DataFrame) -> list[str]:
@@ -151,26 +152,30 @@ def _learn_stems(examples: DataFrame) -> list[str]:
     candidates = _candidate_stems(examples)
     if not candidates:
         return []
+    names, numbers = list(candidates), {stem: number for number, stem in enumerate(candidates)}
 
     def holdings(texts: list[bytes]) -> dict[str, list[bytes]]:
-        return {"forms": [bytes(stems.get(stem, 0) for stem in candidates) for stems in map(_stems, texts)]}
+        """Only the candidates that a text has are listed, so its row does not grow with their number."""
+        held = ([(numbers[stem], n) for stem, n in _stems(text).items() if stem in numbers] for text in texts)
+        return {"forms": [np.array(pairs, HOLDING).tobytes() for pairs in held]}
 
     toxic = measured(score_toxicity(examples.filter("toxic"), ToxicityModel()), holdings, "forms binary")
     forms, sizes, explained = zip(*toxic.select("forms", F.length("text"), F.col("clause_weight") >= 1).collect())
-    forms = np.frombuffer(b"".join(forms), np.uint8).reshape(-1, len(candidates))
+    held, n_held = np.frombuffer(b"".join(forms), HOLDING), [len(row) // HOLDING.itemsize for row in forms]
     weights, clean = np.where(explained, EXPLAINED, 1.0), np.array(list(candidates.values()))
     clean_size = examples.filter("NOT toxic").agg(F.sum(F.length("text"))).first()[0] or 1
     stems, is_open = [], np.ones(len(candidates), bool)
     while True:
-        hits, toxic_size = np.einsum("t,ts->s", weights, forms), weights @ sizes
+        hits = np.bincount(held["stem"], np.repeat(weights, n_held) * held["forms"], len(candidates))
+        toxic_size = weights @ sizes
         rate, share = toxic_size / (toxic_size + clean_size), hits / (hits + clean)
         gains = hits * np.log(share / rate) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - rate))
         gains *= (share > rate) & is_open
         if gains[best := gains.argmax()] < MIN_GAIN:
             return stems
-        stems.append(picked := list(candidates)[best])
+        stems.append(picked := names[best])
         is_open &= [not (stem.startswith(picked) or picked.startswith(stem)) for stem in candidates]
-        weights[forms[:, best] > 0] *= EXPLAINED
+        weights[np.searchsorted(offsets(n_held), np.flatnonzero(held["stem"] == best), side="right") - 1] *= EXPLAINED
 
 
 def _features(weights: np.ndarray, densities: np.ndarray) -> np.ndarray:

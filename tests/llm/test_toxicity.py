@@ -72,6 +72,17 @@ def test_a_learned_stem_covers_unseen_endings_and_obeys_the_grammar(spark):
     assert toxic > 0.7 > 0.1 > negated > clean
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_candidates(spark):
+    # The insults are made up for the test.
+    common = " ".join(f"grobl{n}" for n in range(2500))
+    endings = [common] * 20 + ["snarka snarke snarki"] * 6 + [""] * 400
+    rows = [(n, f"{prose(n, 300, 80)} {ending}") for n, ending in enumerate(endings)]
+    labels = [(n, int(bool(ending))) for n, ending in enumerate(endings)]
+    model = fit_toxicity(documents(spark, rows), documents(spark, labels, LABELS))
+    assert "snark" in model.stems
+    assert model.clauses("You snarkos")
+
+
 def test_odd_rows_are_clean_and_abuse_at_the_end_of_a_long_text_is_seen(spark):
     rows = [*odd_rows(), (1, "You worthless idiot! I will hurt you."), (2, prose(2, 50_000) + ". You idiot")]
     result = score_toxicity(with_clashing_columns(documents(spark, rows)), ToxicityModel())
