@@ -24,6 +24,7 @@ WIDE_BITS = 256
 MISS_CHANCE = 1e-6
 BLOCK_WIDE_FINGERPRINTS = 16_384
 SCAN_ROWS = 16
+BITMAP_WORDS = 1 << 20
 # The vote of each bit of a byte: +1 where it is set and -1 where it is not.
 BYTE_VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") - 1
 
@@ -115,7 +116,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75
 
     A document is a candidate if another of a fitting size has a wide fingerprint within :func:`radius_for` the
     threshold. The candidates are joined exactly, so no link is under the threshold. At such a radius block tables
-    would rule out next to nothing, so fingerprints of like size are scanned, in work that is quadratic in their number.
+    would rule out next to nothing, so fingerprints of like size are scanned, in work quadratic in their number.
 
     Repeated rows link with each other, a null or blank text links with nothing, a null id names no class, and no rows
     give no rows. The documents are read three times.
@@ -127,7 +128,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     keyed = identified(docs)
     with workspace(docs.sparkSession) as stage:
-        candidates = keyed.join(_candidates(keyed, shingle_words, threshold, stage), "doc", "left_semi")
+        candidates = _sift(keyed, _candidates(keyed, shingle_words, threshold, stage))
         confirmed = jaccard_join(stage(candidates.select("row.doc_id", "row.text")), shingle_words, threshold)
         classes = staged(identified(confirmed).select("doc", "row.component_id", "row.n_links").distinct())
     rows = keyed.join(classes, "doc", "left")
@@ -160,6 +161,14 @@ def _candidates(keyed: DataFrame, shingle_words: int, threshold: float, stage: S
     return stage(chosen.filter("copies IS NOT NULL").select("doc"))
 
 
+def _sift(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All chosen documents, and others that share a bit with one in a bitmap of bounded size. No text is shuffled."""
+    word = F.pmod(F.shiftright("doc.check", 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("doc.check").bitwiseAND(63).cast("int"))
+    bitmap = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    return keyed.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("mask").bitwiseAND(bit) != 0)
+
+
 def _scan(tile: pa.Table, reach: np.ndarray, radius: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """One neighbour for each member of a tile that has any, which is enough to make it a candidate."""
     sizes = tile["size"].to_numpy()
