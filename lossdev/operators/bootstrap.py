@@ -14,8 +14,10 @@ from lossdev.operators import reserving
 from lossdev.operators.cover import PRICE_TERMS, recovery, with_layer
 from lossdev.operators.development import at_age, group_ldfs, with_cdf
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import Crowding, task_count
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.settings import DEFAULTS, Settings
+from lossdev.sources.scratch import materialise
 from lossdev.vocabulary import CLAIM, COHORT, GROUP, PORTFOLIO
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -33,17 +35,24 @@ def claim_development(claims: DataFrame, payments: DataFrame, settings: Settings
 
 
 def resampled_cohorts(development: DataFrame, replicates: int, seed: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cohort rows and claim counts of every replicate.
+    """The cohort rows and claim counts of every replicate. ``development`` is read several times.
 
-    Claims are ranged by cohort first. A task then holds few cohorts, a large one spans many tasks, and the
-    replicated rows are summed where they are made instead of being shuffled.
+    An ordinary cohort's claims go to one task, so its replicates are summed where they are made and need no shuffle.
+    A large cohort spans many tasks. The number of tasks follows the number of sums, so each holds a bounded share.
     """
+    claims = development.withColumn("ticket", F.xxhash64("claim_id"))
+    cohort_count = claims.agg(F.approx_count_distinct(F.xxhash64(*COHORT))).first()[0]
+    tasks = task_count(claims.sparkSession, cohort_count * (replicates + 1))
+    ordinary, *large = Crowding.measure(claims, COHORT).gather(claims, tasks)
+    parts = [ordinary, *[part.repartitionByRange(tasks, *COHORT, "ticket") for part in large]]
+    return union_all(_resampled(part, replicates, seed, settings) for part in parts)
+
+
+def _resampled(claims: DataFrame, replicates: int, seed: int, settings: Settings) -> DataFrame:
     weight, latest_age = F.col("weight"), F.col("latest_dev_age_months")
     sums = [F.sum(weight * F.col(f"paid_{age}")).alias(f"paid_{age}") for age in settings.ages]
     return (
-        development.withColumn("ticket", F.xxhash64("claim_id"))
-        .repartitionByRange(*COHORT, "ticket")
-        .sortWithinPartitions(*COHORT)
+        claims.sortWithinPartitions(*COHORT)
         .select("*", _replicate_numbers(replicates))
         .withColumn("draw", uniform(seed, "ticket", "replicate"))
         .withColumn("weight", F.when(F.col("replicate") == 0, 1).otherwise(poisson_count(F.col("draw"))))
@@ -67,20 +76,24 @@ def replicate_reserves(
     One that draws no paid claim of a portfolio has a reserve of zero there.
     """
     by = ["replicate"]
-    book = reserving.reserving_context(cohorts.filter(F.col("replicate") == 0), basis, on_level, settings)
+    original = materialise(cohorts.filter(F.col("replicate") == 0))
+    tasks = task_count(cohorts.sparkSession, original.count() * (replicates + 1))
+    book = reserving.reserving_context(original, basis, on_level, settings)
     spares = reserving.with_a_priori(book, settings).select(
         *GROUP, group_ldfs(settings).alias("book_ldfs"), F.col("experience_indication").alias("book_indication")
     )
     backed_basis = basis.join(spares.dropDuplicates(GROUP), GROUP)
-    drawn = reserving.with_experience(reserving.with_premium(cohorts, on_level), backed_basis, by)
+    terms = reserving.with_premium(original.select(*COHORT), on_level).join(backed_basis, GROUP)
+    drawn = reserving.with_credibility(_with_terms(cohorts, terms, tasks), by)
     priced = reserving.with_a_priori(with_cdf(drawn, settings, by, "book_ldfs"), settings, by)
     priced = priced.withColumn("experience_indication", F.coalesce("experience_indication", "book_indication"))
-    portfolios = backed_basis.select(*PORTFOLIO, *PRICE_TERMS).distinct()
+    portfolios = backed_basis.select(*PORTFOLIO, *PRICE_TERMS).distinct().repartition(tasks, *PORTFOLIO)
     zeros = portfolios.select("*", _replicate_numbers(replicates), F.lit(0.0).alias("zero"))
     return (
         reserving.for_each_method(union_all([priced, zeros]))
         .groupBy("replicate", *PORTFOLIO, "method", *PRICE_TERMS)
         .agg(complete_sum(F.coalesce("zero", reserving.unpaid(F.col("method"), F.lit(1.0)))).alias("reserve"))
+        .repartition(tasks, *PORTFOLIO)
     )
 
 
@@ -113,5 +126,17 @@ def reserve_range(reserves: DataFrame) -> DataFrame:
     )
 
 
+def _with_terms(cohorts: DataFrame, terms: DataFrame, tasks: int) -> DataFrame:
+    """An inner join on the cohort, in the one shuffle by portfolio that the reserving windows need anyway."""
+    packed = terms.select(*COHORT, F.struct(*terms.drop(*COHORT).columns).alias("terms"))
+    return (
+        union_all([cohorts, packed])
+        .repartition(tasks, *PORTFOLIO)
+        .withColumn("matches", F.collect_list("terms").over(Window.partitionBy(*COHORT)))
+        .filter(F.col("terms").isNull())
+        .select(*cohorts.columns, F.inline("matches"))
+    )
+
+
 def _replicate_numbers(replicates: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate")

@@ -71,6 +71,11 @@ def with_experience(cohorts: DataFrame, basis: DataFrame, by: Sequence[str] = ()
     A portfolio's experience period is its oldest ``cred_mature_years`` accident years with payments, all groups
     pooled. A group's credibility grows with the square root of its claims in those years.
     """
+    return with_credibility(cohorts.join(basis, GROUP).repartition(*by, *PORTFOLIO), by)
+
+
+def with_credibility(cohorts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`with_experience` for cohorts that have their assumptions and are partitioned by portfolio."""
     portfolio = [*by, *PORTFOLIO]
     has_payments = F.col("paid_to_date").isNotNull()
     paid_years = F.collect_set(F.when(has_payments, F.col("accident_year"))).over(Window.partitionBy(*portfolio))
@@ -78,9 +83,7 @@ def with_experience(cohorts: DataFrame, basis: DataFrame, by: Sequence[str] = ()
     mature_claims = F.sum(F.when(F.col("in_experience_period"), F.col("claim_count")).otherwise(0))
     share_of_full = F.when(F.col("cred_full") > 0, ratio("mature_claim_count", "cred_full"))
     return (
-        cohorts.join(basis, GROUP)
-        .repartition(*portfolio)
-        .sortWithinPartitions(*portfolio, "rating_group")
+        cohorts.sortWithinPartitions(*portfolio, "rating_group")
         .withColumn("in_experience_period", holds(seniority.between(1, F.col("cred_mature_years"))))
         .withColumn("mature_claim_count", mature_claims.over(Window.partitionBy(*by, *GROUP)))
         .withColumn("credibility_z", at_most(F.sqrt(share_of_full), 1.0))

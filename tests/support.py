@@ -54,7 +54,12 @@ def stopped_at(table: str, after_writing: bool = False, raising: type[Exception]
 
 
 def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many rows an action's tasks write to shuffles, by an event log that is kept in a new folder meanwhile."""
+    """How many rows an action's tasks write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, folder, action))
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each of an action's tasks, by an event log that is kept in a new folder meanwhile."""
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -70,7 +75,7 @@ def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object
         context.removeSparkListener(log)
         log.stop()
     tasks = [json.loads(line).get("Task Metrics") for line in (folder / "events").read_text().splitlines()]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+    return [task for task in tasks if task]
 
 
 def as_dicts(rows: Rows) -> list[dict]:
