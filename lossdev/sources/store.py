@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossdev.schemas import SCHEMAS
 from lossdev.session import concurrently, configure
 from lossdev.sources.files import Folder
-from lossdev.sources.scratch import new_folder
+from lossdev.sources.scratch import PARQUET_OPTIONS, new_folder
 
 WHOLE = "all"
 MARKER = "_COMMITTED"
@@ -44,7 +44,7 @@ class Store:
     def write(self, table: str, rows: DataFrame, part: str = WHOLE, partition_by: str | None = None) -> str:
         """Replace a table or one part of it, creating it on first use. Returns the folder that holds the rows."""
         target = _next_version(self.folder / f"{table}/{part}")
-        rows.write.parquet(target.path, partitionBy=partition_by)
+        rows.write.options(**PARQUET_OPTIONS).parquet(target.path, partitionBy=partition_by)
         if part == WHOLE:
             self._own_versions.add(target.path)
         target.touch(MARKER)

@@ -1,10 +1,15 @@
 """How many rows the heavy steps shuffle, store and hold in one task."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from lossdev.operators import bootstrap
-from tests.builders import many_headers
+from lossdev.sources.scratch import materialise
+from lossdev.streaming import cleaning
+from tests.builders import many_headers, payment
 from tests.support import assert_same_rows, shuffled_rows
+from tests.test_streaming import LEDGER, Inbox
 
 
 def developed_claims(session):
@@ -18,3 +23,21 @@ def test_replicates_are_summed_without_being_shuffled(spark, cramped, tmp_path):
     cohorts = bootstrap.resampled_cohorts(developed_claims(spark), 10, 1)
     assert shuffled_rows(spark, tmp_path / "log", cohorts.collect) <= 400
     assert_same_rows(bootstrap.resampled_cohorts(developed_claims(cramped), 10, 1), cohorts)
+
+
+def payments(numbers, claims=10, dated="2025-02-01"):
+    return [payment(f"T{n}", str(n % claims), dated, str(n + 1)) for n in numbers]
+
+
+def second_batch_cost(store, folder, start):
+    """The rows shuffled for a batch of 3,000 payments to 300 claims, of which 100 repeat those of the first batch."""
+    inbox, claims = Inbox(folder / "inbox"), materialise(many_headers(store.spark, 300, "2025-01-01"))
+    play = partial(inbox.play, start=partial(start, store, claims=claims))
+    play([{LEDGER: payments(range(3000), 300)}])
+    return shuffled_rows(store.spark, folder / "log", partial(play, [{LEDGER: payments(range(2900, 5900), 300)}]))
+
+
+def test_cleaning_shuffles_a_batch_once(store, tmp_path):
+    assert second_batch_cost(store, tmp_path, cleaning.start_cleaning) < 2 * 3000
+    assert cleaning.valid_transactions(store).count() == 5900
+    assert cleaning.quarantined_transactions(store).count() == 100
