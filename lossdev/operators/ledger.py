@@ -73,7 +73,12 @@ def parse_amounts(ledger: DataFrame) -> DataFrame:
 def distinct_entries(staged: DataFrame, hot: HotSpots) -> DataFrame:
     """One row per entry, dealt by claim, with its number of ``copies``. It reads no ids."""
     merged = [F.max("amount_numeric").alias("amount_numeric"), F.sum("copies").alias("copies")]
-    rows = _merge_crowded(staged.withColumn("copies", F.lit(1)), hot, merged)
+    return merged_entries(staged.withColumn("copies", F.lit(1)), hot, merged)
+
+
+def merged_entries(staged: DataFrame, hot: HotSpots, merged: list[Column]) -> DataFrame:
+    """One row per entry, dealt by claim. Each aggregate is named after its column, and may be applied in two steps."""
+    rows = _merge_crowded(staged, hot, merged)
     return hot.claims.deal(rows, CONTENT).groupBy(*hot.claims.place, *CONTENT).agg(*merged)
 
 
@@ -107,6 +112,7 @@ def flag_entry_rules(
     settings: Settings = DEFAULTS,
     bulk_claims: Crowding | None = None,
     also: Sequence[str] = (),
+    keep_place: bool = False,
 ) -> DataFrame:
     """Add each row's cohort and report date, and the four flags that do not depend on other ledger rows.
 
@@ -115,6 +121,7 @@ def flag_entry_rules(
     Args:
         bulk_claims: The ledger's crowding by claim, if ``staged`` is too costly to measure.
         also: Further columns of the claims to add.
+        keep_place: As for :meth:`Crowding.join`.
     """
     bulk_claims = bulk_claims or Crowding.measure(staged, CLAIM)
     header = claims.select("claim_id", *COHORT, "report_date", *also, F.lit(True).alias("_has_header"))
@@ -126,7 +133,7 @@ def flag_entry_rules(
         "is_negative_or_zero_payment": holds(may_be_payment & (amount <= 0)),
         "is_date_out_of_bounds": day.isNull() | (day > settings.valuation_date) | holds(day < F.col("report_date")),
     }
-    return bulk_claims.join(staged, header, "left").withColumns(flags).drop("_has_header")
+    return bulk_claims.join(staged, header, "left", keep_place=keep_place).withColumns(flags).drop("_has_header")
 
 
 def flagged_entries(

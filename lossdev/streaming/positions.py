@@ -4,7 +4,10 @@ The stream's state knows every payment, so a batch yields exactly those that are
 claims and cells that they belong to, and only those rows are written.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,21 +16,22 @@ from lossdev.functions.dates import development_age, utc_date
 from lossdev.functions.money import sum_money
 from lossdev.operators import ledger
 from lossdev.operators.claims import latest_estimate
-from lossdev.operators.relational import union_all
-from lossdev.operators.skew import KEY_HASH, Crowding, key_hash, look_up, restrict
+from lossdev.operators.skew import Crowding, key_hash, look_up, narrow, restrict
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.schemas import MARTS, MONEY, MONEY_TOTAL
+from lossdev.session import concurrently
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.streaming.feeds import Feed, first_met, track_entries
+from lossdev.streaming.feeds import Feed, first_met, track_entries, with_earlier_copies
 from lossdev.vocabulary import CELL, CLAIM, COHORT
 
 POSITION_SCHEMA = (
     f"claim_id string, portfolio_id bigint, cumulative_paid {MONEY_TOTAL}, payment_count bigint, "
     f"latest_case_reserve {MONEY}, last_transaction_date date"
 )
+ENTRY_SCHEMA = "claim_id string, transaction_date date, transaction_type string, amount_raw string"
 ESTIMATE_SCHEMA = (
     "claim_id string, transaction_date date, amount_raw string, transaction_type string, transaction_id string, "
     f"amount {MONEY}"
@@ -45,33 +49,40 @@ def triangle_cells(store: Store) -> KeyedTable:
 def start_claim_positions(store: Store, feed: Feed, claims: DataFrame, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Upsert the paid total, case reserve and last activity of every claim that a batch touches.
 
-    Only payments go through the stream's state, as only they could be counted twice. A late copy with a lower id can
-    demote the estimate that stood, so all estimates of a claim's latest day are kept in a side table.
+    Only payments are remembered, as only they could be counted twice. A late copy with a lower id can demote the
+    estimate that stood, so all estimates of a claim's latest day are kept in a side table too.
 
     Args:
         claims: The cleaned headers. Each batch looks up its own, so pass a stored table, best in order of id.
     """
     positions = claim_positions(store)
     estimates = ChangeLog(store, "standing_estimates", ESTIMATE_SCHEMA, fold=_latest_day_only)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        new_payments = first_met(batch.filter(ledger.is_payment()), ["is_new"]).filter("is_new")
-        news = union_all(part.drop("is_new") for part in (new_payments, batch.filter(~holds(ledger.is_payment()))))
-        with temporary_copy(store.spark, _sound_entries(news, batch, claims, settings)) as entries:
-            estimates.record(number, _latest_day_only(entries.filter(ledger.is_estimate())))
-            increments = entries.groupBy("claim_id").agg(
-                F.max("portfolio_id").alias("portfolio_id"),
-                sum_money("amount", ledger.is_payment()).alias("cumulative_paid"),
-                F.count_if(ledger.is_payment()).alias("payment_count"),
-                F.max("transaction_date").alias("last_transaction_date"),
-            )
-            reserves = _case_reserves(restrict(estimates.rows(before=number + 1), entries, "claim_id"))
+    counted = ChangeLog(store, "counted_payments", ENTRY_SCHEMA)
+
+    def record(entries: DataFrame, number: int) -> None:
+        kinds = [(counted, ledger.is_payment()), (estimates, ledger.is_estimate())]
+        concurrently(store.spark, [partial(table.record, number, entries.filter(kind)) for table, kind in kinds])
+        per_claim = entries.groupBy("claim_id").agg(
+            F.max("portfolio_id").alias("portfolio_id"),
+            sum_money("amount", ledger.is_payment()).alias("cumulative_paid"),
+            F.count_if(ledger.is_payment()).alias("payment_count"),
+            F.max("transaction_date").alias("last_transaction_date"),
+        )
+        with temporary_copy(store.spark, per_claim) as increments:
+            reserves = _case_reserves(narrow(estimates.rows(before=number + 1), increments, "claim_id"))
             totals = positions.accumulated(number, increments, {"portfolio_id": F.max, "last_transaction_date": F.max})
             positions.record(number, totals.join(reserves, "claim_id", "left").fillna(0, ["latest_case_reserve"]))
 
-    rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions")).select(*ledger.STAGED_COLUMNS)
-    payments = track_entries(rows.filter(ledger.is_payment()), {"is_new": F.lit(True)})
-    arrivals = union_all([payments, rows.filter(~holds(ledger.is_payment()))])
+    def handle(batch: DataFrame, number: int) -> None:
+        earlier = counted.rows(before=number).select(*ledger.ENTRY, F.lit(True).alias("was_counted"))
+        with (
+            with_earlier_copies(ledger.parse_amounts(batch), earlier) as rows,
+            temporary_copy(store.spark, _position_changes(rows, claims, settings)) as entries,
+        ):
+            record(entries, number)
+
+    needed_id = F.when(ledger.is_estimate(), F.col("transaction_id"))
+    arrivals = feed.read(store.spark, "claims_transactions").withColumn("transaction_id", needed_id).drop("received_at")
     return feed.start_batches(arrivals, store, "claim_positions", handle)
 
 
@@ -123,6 +134,27 @@ def _sound_entries(entries: DataFrame, batch: DataFrame, claims: DataFrame, sett
     return ledger.sound_rows(ledger.flag_entry_rules(entries, known, settings, bulk_claims))
 
 
+def _judged_entries(
+    rows: DataFrame, claims: DataFrame, settings: Settings, hot: ledger.HotSpots, **merge: Callable[[str], Column]
+) -> DataFrame:
+    """A batch's entries that pass the rules, dealt by claim. Earlier rows have no amount, so alone they never do."""
+    merged = [combine(name).alias(name) for name, combine in {"amount_numeric": F.max, **merge}.items()]
+    entries, known = ledger.merged_entries(rows, hot, merged), narrow(claims, rows, "claim_id")
+    return ledger.sound_rows(ledger.flag_entry_rules(entries, known, settings, hot.claims, keep_place=True))
+
+
+def _position_changes(rows: DataFrame, claims: DataFrame, settings: Settings) -> DataFrame:
+    """A batch's sound entries, less the payments already counted and the estimates that their task sees replaced."""
+    hot, day = ledger.HotSpots.measure(rows), F.col("transaction_date")
+    latest_day = F.max(F.when(ledger.is_estimate(), day)).over(Window.partitionBy(*hot.claims.place))
+    return (
+        _judged_entries(rows, claims, settings, hot, transaction_id=F.min, was_counted=F.max)
+        .withColumn("is_replaced", holds(ledger.is_estimate() & (day < latest_day)))
+        .filter(F.col("was_counted").isNull() & ~F.col("is_replaced"))
+        .select(*ledger.ENTRY, "transaction_id", "amount", "portfolio_id")
+    )
+
+
 def _latest_day_only(estimates: DataFrame) -> DataFrame:
     """An estimate can never stand again once its claim has one of a later day."""
     latest = estimates.groupBy("claim_id").agg(F.max("transaction_date").alias("transaction_date"))
@@ -134,4 +166,4 @@ def _case_reserves(estimates: DataFrame) -> DataFrame:
     lowest_id = F.min("transaction_id").alias("transaction_id")
     entries = estimates.groupBy(key_hash(CLAIM), *ledger.ENTRY, "amount").agg(lowest_id)
     standing = latest_estimate()["amount"].alias("latest_case_reserve")
-    return entries.groupBy(KEY_HASH, *CLAIM).agg(standing).drop(KEY_HASH)
+    return entries.groupBy(*CLAIM).agg(standing)

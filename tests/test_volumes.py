@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from lossdev.operators import bootstrap
 from lossdev.sources.scratch import materialise
-from lossdev.streaming import cleaning
+from lossdev.streaming import cleaning, positions
 from tests.builders import many_headers, payment
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, column, shuffled_rows
 from tests.test_streaming import LEDGER, Inbox
 
 
@@ -41,3 +41,9 @@ def test_cleaning_shuffles_a_batch_once(store, tmp_path):
     assert second_batch_cost(store, tmp_path, cleaning.start_cleaning) < 2 * 3000
     assert cleaning.valid_transactions(store).count() == 5900
     assert cleaning.quarantined_transactions(store).count() == 100
+
+
+def test_positions_shuffle_a_batch_once(store, tmp_path):
+    assert second_batch_cost(store, tmp_path, positions.start_claim_positions) < 2.5 * 3000
+    paid = column(positions.claim_positions(store).current(), "cumulative_paid", "claim_id")
+    assert paid == {str(claim): sum(range(claim + 1, 5901, 300)) for claim in range(300)}
