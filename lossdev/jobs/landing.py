@@ -26,9 +26,9 @@ from lossdev.vocabulary import COHORT, GROUP
 AUDIT_FILE = "`table` string, key string, issue_type string, detail string, audited_on date"
 
 
-def export_csv(spark: SparkSession, source: Source, tables: Iterable[str], folder: str) -> None:
+def export_csv(spark: SparkSession, source: Source, tables: Iterable[str], folder: str, gzip: bool = False) -> None:
     """Write tables in the form that the loaders read."""
-    concurrently(spark, [partial(write_csv, source(table), f"{folder}/{table}.csv") for table in tables])
+    concurrently(spark, [partial(write_csv, source(table), f"{folder}/{table}.csv", gzip) for table in tables])
 
 
 def export_answer_key(spark: SparkSession, source: Source, folder: str) -> None:

@@ -19,11 +19,17 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file with line breaks inside its fields cannot be split, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
 
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a table as CSV files with header lines and nulls as empty fields. The path must not exist."""
+
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write a table as CSV files with header lines and nulls as empty fields. The path must not exist.
+
+    Args:
+        gzip: Write ``.csv.gz`` files, which :func:`read_csv` takes like plain ones.
+    """
     options = {**DIALECT, "timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC", "maxRecordsPerFile": ROWS_PER_FILE}
-    rows.write.options(**options).csv(path)
+    rows.write.options(**options, **(GZIP if gzip else {})).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = False) -> DataFrame:

@@ -4,7 +4,10 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from lossdev import schemas
+from lossdev.jobs import landing
 from lossdev.operators import bootstrap
+from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
 from tests.builders import many_headers, payment
@@ -47,3 +50,13 @@ def test_positions_shuffle_a_batch_once(store, tmp_path):
     assert second_batch_cost(store, tmp_path, positions.start_claim_positions) < 2.5 * 3000
     paid = column(positions.claim_positions(store).current(), "cumulative_paid", "claim_id")
     assert paid == {str(claim): sum(range(claim + 1, 5901, 300)) for claim in range(300)}
+
+
+def test_a_gzipped_extract_lands_whole_from_a_third_of_the_bytes(store, make_book, tmp_path):
+    book = make_book(claims_transactions=[*payments(range(2000)), payment("odd", "0", None, ' "1",\r\n2\\ é')])
+    for name, gzip in (("plain", False), ("packed", True)):
+        landing.export_csv(store.spark, book.table, schemas.EXTRACT, f"{tmp_path}/{name}", gzip)
+    size = {name: sum(file.stat().st_size for file in tmp_path.glob(f"{name}/*/part*")) for name in ("plain", "packed")}
+    assert 3 * size["packed"] < size["plain"]
+    landing.land_extract(store, f"{tmp_path}/packed")
+    assert_same_rows(store.area(LANDING).read(LEDGER), book.table(LEDGER))
