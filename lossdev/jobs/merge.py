@@ -3,7 +3,7 @@
 New rows can reach further than their own claims: a new header moves its group's median report lag, that moves the
 imputed report dates of old claims, and that changes which of their old rows are valid. So a merge recomputes the
 claims that have new rows or a moved date, from all their ledger rows, and stores those that came out different.
-The medians come from stored counts of lags, so no other claim is cleaned or shuffled.
+The medians come from stored counts of lags, so no other claim is cleaned.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from lossdev import schemas
 from lossdev.book import DATED_HEADER, Book
 from lossdev.operators import headers, ledger
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import look_up, restrict
+from lossdev.operators.skew import look_up, narrow, restrict
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import CHANGE_NO, ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
@@ -60,13 +60,14 @@ def merge_claims(
     if not (number and lags.next_number()):
         raise LookupError(f"{store.folder.path} holds no claim table with its report lags; store the claims first")
     arrived = new_headers.select(*DATED_HEADER).distinct()
-    stored = restrict(table.rows(), new_headers, "claim_id")
+    stored = narrow(table.rows(), new_headers, "claim_id")
     lags.record(number, headers.lag_counts(arrived.join(stored, "claim_id", "left_anti")))
     moved = _with_moved_report_date(table, lags, number)
     touched = union_all(rows.select("claim_id") for rows in (new_headers, new_ledger, moved))
     with temporary_copy(store.spark, restrict(source("claims_header").drop("received_at"), touched, "claim_id")) as raw:
         claims = headers.clean_headers(raw, restrict(lags.rows(), raw, "portfolio_id"))
-        staged = ledger.parse_amounts(restrict(source("claims_transactions"), raw, "claim_id"))
+        # Any rows of other claims find no header among these, and drop out as orphans.
+        staged = ledger.parse_amounts(narrow(source("claims_transactions"), raw, "claim_id"))
         stored = table.read(among=raw).select("claim_id", F.struct(*CHANGEABLE).alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.struct(*CHANGEABLE), "updated")
         recomputed = Book(source, settings, claims=claims, staged=staged).claim_fact.join(stored, "claim_id", "left")

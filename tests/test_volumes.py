@@ -2,11 +2,12 @@
 
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossdev import schemas
 from lossdev.jobs import landing
-from lossdev.operators import bootstrap
+from lossdev.operators import bootstrap, skew
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
@@ -60,3 +61,11 @@ def test_a_gzipped_extract_lands_whole_from_a_third_of_the_bytes(store, make_boo
     assert 3 * size["packed"] < size["plain"]
     landing.land_extract(store, f"{tmp_path}/packed")
     assert_same_rows(store.area(LANDING).read(LEDGER), book.table(LEDGER))
+
+
+@pytest.mark.parametrize("cut_down", [skew.restrict, skew.narrow])
+def test_keys_too_many_to_broadcast_do_not_shuffle_the_whole_table(spark, monkeypatch, tmp_path, cut_down):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 10)
+    table, wanted, kept = spark.range(20_000), spark.range(0, 20_000, 50), []
+    assert shuffled_rows(spark, tmp_path / "log", lambda: kept.extend(cut_down(table, wanted, "id").collect())) < 2000
+    assert sorted(kept) == wanted.collect()
