@@ -136,6 +136,12 @@ class Book:
         """The ledger rows that pass every rule."""
         return ledger.valid_transactions(self.staged, *self._judging())
 
+    def dealt_valid(self) -> tuple[DataFrame, Crowding | None]:
+        """The valid rows as cleaning leaves them dealt by claim, and by what crowding; none if they were handed in."""
+        if "valid" in self._given:
+            return self.valid, None
+        return ledger.valid_transactions(self.staged, *self._judging(), keep_place=True), self.hot_spots.claims
+
     @cached_property
     def payments(self) -> DataFrame:
         """The valid payments, for summing. Ids and other rows are dropped at the scan, before any shuffle."""

@@ -5,18 +5,22 @@ out within its own claim. So every signal here is a log ratio of the payment to
 logistic model learns a bent line through each.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossdev.functions.arithmetic import at_least, at_most
 from lossdev.models import linear
-from lossdev.operators.ledger import is_payment
+from lossdev.operators.claims import latest_estimate
+from lossdev.operators.ledger import MOVEMENT_COLUMNS, is_payment
 from lossdev.operators.outliers import CLAIM_DAY, KEYING_ERROR, claim_days, whole_claim
-from lossdev.operators.skew import look_up
-from lossdev.sources.scratch import temporary_copy
+from lossdev.operators.relational import union_all
+from lossdev.operators.skew import MAY_MATCH, Crowding, look_up, mark_matches
+from lossdev.sources.scratch import materialise, temporary_copy
+from lossdev.vocabulary import CLAIM
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 SIGNALS = ["vs_other_payments", "vs_prior_reserve", "reserve_move", "vs_even_share", "incurred_vs_peak"]
@@ -30,30 +34,25 @@ HALF_TRUST_PAYMENTS = 10
 PENALTY = 0.01
 
 
-def payment_signals(valid: DataFrame) -> DataFrame:
-    """Each valid payment with the ``SIGNALS``, null where its claim lacks what one needs. ``valid`` is read twice.
+def payment_signals(valid: DataFrame, bulk_claims: Crowding | None = None) -> DataFrame:
+    """Each valid payment with the ``SIGNALS``, null where its claim lacks what one needs.
 
-    A claim's figures are summed over its days and not over its rows, so the calendar bounds every window.
+    An ordinary claim's figures are windows over its rows, in the task that holds them. A bulk claim's are summed
+    over its days, so the calendar bounds its windows. ``valid`` is read once for each kind.
+
+    Args:
+        bulk_claims: The crowding by which ``valid`` has been dealt. Without one it is measured and dealt here.
     """
-    claim = whole_claim()
-    amount, day_estimate = F.col("amount"), F.col("day_estimate.amount")
-    day_logs = F.sum(F.when(is_payment(), linear.exact_log(amount))).alias("day_logs")
-    days = (
-        claim_days(valid, day_logs)
-        .select(
-            *CLAIM_DAY,
-            "day_payments",
-            F.log("prior_estimate.amount").alias("log_prior"),
-            F.log(F.col("day_paid") + day_estimate).alias("log_after"),
-            F.log(F.max(day_estimate).over(claim)).alias("log_peak"),
-            F.log(F.sum("day_paid").over(claim) + F.max("day_estimate").over(claim)["amount"]).alias("log_incurred"),
-            F.sum("day_logs").over(claim).cast("double").alias("all_logs"),
-            (F.sum("day_payments").over(claim) - 1).alias("other_payments"),
-        )
-        .filter(F.col("day_payments") > 0)
-    )
+    if bulk_claims is None:
+        bulk_claims = Crowding.measure(valid, CLAIM)
+        valid = bulk_claims.deal(valid, ["transaction_id"])
+    payments = _figures_from_rows(valid.filter(~bulk_claims.is_crowded()), bulk_claims.place)
+    if bulk_claims.lanes:
+        bulk = materialise(valid.filter(bulk_claims.is_crowded()).select(*MOVEMENT_COLUMNS))
+        payments = union_all([payments, _figures_from_days(bulk)])
+    amount = F.col("amount")
     size, others = F.log(amount), F.col("other_payments")
-    return look_up(valid.filter(is_payment()), days, CLAIM_DAY).select(
+    return payments.select(
         "transaction_id",
         "claim_id",
         amount,
@@ -67,18 +66,24 @@ def payment_signals(valid: DataFrame) -> DataFrame:
 
 
 def with_labels(payments: DataFrame, audits: DataFrame, test_from: date) -> DataFrame:
-    """Add ``is_error`` and ``data_split``. Audits from ``test_from`` on are held out, as future ones would be."""
+    """Add ``is_error`` and ``data_split``. Audits from ``test_from`` on are held out, as future ones would be.
+
+    Only payments that may have an audit are shuffled to meet it, for which ``payments`` is read twice.
+    """
     day = F.col("audited_on")
     split = F.when(day < test_from, TRAIN).when(day.isNotNull(), TEST).otherwise(UNLABELLED)
     labels = audits.select("transaction_id", day, (F.col("issue_type") == KEYING_ERROR).alias("is_error"))
-    return payments.join(labels, "transaction_id", "left").withColumn("data_split", split).drop("audited_on")
+    marked = mark_matches(payments, labels, ["transaction_id"])
+    audited = materialise(marked.filter(MAY_MATCH).join(labels, "transaction_id", "left"))
+    labelled = union_all([audited, marked.filter(~F.col(MAY_MATCH))])
+    return labelled.withColumn("data_split", split).drop("audited_on", MAY_MATCH)
 
 
 def fit(labelled: DataFrame) -> linear.LinearModel:
     """Learn from the training rows. Unless they hold both errors and sound payments, all scores come out equal."""
     rows = linear.examples(labelled.filter(F.col("data_split") == TRAIN), _features(), F.col("is_error"))
     with temporary_copy(rows.sparkSession, rows) as training:
-        return linear.fit(training, "binomial", PENALTY) if _has_both_kinds(training) else linear.LinearModel()
+        return _fit_varying(training) if _has_both_kinds(training) else linear.LinearModel()
 
 
 def with_score(payments: DataFrame, model: linear.LinearModel) -> DataFrame:
@@ -98,6 +103,52 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _fit_varying(training: DataFrame) -> linear.LinearModel:
+    """Fit the features that vary. A constant one leaves only a solver whose result depends on the order of the rows."""
+    values = training.select(F.posexplode("features").alias("place", "value"))
+    spans = values.groupBy("place").agg(F.min("value") < F.max("value")).collect()
+    places = sorted(place for place, varies in spans if varies) or [0]
+    varying = F.array(*[F.col("features")[place] for place in places])
+    model = linear.fit(training.withColumn("features", varying), "binomial", PENALTY)
+    weights = dict(zip(places, model.weights))
+    return linear.LinearModel(model.intercept, [weights.get(place, 0.0) for place in range(len(spans))])
+
+
+def _figures_from_rows(dealt: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The payments of claims that each lie in one task, with their :func:`_figures`. One sort serves all windows."""
+    claim, day = Window.partitionBy(*place), Window.partitionBy(*place, "day_no")
+    before = claim.orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
+    paid = F.when(is_payment(), F.col("amount"))
+    return (
+        dealt.withColumn("day_no", F.unix_date("transaction_date").cast("long"))
+        .withColumns({"day_paid": F.sum(paid).over(day), "day_estimate": latest_estimate().over(day)})
+        .withColumn("prior_estimate", F.last("day_estimate", ignorenulls=True).over(before))
+        .select(*MOVEMENT_COLUMNS, *_figures(claim, paid, linear.exact_log(paid), is_payment().cast("long")))
+        .filter(is_payment())
+    )
+
+
+def _figures_from_days(valid: DataFrame) -> DataFrame:
+    """The same for claims of any size, by joining their payments to their days."""
+    day_logs = F.sum(F.when(is_payment(), linear.exact_log(F.col("amount")))).alias("day_logs")
+    figures = _figures(whole_claim(), F.col("day_paid"), F.col("day_logs"), F.col("day_payments"))
+    days = claim_days(valid, day_logs).select(*CLAIM_DAY, "day_payments", *figures).filter(F.col("day_payments") > 0)
+    return look_up(valid.filter(is_payment()), days, CLAIM_DAY)
+
+
+def _figures(claim: WindowSpec, paid: Column, logs: Column, payments: Column) -> list[Column]:
+    """What a payment is compared with, from rows that each add ``paid``, ``logs`` and ``payments`` to their claim."""
+    day_estimate = F.col("day_estimate.amount")
+    return [
+        F.log("prior_estimate.amount").alias("log_prior"),
+        F.log(F.col("day_paid") + day_estimate).alias("log_after"),
+        F.log(F.max(day_estimate).over(claim)).alias("log_peak"),
+        F.log(F.sum(paid).over(claim) + F.max("day_estimate").over(claim)["amount"]).alias("log_incurred"),
+        F.sum(logs).over(claim).cast("double").alias("all_logs"),
+        (F.sum(payments).over(claim) - 1).alias("other_payments"),
+    ]
+
+
 def _features() -> list[Column]:
     """The bent signals, weighted by how many other payments there are to go by.
 

@@ -160,11 +160,15 @@ def flag_transactions(
 
 
 def valid_transactions(
-    staged: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS, hot: HotSpots | None = None
+    staged: DataFrame,
+    claims: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot: HotSpots | None = None,
+    keep_place: bool = False,
 ) -> DataFrame:
     """The rows that pass all five rules, with their cohort and the amount as money."""
     hot = hot or HotSpots.measure(staged)
-    return sound_rows(flag_entry_rules(first_copies(staged, hot), claims, settings, hot.claims))
+    return sound_rows(flag_entry_rules(first_copies(staged, hot), claims, settings, hot.claims, keep_place=keep_place))
 
 
 def valid_entries(

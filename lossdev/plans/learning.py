@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossdev.book import Book
 from lossdev.jobs.quality import record_measurement
 from lossdev.models import claim_ultimates, keying_errors
-from lossdev.operators import claims, ledger
+from lossdev.operators import claims
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.layout import label_tables
 from lossdev.sources.scratch import materialise
@@ -26,9 +26,8 @@ def keying_error_model(
 
     How well the scores separate the later audits is logged and kept in the store.
     """
-    valid = materialise(Book.open(spark, folder, settings).valid.select(*ledger.MOVEMENT_COLUMNS))
-    audits = label_tables(spark, folder)("payment_audits")
-    labelled = materialise(keying_errors.with_labels(keying_errors.payment_signals(valid), audits, test_from))
+    signals = materialise(keying_errors.payment_signals(*Book.open(spark, folder, settings).dealt_valid()))
+    labelled = keying_errors.with_labels(signals, label_tables(spark, folder)("payment_audits"), test_from)
     scored = keying_errors.with_score(labelled, keying_errors.fit(labelled))
     record_measurement(Store.at(spark, store_root), "keying_error_quality", keying_errors.held_out_quality(scored))
     return scored.select("transaction_id", "claim_id", "amount", "data_split", "is_error", "error_score")

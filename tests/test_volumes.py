@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lossdev import schemas
 from lossdev.jobs import landing
+from lossdev.models import keying_errors
 from lossdev.operators import bootstrap, skew
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
-from tests.builders import many_headers, payment
+from tests.builders import estimate, header, many_headers, payment
 from tests.support import assert_same_rows, column, shuffled_rows
 from tests.test_streaming import LEDGER, Inbox
 
@@ -69,3 +70,15 @@ def test_keys_too_many_to_broadcast_do_not_shuffle_the_whole_table(spark, monkey
     table, wanted, kept = spark.range(20_000), spark.range(0, 20_000, 50), []
     assert shuffled_rows(spark, tmp_path / "log", lambda: kept.extend(cut_down(table, wanted, "id").collect())) < 2000
     assert sorted(kept) == wanted.collect()
+
+
+def test_signals_take_one_shuffle_and_are_the_same_for_a_bulk_claim(spark, cramped, make_book, tmp_path):
+    rows = [
+        kind(f"{kind.__name__}{n}", str(n % 2), f"2024-{1 + n % 11:02}-{1 + n % step:02}", str(10 + n))
+        for kind, step in ((payment, 7), (estimate, 5))
+        for n in range(200)
+    ]
+    valid = materialise(make_book(claims_header=[header("0"), header("1")], claims_transactions=rows).valid)
+    signals = keying_errors.payment_signals(valid)
+    assert shuffled_rows(spark, tmp_path / "log", signals.collect) == len(rows)
+    assert_same_rows(keying_errors.payment_signals(cramped.createDataFrame(valid.toArrow())), signals)
