@@ -1,6 +1,6 @@
 """Keep each claim's position and the paid triangle current, whatever order the ledger arrives in.
 
-The stream's state knows every payment, so a batch yields exactly those that are new. They are added to the
+A side table knows every payment, so a batch yields exactly those that are new. They are added to the
 claims and cells that they belong to, and only those rows are written.
 """
 
@@ -16,7 +16,7 @@ from lossdev.functions.dates import development_age, utc_date
 from lossdev.functions.money import sum_money
 from lossdev.operators import ledger
 from lossdev.operators.claims import latest_estimate
-from lossdev.operators.skew import Crowding, key_hash, look_up, narrow, restrict
+from lossdev.operators.skew import key_hash, look_up, narrow
 from lossdev.operators.triangles import first_cell_year, last_cell_year
 from lossdev.schemas import MARTS, MONEY, MONEY_TOTAL
 from lossdev.session import concurrently
@@ -24,7 +24,7 @@ from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog, KeyedTable
 from lossdev.sources.scratch import temporary_copy
 from lossdev.sources.store import Store
-from lossdev.streaming.feeds import Feed, first_met, track_entries, with_earlier_copies
+from lossdev.streaming.feeds import Feed, with_earlier_copies
 from lossdev.vocabulary import CELL, CLAIM, COHORT
 
 POSITION_SCHEMA = (
@@ -32,6 +32,11 @@ POSITION_SCHEMA = (
     f"latest_case_reserve {MONEY}, last_transaction_date date"
 )
 ENTRY_SCHEMA = "claim_id string, transaction_date date, transaction_type string, amount_raw string"
+# A payment is recorded when it is new, and again if a copy was received in an earlier year than it was known in.
+RECEIPT_SCHEMA = (
+    f"{ENTRY_SCHEMA}, amount {MONEY}, portfolio_id bigint, rating_group string, accident_year int, "
+    "received_in int, known_in int, was_counted boolean"
+)
 ESTIMATE_SCHEMA = (
     "claim_id string, transaction_date date, amount_raw string, transaction_type string, transaction_id string, "
     f"amount {MONEY}"
@@ -96,18 +101,27 @@ def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: S
         claims: The cleaned headers. Each batch looks up its own, so pass a stored table, best in order of id.
     """
     cells = triangle_cells(store)
+    receipts = ChangeLog(store, "payment_receipts", RECEIPT_SCHEMA)
     years = range(settings.first_year, settings.latest_year + 1)
-    received_in = F.year(utc_date(F.col("received_at")))
-    known_by = {f"known_by_{year}": received_in <= year for year in years}
+    is_new, received_in = F.col("was_counted").isNull(), F.col("received_in")
+
+    def newly_known_by(year: Column | int) -> Column:
+        return (received_in <= year) & ~holds(F.col("known_in") <= year)
 
     def handle(batch: DataFrame, number: int) -> None:
+        so_far = F.lit(True).alias("was_counted"), received_in.alias("known_in")
+        earlier = receipts.rows(before=number).select(*ledger.ENTRY, *so_far)
+        with with_earlier_copies(ledger.parse_amounts(batch), earlier) as rows:
+            hot = ledger.HotSpots.measure(rows)
+            entries = _judged_entries(rows, claims, settings, hot, received_in=F.min, known_in=F.min, was_counted=F.max)
+            receipts.record(number, entries.filter(is_new | newly_known_by(received_in)))
         year = F.col("year")
         yearly = (
-            _sound_entries(first_met(batch, ["is_new", *known_by]), batch, claims, settings)
+            receipts.change(number)
             .groupBy(*COHORT, first_cell_year(F.col("transaction_date"), settings).alias("paid_in"))
             .agg(
-                sum_money("amount", F.col("is_new")).alias("new"),
-                F.array(*[sum_money("amount", F.col(flag)) for flag in known_by]).alias("now_on_time"),
+                sum_money("amount", is_new).alias("new"),
+                F.array(*[sum_money("amount", newly_known_by(end)) for end in years]).alias("now_on_time"),
             )
         )
         increments = (
@@ -123,15 +137,9 @@ def start_paid_triangle(store: Store, feed: Feed, claims: DataFrame, settings: S
         with temporary_copy(store.spark, increments) as changes:
             cells.record(number, cells.accumulated(number, changes))
 
-    payments = ledger.parse_amounts(feed.read(store.spark, "claims_transactions").filter(ledger.is_payment()))
-    entries = track_entries(payments, {"is_new": F.lit(True), **known_by}).drop("transaction_id", "received_at")
-    return feed.start_batches(entries, store, "paid_triangle", handle)
-
-
-def _sound_entries(entries: DataFrame, batch: DataFrame, claims: DataFrame, settings: Settings) -> DataFrame:
-    """Those of a batch's entries that pass the rules, judged against the batch's own claims alone."""
-    known, bulk_claims = restrict(claims, batch, "claim_id"), Crowding.measure(batch, CLAIM)
-    return ledger.sound_rows(ledger.flag_entry_rules(entries, known, settings, bulk_claims))
+    payments = feed.read(store.spark, "claims_transactions").filter(ledger.is_payment())
+    arrivals = payments.withColumn("received_in", F.year(utc_date(F.col("received_at"))))
+    return feed.start_batches(arrivals.drop("transaction_id", "received_at"), store, "paid_triangle", handle)
 
 
 def _judged_entries(

@@ -82,3 +82,9 @@ def test_signals_take_one_shuffle_and_are_the_same_for_a_bulk_claim(spark, cramp
     signals = keying_errors.payment_signals(valid)
     assert shuffled_rows(spark, tmp_path / "log", signals.collect) == len(rows)
     assert_same_rows(keying_errors.payment_signals(cramped.createDataFrame(valid.toArrow())), signals)
+
+
+def test_the_triangle_shuffles_a_batch_once(store, tmp_path):
+    assert second_batch_cost(store, tmp_path, positions.start_paid_triangle) < 2 * 3000
+    cells = positions.triangle_cells(store).current()
+    assert column(cells, "cumulative_paid", "dev_age_months") == {12: sum(range(1, 5901))}
