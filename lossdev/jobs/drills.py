@@ -21,7 +21,8 @@ DEFAULT_SEED = 42
 def corrupt_book(book: Book, seed: int = DEFAULT_SEED, rates: DefectRates = DEFAULT_RATES) -> dict[str, DataFrame]:
     """The book's cleaned data in the four raw layouts, with planted defects and the log's columns beside them."""
     claims = materialise(headers.clean_headers(book.table("claims_header")))
-    valid = materialise(ledger.valid_transactions(book.staged, claims, book.settings))
+    needed = [*schemas.columns_of("claims_transactions"), "portfolio_id"]
+    valid = materialise(ledger.valid_transactions(book.staged, claims, book.settings).select(*needed))
     corrupted = {
         "claims_header": defects.corrupt_headers(claims, seed, rates),
         "claims_transactions": defects.corrupt_ledger(valid, claims, seed, rates, book.settings),
@@ -32,12 +33,18 @@ def corrupt_book(book: Book, seed: int = DEFAULT_SEED, rates: DefectRates = DEFA
     return dict(zip(corrupted, stored))
 
 
-def inject_defects(book: Book, folder: str, seed: int = DEFAULT_SEED, rates: DefectRates = DEFAULT_RATES) -> DataFrame:
-    """Write a corrupted extract to ``<folder>/extract`` and its log to ``<folder>/answer_key``; return the log."""
+def inject_defects(
+    book: Book, folder: str, seed: int = DEFAULT_SEED, rates: DefectRates = DEFAULT_RATES, gzip: bool = True
+) -> DataFrame:
+    """Write a corrupted extract to ``<folder>/extract`` and its log to ``<folder>/answer_key``; return the log.
+
+    Args:
+        gzip: Compress the extract's CSV files. The log is always plain.
+    """
     corrupted = corrupt_book(book, seed, rates)
     log = defects.issue_log(corrupted)
     spark = log.sparkSession
-    write_extract = partial(export_csv, spark, _without_log(corrupted), schemas.EXTRACT, f"{folder}/extract")
+    write_extract = partial(export_csv, spark, _without_log(corrupted), schemas.EXTRACT, f"{folder}/extract", gzip)
     concurrently(spark, [write_extract, partial(write_csv, log, f"{folder}/answer_key/issue_log.csv")])
     return log
 

@@ -63,9 +63,11 @@ def inject_defects(
     seed: int = drills.DEFAULT_SEED,
     rates: DefectRates = DEFAULT_RATES,
     target: str | None = None,
+    gzip: bool = True,
 ) -> DataFrame:
     """Write a corrupted copy of the cleaned data as CSV under ``target``, and return the log of its defects."""
-    return drills.inject_defects(Book.open(spark, folder, settings), target or new_folder(spark, "drill"), seed, rates)
+    book = Book.open(spark, folder, settings)
+    return drills.inject_defects(book, target or new_folder(spark, "drill"), seed, rates, gzip)
 
 
 def score_checks(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossdev import schemas
-from lossdev.jobs import landing
+from lossdev.jobs import drills, landing
 from lossdev.models import keying_errors
 from lossdev.operators import bootstrap, skew
 from lossdev.sources.layout import LANDING
@@ -88,3 +88,14 @@ def test_the_triangle_shuffles_a_batch_once(store, tmp_path):
     assert second_batch_cost(store, tmp_path, positions.start_paid_triangle) < 2 * 3000
     cells = positions.triangle_cells(store).current()
     assert column(cells, "cumulative_paid", "dev_age_months") == {12: sum(range(1, 5901))}
+
+
+@pytest.fixture(scope="module")
+def busy_book(make_book):
+    """Ten claims with 300 payments each."""
+    return make_book(claims_header=[header(str(n)) for n in range(10)], claims_transactions=payments(range(3000)))
+
+
+def test_a_corrupted_extract_is_stored_compressed(busy_book, tmp_path):
+    drills.inject_defects(busy_book, str(tmp_path))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob(f"extract/{LEDGER}.csv/part*")) < 20 * 3000
