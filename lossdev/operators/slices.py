@@ -19,6 +19,7 @@ from lossdev.settings import DEFAULTS, Settings
 from lossdev.vocabulary import GROUP
 
 CALENDAR = {"calendar_year": F.year, "quarter_no": F.quarter, "month_no": F.month}
+PERIOD_GRAINS = ["all", "year", "quarter", "month"]
 RIVAL_ESTIMATES = ["run_id", "method", "scenario"]
 RESERVE_GRAINS = {
     "age": ("rating_group", "is_mature", "dev_age_months"),
@@ -33,7 +34,7 @@ def _periods(day: str) -> list[Column]:
 
 def _by_period(months: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
     calendar = list(CALENDAR)
-    grains = {name: [*by, *calendar[:depth]] for depth, name in enumerate(["all", "year", "quarter", "month"])}
+    grains = {name: [*by, *calendar[:depth]] for depth, name in enumerate(PERIOD_GRAINS)}
     totals = totals_by_grain(months, grains, *[measure.alias(name) for name, measure in measures.items()])
     return totals.select(*by, "grain", *calendar, *measures)
 
@@ -72,6 +73,8 @@ def payment_slice(
 ) -> DataFrame:
     """Payments and the claims that they went to, per month, quarter, year and in all.
 
+    A claim is counted in the first month of each period in which it was paid, so distinct claims add up like money.
+
     Args:
         claims: One row per claim, with any attributes of the claim, its group or its handler.
         by: Which of those attributes to group by.
@@ -81,8 +84,22 @@ def payment_slice(
         F.count("*").alias("month_payments"), F.sum("amount").alias("month_paid")
     )
     months = monthly.join(claims.filter(is_classified()), "claim_id").filter(where)
-    counts = {"payment_count": F.sum("month_payments"), "claims_paid": F.count_distinct("claim_id")}
-    return _by_period(months, by, **counts, paid=sum_money("month_paid"))
+    calendar = list(CALENDAR)
+    in_order = Window.partitionBy("claim_id", *by).orderBy(*calendar)
+    periods = {grain: F.array(F.lit(0), *calendar[:depth]) for depth, grain in enumerate(PERIOD_GRAINS)}
+    firsts = {f"first_in_{grain}": ~key.eqNullSafe(F.lag(key).over(in_order)) for grain, key in periods.items()}
+    sums = [F.sum(name).alias(name) for name in ("month_payments", "month_paid")]
+    totals = months.withColumns(firsts).groupBy(*by, *calendar).agg(*sums, *[F.count_if(n).alias(n) for n in firsts])
+    # With all its months in one task, a group's longer periods are complete before their shuffle.
+    sliced = _by_period(
+        totals.repartition(*by) if by else totals,
+        by,
+        payment_count=F.sum("month_payments"),
+        paid=sum_money("month_paid"),
+        **{name: F.sum(name) for name in firsts},
+    )
+    claims_paid = F.coalesce(*[F.when(F.col("grain") == grain, F.col(f"first_in_{grain}")) for grain in periods])
+    return sliced.select(*by, "grain", *calendar, "payment_count", claims_paid.alias("claims_paid"), "paid")
 
 
 def reserve_slice(

@@ -1,5 +1,6 @@
 """How many rows the heavy steps shuffle, store and hold in one task."""
 
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from lossdev import schemas
 from lossdev.jobs import drills, landing
 from lossdev.models import keying_errors
-from lossdev.operators import bootstrap, skew
+from lossdev.operators import bootstrap, skew, slices
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
@@ -99,3 +100,14 @@ def busy_book(make_book):
 def test_a_corrupted_extract_is_stored_compressed(busy_book, tmp_path):
     drills.inject_defects(busy_book, str(tmp_path))
     assert 0 < sum(file.stat().st_size for file in tmp_path.glob(f"extract/{LEDGER}.csv/part*")) < 20 * 3000
+
+
+def test_claims_are_counted_once_a_period_without_a_shuffle_per_grain(spark, tmp_path):
+    claims = many_headers(spark, 500)
+    days = F.explode(F.lit(["2022-01-05", "2022-02-05", "2023-04-05", "2024-07-05"]).cast("array<date>"))
+    paid = claims.select("claim_id", days.alias("transaction_date"), F.lit(Decimal("1.00")).alias("amount"))
+    sliced, rows = slices.payment_slice(paid, claims, ["rating_group"]), []
+    assert shuffled_rows(spark, tmp_path / "log", lambda: rows.extend(sliced.collect())) < 2.5 * 2000
+    assert [row.claims_paid for row in rows] == [500] * (4 + 3 + 3 + 1)
+    later = slices.payment_slice(paid, claims, [], "month_no > 1").filter("grain = 'all'").first()
+    assert (later.claims_paid, later.payment_count, later.paid) == (500, 1500, 1500)
