@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.arithmetic import holds
 from lossdev.operators.relational import union_all
-from lossdev.operators.skew import look_up, restrict
+from lossdev.operators.skew import look_up, narrow
 from lossdev.session import concurrently
 from lossdev.sources.change_log import ChangeLog
 from lossdev.sources.scratch import temporary_copy
@@ -70,8 +70,8 @@ class HeaderMatch:
         outcome = F.when(header_time <= deadline, "matched").when(F.lit(clock).cast("long") > deadline, "orphan")
         is_matched = F.col("outcome") == "matched"
         undecided = union_all([batch.filter(~is_header).select(*ROW), self.waiting.change(number - 1)])
-        known = restrict(self.headers.rows(before=number + 1), undecided, "claim_id").select(*HEADER)
-        decided = restrict(self.decided.rows(before=number), undecided, "transaction_id")
+        known = narrow(self.headers.rows(before=number + 1), undecided, "claim_id").select(*HEADER)
+        decided = narrow(self.decided.rows(before=number), undecided, "transaction_id")
         early = (
             look_up(undecided, known.distinct(), CLAIM, "left")
             .filter(~holds(header_time <= row_time))

@@ -13,8 +13,9 @@ from lossdev.operators import bootstrap, skew, slices
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
+from lossdev.streaming.matching import HeaderMatch
 from tests.builders import estimate, header, many_headers, payment
-from tests.support import assert_same_rows, column, shuffled_rows
+from tests.support import as_dicts, assert_same_rows, column, shuffled_rows
 from tests.test_streaming import LEDGER, Inbox
 
 
@@ -111,3 +112,11 @@ def test_claims_are_counted_once_a_period_without_a_shuffle_per_grain(spark, tmp
     assert [row.claims_paid for row in rows] == [500] * (4 + 3 + 3 + 1)
     later = slices.payment_slice(paid, claims, [], "month_no > 1").filter("grain = 'all'").first()
     assert (later.claims_paid, later.payment_count, later.paid) == (500, 1500, 1500)
+
+
+def test_matching_does_not_shuffle_a_batch_for_its_keys(store, tmp_path):
+    inbox, job = Inbox(tmp_path / "inbox"), HeaderMatch(store)
+    tables = {"claims_header": as_dicts(many_headers(store.spark, 299)), LEDGER: payments(range(3000), 300)}
+    assert shuffled_rows(store.spark, tmp_path / "log", partial(inbox.play, [tables], job.start)) < 1.5 * 3000
+    orphans = column(job.outcomes(input_has_ended=True), "outcome", "transaction_id")
+    assert orphans == {f"T{n}": "orphan" for n in range(299, 3000, 300)}
