@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.dates import utc_date
+from lossdev.operators.skew import group_many
 from lossdev.schemas import EXTRACT
 from lossdev.sources.csv_files import stamp_load
 from lossdev.sources.store import Store
@@ -28,8 +29,12 @@ def landed_transactions(store: Store) -> DataFrame:
 
 def daily_receipts(landed: DataFrame) -> DataFrame:
     """Control totals per UTC day of receipt."""
-    return landed.groupBy(utc_date(F.col("received_at")).alias("received_date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("transaction_id").alias("transaction_count"),
-        F.coalesce(F.sum(F.length("amount")), F.lit(0)).alias("amount_chars"),
+    day = utc_date(F.col("received_at")).alias("received_date")
+    rows = landed.select(day, "transaction_id", F.length("amount").alias("chars"))
+    totals = F.count("*").alias("copies"), F.sum("chars").alias("chars")
+    transactions = group_many(rows, ["received_date", "transaction_id"], *totals)
+    return transactions.groupBy("received_date").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("transaction_id").alias("transaction_count"),
+        F.coalesce(F.sum("chars"), F.lit(0)).alias("amount_chars"),
     )

@@ -13,9 +13,10 @@ from lossdev.operators import bootstrap, skew, slices
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
 from lossdev.streaming import cleaning, positions
+from lossdev.streaming.landing import daily_receipts
 from lossdev.streaming.matching import HeaderMatch
 from tests.builders import estimate, header, many_headers, payment
-from tests.support import as_dicts, assert_same_rows, column, shuffled_rows
+from tests.support import as_dicts, assert_same_rows, column, shuffled_rows, task_metrics
 from tests.test_streaming import LEDGER, Inbox
 
 
@@ -120,3 +121,26 @@ def test_matching_does_not_shuffle_a_batch_for_its_keys(store, tmp_path):
     assert shuffled_rows(store.spark, tmp_path / "log", partial(inbox.play, [tables], job.start)) < 1.5 * 3000
     orphans = column(job.outcomes(input_has_ended=True), "outcome", "transaction_id")
     assert orphans == {f"T{n}": "orphan" for n in range(299, 3000, 300)}
+
+
+def most_rows_held(session, folder, action):
+    """The most rows that pass between a shuffle and a task which sorts or groups."""
+    tasks = [task for task in task_metrics(session, folder, action) if task["Peak Execution Memory"]]
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    return max(read + [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks])
+
+
+@pytest.fixture(scope="module")
+def long_ledger(spark):
+    """100,000 transactions and 20,000 copies of the last in one partition, where a task may hold 25,000 rows."""
+    session = spark.newSession()
+    session.conf.set(skew.TASK_ROWS, "5000")
+    fields = {name: F.lit(value) for name, value in payment("", "C", "2025-02-01", "10").items()}
+    fields["transaction_id"] = F.least("id", F.lit(99_999)).cast("string")
+    return session.range(120_000, numPartitions=1).withColumns(fields).drop("id")
+
+
+def test_no_task_holds_all_ids_of_the_daily_receipts(long_ledger, tmp_path):
+    daily, rows = daily_receipts(materialise(long_ledger)), []
+    assert most_rows_held(daily.sparkSession, tmp_path / "log", lambda: rows.extend(daily.collect())) < 30_000
+    assert [row[1:] for row in rows] == [(120_000, 100_000, 240_000)]
