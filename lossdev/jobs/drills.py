@@ -23,14 +23,13 @@ def corrupt_book(book: Book, seed: int = DEFAULT_SEED, rates: DefectRates = DEFA
     claims = materialise(headers.clean_headers(book.table("claims_header")))
     needed = [*schemas.columns_of("claims_transactions"), "portfolio_id"]
     valid = materialise(ledger.valid_transactions(book.staged, claims, book.settings).select(*needed))
-    corrupted = {
-        "claims_header": defects.corrupt_headers(claims, seed, rates),
-        "claims_transactions": defects.corrupt_ledger(valid, claims, seed, rates, book.settings),
-        "earned_premium": defects.corrupt_premium(book.repaired_premium, seed),
-        "rate_changes": defects.corrupt_rates(book.repaired_premium, seed),
+    steps = {
+        "claims_header": partial(materialise, defects.corrupt_headers(claims, seed, rates)),
+        "claims_transactions": partial(defects.corrupt_ledger, valid, claims, seed, rates, book.settings),
+        "earned_premium": partial(materialise, defects.corrupt_premium(book.repaired_premium, seed)),
+        "rate_changes": partial(materialise, defects.corrupt_rates(book.repaired_premium, seed)),
     }
-    stored = concurrently(claims.sparkSession, [partial(materialise, rows) for rows in corrupted.values()])
-    return dict(zip(corrupted, stored))
+    return dict(zip(steps, concurrently(claims.sparkSession, steps.values())))
 
 
 def inject_defects(

@@ -16,6 +16,7 @@ from lossdev.functions.draws import uniform
 from lossdev.operators.ledger import is_payment
 from lossdev.operators.premium import cohort_key
 from lossdev.operators.relational import union_all
+from lossdev.operators.skew import MAY_MATCH, mark_matches
 from lossdev.schemas import MONEY, columns_of
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.scratch import materialise
@@ -60,7 +61,10 @@ def corrupt_headers(claims: DataFrame, seed: int, rates: DefectRates = DEFAULT_R
 def corrupt_ledger(
     valid: DataFrame, claims: DataFrame, seed: int, rates: DefectRates = DEFAULT_RATES, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Miskey, negate, blank, repeat, orphan and postdate some transactions. ``valid`` is read several times."""
+    """Miskey, negate, blank, repeat, orphan and postdate some transactions. ``valid`` is read several times.
+
+    Only the few rows that may be hit are joined, edited and stored. All others come straight from ``valid``.
+    """
     drawn = valid.withColumn("draw", uniform(seed, "transaction_id"))
     by_rate = _by_band(
         F.col("draw"),
@@ -91,12 +95,17 @@ def corrupt_ledger(
     # A row that is to be repeated comes twice: once untouched, once to get its new id.
     kind = F.col("issue_type")
     versions = F.when(kind == "duplicate_transaction", F.array(F.lit(None), kind)).otherwise(F.array(kind))
+    as_text = {"money": F.col("amount"), "amount": F.col("amount").cast("string")}
+    rows = mark_matches(drawn, picks, ["transaction_id"]).withColumns(as_text)
+    may_be_hit = F.col(MAY_MATCH) | by_rate.isNotNull()
     marked = (
-        drawn.join(picks, "transaction_id", "left")
-        .withColumns({"issue_type": issue, "money": F.col("amount"), "amount": F.col("amount").cast("string")})
+        rows.filter(may_be_hit)
+        .join(picks, "transaction_id", "left")
+        .withColumn("issue_type", issue)
         .withColumn("issue_type", F.explode(versions))
     )
-    return _apply(marked, edits, F.col("transaction_id"), "claims_transactions")
+    edited = materialise(_apply(marked, edits, F.col("transaction_id"), "claims_transactions"))
+    return union_all([edited, rows.filter(~may_be_hit).select(*columns_of("claims_transactions"))])
 
 
 def corrupt_premium(repaired: DataFrame, seed: int) -> DataFrame:

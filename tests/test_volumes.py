@@ -144,3 +144,8 @@ def test_no_task_holds_all_ids_of_the_daily_receipts(long_ledger, tmp_path):
     daily, rows = daily_receipts(materialise(long_ledger)), []
     assert most_rows_held(daily.sparkSession, tmp_path / "log", lambda: rows.extend(daily.collect())) < 30_000
     assert [row[1:] for row in rows] == [(120_000, 100_000, 240_000)]
+
+
+def test_corrupting_a_book_stores_its_ledger_once(spark, busy_book, tmp_path):
+    tasks = task_metrics(spark, tmp_path / "log", partial(drills.corrupt_book, busy_book))
+    assert 3000 < sum(task["Output Metrics"]["Records Written"] for task in tasks) < 1.1 * 3000
