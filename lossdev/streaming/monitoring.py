@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossdev.functions.dates import utc_date, week_start
 from lossdev.operators import ledger, outliers
-from lossdev.operators.skew import restrict
+from lossdev.operators.skew import narrow, restrict
 from lossdev.schemas import MONEY
 from lossdev.settings import DEFAULTS, Settings
 from lossdev.sources.change_log import ChangeLog, KeyedTable
@@ -58,7 +58,7 @@ def start_quality_monitor(store: Store, feed: Feed, claims: DataFrame, settings:
     table = weekly_quality(store)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with temporary_copy(store.spark, weekly_counts(batch, restrict(claims, batch, "claim_id"), settings)) as counts:
+        with temporary_copy(store.spark, weekly_counts(batch, narrow(claims, batch, "claim_id"), settings)) as counts:
             table.record(number, table.accumulated(number, counts))
 
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
@@ -97,7 +97,7 @@ def start_payment_alerts(
         with temporary_copy(store.spark, restrict(claims, batch, "claim_id")) as known:
             lookup = outliers.with_baselines(known, restrict(baselines, known, "portfolio_id"))
             alerts = outliers.score_payments(batch, lookup, settings).filter("is_outlier").select(*table.columns)
-            raised = restrict(table.rows(before=number), batch, "transaction_id")
+            raised = narrow(table.rows(before=number), batch, "transaction_id")
             table.record(number, alerts.distinct().join(raised, "transaction_id", "left_anti"))
 
     rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))

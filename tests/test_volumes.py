@@ -12,7 +12,7 @@ from lossdev.models import keying_errors
 from lossdev.operators import bootstrap, skew, slices
 from lossdev.sources.layout import LANDING
 from lossdev.sources.scratch import materialise
-from lossdev.streaming import cleaning, positions
+from lossdev.streaming import cleaning, monitoring, positions
 from lossdev.streaming.landing import daily_receipts
 from lossdev.streaming.matching import HeaderMatch
 from tests.builders import estimate, header, many_headers, payment
@@ -149,3 +149,11 @@ def test_no_task_holds_all_ids_of_the_daily_receipts(long_ledger, tmp_path):
 def test_corrupting_a_book_stores_its_ledger_once(spark, busy_book, tmp_path):
     tasks = task_metrics(spark, tmp_path / "log", partial(drills.corrupt_book, busy_book))
     assert 3000 < sum(task["Output Metrics"]["Records Written"] for task in tasks) < 1.1 * 3000
+
+
+def test_monitoring_does_not_shuffle_a_batch_for_its_keys(store, tmp_path):
+    start = partial(monitoring.start_quality_monitor, store, claims=materialise(many_headers(store.spark, 2990)))
+    play = partial(Inbox(tmp_path / "inbox").play, [{LEDGER: payments(range(3000), 3000)}], start)
+    assert shuffled_rows(store.spark, tmp_path / "log", play) < 3000
+    (week,) = monitoring.weekly_quality(store).current().collect()
+    assert (week.row_count, week.orphan_rows) == (3000, 10)
