@@ -29,11 +29,11 @@ def expiry(headers: DataFrame, ledger: DataFrame, cutoff: Column) -> DataFrame:
 
     A claim has expired if it closed by the cutoff and none of its rows, valid or not, is later or undated.
     """
-    is_recent = ~holds(F.col("transaction_date") <= cutoff)
+    is_recent = ~_is_old_row(cutoff)
     activity = ledger.groupBy("claim_id").agg(
         F.count("*").alias("ledger_rows"), F.bool_or(is_recent).alias("is_active")
     )
-    is_old = holds((F.col("status") == CLOSED) & (F.col("close_date") <= cutoff))
+    is_old = _is_old_header(cutoff)
     claims = headers.groupBy("claim_id").agg(
         F.max("portfolio_id").alias("portfolio_id"), F.bool_and(is_old).alias("is_old")
     )
@@ -76,11 +76,22 @@ def purge_expired(
         expired = decisions.filter("is_expired").select("claim_id")
         quality.write("purge_account", purge_account(decisions))
         if not expired.isEmpty():
+            is_old = {"claims_transactions": _is_old_row(cutoff), "claims_header": _is_old_header(cutoff)}
             for table, rows in tables.items():
-                landing.write(table, look_up(rows, expired, CLAIM, "left_anti").select(*rows.columns))
+                # An expired claim has only old rows, so all others stay without being shuffled.
+                spared = look_up(rows.filter(is_old[table]), expired, CLAIM, "left_anti")
+                landing.write(table, rows.filter(~is_old[table]).unionByName(spared))
     for table in tables:
         if erase:
             landing.erase_superseded(table)
         if remaining := landing.superseded(table):
             LOG.warning("purged rows may remain in the superseded %s", ", ".join(remaining))
     return quality.read("purge_account")
+
+
+def _is_old_row(cutoff: Column) -> Column:
+    return holds(F.col("transaction_date") <= cutoff)
+
+
+def _is_old_header(cutoff: Column) -> Column:
+    return holds((F.col("status") == CLOSED) & (F.col("close_date") <= cutoff))

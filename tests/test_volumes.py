@@ -6,8 +6,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from lossdev import schemas
-from lossdev.jobs import drills, landing
+from lossdev import Store, schemas
+from lossdev.jobs import drills, landing, retention
 from lossdev.models import keying_errors
 from lossdev.operators import bootstrap, skew, slices
 from lossdev.sources.layout import LANDING
@@ -157,3 +157,15 @@ def test_monitoring_does_not_shuffle_a_batch_for_its_keys(store, tmp_path):
     assert shuffled_rows(store.spark, tmp_path / "log", play) < 3000
     (week,) = monitoring.weekly_quality(store).current().collect()
     assert (week.row_count, week.orphan_rows) == (3000, 10)
+
+
+def test_a_purge_does_not_shuffle_recent_rows(cramped, make_book, tmp_path):
+    old = [payment("gone", "old", "2020-02-01", "1"), payment("spared", "0", "2020-02-01", "1")]
+    book = make_book(
+        claims_header=[header(claim, closed="2020-03-01") for claim in ("old", "0")],
+        claims_transactions=[*old, payment("undated", "0", None, "1"), *payments(range(1000), 1)],
+    )
+    store = Store(cramped, f"{tmp_path}/store")
+    store.area(LANDING).write_all({table: book.table(table) for table in ("claims_header", LEDGER)})
+    assert shuffled_rows(cramped, tmp_path / "log", partial(retention.purge_expired, store)) < 100
+    assert_same_rows(store.area(LANDING).read(LEDGER), book.table(LEDGER).filter("claim_id = '0'"))
