@@ -13,6 +13,7 @@ from lossdev.operators import slices
 from lossdev.operators.claims import pool_sizes
 from lossdev.operators.relational import rows_of, table_of, union_all
 from lossdev.operators.reserving import global_parameters, reserving_basis
+from lossdev.operators.skew import group_many, held_rows
 from lossdev.operators.warehouse_tests import ASSUMPTION_KEYS, DIMENSION_KEYS, key_tests
 from lossdev.session import concurrently
 from lossdev.sources.csv_files import read_csv, stamp_load, write_csv
@@ -138,18 +139,31 @@ def _read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_csv(spark, f"{folder}/{table}.csv", schemas.SCHEMAS[table])
 
 
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """How often each ``value`` stands in each column, as ``n``.
+
+    Columns whose values fit in a task's memory share one shuffle. Each of the others is shuffled before it is counted.
+    """
+    limit, varied = held_rows(rows.sparkSession), []
+    if rows.count() > limit:
+        sizes = rows.agg(*map(F.approx_count_distinct, rows.columns)).first()
+        varied = [name for name, size in zip(rows.columns, sizes) if size > limit]
+    cells = {name: {"column_name": name, "value": F.col(name).cast("string")} for name in rows.columns}
+    count = F.count("*").alias("n")
+    counts = [group_many(rows.select(name), [name], count).select(rows_of(cells[name]), "n") for name in varied]
+    if others := [cell for name, cell in cells.items() if name not in varied]:
+        counts.append(rows.select(rows_of(*others)).groupBy("column_name", "value").agg(count))
+    return union_all(counts)
+
+
 def _column_profile(rows: DataFrame, table: str) -> DataFrame:
-    """Values are counted per column first, so every distinct count comes out of one shuffle."""
     exact = {name: F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in rows.dtypes}
-    cells = rows_of(*[{"column_name": name, "value": value.cast("string")} for name, value in exact.items()])
     # A row of weight zero per column keeps the columns of an empty table in the result.
     columns = table_of(rows.sparkSession, *[{"column_name": name, "n": 0} for name in exact])
     value, count = F.col("value"), F.col("n")
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
     return (
-        union_all([rows.select(cells).withColumn("n", F.lit(1)), columns])
-        .groupBy("column_name", "value")
-        .agg(F.sum(count).alias("n"))
+        union_all([_value_counts(rows.withColumns(exact)), columns])
         .groupBy(F.lit(table).alias("table_name"), "column_name")
         .agg(
             F.sum(count).alias("row_count"),

@@ -169,3 +169,13 @@ def test_a_purge_does_not_shuffle_recent_rows(cramped, make_book, tmp_path):
     store.area(LANDING).write_all({table: book.table(table) for table in ("claims_header", LEDGER)})
     assert shuffled_rows(cramped, tmp_path / "log", partial(retention.purge_expired, store)) < 100
     assert_same_rows(store.area(LANDING).read(LEDGER), book.table(LEDGER).filter("claim_id = '0'"))
+
+
+def test_no_task_holds_all_values_of_a_profiled_column(long_ledger, make_book, tmp_path):
+    store, empty = Store(long_ledger.sparkSession, f"{tmp_path}/store"), make_book()
+    store.area(LANDING).write_all({table: empty.table(table) for table in schemas.EXTRACT} | {LEDGER: long_ledger})
+    profile, rows = landing.landing_profile(store), []
+    assert most_rows_held(store.spark, tmp_path / "log", lambda: rows.extend(profile.collect())) < 30_000
+    figures = {row.column_name: row[2:] for row in rows if row.table_name == LEDGER}
+    assert figures["transaction_id"] == (120_000, 0, 100_000, 588_890)
+    assert figures["amount"] == (120_000, 0, 1, 240_000)
