@@ -58,12 +58,12 @@ def start_quality_monitor(store: Store, feed: Feed, claims: DataFrame, settings:
     table = weekly_quality(store)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with temporary_copy(store.spark, weekly_counts(batch, narrow(claims, batch, "claim_id"), settings)) as counts:
+        weeks = weekly_counts(ledger.parse_amounts(batch), narrow(claims, batch, "claim_id"), settings)
+        with temporary_copy(store.spark, weeks) as counts:
             table.record(number, table.accumulated(number, counts))
 
-    rows = ledger.parse_amounts(feed.read(store.spark, "claims_transactions"))
-    needed = rows.select("claim_id", "transaction_date", "transaction_type", "amount_numeric", "received_at")
-    return feed.start_batches(needed, store, "quality_monitor", handle)
+    rows = feed.read(store.spark, "claims_transactions").drop("transaction_id")
+    return feed.start_scans(rows, store, "quality_monitor", handle)
 
 
 def alert_table(store: Store) -> ChangeLog:

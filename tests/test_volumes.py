@@ -159,6 +159,17 @@ def test_monitoring_does_not_shuffle_a_batch_for_its_keys(store, tmp_path):
     assert (week.row_count, week.orphan_rows) == (3000, 10)
 
 
+def test_monitoring_stores_only_weekly_counts(store, tmp_path):
+    start = partial(monitoring.start_quality_monitor, store, claims=materialise(many_headers(store.spark, 2990)))
+    rows = [*payments(range(3000), 3000), payment("text", "0", "2025-02-01", "n/a")]
+    rows.append(payment("nil", "0", None, "0", received_at=rows[0]["received_at"]))
+    play = partial(Inbox(tmp_path / "inbox").play, [{LEDGER: rows}], start)
+    tasks = task_metrics(store.spark, tmp_path / "log", play)
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 10
+    (week,) = monitoring.weekly_quality(store).current().collect()
+    assert week[1:7] == (3002, 10, 1, 1, 1, 12)
+
+
 def test_a_purge_does_not_shuffle_recent_rows(cramped, make_book, tmp_path):
     old = [payment("gone", "old", "2020-02-01", "1"), payment("spared", "0", "2020-02-01", "1")]
     book = make_book(
