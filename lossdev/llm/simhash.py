@@ -14,7 +14,8 @@ from lossdev.llm import links
 from lossdev.llm.documents import identified, packed, per_text, unpacked
 from lossdev.llm.frames import Stage, lookup, staged, with_group, workspace
 from lossdev.llm.jaccard_join import jaccard_join
-from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, mix, split_words
+from lossdev.llm.words import SPACED_LOWER, distinct_ngrams, mix, ragged, run_bounds, split_words
+from lossdev.session import shuffle_partitions
 
 BITS = 64
 WEIGHT_STEPS = 16
@@ -22,8 +23,10 @@ BLOCK_FINGERPRINTS = 512
 # In 64 bits, a radius that holds all near copies of a text holds many unrelated texts too.
 WIDE_BITS = 256
 MISS_CHANCE = 1e-6
-BLOCK_WIDE_FINGERPRINTS = 16_384
-SCAN_ROWS = 16
+# The most shingles that name a block of wide fingerprints, the largest block that is scanned, and the rows of a scan.
+KEY_SHINGLES = 3
+BLOCK_WIDE_FINGERPRINTS = 256
+SCAN_FINGERPRINTS = 100_000
 BITMAP_WORDS = 1 << 20
 # The vote of each bit of a byte: +1 where it is set and -1 where it is not.
 BYTE_VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") - 1
@@ -45,11 +48,25 @@ def _vote(texts: list[bytes], term_words: int) -> dict[str, np.ndarray]:
     return {"fingerprint": _signs(hashes, weights, bounds)}
 
 
-def _wide_vote(texts: list[bytes], shingle_words: int) -> dict[str, Sequence]:
-    """The size of each text's shingle set and its wide fingerprint, in which every shingle has one vote."""
+def _wide_vote(texts: list[bytes], shingle_words: int, threshold: float) -> dict[str, Sequence]:
+    """The size of each text's shingle set, its block keys, and its wide fingerprint, with one vote per shingle."""
     hashes, _, bounds = distinct_ngrams(split_words(texts, SPACED_LOWER), shingle_words)
     parts = [_signs(mix(hashes + np.uint64(part)), None, bounds) for part in range(WIDE_BITS // BITS)]
-    return {"size": np.diff(bounds), "bits": [bits.tobytes() for bits in np.column_stack(parts)]}
+    bits = [row.tobytes() for row in np.column_stack(parts)]
+    return {"size": np.diff(bounds), "keys": list(_block_keys(hashes, bounds, *tables_for(threshold))), "bits": bits}
+
+
+def _block_keys(hashes: np.ndarray, bounds: np.ndarray, tables: int, key_shingles: int) -> np.ndarray:
+    """Each set's key in each table: a hash of its least shingles in as many orders, which are the table's own."""
+    filled = np.flatnonzero(np.diff(bounds))
+    keys = np.zeros((len(bounds) - 1, tables), np.uint64)
+    # Multiplying by an odd number permutes the odd numbers, and so gives the next order.
+    ranks = hashes.astype(np.uint32) | 1
+    factors = mix(np.arange(1, tables * key_shingles + 1)).astype(np.uint32) | 1
+    for (table, _), factor in np.ndenumerate(factors.reshape(tables, -1)):
+        ranks *= factor
+        keys[filled, table] = mix(keys[filled, table] + np.minimum.reduceat(ranks, bounds[filled]))
+    return keys.view(np.int64)
 
 
 def _signs(hashes: np.ndarray, weights: np.ndarray | None, bounds: np.ndarray) -> np.ndarray:
@@ -115,8 +132,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75
     """Link documents whose shingle sets reach a Jaccard threshold: found by SimHash, and confirmed on their texts.
 
     A document is a candidate if another of a fitting size has a wide fingerprint within :func:`radius_for` the
-    threshold. The candidates are joined exactly, so no link is under the threshold. At such a radius block tables
-    would rule out next to nothing, so fingerprints of like size are scanned, in work quadratic in their number.
+    threshold. At such a radius tables keyed on bits would rule out next to nothing, so the :func:`tables_for` the
+    threshold are keyed on least shingles (Broder, 1997). All members of a block too large to scan are candidates, so
+    the search is linear in the documents. The candidates are joined exactly, so no link is under the threshold.
 
     Repeated rows link with each other, a null or blank text links with nothing, a null id names no class, and no rows
     give no rows. The documents are read three times.
@@ -145,20 +163,31 @@ def radius_for(threshold: float) -> int:
     return next(radius for radius in range(WIDE_BITS + 1) if sum(chances[radius + 1 :]) <= MISS_CHANCE)
 
 
+def tables_for(threshold: float) -> tuple[int, int]:
+    """How many tables, of how many shingles a key, keep two sets at this Jaccard similarity apart only by MISS_CHANCE.
+
+    The sets agree on a least shingle as often as they are similar. Low thresholds get shorter keys, for fewer tables.
+    """
+    key_shingles = math.ceil(KEY_SHINGLES * threshold)
+    apart = max(1 - threshold**key_shingles, MISS_CHANCE)
+    return math.ceil(math.log(MISS_CHANCE, apart)), key_shingles
+
+
 def _candidates(keyed: DataFrame, shingle_words: int, threshold: float, stage: Stage) -> DataFrame:
-    """Each ``doc`` with a neighbour. A group holds an octave of sizes, and the larger sets that can match those."""
-    wide = per_text(partial(_wide_vote, shingle_words=shingle_words), "size long, bits binary", "row.text")
-    prints = stage(keyed.select("doc", wide.alias("print"))).filter("print.size > 0")
-    nodes = stage(links.distinct_nodes(prints, "print").drop("doc"))
-    sizes = F.greatest(F.floor(F.col("size") * threshold), F.lit(1)), F.col("size")
-    octaves = F.sequence(*[F.floor(F.log2(size)) for size in sizes])
-    members = nodes.select("node", "copies", "print.*").withColumn("group", F.explode(octaves))
-    members = with_group(members, "group", "node", at_least=2)
-    scan = partial(_scan, radius=radius_for(threshold), threshold=threshold)
-    met = links.search_tiles(members, F.ceil(F.col("count") / BLOCK_WIDE_FINGERPRINTS), scan, stage)
-    near = nodes.join(met.groupBy("node").count(), "node", "left").filter("copies > 1 OR count > 0")
-    chosen = lookup(prints, near.select("print", "copies"), "print", "doc", weight="copies")
-    return stage(chosen.filter("copies IS NOT NULL").select("doc"))
+    """Each ``doc`` that has a neighbour in one of its blocks, or is in a crowded one."""
+    vote, radius = partial(_wide_vote, shingle_words=shingle_words, threshold=threshold), radius_for(threshold)
+    wide = keyed.select("doc", per_text(vote, "size long, keys array<long>, bits binary", "row.text").alias("print"))
+    with workspace(keyed.sparkSession) as scratch:
+        prints = scratch(wide.select("doc", "print.*", F.monotonically_increasing_id().alias("node")))
+        entries = prints.filter("size > 0").select("node", F.explode("keys").alias("key"))
+        members = scratch(with_group(entries, "key", "node", at_least=2))
+        is_crowded = F.col("count") > BLOCK_WIDE_FINGERPRINTS
+        scans = max(shuffle_partitions(keyed.sparkSession), members.count() // SCAN_FINGERPRINTS)
+        blocks = members.filter(~is_crowded).drop("count").join(prints.select("node", "size", "bits"), "node")
+        dealt = blocks.withColumn("scan", F.pmod("key", F.lit(scans))).groupBy("scan")
+        near = dealt.applyInArrow(lambda rows: _scan(rows, radius, threshold), "node long")
+        chosen = near.union(members.filter(is_crowded).select("node")).distinct()
+        return stage(prints.join(chosen, "node").select("doc"))
 
 
 def _sift(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -169,24 +198,17 @@ def _sift(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     return keyed.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("mask").bitwiseAND(bit) != 0)
 
 
-def _scan(tile: pa.Table, reach: np.ndarray, radius: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """One neighbour for each member of a tile that has any, which is enough to make it a candidate."""
-    sizes = tile["size"].to_numpy()
-    parts = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(tile), -1).T
-    order = np.argsort(sizes)
-    queries, targets = order[reach[order] > 0], order[order < reach.max()]
-    firsts = np.searchsorted(sizes[targets], np.floor(sizes * threshold))
-    lasts = np.searchsorted(sizes[targets], np.ceil(sizes / threshold), side="right")
-    target_parts, partners = [part[targets] for part in parts], np.full(len(tile), -1)
-    for start in range(0, len(queries), SCAN_ROWS):
-        rows = queries[start : start + SCAN_ROWS]
-        first, last = firsts[rows[0]], lasts[rows[-1]]
-        distances = np.zeros((len(rows), last - first), np.uint16)
-        for own, others in zip(parts, target_parts):
-            distances += np.bitwise_count(own[rows, None] ^ others[first:last])
-        left, right = np.divmod(np.flatnonzero(distances <= radius), last - first)
-        left, right = rows[left], targets[first + right]
-        in_reach = right < reach[left]
-        left, right = left[in_reach], right[in_reach]
-        partners[left], partners[right] = right, left
-    return np.flatnonzero(partners >= 0), partners[partners >= 0]
+def _scan(blocks: pa.Table, radius: int, threshold: float) -> pa.Table:
+    """The nodes with a neighbour in their block. Each goes round its block until it meets one, all in step."""
+    blocks = blocks.sort_by("key")
+    sizes, bounds = blocks["size"].to_numpy(), run_bounds(blocks["key"].to_numpy())
+    prints = np.frombuffer(b"".join(blocks["bits"].to_pylist()), np.uint64).reshape(len(blocks), -1)
+    counts, least = np.diff(bounds), np.floor(sizes * threshold)
+    owners, places = ragged(counts)
+    rows, met = np.arange(len(blocks)), np.zeros(len(blocks), bool)
+    for step in range(1, counts.max()):
+        rows = rows[~met[rows] & (counts[owners[rows]] > step)]
+        others = bounds[owners[rows]] + (places[rows] + step) % counts[owners[rows]]
+        fitting = (sizes[rows] >= least[others]) & (sizes[others] >= least[rows])
+        met[rows] = fitting & (np.bitwise_count(prints[rows] ^ prints[others]).sum(axis=1) <= radius)
+    return blocks.select(["node"]).filter(met)

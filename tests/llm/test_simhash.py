@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lossdev.llm import simhash
+from lossdev.llm.documents import identified
+from lossdev.llm.frames import staged
 from lossdev.llm.simhash import fingerprint, hamming_neighbours, likeness, near_copies
 from lossdev.llm.words import SPACED_LOWER, ngrams, split_words
 from tests.llm.corpus import (
@@ -20,6 +23,7 @@ from tests.llm.corpus import (
     shingles,
     with_clashing_columns,
 )
+from tests.support import shuffled_rows
 
 PRINTS = "doc_id long, fingerprint long"
 
@@ -81,6 +85,36 @@ def test_edited_copies_are_linked_down_to_the_threshold_and_no_further(spark, mo
     assert_clashing_columns_survive(result, "n_links")
 
 
+def test_the_search_for_candidates_grows_no_faster_than_the_documents(cramped, monkeypatch, tmp_path):
+    monkeypatch.setattr(simhash, "BLOCK_WIDE_FINGERPRINTS", 50)
+
+    def cost(size: int) -> int:
+        keyed = identified(documents(cramped, [(n, prose(n, 30)) for n in range(size)]))
+        return shuffled_rows(cramped, tmp_path / f"log{size}", partial(simhash._candidates, keyed, 5, 0.75, staged))
+
+    assert cost(1500) <= 5.2 * cost(300)
+
+
+@pytest.mark.parametrize("block_size", [256, 2])
+def test_all_near_copies_are_candidates_whether_or_not_their_blocks_are_crowded(spark, monkeypatch, block_size):
+    monkeypatch.setattr(simhash, "BLOCK_WIDE_FINGERPRINTS", block_size)
+    family = [f"{prose(-1, 100)} {prose(n, 3)}" for n in range(30)]
+    pairs = [prose(n, length) for n in range(300) for length in (44, 34)]
+    docs = documents(spark, list(enumerate([*family, *pairs, "", *(prose(n, 44) for n in range(300, 400)), None])))
+    found = simhash._candidates(identified(docs), 5, 0.75, staged).collect()
+    assert sorted(row.doc.id for row in found) == list(range(len(family) + len(pairs)))
+
+
+def test_texts_that_share_blocks_but_have_distant_fingerprints_are_no_candidates(spark):
+    rows = [(n, f"{prose(-1 - n // 2, 44)} {prose(1000 + n, 60)}") for n in range(400)]
+    wide = simhash._wide_vote([text.encode() for _, text in rows], 5, 0.75)
+    bits = [int.from_bytes(own, "big") for own in wide["bits"]]
+    together = [n for n, _ in rows if (wide["keys"][n] == wide["keys"][n ^ 1]).any()]
+    near = [n for n in together if (bits[n] ^ bits[n ^ 1]).bit_count() <= simhash.radius_for(0.75)]
+    found = simhash._candidates(identified(documents(spark, rows)), 5, 0.75, staged).collect()
+    assert sorted(row.doc.id for row in found) == near != together
+
+
 def test_null_and_repeated_rows(spark):
     rows = [(1, None), (2, None), (None, 7), (5, 6), (5, 6), (None, -1)]
     result = hamming_neighbours(with_clashing_columns(documents(spark, rows, PRINTS)))
