@@ -1,16 +1,19 @@
 """Removal of repeated strings against a count of every window."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, groupby
 from os.path import commonprefix
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lossdev.llm import string_merge, suffix_dedup
+from lossdev.llm.documents import HELD_BYTES, reading_first
 from lossdev.llm.string_merge import common_prefix, front_code, merge_runs
 from lossdev.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import (
@@ -100,3 +103,47 @@ def test_odd_rows_and_repeats_of_399_and_400_bytes(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_no_task_sends_batches_while_it_has_input_to_read(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1k")
+    rows = [(n, f"{prose(n, 50)} {prose(100 + n % 9, 150)}") for n in range(40)]
+    docs = documents(session, rows)
+    map_in_arrow = type(docs).mapInArrow
+
+    def watched(frame, step, schema):
+        def strict(batches):
+            for result in step(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError(f"sent {result.schema.names} with input unread")
+                yield result
+
+        return map_in_arrow(frame, strict, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert outcome(remove_repeats(docs)) == brute_force(rows, 400)
+
+
+def test_no_kept_text_is_sent_before_the_last_text_is_read():
+    spans = pa.array([[(1, 3)], None], suffix_dedup.REMAINDER["removed"].type)
+    columns = iter([(pa.array([b"abcd", b"ef"]), spans)] * 3)
+    remainders = suffix_dedup._remainders(columns)
+    first = next(remainders)
+    assert next(columns, None) is None
+    assert [part.field("kept").to_pylist() for part in (first, *remainders)] == [[b"ad", b"ef"]] * 3
+
+
+def test_waiting_results_keep_their_order_in_bounded_memory():
+    def batch(number: int) -> pa.RecordBatch:
+        return pa.record_batch({"data": [bytes([number]) * (HELD_BYTES // 16)]})
+
+    unchanged, arrow_bytes = reading_first(iter), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for number, result in zip(range(100), unchanged(map(batch, range(100))), strict=True):
+            assert result.equals(batch(number))
+            assert tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow_bytes < 2 * HELD_BYTES
+    finally:
+        tracemalloc.stop()
+    assert list(unchanged(iter([]))) == []
